@@ -16,17 +16,17 @@ MIDNIGHT_MS = 1_709_510_400_000
 HOUR_MS = 3_600_000
 
 KINDS = ["prices"] * 4 + ["ranges", "rules", "weights", "text", "blocklist", "pairs", "delimited"] * 2 + ["csv", "json"]
-SKUS = [f"S{number}" for number in range(9)] + ["s1", " S1", "", "é", "é", "￮", "\U0001f9ed", None]
-DECORATIONS = ["", "", "", " (1)", "[1]", "{a,b}", ",c", "+d", "%20e", "ü", "*", "=1", "#", "?"]
+SKUS = [f"S{number}" for number in range(9)] + ["s1", " S1", "", "\u00e9", "e\u0301", "\uffee", "\U0001f9ed", None]
+DECORATIONS = ["", "", "", " (1)", "[1]", "{a,b}", ",c", "+d", "%20e", "\u00fc", "*", "=1", "#", "?"]
 ADDRESSES = [*range(-3, 40), 255, 256, 257, 4095, 4096, 2**40, -(2**40), 2**63 - 1, 2**63 - 2, -(2**63), None]
 ROUTES = ["", "/", "/a", "/a/", "/ab", "/a/b", "/a//b", "/a/b/c", "a", "a/b", "/%", "/a/b" + "/x" * 200, None]
 QUANTITIES = [None, -(2**31), -1, 0, 1, 1, 2, 3, 5, 2**31 - 1]
 
 TEXT_LINES = [b"", b" ", b"S1", b" S2  ", b"\tS3", b"#S4", b" #S5", b"S6", b"\xff", b"\xe4\xb8", b"\xed\xa0\x80", b"\x00"]
 TEXT_LINES += [b"S1\tone", b"S1\ttwo\tmore", b"S2\t", b"\tv", b"a=b||c=d=e|||", b"x\x1ey", b"\xef\xbb\xbfS7", b"\x0b\x0c\x85"]
-TEXT_LINES += ["S1\t￮".encode(), "S1\t\U0001f9ed".encode(), "a b\u0085".encode(), "é".encode(), b"z" * 70_000]
-CSV_FIELDS = ["", "", "S1", "S2", "1", "22", "-3", "4.5", "6.78", "1.234", "+1", " 1", "1.", ".5", "٣", "1e2", "9" * 10]
-CSV_FIELDS += ["9" * 11, "9" * 18, "9" * 19, '""', '"7"', '"a,b"', '"a""b"', '""""', 'a"b', '"open', '"a"b', "1 ", "\\"]
+TEXT_LINES += ["S1\t\uffee".encode(), "S1\t\U0001f9ed".encode(), "a\u2028b\u0085".encode(), "\u00e9".encode(), b"z" * 70_000]
+CSV_FIELDS = ["", "", "S1", "S2", "1", "22", "-3", "4.5", "6.78", "1.234", "+1", " 1", "1.", ".5", "\u0663", "1e2", "9" * 10]
+CSV_FIELDS += ["9" * 11, "9" * 18, "9" * 19, '""', '"7"', '"a,b"', '"a""b"', '""""', 'a"b', '"open', '"a"b', "1\u2028", "\\"]
 JSON_VALUES = {
     "sku": ['"S1"', '"S2"', '""', '"\\u00e9\\n"', '"S3"', '"S4"', "null", "1", '["S1"]'],
     "stock": ["1", "-0", "null", str(2**63 - 1), str(-(2**63)), "7", str(2**63), "1.0", "1e2", '"1"', "true", "01"],

@@ -66,8 +66,7 @@ def follow(feed, entries, changes=(), outages=(), window_ticks=0) -> list[ModelT
     return ticks
 
 
-def lines_with_offsets(path: str, content: bytes, delimiter: str | None = None) -> list[tuple[int, str]]:
-    data = gzip.decompress(content) if path.endswith(".gz") else content
+def lines_with_offsets(data: bytes, delimiter: str | None = None) -> list[tuple[int, str]]:
     body = data.removeprefix(b"\xef\xbb\xbf")
     pieces = re.split(b"(%s)" % (rb"\r\n|\r|\n" if delimiter is None else re.escape(delimiter.encode())), body)
     found, offset = [], len(data) - len(body)
@@ -152,7 +151,11 @@ class Model:
         return [line for file in files for _, line in self.numbered_lines(file, delimiter)]
 
     def numbered_lines(self, file, delimiter: str | None = None) -> list[tuple[int, str]]:
-        return lines_with_offsets(file.path, self.contents.get(file.entry_id, b""), delimiter)
+        return lines_with_offsets(self.unzipped(file), delimiter)
+
+    def unzipped(self, file) -> bytes:
+        content = self.contents.get(file.entry_id, b"")
+        return gzip.decompress(content) if file.path.endswith(".gz") else content
 
     def blocked(self, files) -> set[str]:
         items = (line.strip(" ") for line in self.lines(files))
