@@ -22,6 +22,12 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def localized(rows: DataFrame) -> DataFrame:
+    """Rows that exist once per feed or version, computed now and kept. Too many stay as they are."""
+    collected = rows.limit(MAX_COLLECTED_ROWS + 1).collect()
+    return rows if len(collected) > MAX_COLLECTED_ROWS else local_frame(rows.sparkSession, collected, rows.schema)
+
+
 def collect_small(rows: DataFrame, what: str) -> list[Row]:
     """Collect rows that exist once per feed, tick or version. Fails rather than truncates."""
     collected = rows.limit(MAX_COLLECTED_ROWS + 1).collect()

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from holdover.functions.records import parse_csv, parse_json
-from holdover.jobs.progress import tick_marks, unfinished, with_finished_tick
+from holdover.jobs.progress import after_finished, tick_marks, unfinished
 from holdover.operators.history import VERSION, History
 from holdover.sources.directories import version_files
 from holdover.sources.formats import TextLines
@@ -44,12 +44,12 @@ class ValidatedTable:
         marks = tick_marks(unfinished(history, self.records).items())
         if not marks and self.records.exists:
             return
-        files = with_finished_tick(history, version_files(history, root), self.records).where("version > finished_tick")
+        files = after_finished(history, version_files(history, root), self.records)
         parsed = self._layout.parse(self._layout.lines.read(files, keep=ORIGIN), self._schema).persist()
         try:
             # The quarantine goes first, and skips what it already got from a run that then failed.
-            bad = with_finished_tick(history, parsed.where("problem IS NOT NULL"), self.quarantine)
-            self.quarantine.commit(bad.where("version > finished_tick").select(*ORIGIN, "problem", "raw_line"), marks=marks)
+            bad = after_finished(history, parsed.where("problem IS NOT NULL"), self.quarantine)
+            self.quarantine.commit(bad.select(*ORIGIN, "problem", "raw_line"), marks=marks)
             self.records.commit(parsed.where("problem IS NULL").drop("problem", "raw_line"), marks=marks)
         finally:
             parsed.unpersist()

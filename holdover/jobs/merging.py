@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdover.frames import collect_small
-from holdover.jobs.progress import tick_marks, with_finished_tick
+from holdover.jobs.progress import after_finished, tick_marks
 from holdover.operators.history import VERSION, History
 from holdover.operators.keyed import last_per_key
 from holdover.storage.table import StoredTable
@@ -30,7 +30,8 @@ class MergedTable:
 
         All pending versions go in together, so the table is rewritten once and not once for each.
         """
-        pending = with_finished_tick(history, history.versions, self.table).where("version > finished_tick")
+        history = history.pinned()
+        pending = after_finished(history, history.versions, self.table)
         versions = sorted(map(tuple, collect_small(pending.select(*VERSION), "versions")))
         latest = dict(versions)
         if not latest and self.table.exists:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from holdover.frames import local_frame
 from holdover.operators.history import History
+from holdover.operators.joins import broadcast_settings
 from holdover.storage.table import StoredTable
 
 
@@ -29,4 +30,12 @@ def with_finished_tick(history: History, rows: DataFrame, table: StoredTable) ->
     """Add each row's feed's ``finished_tick``, which is 0 for a feed that is new to the table."""
     finished = finished_ticks(table)
     ticks = [(feed.feed_id, finished.get(feed.feed_id, 0)) for feed in history.settings]
-    return rows.join(history.per_tick(local_frame(rows.sparkSession, ticks, "feed_id long, finished_tick long")), "feed_id")
+    progress = local_frame(rows.sparkSession, ticks, "feed_id long, finished_tick long")
+    return rows.join(broadcast_settings(progress), "feed_id")
+
+
+def after_finished(history: History, rows: DataFrame, table: StoredTable, tick: str = "version") -> DataFrame:
+    """The rows whose ``tick`` column lies after the last tick of their feed that a table reflects."""
+    if not finished_ticks(table):
+        return rows
+    return with_finished_tick(history, rows, table).where(f"{tick} > finished_tick").select(*rows.columns)

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdover.frames import collect_small
-from holdover.jobs.progress import finished_ticks, tick_marks, unfinished, with_finished_tick
+from holdover.frames import collect_small, localized
+from holdover.jobs.progress import after_finished, finished_ticks, tick_marks, unfinished
 from holdover.operators.history import VERSION, History
 from holdover.operators.serving import measure_versions
 from holdover.storage.table import StoredTable
@@ -94,16 +94,15 @@ class GuardedTable:
 
     def refresh(self, history: History, records: DataFrame) -> DataFrame:
         """Validate the versions that are new since the last run, and return all verdicts so far."""
+        history = history.pinned()
         if behind := unfinished(history, self._counts):
-            new = with_finished_tick(history, history.versions, self._counts).where("version > finished_tick")
-            measured = measure_versions(
-                history, history.snapshots(records, only=new), n_rows="count(*)", n_bad=f"count_if({self._guard.bad_record})"
-            )
-            counts = with_finished_tick(history, measured, self._counts).where("version > finished_tick")
-            self._counts.commit(counts.select(*VERSION, "n_rows", "n_bad"), marks=tick_marks(behind.items()))
-        verdicts = self._guard.verdicts(self._counts.read())
+            new = history.snapshots(records, only=after_finished(history, history.versions, self._counts))
+            measured = measure_versions(history, new, n_rows="count(*)", n_bad=f"count_if({self._guard.bad_record})")
+            counts = after_finished(history, measured.select(*VERSION, "n_rows", "n_bad"), self._counts)
+            self._counts.commit(counts, marks=tick_marks(behind.items()))
+        verdicts = localized(self._guard.verdicts(self._counts.read()))
         if behind := unfinished(history, self.quarantine):
-            rejected = with_finished_tick(history, verdicts, self.quarantine).where("verdict != 'promoted' AND version > finished_tick")
+            rejected = after_finished(history, verdicts.where("verdict != 'promoted'"), self.quarantine)
             self.quarantine.commit(history.snapshots(records, only=rejected), marks=tick_marks(behind.items()))
         promoted = history.with_clock(verdicts).where("verdict = 'promoted' AND version <= last_tick")
         self.serving.serve(history, records, promoted.groupBy("feed_id").agg(F.expr("max(version) AS version")))

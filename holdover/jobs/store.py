@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdover.frames import collect_small, local_frame
-from holdover.jobs.progress import tick_marks, unfinished, with_finished_tick
+from holdover.jobs.progress import after_finished, tick_marks, unfinished
 from holdover.operators.history import VERSION, History
 from holdover.parallel import in_parallel
 from holdover.storage.table import Part, StoredTable, every_part
@@ -34,11 +34,13 @@ class SnapshotStore:
 
     def backfill(self, history: History, records: Mapping[str, DataFrame]) -> None:
         """Store all ticks up to each feed's last. ``records`` holds the records of each kind of feed."""
+        history = history.pinned()
+        versions = history.versions
 
         def store_snapshots(kind: str) -> None:
             table = self.snapshots[kind]
-            versions = with_finished_tick(history, history.versions.where(F.col("kind") == kind), table)
-            self._extend(table, history, history.snapshots(records[kind], only=versions.where("version > finished_tick")))
+            new = after_finished(history, versions.where(F.col("kind") == kind), table)
+            self._extend(table, history, history.snapshots(records[kind], only=new))
 
         in_parallel(
             self._spark,
@@ -105,9 +107,8 @@ class SnapshotStore:
     def _extend(self, table: StoredTable, history: History, rows: DataFrame, new_by: str | None = None) -> None:
         behind = unfinished(history, table)
         if behind or not table.exists:
-            if new_by is not None:
-                rows = with_finished_tick(history, rows, table).where(f"{new_by} > finished_tick").select(*rows.columns)
-            table.commit(rows, marks=tick_marks(behind.items()))
+            new = rows if new_by is None else after_finished(history, rows, table, new_by)
+            table.commit(new, marks=tick_marks(behind.items()))
 
     def _tick_report(self, history: History) -> DataFrame:
         """The report for all stored ticks. Counting records takes only the files' footers."""
@@ -134,4 +135,5 @@ def _merge_small_files(table: StoredTable) -> None:
         def chosen(part: Part) -> bool:
             return (part["feed_id"], part["version"]) in versions
 
-        table.commit(table.read(chosen), drop=chosen)
+        # Rebalancing gathers a small version into one file, and splits a large one over tasks.
+        table.commit(table.read(chosen).hint("rebalance", *VERSION), drop=chosen)

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from holdover.frames import collect_small, local_frame
+from holdover.frames import collect_small, local_frame, localized
 from holdover.functions.clock import tick_of, ticks_elapsed, time_of
 from holdover.functions.paths import (
     PathFilter,
@@ -37,6 +37,11 @@ class History:
     feeds: DataFrame
     entries: DataFrame
     accept: PathFilter = not_hidden
+    is_pinned: bool = False
+
+    def pinned(self) -> "History":
+        """The same history for a job of several steps, which works out feeds and versions only once."""
+        return self if self.is_pinned else replace(self, feeds=localized(self.feeds), is_pinned=True)
 
     def until(self, tick: Column) -> "History":
         """The history as it stood after an earlier tick, given in terms of the feed's settings."""
@@ -108,13 +113,14 @@ class History:
             F.expr("count(mtime_ms) AS n_entries"), F.expr("max(mtime_ms) AS newest_mtime_ms")
         )
         in_order = "OVER (PARTITION BY feed_id ORDER BY version)"
-        return self.with_clock(counted).selectExpr(
+        versions = self.with_clock(counted).selectExpr(
             "*",
             f"row_number() {in_order} AS ordinal",
             "int(count(*) OVER (PARTITION BY feed_id)) AS n_versions",
             f"lead(version) {in_order} AS next_version",
             f"coalesce(lead(version) {in_order} - 1, last_tick) AS until_tick",
         )
+        return localized(versions) if self.is_pinned else versions
 
     @cached_property
     def timeline(self) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from holdover.frames import local_frame
 
 MAX_SETTINGS_BYTES = 8 << 20
-CENSUS_BYTES = 32 << 20
+MIN_CENSUS_BYTES = 1 << 20
+CENSUS_BYTES_PER_SLOT = 4 << 10
 MIN_CENSUS_FRACTION = 1e-5
 MIN_SIGHTINGS = 8
 
@@ -25,7 +26,7 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
-def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
+def fits_broadcast(rows: DataFrame, growth: float = 1) -> bool:
     """Whether the inputs of ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark's own estimate multiplies the sizes of joined tables, and so rules out anything that
@@ -49,8 +50,9 @@ def hot_keys(census: DataFrame) -> list[tuple[int, int]]:
 
     There can be no more such values than twice the number of shuffle partitions.
     """
-    slots = 2 * int(census.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, max(MIN_CENSUS_FRACTION, CENSUS_BYTES / max(1, input_bytes(census))))
+    slots = 2 * _shuffle_partitions(census)
+    sample_bytes = max(MIN_CENSUS_BYTES, slots * CENSUS_BYTES_PER_SLOT)
+    fraction = min(1.0, max(MIN_CENSUS_FRACTION, sample_bytes / max(1, input_bytes(census))))
     hashes = census.sample(fraction, seed=0).select(F.xxhash64(*census.columns).alias("key_hash"))
     counts = dict(hashes.rollup("key_hash").count().orderBy(F.desc("count")).limit(slots + 1).collect())
     total = counts.pop(None, 0)
@@ -81,9 +83,11 @@ def lookup(
     """
     if fits_broadcast(table, growth):
         return _join(facts, F.broadcast(table), on, how, condition)
+    # A hash join saves sorting the facts, but each task must hold its share of the table.
+    method = "shuffle_hash" if fits_broadcast(table, growth / _shuffle_partitions(table)) else "merge"
     census = facts.select(*on) if census is None else census
     facts, table = _salt(facts, table, census, spread_by, "_salt")
-    return _join(facts, table.drop("_n_salts"), [*on, "_salt"], how, condition).drop("_salt")
+    return _join(facts, table.drop("_n_salts").hint(method), [*on, "_salt"], how, condition).drop("_salt")
 
 
 def join_all_matches(
@@ -109,6 +113,10 @@ def join_all_matches(
     return joined.where(f"_n_slices = 1 OR {spread_table_by[0]} IS NOT NULL").drop("_slice", "_n_slices")
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _salt(
     heavy: DataFrame, light: DataFrame, census: DataFrame, spread_by: str, name: str
 ) -> tuple[DataFrame, DataFrame]:

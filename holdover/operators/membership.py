@@ -39,13 +39,18 @@ def build_summaries(history: History, snapshots: DataFrame, key: str) -> DataFra
 
 
 def screen(history: History, facts: DataFrame, summaries: DataFrame, key: str, *, fact_id: str) -> DataFrame:
-    """Add ``maybe_present``, which is false only if the fact's version surely lacks its key."""
+    """Add ``maybe_present``, which is false only if the fact's version surely lacks its key.
+
+    Equal facts are merged into one row.
+    """
     sizes = summaries.select(*VERSION, "n_blocks").distinct()
     words = summaries.selectExpr(*VERSION, "block", "posexplode(words) AS (slot, bits)").selectExpr(
         *VERSION, f"block * {WORDS_PER_BLOCK} + slot AS word", "bits"
     )
-    questions = _with_bits(facts.join(history.per_tick(sizes), VERSION, "left"), key)
-    return lookup(questions, words, [*VERSION, "word"], spread_by=fact_id, growth=4).selectExpr(
+    sized = facts.join(history.per_tick(sizes), VERSION, "left")
+    on = [*VERSION, "word"]
+    census = _with_bits(sized, key).select(*on)
+    return lookup(_with_bits(sized.distinct(), key), words, on, spread_by=fact_id, census=census).selectExpr(
         *facts.columns, f"{key} IS NOT NULL AND ((bits & mask) = mask) IS TRUE AS maybe_present"
     )
 

@@ -4,13 +4,16 @@ A feature is ``bias`` or ``<name>=<value>``. Models stay tables and are joined t
 they may have a weight for every key of a very large catalogue.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdover.frames import local_frame
 from holdover.operators.history import VERSION, History
 from holdover.operators.joins import lookup
+from holdover.storage.workspace import materialize
 
 Features = Mapping[str, str]
 """For each feature name, the SQL expression for its value. A null value gives no feature."""
@@ -54,18 +57,20 @@ def fit_log_odds(examples: DataFrame, features: Features, label: str) -> tuple[D
     depart from that (naive Bayes). It takes counting only, with no passes that depend on
     convergence, and an unseen feature simply adds nothing.
     """
-    labelled = examples.where(f"{label} IS NOT NULL")
-    n, positives = labelled.selectExpr("count(*)", f"count_if({label})").first()
-    rate = (positives + 1) / (n + 2)
-    bias = f"ln({rate}D / {1 - rate}D)"
-    odds = f"(count_if({label}) + {PRIOR_EXAMPLES * rate}D) / (count_if(NOT {label}) + {PRIOR_EXAMPLES * (1 - rate)}D)"
-    present = F.array_compact(F.array(*(_feature(name, value) for name, value in features.items())))
-    weights = (
-        labelled.select(F.explode(present).alias("feature"), label)
+    present = F.array(F.lit("bias"), *(_feature(name, value) for name, value in features.items()))
+    tallies = (
+        examples.select(F.explode(present).alias("feature"), label)
+        .where("feature IS NOT NULL")
         .groupBy("feature")
-        .agg(F.expr(f"ln({odds}) - {bias} AS weight"))
+        .agg(F.expr(f"count_if({label}) AS n_true"), F.expr(f"count_if(NOT {label}) AS n_false"))
     )
-    return weights.unionByName(examples.sparkSession.sql(f"SELECT 'bias' AS feature, {bias} AS weight")), n
+    counts = materialize(tallies, "feature-counts")
+    _, n_true, n_false = counts.where("feature = 'bias'").first() or ("bias", 0, 0)
+    rate = (n_true + 1) / (n_true + n_false + 2)
+    bias = math.log(rate / (1 - rate))
+    odds = (F.col("n_true") + PRIOR_EXAMPLES * rate) / (F.col("n_false") + PRIOR_EXAMPLES * (1 - rate))
+    weights = counts.where("feature != 'bias'").select("feature", (F.ln(odds) - bias).alias("weight"))
+    return weights.union(local_frame(examples.sparkSession, [("bias", bias)], weights.schema)), n_true + n_false
 
 
 def _feature(name: str, value: str) -> Column:

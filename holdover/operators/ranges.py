@@ -1,10 +1,15 @@
 """Finding the narrowest of many overlapping integer ranges that holds a point.
 
-A join on ``BETWEEN`` compares each point with each range, and fixed buckets break down once
-ranges are very wide or pile up on each other. Instead the integers are cut into aligned blocks
-of 1, 16, 256, ... values. Any range is the union of a few dozen such blocks per level, each
-block keeps only its best range, and a point asks for the one block around it on each level.
-That is an equi-join with at most 16 probes per point and one answer per probe.
+A join on ``BETWEEN`` alone compares each point with each range. So ranges are filed under
+blocks, where block ``b`` of shift ``s`` is the integers ``x`` with ``x >> s = b``, and a point
+asks for its one block of each shift in use:
+
+* The two ends of a range go to cells a few times as wide as the version's typical range.
+* The whole cells in between are covered by ever larger blocks, so a very wide range takes few
+  rows. A block that is covered completely keeps only its best range.
+* Where ends pile up in a cell, they are covered by smaller blocks in the same way.
+
+A point is thus compared with a bounded number of ranges, however they nest, repeat or overlap.
 """
 
 from collections.abc import Sequence
@@ -16,9 +21,10 @@ from holdover.operators.history import VERSION, History
 from holdover.operators.joins import lookup
 from holdover.storage.workspace import materialize
 
-LEVEL_BITS = 4
-N_LEVELS = 64 // LEVEL_BITS
-SIBLING_MASK = (1 << LEVEL_BITS) - 1
+BLOCK = [*VERSION, "shift", "block"]
+MAX_ENDS_PER_CELL = 64
+LEVEL_BITS = 6
+SIBLINGS = (1 << LEVEL_BITS) - 1
 
 
 def narrowest_range(
@@ -36,43 +42,77 @@ def narrowest_range(
     Bounds are inclusive; null or swapped bounds hold nothing. Ties go to the greatest
     (entry_id, line_no). Equal facts are merged into one row.
     """
-    blocks = materialize(_best_per_block(ranges, bounds, values), "range-blocks")
-    depths = blocks.groupBy(*VERSION).agg(F.expr("max(level) AS top_level"))
+    blocks = materialize(_file_under_blocks(history, ranges, bounds, values), "range-blocks")
+    in_use = blocks.groupBy(*VERSION).agg(F.expr("sort_array(collect_set(shift)) AS shifts"))
     probes = (
-        facts.join(history.per_tick(depths), VERSION, "left")
-        .selectExpr(*facts.columns, f"explode(sequence(0, if({point} IS NULL, 0, coalesce(top_level, 0)))) AS level")
-        .withColumn("block", F.expr(f"{point} >> (level * {LEVEL_BITS})"))
+        facts.join(history.per_tick(in_use), VERSION, "left")
+        .selectExpr(*facts.columns, f"posexplode_outer(if({point} IS NULL, NULL, shifts)) AS (probe, shift)")
+        .withColumn("block", F.expr(f"{point} >> shift"))
     )
-    answers = lookup(probes, blocks, [*VERSION, "level", "block"], spread_by=fact_id)
-    # The probe of level 0 stays even without an answer, so that unmatched facts keep their row.
-    best = answers.where("best IS NOT NULL OR level = 0").groupBy(*facts.columns).agg(F.expr("min(best) AS best"))
-    return best.select(*facts.columns, "best.record.*")
+    holds = f"{point} BETWEEN candidate.record.{bounds[0]} AND candidate.record.{bounds[1]}"
+    answers = lookup(probes, blocks, BLOCK, spread_by=fact_id, condition=holds)
+    # The first probe stays even without an answer, so that unmatched facts keep their row.
+    useful = answers.where("candidate IS NOT NULL OR coalesce(probe, 0) = 0")
+    return _best(useful, facts.columns).select(*facts.columns, "candidate.record.*")
 
 
-def _best_per_block(ranges: DataFrame, bounds: tuple[str, str], values: Sequence[str]) -> DataFrame:
+def _file_under_blocks(
+    history: History, ranges: DataFrame, bounds: tuple[str, str], values: Sequence[str]
+) -> DataFrame:
     first, last = bounds
-    ranked = ranges.where(f"{first} <= {last}").selectExpr(
+    usable = ranges.where(f"{first} <= {last}").select(*VERSION, "entry_id", "line_no", *bounds, *values)
+    ranked = materialize(usable, "ranges").selectExpr(
         *VERSION,
         f"{first} AS first",
         f"{last} AS last",
         f"""struct(cast({last} AS decimal(20, 0)) - {first} AS width, ~entry_id AS later_file,
                    ~line_no AS later_line, struct({", ".join([*bounds, *values])}) AS record) AS candidate""",
     )
-    # The blocks from ``low`` to ``high`` are those of a level that lie wholly inside the range.
-    levels = ranked.selectExpr("*", f"explode(sequence(0, {N_LEVELS - 1})) AS level").selectExpr(
+    typical_bits = "sum(ceil(log2(double(last) - double(first) + 1))) div count(*)"
+    cell_sizes = ranked.groupBy(*VERSION).agg(F.expr(f"int(least({typical_bits} + 2, 62)) AS shift"))
+    ranked = ranked.join(history.per_tick(cell_sizes), VERSION).selectExpr(
+        "*", "first >> shift AS first_cell", "last >> shift AS last_cell"
+    )
+
+    ends = ranked.withColumn("block", F.expr("explode(array_distinct(array(first_cell, last_cell)))"))
+    crowded = ends.groupBy(*BLOCK).count().where(f"count > {MAX_ENDS_PER_CELL}")
+    ends = lookup(ends, crowded, BLOCK, spread_by="candidate")
+    piled_up = ends.where("count IS NOT NULL").selectExpr(
         *VERSION,
         "candidate",
-        "level",
-        f"level * {LEVEL_BITS} AS bits",
-        "(1L << bits) - 1 AS within",
-        "(first >> bits) + if((first & within) = 0, 0, 1) AS low",
-        "(last >> bits) - if((last & within) = within, 0, 1) AS high",
+        "0 AS unit_shift",
+        "greatest(first, block << shift) AS first_unit",
+        "least(last, (block << shift) | ((1L << shift) - 1)) AS last_unit",
+    )
+    middles = ranked.selectExpr(
+        *VERSION,
+        "candidate",
+        "shift AS unit_shift",
+        "first_cell + 1 AS first_unit",
+        "last_cell - 1 AS last_unit",
     )
-    # Only the blocks near either end can be needed; a complete set of siblings is left to the next level.
-    ends = levels.where("low <= high").selectExpr(
-        "*",
-        f"""explode(if((low | {SIBLING_MASK}) >= high, sequence(low, high),
-                       sequence(low, low | {SIBLING_MASK}) || sequence(high & ~{SIBLING_MASK}, high))) AS block""",
+    covered = _cover(piled_up.unionByName(middles.where("first_unit <= last_unit")))
+    return covered.unionByName(ends.where("count IS NULL").select(*BLOCK, "candidate"))
+
+
+def _cover(spans: DataFrame) -> DataFrame:
+    """Cover spans of whole units exactly with aligned blocks, and keep each block's best candidate."""
+    distinct_spans = _best(spans, [*VERSION, "unit_shift", "first_unit", "last_unit"])
+    # The blocks from ``low`` to ``high`` are those of a level that lie wholly inside the span.
+    levels = distinct_spans.selectExpr("*", f"explode(sequence(0, 63, {LEVEL_BITS})) AS bits").selectExpr(
+        *VERSION,
+        "candidate",
+        "unit_shift + bits AS shift",
+        "(1L << bits) - 1 AS within",
+        "(first_unit >> bits) + if((first_unit & within) = 0, 0, 1) AS low",
+        "(last_unit >> bits) - if((last_unit & within) = within, 0, 1) AS high",
     )
-    needed = f"level = {N_LEVELS - 1} OR (block & ~{SIBLING_MASK}) < low OR (block | {SIBLING_MASK}) > high"
-    return ends.where(needed).groupBy("block", "level", *VERSION).agg(F.expr("min(candidate) AS best"))
+    # A complete set of siblings is left to the next level, so only blocks near the ends remain.
+    near_ends = f"""if((low | {SIBLINGS}) >= high, sequence(low, high),
+                       sequence(low, low | {SIBLINGS}) || sequence(high & ~{SIBLINGS}, high))"""
+    blocks = levels.where("low <= high").selectExpr("*", f"explode({near_ends}) AS block")
+    return _best(blocks.where(f"(block & ~{SIBLINGS}) < low OR (block | {SIBLINGS}) > high"), BLOCK)
+
+
+def _best(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*by).agg(F.expr("min(candidate) AS candidate"))

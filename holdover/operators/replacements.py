@@ -1,14 +1,13 @@
 """Following "replaced by" links inside each snapshot to their end."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from holdover.operators.history import VERSION
 from holdover.operators.joins import lookup
 from holdover.storage.workspace import materialize
 
+JOINS_PER_PASS = 3
+
 
 def follow_links(keyed: DataFrame, key: str, link: str, value: str) -> DataFrame:
     """Resolve each key that has a ``link`` to ``final_<key>``, ``n_hops`` and ``final_<value>``.
@@ -16,32 +15,18 @@ def follow_links(keyed: DataFrame, key: str, link: str, value: str) -> DataFrame
     ``status`` is ``resolved`` if the walk ends at a record without a link, ``dangling`` if it
     ends at a key that the snapshot lacks, and ``cycle`` if it never ends.
 
-    Each pass joins the unfinished walks to the walks that start where they stand, which doubles
-    their length; a chain of n links takes log2(n) passes. A longer chain always contains a
-    shorter one, so once a pass finishes no walk, only cycles are left.
+    Each pass extends the unfinished walks by the walks that start where they stand, which
+    multiplies their length, so the passes grow with the logarithm of the longest chain. A longer
+    chain always contains a shorter one, so once a pass finishes no walk, only cycles are left.
     """
-    records = materialize(keyed, "link-records")
-    ends = records.selectExpr(*VERSION, f"{key} AS target", f"{link} AS onward", f"{value} AS found", "true AS exists")
-    starts = records.where(f"{link} IS NOT NULL").selectExpr(*VERSION, f"{key} AS origin", f"{link} AS target")
-    walks = lookup(starts, ends, [*VERSION, "target"], spread_by="origin").selectExpr(
-        *VERSION,
-        "origin",
-        "target",
-        "1L AS n_hops",
-        "CASE WHEN exists IS NULL THEN 'dangling' WHEN onward IS NULL THEN 'resolved' END AS status",
-        "found",
-    )
-    finished = []
+    walks, n_open = _first_steps(materialize(keyed, "link-records"), key, link, value), None
     while True:
-        progress = Observation()
-        counts = F.expr("count(status) AS n_finished"), F.expr("count_if(status IS NULL) AS n_open")
-        walks = materialize(walks.observe(progress, *counts), "link-walks")
-        if 0 in progress.get.values():
+        walks = materialize(walks, "link-walks")
+        n_open_before, n_open = n_open, walks.where("status IS NULL").count()
+        if n_open in (0, n_open_before):
             break
-        known = reduce(DataFrame.unionByName, finished, walks)
-        finished.append(walks.where("status IS NOT NULL"))
-        walks = _extend(walks.where("status IS NULL"), known)
-    return reduce(DataFrame.unionByName, finished, walks).selectExpr(
+        walks = walks.where("status IS NOT NULL").unionByName(_extend_open(walks))
+    return walks.selectExpr(
         *VERSION,
         f"origin AS {key}",
         "coalesce(status, 'cycle') AS status",
@@ -51,9 +36,26 @@ def follow_links(keyed: DataFrame, key: str, link: str, value: str) -> DataFrame
     )
 
 
-def _extend(unfinished: DataFrame, known: DataFrame) -> DataFrame:
-    standing = unfinished.selectExpr(*VERSION, "origin", "target AS via", "n_hops AS hops_so_far")
-    onward = known.withColumnRenamed("origin", "via")
-    return lookup(standing, onward, [*VERSION, "via"], "inner", spread_by="origin").selectExpr(
-        *VERSION, "origin", "target", "hops_so_far + n_hops AS n_hops", "status", "found"
-    )
+def _first_steps(records: DataFrame, key: str, link: str, value: str) -> DataFrame:
+    starts = records.where(f"{link} IS NOT NULL").selectExpr(*VERSION, f"{key} AS origin", f"{link} AS target")
+    targets = records.selectExpr(*VERSION, f"{key} AS target", f"{link} IS NULL AS is_end", f"{value} AS found")
+    status = "CASE WHEN is_end THEN 'resolved' WHEN is_end IS NULL THEN 'dangling' END AS status"
+    steps = lookup(starts, targets, [*VERSION, "target"], spread_by="origin")
+    return steps.selectExpr(*VERSION, "origin", "target", "1L AS n_hops", status, "found")
+
+
+def _extend_open(walks: DataFrame) -> DataFrame:
+    """A finished walk stands at a key from which no walk starts, so it passes through unchanged."""
+    onward = walks.selectExpr(*VERSION, "origin AS target", "struct(target, n_hops, status, found) AS rest")
+    extended = walks.where("status IS NULL")
+    census = extended.select("target")
+    for _ in range(JOINS_PER_PASS):
+        extended = lookup(extended, onward, [*VERSION, "target"], spread_by="origin", census=census).selectExpr(
+            *VERSION,
+            "origin",
+            "coalesce(rest.target, target) AS target",
+            "n_hops + coalesce(rest.n_hops, 0) AS n_hops",
+            "coalesce(rest.status, status) AS status",
+            "if(rest IS NULL, found, rest.found) AS found",
+        )
+    return extended

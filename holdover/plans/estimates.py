@@ -43,4 +43,5 @@ def snapshot_membership_filter(spark: SparkSession, data_dir: str, output: str |
     prices = PriceFeeds(spark, data_dir)
     summaries = StoredTable(spark, output or work_folder(spark, "sku-filters"))
     summaries.commit(membership.build_summaries(prices.history, prices.snapshots, "sku"), drop=every_part)
-    return membership.screen(prices.history, prices.requests("sku"), summaries.read(), "sku", fact_id="request_id")
+    requests = prices.history.in_force(prices.deliveries).select("request_id", *VERSION, "sku")
+    return membership.screen(prices.history, requests, summaries.read(), "sku", fact_id="request_id")

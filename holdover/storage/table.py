@@ -122,8 +122,7 @@ class StoredTable:
         if not self._partition_by:
             rows.write.parquet(target)
             return [{"folder": write}]
-        # Rebalancing merges small partitions into few files and splits large ones over tasks.
-        rows.hint("rebalance", *self._partition_by).write.partitionBy(*self._partition_by).parquet(target)
+        rows.write.partitionBy(*self._partition_by).parquet(target)
         parts = []
         for inside in self._files.glob(target, "/".join(f"{name}=*" for name in self._partition_by)):
             steps = (step.split("=") for step in inside.split("/"))

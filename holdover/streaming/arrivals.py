@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdover.functions.paths import is_folder_file, top_folder
-from holdover.jobs.progress import tick_marks, unfinished, with_finished_tick
+from holdover.jobs.progress import after_finished, tick_marks, unfinished
 from holdover.operators.history import VERSION, History
 from holdover.operators.joins import lookup
 from holdover.operators.keyed import last_per_key
@@ -95,9 +95,9 @@ class SnapshotWindows(NoticeJob):
 
     def close_windows(self) -> DataFrame:
         """Emit the windows that have ended since the last call, and return all emitted so far."""
-        history = self.history_of(self.retained.read(), "prices")
-        weights = with_finished_tick(history, version_weights(history, self._windows), self._output)
-        due = history.per_tick(weights.where("end_tick > finished_tick"), self._windows.length)
+        history = self.history_of(self.retained.read(), "prices").pinned()
+        weights = after_finished(history, version_weights(history, self._windows), self._output, "end_tick")
+        due = history.per_tick(weights, self._windows.length)
         prices = last_per_key(history.snapshots(self.tables.read("price_rows")), "sku", ["price"])
         marks = tick_marks(unfinished(history, self._output).items())
         self._output.commit(summarize_snapshots(due, prices, "sku", "price"), marks=marks)

@@ -28,7 +28,7 @@ class BlocklistFilter(StreamJob):
         self.blocked = self.table("blocked", "request_id long, arrived_ms long, sku string")
 
     def process(self, batch: Batch) -> None:
-        history = self.tables.history("blocklist")
+        history = self.tables.history("blocklist").pinned()
         lists = self._lists.between(history, batch.first_ms, batch.last_ms)
         screened = batch.rows.withColumn("blocked", F.lit(False))
         # One join per list keeps each delivery a single row, so repeats need no regrouping.

@@ -27,7 +27,7 @@ class PricingJob(StreamJob):
 
     def priced(self, batch: Batch) -> DataFrame:
         """The batch's requests to price feeds, with ``tick``, ``version``, ``matched`` and the values."""
-        history = self.tables.history("prices")
+        history = self.tables.history("prices").pinned()
         prices = self.price_lists.between(history, batch.first_ms, batch.last_ms)
         return enrich(history.in_force(batch.rows), prices, "sku", fact_id="request_id", census=batch.rows.select("sku"))
 
@@ -76,7 +76,7 @@ class TitledRequests(PricingJob):
         priced = self.priced(batch).selectExpr(
             "request_id", "arrived_ms", "sku", "feed_id AS price_feed_id", "version AS price_version", "price"
         )
-        pairs = self.tables.history("pairs")
+        pairs = self.tables.history("pairs").pinned()
         if pairs.settings:
             history = pairs.of_feeds([pairs.settings[0].feed_id])
             titles = self._titles.between(history, batch.first_ms, batch.last_ms)
@@ -136,8 +136,10 @@ class TopSkus(PricingJob):
 
     def result(self, windows: TickWindows, n: int) -> DataFrame:
         """The ``n`` skus of greatest revenue in the window that ends at each ``tick``."""
+        # A sku has one row per tick. Shuffling those is cheaper than shuffling their copies per window.
+        by_sku = self._totals.read().repartition("feed_id", "sku")
         totals = (
-            windows.assign(self.tables.history("prices"), self._totals.read())
+            windows.assign(self.tables.history("prices"), by_sku)
             .groupBy("feed_id", "end_tick", "sku")
             .agg(F.expr("sum(revenue) AS revenue"), F.expr("sum(n_requests) AS n_requests"))
         )
@@ -166,7 +168,7 @@ class ParkedRequests(PricingJob):
         self.waiting = self.table("waiting", schema)
 
     def process(self, batch: Batch) -> None:
-        history, waiting = self.tables.history("prices"), self.waiting.read().select(*self.columns)
+        history, waiting = self.tables.history("prices").pinned(), self.waiting.read().select(*self.columns)
         oldest_ms = waiting.selectExpr(f"least(min(arrived_ms), {batch.first_ms}L)").first()[0]
         requests = batch.rows.where("sku IS NOT NULL").unionByName(waiting)
         prices = self.price_lists.between(history, oldest_ms, None)
@@ -215,7 +217,7 @@ class FrequentMisses(PricingJob):
         self._summary = self.table("miss_counters", "feed_id long, sku string, n long")
 
     def process(self, batch: Batch) -> None:
-        history = self.tables.history("prices")
+        history = self.tables.history("prices").pinned()
         asked = history.in_force(batch.rows.where("sku IS NOT NULL")).groupBy(*VERSION, "sku").agg(F.expr("count(*) AS n"))
         listed = self.price_lists.between(history, batch.first_ms, batch.last_ms).withColumn("listed", F.lit(True))
         misses = asked.join(listed, [*VERSION, "sku"], "left").where("listed IS NULL")

@@ -28,7 +28,7 @@ class SuppliedModelScores(StreamJob):
         self._output = self.table("scores", "request_id long, model_feed_id long, version long, n_weights long, score double")
 
     def process(self, batch: Batch) -> None:
-        history = self.tables.history("weights")
+        history = self.tables.history("weights").pinned()
         weights = self._models.between(history, batch.first_ms, batch.last_ms)
         requests = history.in_force(history.for_each_feed(batch.rows))
         scored = score(history, requests, weights, SUPPLIED_FEATURES, fact_id="request_id").selectExpr(
@@ -63,7 +63,7 @@ class AcceptanceScores(StreamJob):
         self._output = self.table("scores", "request_id long, model_no long, n_trained long, probability double")
 
     def process(self, batch: Batch) -> None:
-        history = directory_history(self.spark, self._model_directory, self._schedule)
+        history = directory_history(self.spark, self._model_directory, self._schedule).pinned()
         models = MODEL_FORMAT.read(version_files(history), keep=VERSION)
         origins = history.per_tick(models.where("feature = 'bias'").select(*VERSION, "model_no", "n_trained"))
         requests = history.served_at(history.for_each_feed(batch.rows), "arrived_ms - 1").join(origins, VERSION)
