@@ -98,7 +98,8 @@ class SnapshotStore:
         trim(self.timeline, "tick < oldest_tick")
         trim(self.manifest, "version < oldest_version")
         for table in self.snapshots.values():
-            table.commit(drop=lambda part: part["version"] < oldest_versions.get(part["feed_id"], 0))
+            if expiring:
+                table.commit(drop=lambda part: part["version"] < oldest_versions.get(part["feed_id"], 0))
             _merge_small_files(table)
         trim(self.report, "tick < oldest_tick")
         tables = [self.timeline, self.manifest, self.report, *self.snapshots.values()]

@@ -106,6 +106,7 @@ def join_all_matches(
     if fits_broadcast(table):
         return _join(facts, F.broadcast(table), on, "left", None)
     census = facts.select(*on) if census is None else census
+    table = table.dropna(subset=list(on))
     table, facts = _salt(table, facts, table.select(*on), ", ".join(spread_table_by), "_slice")
     facts = facts.withColumnRenamed("_n_salts", "_n_slices")
     joined = lookup(facts, table, [*on, "_slice"], spread_by=spread_by, census=census)

@@ -42,7 +42,7 @@ def narrowest_range(
     Bounds are inclusive; null or swapped bounds hold nothing. Ties go to the greatest
     (entry_id, line_no). Equal facts are merged into one row.
     """
-    blocks = materialize(_file_under_blocks(history, ranges, bounds, values), "range-blocks")
+    blocks = materialize(file_under_blocks(history, ranges, bounds, values), "range-blocks")
     in_use = blocks.groupBy(*VERSION).agg(F.expr("sort_array(collect_set(shift)) AS shifts"))
     probes = (
         facts.join(history.per_tick(in_use), VERSION, "left")
@@ -56,9 +56,10 @@ def narrowest_range(
     return _best(useful, facts.columns).select(*facts.columns, "candidate.record.*")
 
 
-def _file_under_blocks(
+def file_under_blocks(
     history: History, ranges: DataFrame, bounds: tuple[str, str], values: Sequence[str]
 ) -> DataFrame:
+    """One row per block and ``candidate`` range. Of several candidates, the least is the best."""
     first, last = bounds
     usable = ranges.where(f"{first} <= {last}").select(*VERSION, "entry_id", "line_no", *bounds, *values)
     ranked = materialize(usable, "ranges").selectExpr(

@@ -202,6 +202,8 @@ class Watcher:
             n_admitted = serving.n_entries if tick in versions else 0
             ticks.append(Tick(tick, self.clock.time_of(tick), now_ms, listing_ok, serving.tick, n_admitted, serving.n_files))
         self._state.record(ticks, list(versions.values()))
+        for version in versions.values():
+            log.info("%s: version %d has %d files", self.directory, version.tick, version.n_files)
 
     def _admit(self, first: int, last: int) -> tuple[dict[int, Version], int]:
         """Store the manifest of any new versions; return them and the last tick that is settled."""

@@ -38,10 +38,10 @@ JSON_VALUES = {
 
 
 def write_awkward_tables(folder: Path, seed: int) -> str:
-    return write_tables(folder, **_Generator(seed).tables())
+    return write_tables(folder, **Generator(seed).tables())
 
 
-class _Generator:
+class Generator:
     def __init__(self, seed: int):
         self.random = random.Random(seed)
         self.pick = self.random.choice

@@ -4,6 +4,7 @@ import pytest
 
 from holdover.plans.catalog import plans
 from tests.support.expected import check
+from tests.support.frames import physical_plan, settings, write_tables
 
 
 @pytest.mark.parametrize("name", plans())
@@ -14,3 +15,24 @@ def test_on_sample_tables(spark, sample_dir, name):
 @pytest.mark.parametrize("name", plans())
 def test_on_awkward_tables_with_shuffled_joins(spark, awkward_dir, no_broadcast, name):
     check(name, plans()[name](spark, awkward_dir), awkward_dir)
+
+
+@pytest.mark.parametrize("name", plans())
+def test_on_empty_tables(spark, tmp_path, name):
+    assert plans()[name](spark, write_tables(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("name", [name for name, plan in plans().items() if plan.__module__.endswith(".lookups")])
+def test_lookups_use_only_equi_joins(spark, sample_dir, name):
+    plan = physical_plan(plans()[name](spark, sample_dir))
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_admission_needs_no_shuffle(spark, sample_dir, no_broadcast):
+    assert "Exchange hashpartitioning" not in physical_plan(plans()["admission_audit"](spark, sample_dir))
+
+
+def test_scans_read_only_the_columns_in_use(spark, sample_dir, no_broadcast):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(plans()["enrich_with_snapshot"](spark, sample_dir))
+    assert "category:string" in plan and "title:string" not in plan and "route:string" not in plan
