@@ -7,8 +7,9 @@ from pyspark import cloudpickle
 from holdover.operators.history import History
 from holdover.schedule import Schedule
 from holdover.sources.directories import directory_history
-from holdover.sources.formats import HadoopFormat, KeyValueText, MissingFileError, SparkFormat, TextLines
+from holdover.sources.formats import HadoopFormat, KeyValueText, SparkFormat, TextLines
 from holdover.sources.listing import list_directory
+from holdover.sources.scans import MissingFileError
 from holdover.sources.tables import Tables
 from holdover.storage.publishing import Draft
 from holdover.streaming.checkpoint import Tick

@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def explode_longs(values: Iterable[int]) -> Column:
+    """A column that repeats each row once per value."""
+    return F.expr(f"explode(cast(array({', '.join(f'{value:d}L' for value in values)}) AS array<long>))")
+
+
 def localized(rows: DataFrame) -> DataFrame:
     """Rows that exist once per feed or version, computed now and kept. Too many stay as they are."""
     collected = rows.limit(MAX_COLLECTED_ROWS + 1).collect()

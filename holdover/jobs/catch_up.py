@@ -25,9 +25,8 @@ def catch_up(history: History, path: str) -> DataFrame:
     it missed counts as having shown up at the first unfinished one.
     """
     table = stored_manifest(history.feeds.sparkSession, path)
-    listed = history.with_clock(history.entries.where(is_top_level()))
-    unfinished_ms = time_of("finished_tick + 1")
-    entries = with_finished_tick(history, listed, table).withColumn("visible_ms", F.greatest("visible_ms", unfinished_ms))
+    listed = with_finished_tick(history, history.with_clock(history.entries.where(is_top_level())), table)
+    entries = listed.withColumn("visible_ms", F.greatest("visible_ms", time_of("finished_tick + 1")))
     stored = table.read().selectExpr("feed_id", "path", "version AS stored_version")
     decisions = (
         judge(entries, history.accept)

@@ -9,7 +9,7 @@ from holdover.frames import collect_small
 from holdover.jobs.progress import after_finished, tick_marks
 from holdover.operators.history import VERSION, History
 from holdover.operators.keyed import last_per_key
-from holdover.storage.table import StoredTable
+from holdover.storage.table import Part, StoredTable
 
 
 class MergedTable:
@@ -37,14 +37,15 @@ class MergedTable:
         if not latest and self.table.exists:
             return []
         keyed = last_per_key(history.snapshots(records, only=versions), self._key, self._values)
-        states = keyed.selectExpr(
-            "feed_id", self._key, *self._values, "version AS first_version", "version AS last_version", "0L AS n_updates"
-        )
+        states = keyed.selectExpr("* EXCEPT (version)", "version AS first_version", "version AS last_version")
+        states = states.withColumn("n_updates", F.expr("0L"))
+
+        def affected(part: Part) -> bool:
+            return part["feed_id"] in latest
+
         if self.table.exists:
-            states = states.unionByName(self.table.read(lambda part: part["feed_id"] in latest).drop("deleted_version"))
-        self.table.commit(
-            self._combine(history, states), drop=lambda part: part["feed_id"] in latest, marks=tick_marks(latest.items())
-        )
+            states = states.unionByName(self.table.read(affected).drop("deleted_version"))
+        self.table.commit(self._combine(history, states), drop=affected, marks=tick_marks(latest.items()))
         return sorted(latest)
 
     def read(self) -> DataFrame:

@@ -69,7 +69,9 @@ class Guard:
         promoted = (
             counts.groupBy("feed_id")
             .agg(F.expr("sort_array(collect_list(struct(version, n_rows, n_bad))) AS versions"))
-            .selectExpr("feed_id", f"explode(aggregate(versions, {start}, {step}).promoted) AS version", "true AS promoted")
+            .selectExpr(
+                "feed_id", f"explode(aggregate(versions, {start}, {step}).promoted) AS version", "true AS promoted"
+            )
         )
         return counts.join(promoted, VERSION, "left").selectExpr(
             *VERSION,
@@ -88,7 +90,9 @@ class GuardedTable:
 
     def __init__(self, spark: SparkSession, folder: str, guard: Guard):
         self._guard = guard
-        self._counts = StoredTable(spark, f"{folder}/counts", schema="feed_id long, version long, n_rows long, n_bad long")
+        self._counts = StoredTable(
+            spark, f"{folder}/counts", schema="feed_id long, version long, n_rows long, n_bad long"
+        )
         self.serving = ServingTable(spark, f"{folder}/serving")
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
 

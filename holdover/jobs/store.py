@@ -1,11 +1,12 @@
 """A store of past snapshots: filled by replaying history in batch, and trimmed as it ages."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdover.frames import collect_small, local_frame
+from holdover.frames import as_schema, collect_small, local_frame
 from holdover.jobs.progress import after_finished, tick_marks, unfinished
 from holdover.operators.history import VERSION, History
 from holdover.parallel import in_parallel
@@ -35,21 +36,18 @@ class SnapshotStore:
     def backfill(self, history: History, records: Mapping[str, DataFrame]) -> None:
         """Store all ticks up to each feed's last. ``records`` holds the records of each kind of feed."""
         history = history.pinned()
-        versions = history.versions
 
         def store_snapshots(kind: str) -> None:
             table = self.snapshots[kind]
-            new = after_finished(history, versions.where(F.col("kind") == kind), table)
+            new = after_finished(history, history.versions.where(F.col("kind") == kind), table)
             self._extend(table, history, history.snapshots(records[kind], only=new))
 
-        in_parallel(
-            self._spark,
-            [
-                lambda: self._extend(self.manifest, history, history.manifest, new_by="version"),
-                lambda: self._extend(self.timeline, history, history.timeline, new_by="tick"),
-                *(lambda kind=kind: store_snapshots(kind) for kind in self.snapshots),
-            ],
-        )
+        writes = [
+            partial(self._extend, self.manifest, history, history.manifest, new_by="version"),
+            partial(self._extend, self.timeline, history, history.timeline, new_by="tick"),
+            *(partial(store_snapshots, kind) for kind in self.snapshots),
+        ]
+        in_parallel(self._spark, writes)
         self._extend(self.report, history, self._tick_report(history), new_by="tick")
 
     def snapshot(self, kind: str, feed_id: int, tick: int) -> DataFrame:
@@ -117,19 +115,20 @@ class SnapshotStore:
         for table in self.snapshots.values():
             items = items.unionByName(table.read().select(*VERSION), allowMissingColumns=True)
         sizes = items.groupBy(*VERSION).agg(
-            F.expr("count(length) AS n_files"), F.expr("sum(length) AS n_bytes"), F.expr("count_if(length IS NULL) AS n_rows")
+            F.expr("count(length) AS n_files"),
+            F.expr("sum(length) AS n_bytes"),
+            F.expr("count_if(length IS NULL) AS n_rows"),
         )
         ticks = self.timeline.read().join(history.per_tick(sizes), VERSION, "left").fillna(0)
-        return ticks.selectExpr(
-            "feed_id", "tick", "tick_ms", "version", "if(tick = version, n_files, 0) AS n_new_files", "n_files", "n_bytes", "n_rows"
-        )
+        return ticks.withColumn("n_new_files", F.expr("if(tick = version, n_files, 0)")).to(as_schema(REPORT))
 
 
 def _merge_small_files(table: StoredTable) -> None:
     """Rewrite the versions that are spread over several files of small average size."""
     if not table.parts:
         return
-    scattered = table.files().groupBy(*VERSION).agg(F.expr(f"count(*) > 1 AND avg(length) < {SMALL_FILE_BYTES} AS small"))
+    small = F.expr(f"count(*) > 1 AND avg(length) < {SMALL_FILE_BYTES} AS small")
+    scattered = table.files().groupBy(*VERSION).agg(small)
     versions = set(map(tuple, collect_small(scattered.where("small").select(*VERSION), "versions")))
     if versions:
 

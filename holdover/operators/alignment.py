@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdover.frames import explode_longs
 from holdover.operators.history import VERSION, History
 from holdover.operators.keyed import last_per_key
 
@@ -52,7 +53,7 @@ def compare_feeds(
 
     ``lowest`` is a struct of the least value and the first feed and version that offered it.
     """
-    moments = history.feeds.select("feed_id", F.explode(F.lit(list(instants_ms)).cast("array<long>")).alias("at_ms"))
+    moments = history.feeds.select("feed_id", explode_longs(instants_ms).alias("at_ms"))
     served = history.per_tick(history.served_at(moments, "at_ms").select("at_ms", *VERSION), len(instants_ms))
     offers = last_per_key(history.snapshots(records, only=served), key, [value]).where(f"{value} IS NOT NULL")
     return (

@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdover.frames import explode_longs
 from holdover.functions.clock import tick_of
 from holdover.functions.paths import PathFilter, any_name, is_top_level
 from holdover.operators.admission import feed_clocks, judge
@@ -84,26 +85,25 @@ def admitted_by_filter(history: History, filters: Mapping[str, PathFilter]) -> D
     )
 
 
-def sweep_remember_durations(history: History, durations_s: Sequence[int]) -> DataFrame:
-    """The entries and versions that each feed would have had under other remember durations."""
-    candidates = history.feeds.withColumn("min_remember_s", F.explode(F.lit(list(durations_s)).cast("array<long>")))
-    clocks = feed_clocks(candidates)
-    trial = ["feed_id", "min_remember_s", "horizon_ms"]
+def sweep_setting(history: History, setting: str, values: Sequence[int]) -> DataFrame:
+    """What each feed would have admitted with other values of a setting, over the same span of time.
+
+    ``setting`` is ``min_remember_s`` or ``slide_ms``. ``total_wait_ms`` is how long the admitted
+    entries waited for their ticks. All values are tried in one scan of the entries.
+    """
+    trials = history.feeds.withColumn("run_ms", F.expr("last_tick * slide_ms"))
+    trials = trials.withColumn(setting, explode_longs(values)).withColumn("last_tick", F.expr("run_ms div slide_ms"))
+    clocks, trial = feed_clocks(trials), ["feed_id", setting, "horizon_ms"]
     entries = history.entries.where(is_top_level()).join(broadcast_settings(clocks), "feed_id")
     outcomes = (
         judge(entries, history.accept)
+        .withColumn("taken", F.expr("verdict = 'admitted'"))
         .groupBy(*trial)
         .agg(
-            F.expr("count_if(verdict = 'admitted') AS n_admitted"),
+            F.expr("count_if(taken) AS n_admitted"),
             F.expr("count_if(verdict = 'too_old') AS n_too_old"),
-            F.expr("count(DISTINCT if(verdict = 'admitted' AND tick > 1, tick, NULL)) AS n_later_versions"),
+            F.expr("1 + count(DISTINCT if(taken AND tick > 1, tick, NULL)) AS n_versions"),
+            F.expr("sum(if(taken, tick_ms - greatest(mtime_ms, visible_ms), 0)) AS total_wait_ms"),
         )
     )
-    return clocks.join(outcomes, trial, "left").selectExpr(
-        "feed_id",
-        "min_remember_s AS remember_s",
-        "horizon_ms",
-        "coalesce(n_admitted, 0) AS n_admitted",
-        "coalesce(n_too_old, 0) AS n_too_old",
-        "coalesce(n_later_versions, 0) + 1 AS n_versions",
-    )
+    return clocks.select(*trial).join(outcomes, trial, "left").fillna({"n_versions": 1}).fillna(0)

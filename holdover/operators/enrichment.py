@@ -4,7 +4,7 @@ Facts carry ``feed_id`` and ``version`` from :meth:`History.in_force` or
 :meth:`History.served_at`, which turns a join in time into a plain equi-join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -101,26 +101,14 @@ def unused_keys(history: History, facts: DataFrame, snapshots: DataFrame, key: s
     return per_key.where("NOT used").drop("used")
 
 
-def restate(
-    history: History,
-    facts: DataFrame,
-    keyed: DataFrame,
-    key: str,
-    values: Sequence[str],
-    *,
-    fact_id: str,
+def enrich_from_each(
+    facts: DataFrame, sides: Mapping[str, DataFrame], key: str, *, fact_id: str, census: DataFrame | None = None
 ) -> DataFrame:
-    """Facts that arrived so late that they met other values than their ``event_ms`` called for.
+    """Look each fact up in several versions, so that they can be compared.
 
-    The version and each value appear as ``served_<name>`` and ``proper_<name>``. Repeated
-    deliveries count once. Only facts that crossed a version boundary are shuffled or joined.
+    For each side, the fact's ``<side>_version`` of that side's keyed table gives ``<side>_<value>``.
     """
-    served = history.in_force(facts.where("event_ms < arrived_ms"))
-    served = served.withColumnRenamed("version", "served_version").drop("tick")
-    both = history.in_force(served, "event_ms").withColumnRenamed("version", "proper_version").drop("tick")
-    crossed = both.where("served_version != proper_version").distinct()
-    for side in ("served", "proper"):
-        renamed = keyed.withColumnsRenamed({name: f"{side}_{name}" for name in ("version", *values)})
-        on = ["feed_id", f"{side}_version", key]
-        crossed = lookup(crossed, renamed, on, spread_by=fact_id, census=facts.select(key))
-    return crossed.where(" OR ".join(f"served_{name} IS DISTINCT FROM proper_{name}" for name in values))
+    for side, keyed in sides.items():
+        renamed = keyed.withColumnsRenamed({name: f"{side}_{name}" for name in keyed.drop("feed_id", key).columns})
+        facts = lookup(facts, renamed, ["feed_id", f"{side}_version", key], spread_by=fact_id, census=census)
+    return facts

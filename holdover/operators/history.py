@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from holdover.frames import collect_small, local_frame, localized
+from holdover.frames import collect_small, explode_longs, local_frame, localized
 from holdover.functions.clock import tick_of, ticks_elapsed, time_of
 from holdover.functions.paths import (
     PathFilter,
@@ -69,8 +69,7 @@ class History:
 
     def for_each_feed(self, rows: DataFrame) -> DataFrame:
         """Repeat rows once per feed, setting ``feed_id``, for tables that apply to all facts."""
-        ids = ", ".join(f"{feed.feed_id}L" for feed in self.settings)
-        return rows.withColumn("feed_id", F.expr(f"explode(cast(array({ids}) AS array<bigint>))"))
+        return rows.withColumn("feed_id", explode_longs(feed.feed_id for feed in self.settings))
 
     def per_tick(self, rows: DataFrame, rows_per_tick: int = 1) -> DataFrame:
         """Mark narrow rows, of which each tick has few, for broadcast if the ticks are few too."""

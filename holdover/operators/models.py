@@ -46,7 +46,9 @@ def score(history: History, facts: DataFrame, weights: DataFrame, features: Feat
             spread_by=fact_id,
             census=facts.select(feature.alias("feature")),
         )
-        scored = found.selectExpr(*facts.columns, "z + coalesce(weight, 0) AS z", "n_weights + coalesce(n, 0) AS n_weights")
+        scored = found.selectExpr(
+            *facts.columns, "z + coalesce(weight, 0) AS z", "n_weights + coalesce(n, 0) AS n_weights"
+        )
     return scored
 
 

@@ -76,7 +76,9 @@ def mutated_files(history: History, changes: DataFrame) -> DataFrame:
     what is served, and one while the version is ``retained`` breaks windows and restarts.
     """
     files = history.manifest.select("entry_id", *VERSION)
-    hits = lookup(changes.distinct(), files, ["entry_id"], "inner", spread_by="at_ms", census=changes.select("entry_id"))
+    hits = lookup(
+        changes.distinct(), files, ["entry_id"], "inner", spread_by="at_ms", census=changes.select("entry_id")
+    )
     timed = history.with_version(hits, "next_version", "horizon_ticks", "zero_ms", "slide_ms")
     return timed.withColumn("tick", tick_of("at_ms")).selectExpr(
         "entry_id",

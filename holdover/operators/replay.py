@@ -93,6 +93,11 @@ class Replay:
         timed = _with_first_seeing(self._with_clock(files), gone_tick="gone_ms")
         return timed.select("entry_id", *VERSION, "gone_tick")
 
+    def snapshots(self, records: DataFrame) -> DataFrame:
+        """Like :meth:`History.snapshots`, from the files that existed when each version was read."""
+        files = self.manifest.where("gone_tick IS NULL OR gone_tick > version").select("entry_id", *VERSION)
+        return lookup(records, materialize(files, "replayed-files"), ["entry_id"], "inner", spread_by="line_no")
+
     def served(self, per_file: DataFrame) -> DataFrame:
         """:attr:`timeline` with totals over the files of the version that still existed at each tick.
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdover.frames import explode_longs
 from holdover.operators.history import History
 from holdover.operators.publications import folder_contents
 
@@ -15,8 +16,7 @@ def release_schedule(history: History, windows_ticks: Sequence[int] = (0,)) -> D
     The ticks of one horizon are retained, or those of the window if it is longer. The latest
     version is never released.
     """
-    windows = F.explode(F.lit(list(windows_ticks)).cast("array<long>"))
-    return history.versions.withColumn("window_ticks", windows).selectExpr(
+    return history.versions.withColumn("window_ticks", explode_longs(windows_ticks)).selectExpr(
         "feed_id",
         "window_ticks",
         "version",

@@ -74,7 +74,8 @@ def bootstrap_periods(history: History, requests: DataFrame) -> DataFrame:
     periods = history.feeds.join(history.per_tick(first), "feed_id", "left").withColumn(
         "n_bootstrap_ticks", F.expr("coalesce(first_admitting_tick - 1, last_tick)")
     )
-    early = requests.join(history.per_tick(periods), "feed_id").where(tick_of("arrived_ms") <= F.col("n_bootstrap_ticks"))
+    is_early = tick_of("arrived_ms") <= F.col("n_bootstrap_ticks")
+    early = requests.join(history.per_tick(periods), "feed_id").where(is_early)
     met = early.groupBy("feed_id").agg(F.expr("count(DISTINCT request_id) AS n_requests"))
     return periods.join(history.per_tick(met), "feed_id", "left").selectExpr(
         "feed_id",

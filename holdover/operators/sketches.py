@@ -29,7 +29,9 @@ def quantiles(rows: DataFrame, by: Sequence[str], value: str, points: Mapping[st
             F.percentile_approx(value, list(points.values()), QUANTILE_ACCURACY).alias("found"),
         )
     )
-    return summaries.selectExpr(*by, "n_values", "max_value", *(f"found[{i}] AS {name}" for i, name in enumerate(points)))
+    return summaries.selectExpr(
+        *by, "n_values", "max_value", *(f"found[{i}] AS {name}" for i, name in enumerate(points))
+    )
 
 
 def distinct_per_version(facts: DataFrame, column: str) -> DataFrame:

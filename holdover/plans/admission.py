@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdover.functions.paths import ending_with, not_dot_file, not_hidden
 from holdover.operators import arrivals, publications
-from holdover.operators.replay import Replay
 from holdover.sources.tables import Tables
 
 CANDIDATE_REMEMBER_S = (60, 600, 3_600, 7_200, 21_600, 86_400)
+CANDIDATE_SLIDES_MS = (10_000, 60_000, 300_000, 900_000, 3_600_000)
 
 
 def assign_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +43,13 @@ def drop_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remember_duration_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remember durations from a minute to a day would keep and lose, to help choose one."""
-    return arrivals.sweep_remember_durations(Tables(spark, data_dir).history(), CANDIDATE_REMEMBER_S)
+    outcomes = arrivals.sweep_setting(Tables(spark, data_dir).history(), "min_remember_s", CANDIDATE_REMEMBER_S)
+    return outcomes.withColumnRenamed("min_remember_s", "remember_s").drop("total_wait_ms")
 
 
-def skip_seen_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every admission when entries are touched: ignored while remembered, taken again afterwards."""
-    tables = Tables(spark, data_dir)
-    return Replay(tables.history(), tables.read("entry_changes").where("kind = 'touch'")).admissions
+def interval_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What other tick intervals would do: short ones serve files sooner, but split exports more often."""
+    return arrivals.sweep_setting(Tables(spark, data_dir).history(), "slide_ms", CANDIDATE_SLIDES_MS)
 
 
 def directory_publication(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from holdover.plans import admission, changes, estimates, lookups, stored, streams, text, versions
+from holdover.plans import admission, changes, estimates, incidents, lookups, stored, streams, text, versions
 
 
 def plans() -> dict[str, Callable[..., DataFrame]]:
     """Every function of this package that takes a session and a folder of tables."""
     return {
         name: function
-        for module in (versions, admission, text, lookups, changes, estimates, stored, streams)
+        for module in (versions, admission, incidents, text, lookups, changes, estimates, stored, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }

@@ -14,7 +14,9 @@ def approx_visitors_per_version(spark: SparkSession, data_dir: str) -> DataFrame
     """About how many visitors each price version served, alone and with those before it."""
     prices = PriceFeeds(spark, data_dir)
     counts = sketches.distinct_per_version(prices.history.in_force(prices.deliveries), "visitor_id")
-    return counts.selectExpr(*VERSION, "n_rows AS n_deliveries", "n_distinct AS visitors", "n_distinct_so_far AS visitors_so_far")
+    return counts.selectExpr(
+        *VERSION, "n_rows AS n_deliveries", "n_distinct AS visitors", "n_distinct_so_far AS visitors_so_far"
+    )
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdover.functions.clock import time_of
 from holdover.functions.records import list_items
 from holdover.operators import alignment, enrichment
-from holdover.operators.history import VERSION
+from holdover.operators.history import VERSION, History
 from holdover.operators.joins import join_all_matches
 from holdover.operators.keyed import last_per_key
 from holdover.operators.ranges import narrowest_range
@@ -34,7 +34,9 @@ def point_in_time_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with the price that was already being served at its event time: no look-ahead."""
     prices = PriceFeeds(spark, data_dir)
     requests = prices.history.served_at(prices.deliveries, "event_ms").select("request_id", *VERSION, "event_ms", "sku")
-    found = enrichment.enrich(requests.distinct(), prices.by_sku("price"), "sku", fact_id="request_id", census=prices.asked_skus)
+    found = enrichment.enrich(
+        requests.distinct(), prices.by_sku("price"), "sku", fact_id="request_id", census=prices.asked_skus
+    )
     dated = prices.history.with_clock(found).withColumn("version_ms", time_of("version"))
     return dated.selectExpr("request_id", *VERSION, "event_ms - version_ms AS version_age_ms", "matched", "price")
 
@@ -83,9 +85,13 @@ def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_request_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrections for requests that arrived late and so got another price than their event time had."""
     prices = PriceFeeds(spark, data_dir)
-    requests = prices.deliveries.select("request_id", "feed_id", "arrived_ms", "event_ms", "sku", "qty")
-    restated = enrichment.restate(prices.history, requests, prices.by_sku("price"), "sku", ["price"], fact_id="request_id")
-    return restated.selectExpr(
+    late = prices.history.in_force(prices.deliveries.where("event_ms < arrived_ms"))
+    served = late.selectExpr("request_id", "feed_id", "event_ms", "sku", "qty", "version AS served_version")
+    requests = prices.history.in_force(served, "event_ms").withColumnRenamed("version", "proper_version")
+    crossed = requests.where("served_version != proper_version").distinct()
+    sides = dict.fromkeys(["served", "proper"], prices.by_sku("price"))
+    compared = enrichment.enrich_from_each(crossed, sides, "sku", fact_id="request_id", census=prices.asked_skus)
+    return compared.where("served_price IS DISTINCT FROM proper_price").selectExpr(
         "request_id",
         "feed_id",
         "served_version",
@@ -106,9 +112,9 @@ def range_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrowest range, and its area, that holds each request's address in every range feed."""
     tables = Tables(spark, data_dir)
     history = tables.history("ranges")
-    requests = history.in_force(history.for_each_feed(tables.read("requests"))).select("request_id", *VERSION, "address")
-    ranges = history.snapshots(tables.read("range_rows"))
-    found = narrowest_range(history, requests, ranges, "address", ("first_address", "last_address"), ["area"], fact_id="request_id")
+    requests = _requests_for_each_feed(tables, history, "address")
+    ranges, bounds = history.snapshots(tables.read("range_rows")), ("first_address", "last_address")
+    found = narrowest_range(history, requests, ranges, "address", bounds, ["area"], fact_id="request_id")
     return found.drop("address").withColumnRenamed("feed_id", "range_feed_id")
 
 
@@ -116,7 +122,7 @@ def prefix_rule_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision of the most specific rule that applies to each request, in every rule feed."""
     tables = Tables(spark, data_dir)
     history = tables.history("rules")
-    requests = history.in_force(history.for_each_feed(tables.read("requests"))).select("request_id", *VERSION, "route", "qty")
+    requests = _requests_for_each_feed(tables, history, "route", "qty")
     decided = most_specific_rule(history, requests, history.snapshots(tables.read("rule_rows")), fact_id="request_id")
     return decided.drop("qty").withColumnRenamed("feed_id", "rule_feed_id")
 
@@ -151,3 +157,8 @@ def cross_feed_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "lowest.feed_id AS cheapest_feed_id",
         "lowest.version AS cheapest_version",
     )
+
+
+def _requests_for_each_feed(tables: Tables, history: History, *columns: str) -> DataFrame:
+    """Every delivery, whatever price list it asked for, with the version in force in each feed."""
+    return history.in_force(history.for_each_feed(tables.read("requests"))).select("request_id", *VERSION, *columns)

@@ -19,6 +19,7 @@ from holdover.sources.formats import SparkFormat
 from holdover.sources.tables import RECORD_TABLES, Tables
 from holdover.storage.publishing import Draft
 from holdover.storage.workspace import materialize, work_folder
+from holdover.streaming.checkpoint import Tick
 from holdover.streaming.watcher import Watcher
 
 
@@ -41,8 +42,10 @@ def compact_snapshot_store(spark: SparkSession, data_dir: str, output: str | Non
     store = SnapshotStore(spark, output or work_folder(spark, "snapshot-store"), ["prices"])
     store.backfill(prices.history, {"prices": prices.records})
     store.maintain(prices.history, keep_ms=8 * 3_600_000)
-    totals = store.snapshots["prices"].read().groupBy(*VERSION).agg(F.expr("count(*) AS n"), F.expr("sum(price) AS total"))
-    return store.versions().join(totals, VERSION, "left").selectExpr(
+    kept = store.snapshots["prices"].read()
+    totals = kept.groupBy(*VERSION).agg(F.expr("count(*) AS n"), F.expr("sum(price) AS total"))
+    versions = store.versions().join(totals, VERSION, "left")
+    return versions.selectExpr(
         *VERSION,
         "from_tick",
         "until_tick",
@@ -95,25 +98,24 @@ def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = prices.history.snapshots(prices.records, only=prices.history.versions.where("next_version IS NULL"))
     lists = materialize(last_per_key(latest, "sku", ["price"]).sortWithinPartitions("feed_id"), "price-lists")
     folder = work_folder(spark, "republished")
-    received = in_parallel(
-        spark, [partial(_publish_and_confirm, lists, feed.feed_id, f"{folder}/{feed.feed_id}") for feed in prices.history.settings]
-    )
+    jobs = [partial(_publish_and_confirm, lists, feed.feed_id, folder) for feed in prices.history.settings]
     nothing = local_frame(spark, [], "feed_id long, sku string, price decimal(12,2), n_versions long")
-    return reduce(DataFrame.unionByName, received, nothing)
+    return reduce(DataFrame.unionByName, in_parallel(spark, jobs), nothing)
 
 
 def _publish_and_confirm(lists: DataFrame, feed_id: int, folder: str) -> DataFrame:
     """Step a watcher through one tick while the list is still a draft, and one after publishing it."""
     rows = lists.where(f"feed_id = {feed_id}").select("sku", "price")
+    directory, checkpoint = f"{folder}/lists/{feed_id}", f"{folder}/checkpoints/{feed_id}"
     record_format = SparkFormat("parquet", rows.schema)
-    watcher = Watcher(rows.sparkSession, f"{folder}/lists", f"{folder}/checkpoint", Schedule(60_000), record_format, storage_level=None)
+    watcher = Watcher(rows.sparkSession, directory, checkpoint, Schedule(60_000), record_format, storage_level=None)
     filled_versions = set()
 
-    def note(tick, snapshot: DataFrame) -> None:
+    def note(tick: Tick, snapshot: DataFrame) -> None:
         if not snapshot.isEmpty():
             filled_versions.add(tick.version)
 
-    draft = Draft(rows, watcher.directory)
+    draft = Draft(rows, directory)
     watcher.advance(note, now_ms=watcher.clock.time_of(1))
     draft.publish("prices", at_ms=watcher.clock.time_of(2))
     watcher.advance(note, now_ms=watcher.clock.time_of(2))

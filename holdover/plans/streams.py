@@ -3,6 +3,7 @@
 Running one again with the same ``output`` resumes it, and processes only what has been added.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -27,6 +28,7 @@ from holdover.streaming.pricing import (
 )
 from holdover.streaming.scoring import AcceptanceScores, SuppliedModelScores
 
+RETRY_PATIENCE_TICKS = 8
 RETRAINING_TIMES = tuple(datetime(2024, 3, 4, hour, tzinfo=UTC) for hour in (6, 10, 17))
 
 
@@ -63,12 +65,14 @@ def running_units_per_version_stream(spark: SparkSession, data_dir: str, output:
 
 def retry_unmatched_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Requests for unlisted skus, each priced if a version brought its sku within eight ticks."""
-    return ParkedRequests(Tables(spark, data_dir), output or work_folder(spark, "parked"), patience_ticks=8).drain().result()
+    job = ParkedRequests(Tables(spark, data_dir), output or work_folder(spark, "parked"), RETRY_PATIENCE_TICKS)
+    return job.drain().result()
 
 
 def approx_frequent_misses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The skus behind at least 1% of a feed's failed lookups, which are the ones worth listing."""
-    return FrequentMisses(Tables(spark, data_dir), output or work_folder(spark, "misses")).drain().result(min_share=0.01)
+    job = FrequentMisses(Tables(spark, data_dir), output or work_folder(spark, "misses"))
+    return job.drain().result(min_share=0.01)
 
 
 def score_with_model_in_force(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -83,18 +87,22 @@ def arrival_log_stream(spark: SparkSession, data_dir: str, output: str | None =
 
 def sliding_snapshot_window(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every six ticks, each sku's price range and its mean over the last twelve ticks' snapshots."""
-    job = SnapshotWindows(Tables(spark, data_dir), output or work_folder(spark, "windows"), TickWindows(length=12, step=6))
+    windows = TickWindows(length=12, step=6)
+    job = SnapshotWindows(Tables(spark, data_dir), output or work_folder(spark, "windows"), windows)
     return job.drain().close_windows()
 
 
-def retrain_publish_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain the acceptance model three times in the day, and score requests with the one in force.
+def retrain_publish_and_score(
+    spark: SparkSession, data_dir: str, times: Sequence[datetime] = RETRAINING_TIMES
+) -> DataFrame:
+    """Retrain the acceptance model during the day, and score each request with the one in force.
 
-    The models travel as files through a watched directory, just as a supplied table would.
+    ``times`` are whole minutes, in order. The models travel as files through a watched
+    directory, just as a supplied table would.
     """
     tables, folder = Tables(spark, data_dir), work_folder(spark, "acceptance")
-    times_ms = [int(time.timestamp()) * 1000 for time in RETRAINING_TIMES]
-    requests, models = tables.read("requests"), f"{folder}/models"
-    in_parallel(spark, [partial(train_and_publish, requests, models, number, at_ms) for number, at_ms in enumerate(times_ms, 1)])
+    times_ms, models = [int(time.timestamp()) * 1000 for time in times], f"{folder}/models"
+    train = partial(train_and_publish, tables.read("requests"), models)
+    in_parallel(spark, [partial(train, number, at_ms) for number, at_ms in enumerate(times_ms, 1)])
     schedule = Schedule(slide_ms=60_000, start_ms=times_ms[0] - 60_000)
     return AcceptanceScores(tables, f"{folder}/scoring", models, schedule).drain().result()

@@ -1,10 +1,9 @@
 """Reports on versions: what they consist of, when they served, and when they can go."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from holdover.frames import explode_longs
 from holdover.operators import retention, serving
-from holdover.operators.replay import Replay
 from holdover.sources.tables import Tables
 
 AS_OF_MINUTES = (5, 360, 730, 1_080)
@@ -46,8 +45,8 @@ def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price records that each feed was serving at four times, in minutes from its clock's origin."""
     tables = Tables(spark, data_dir)
     history = tables.history("prices")
-    moments = history.feeds.withColumn("minutes", F.explode(F.lit(list(AS_OF_MINUTES)))).selectExpr(
-        "feed_id", "bigint(minutes) AS as_of_minutes", "zero_ms + 60000L * minutes AS at_ms"
+    moments = history.feeds.withColumn("as_of_minutes", explode_longs(AS_OF_MINUTES)).selectExpr(
+        "feed_id", "as_of_minutes", "zero_ms + 60000 * as_of_minutes AS at_ms"
     )
     return serving.snapshots_at(history, tables.read("price_rows"), moments).select(
         "as_of_minutes", "feed_id", "tick", "version", "entry_id", "line_no", "sku", "price"
@@ -74,19 +73,3 @@ def expire_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def deletable_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries that could be cleared from the watched directories to keep their listings short."""
     return retention.clearable_entries(Tables(spark, data_dir).history())
-
-
-def replay_with_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each tick really served, given stops, listing failures, touches and deletions.
-
-    ``planned_version`` is what it would have served without any of them. ``n_price_rows`` and
-    ``total_price`` cover the version's files that still existed when the tick ran.
-    """
-    tables = Tables(spark, data_dir)
-    history = tables.history()
-    per_file = tables.read("price_rows").groupBy("entry_id").agg(
-        F.expr("count(*) AS n_price_rows"), F.expr("sum(price) AS total_price")
-    )
-    served = Replay(history, tables.read("entry_changes"), tables.read("outages")).served(per_file)
-    planned = history.timeline.selectExpr("feed_id", "tick", "version AS planned_version")
-    return served.join(history.per_tick(planned), ["feed_id", "tick"])

@@ -23,24 +23,9 @@ def directory_history(
     if schedule.start_ms is None:
         raise ValueError("a replay needs the start_ms from which it runs")
     location = FileSystem(spark, directory).qualified(directory)
-    top = materialize(list_directory(spark, location), "listing")
-    folders = top.where("is_dir").select(F.concat(F.lit(f"{location}/"), "path").alias("directory"), F.expr("path AS folder"))
-    inside = list_directories(folders, lister_for(location)).withColumn(
-        "path", F.expr("folder || '/' || path")
-    )
-    listed = top.unionByName(materialize(inside.select(*top.columns), "listing"))
     if arrivals is None:
         arrivals = local_frame(spark, [], "path string, visible_ms long")
-    first_seen = arrivals.groupBy("path").agg(F.expr("min(visible_ms) AS visible_ms"))
-    entries = listed.join(first_seen, "path", "left").selectExpr(
-        "xxhash64(path) AS entry_id",
-        "1L AS feed_id",
-        "path",
-        "is_dir",
-        "mtime_ms",
-        "coalesce(visible_ms, mtime_ms) AS visible_ms",
-        "length",
-    )
+    entries = materialize(_entries(spark, location, arrivals), "entries")
     clock = schedule.clock(schedule.start_ms)
     newest_ms = entries.selectExpr(f"coalesce(max(greatest(mtime_ms, visible_ms)), {clock.zero_ms})").first()[0]
     feed = (1, location, "files", clock.zero_ms, clock.slide_ms, clock.ticks_elapsed(newest_ms - 1) + 1)
@@ -57,3 +42,22 @@ def version_files(history: History, root: str | None = None) -> DataFrame:
     return history.with_clock(history.manifest).select(
         *history.manifest.columns, F.concat(F.lit(prefix), "watched_dir").alias("directory")
     )
+
+
+def _entries(spark: SparkSession, location: str, arrivals: DataFrame) -> DataFrame:
+    """The entries of a directory and of the folders directly in it."""
+    top = materialize(list_directory(spark, location), "listing")
+    folders = top.where("is_dir").selectExpr("path AS folder")
+    folders = folders.withColumn("directory", F.concat(F.lit(f"{location}/"), "folder"))
+    inside = list_directories(folders, lister_for(location)).withColumn("path", F.expr("folder || '/' || path"))
+    first_seen = arrivals.groupBy("path").agg(F.expr("min(visible_ms) AS visible_ms"))
+    listed = top.unionByName(inside.select(*top.columns)).join(first_seen, "path", "left")
+    return listed.selectExpr(
+        "xxhash64(path) AS entry_id",
+        "1L AS feed_id",
+        "path",
+        "is_dir",
+        "mtime_ms",
+        "coalesce(visible_ms, mtime_ms) AS visible_ms",
+        "length",
+    )

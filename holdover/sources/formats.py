@@ -3,39 +3,29 @@
 Each format carries its own schema and options, so several sources can live in one application
 without touching its settings. The schema is always declared, because a snapshot may be empty.
 
-Formats read a table of files with an absolute ``directory``, a ``path`` below it and a
-``length``. Only the names reach the application, to plan the scan; records stay on executors.
+Formats read a table of files, with an absolute ``directory``, a ``path`` below it and a ``length``.
 """
 
 import itertools
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdover.frames import as_schema, collect_small, local_frame
+from holdover.frames import as_schema, local_frame
 from holdover.functions.records import split_pairs
+from holdover.sources.scans import MissingFileError, scan_files
 from holdover.storage.filesystem import escape_glob
 
-MAX_NAMED_FILES = 50_000
+HADOOP_FILES_PER_SCAN = 10_000
 HADOOP_BYTES_PER_TASK = 128 << 20
 
 
-class MissingFileError(FileNotFoundError):
-    """A file of a version is gone, so the version cannot be served whole."""
-
-    def __init__(self, detail: str):
-        super().__init__(f"published files must stay in place while their version is retained: {detail}")
-
-
 class RecordFormat(Protocol):
     def read(self, files: DataFrame) -> DataFrame:
         """All records of the files, with repeats. No files give no rows, but the same schema."""
@@ -51,25 +41,8 @@ class SparkFormat:
 
     def read(self, files: DataFrame, keep: Sequence[str] = (), skip_first: bool = False) -> DataFrame:
         """``keep`` names columns of ``files`` to put on each record; ``skip_first`` drops headers."""
-        spark, schema = files.sparkSession, as_schema(self.schema)
-        columns = [f"`{name}`" for name in schema.names]
-        files = files.selectExpr("directory", "directory || '/' || path AS location", "length", *keep)
-        labelled = files.select("location", *keep)
-        named = labelled.limit(MAX_NAMED_FILES + 1).collect()
-        if not named:
-            return local_frame(spark, [], StructType([*(files.schema[name] for name in keep), *schema.toNullable()]))
-        reader = spark.read.format(self.name).schema(schema).options(**self.options)
-        few = len(named) <= MAX_NAMED_FILES
-        scan, exact = (_scan_by_name(reader, [file.location for file in named]), True) if few else _scan_by_time(reader, files)
-        at_start = F.expr("_metadata.file_block_start = 0 AS _at_start")
-        records = scan.select(_scanned_file().alias("_file"), at_start, *columns)
-        if skip_first:
-            records = records.mapInArrow(_without_first_records, records.schema)
-        if keep or not exact:
-            # Beyond a broadcast, adaptive execution splits the records of a huge file.
-            labels = F.broadcast(local_frame(spark, named, labelled.schema)) if few else labelled
-            records = records.join(labels.withColumn("_file", _without_scheme("location")), "_file")
-        return records.select(*keep, *columns)
+        reader = files.sparkSession.read.format(self.name).options(**self.options)
+        return scan_files(reader, as_schema(self.schema), files, keep, skip_first)
 
 
 @dataclass(frozen=True)
@@ -105,7 +78,8 @@ class HadoopFormat:
     """Pairs from any ``mapreduce`` input format on the class path.
 
     ``schema`` names and types the key and the value, and ``conf`` applies to this source alone.
-    Records pass through Python workers, so prefer :class:`SparkFormat` where there is a choice.
+    Hadoop needs every file's name to plan the scan, and records pass through Python workers, so
+    prefer :class:`SparkFormat` where there is a choice.
     """
 
     input_format: str
@@ -123,7 +97,7 @@ class HadoopFormat:
         # Formats with a file header fail on a zero-byte file.
         filled = files.where("length > 0").selectExpr("directory || '/' || path AS location", "length")
         scans, n_bytes = [], 0
-        for page in itertools.batched(filled.toLocalIterator(), MAX_NAMED_FILES):
+        for page in itertools.batched(filled.toLocalIterator(), HADOOP_FILES_PER_SCAN):
             n_bytes += sum(file.length for file in page)
             inputs = ",".join(re.sub(r"[\\,]", r"\\\g<0>", escape_glob(file.location)) for file in page)
             conf = {**self.conf, "mapreduce.input.fileinputformat.inputdir": inputs}
@@ -137,61 +111,3 @@ class HadoopFormat:
             return local_frame(spark, [], self.schema)
         n_tasks = max(context.defaultParallelism, n_bytes // HADOOP_BYTES_PER_TASK)
         return spark.createDataFrame(context.union(scans).coalesce(n_tasks), as_schema(self.schema))
-
-
-def _scan_by_name(reader: DataFrameReader, locations: list[str]) -> DataFrame:
-    try:
-        return reader.load([escape_glob(location) for location in locations])
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise MissingFileError(error.getMessageParameters()["path"]) from error
-
-
-def _scan_by_time(reader: DataFrameReader, files: DataFrame) -> tuple[DataFrame, bool]:
-    """Scan more files than can be named, by taking their directories and their span of times.
-
-    Other files within that span are excluded by name if they are few. The flag says whether the
-    scan is then exact, or still has to be joined to the files.
-    """
-    directories = [escape_glob(row[0]) for row in collect_small(files.select("directory").distinct(), "directories")]
-    listing = files.sparkSession.read.format("binaryFile").load(directories, recursiveFileLookup=True)
-    present = listing.select(_scanned_file().alias("_file"), F.expr("unix_millis(modificationTime) AS mtime_ms"))
-    wanted = files.where("length > 0").select("location", _without_scheme("location").alias("_file"))
-    oldest, newest, missing = (
-        wanted.join(present, "_file", "left")
-        .selectExpr("min(mtime_ms)", "max(mtime_ms)", "min(if(mtime_ms IS NULL, location, NULL))")
-        .first()
-    )
-    if missing is not None:
-        raise MissingFileError(missing)
-    in_span = F.unix_millis("_metadata.file_modification_time").between(oldest, newest)
-    scan = reader.load(directories, recursiveFileLookup=True).where(in_span)
-    others = present.where(F.col("mtime_ms").between(oldest, newest)).join(wanted, "_file", "left_anti")
-    excluded = [row[0] for row in others.select("_file").limit(MAX_NAMED_FILES + 1).collect()]
-    if len(excluded) > MAX_NAMED_FILES:
-        return scan, False
-    return scan.where(~_scanned_file().isin(excluded)), True
-
-
-def _scanned_file() -> Column:
-    """A record's file as Hadoop prints it. Spark reports it as an escaped URI."""
-    uri = "_metadata.file_path"
-    return _without_scheme(f"if(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})")
-
-
-def _without_scheme(location: str) -> Column:
-    return F.expr(f"trim(LEADING '/' FROM substr({location}, instr({location}, '/')))")
-
-
-def _without_first_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task reads its pieces of files one after another, so a file begins where the piece changes.
-
-    Text scans have no line numbers, and numbering lines with a window would shuffle them all.
-    """
-    previous = ""
-    for batch in batches:
-        pieces = pa.concat_arrays([pa.array([previous]), pc.if_else(batch["_at_start"], batch["_file"], "").cast("string")])
-        previous = pieces[-1].as_py()
-        is_first = pc.and_(batch["_at_start"], pc.not_equal(pieces[1:], pieces[:-1]))
-        yield batch.filter(pc.invert(is_first))

@@ -7,7 +7,9 @@ notices with :class:`holdover.streaming.arrivals.VersionLog` instead.
 """
 
 import itertools
+import os
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from functools import partial
 
 import pyarrow as pa
@@ -60,8 +62,8 @@ def lister_for(location: str) -> Lister:
 
 
 def list_on_executors(directories: DataFrame) -> DataFrame:
-    """A :data:`Lister` on Arrow's clients, which take credentials from the executors' environment."""
-    return directories.mapInArrow(partial(_listing_pages, _arrow_entries), _listed_schema(directories))
+    """A :data:`Lister` for mounted paths and Arrow's file systems, with the executors' credentials."""
+    return directories.mapInArrow(partial(_listing_pages, _task_entries), _listed_schema(directories))
 
 
 def list_through_hadoop(directories: DataFrame) -> DataFrame:
@@ -117,8 +119,26 @@ def _page(batch: pa.RecordBatch, row: int, listed: list[tuple]) -> pa.RecordBatc
     return page
 
 
-def _arrow_entries(directory: str) -> Iterator[Entry]:
-    store, path = _arrow_location(directory)
+def _task_entries(directory: str) -> Iterator[Entry]:
+    """Hadoop writes paths unescaped, so only the scheme and authority may be parsed as a URI."""
+    if directory.startswith(("/", "file:")):
+        return _mounted_entries("/" + directory.removeprefix("file:").lstrip("/"))
+    scheme, _, rest = directory.partition("://")
+    authority, _, path = rest.partition("/")
+    store, root = pyarrow.fs.FileSystem.from_uri(f"{ARROW_SCHEMES[scheme]}://{authority}/")
+    return _arrow_entries(store, f"{root.rstrip('/')}/{path}")
+
+
+def _mounted_entries(path: str) -> Iterator[Entry]:
+    with os.scandir(path) as listing:
+        for entry in listing:
+            # A producer may rename its draft between the listing and this call.
+            with suppress(FileNotFoundError):
+                status, is_dir = entry.stat(), entry.is_dir()
+                yield entry.name, is_dir, status.st_mtime_ns // 1_000_000, 0 if is_dir else status.st_size
+
+
+def _arrow_entries(store: pyarrow.fs.FileSystem, path: str) -> Iterator[Entry]:
     for info in store.get_file_info(pyarrow.fs.FileSelector(path)):
         is_dir = info.type == pyarrow.fs.FileType.Directory
         mtime_ns = info.mtime_ns
@@ -127,13 +147,3 @@ def _arrow_entries(directory: str) -> Iterator[Entry]:
             inside = store.get_file_info(pyarrow.fs.FileSelector(info.path))
             mtime_ns = max((child.mtime_ns or 0 for child in inside), default=0)
         yield info.base_name, is_dir, mtime_ns // 1_000_000, 0 if is_dir else info.size
-
-
-def _arrow_location(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Hadoop writes paths unescaped, so only the scheme and authority may be parsed as a URI."""
-    if location.startswith(("/", "file:")):
-        return pyarrow.fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
-    scheme, _, rest = location.partition("://")
-    authority, _, path = rest.partition("/")
-    store, root = pyarrow.fs.FileSystem.from_uri(f"{ARROW_SCHEMES[scheme]}://{authority}/")
-    return store, f"{root.rstrip('/')}/{path}"

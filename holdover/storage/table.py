@@ -73,7 +73,8 @@ class StoredTable:
     def files(self) -> DataFrame:
         """The partition values and ``length`` of each data file, for a table that has some."""
         folders = [escape_glob(f"{self.path}/{part['folder']}") for part in self.parts]
-        return self._spark.read.format("binaryFile").load(folders, basePath=self.path).select(*self._partition_by, "length")
+        listing = self._spark.read.format("binaryFile").load(folders, basePath=self.path)
+        return listing.select(*self._partition_by, "length")
 
     def commit(
         self,

@@ -64,7 +64,8 @@ class VersionLog(NoticeJob):
 
     def _newly_attached_files(self, batch: Batch) -> DataFrame:
         news = self._folders.read(lambda part: part["batch"] == batch.id)
-        earlier = self._folders.read(lambda part: part["batch"] < batch.id).join(news, ["feed_id", "folder"], "left_semi")
+        earlier = self._folders.read(lambda part: part["batch"] < batch.id)
+        earlier = earlier.join(news, ["feed_id", "folder"], "left_semi")
         both = news.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         folder_is_new = "any(is_new AND version IS NOT NULL)"
         attached = both.groupBy("feed_id", "folder").agg(
@@ -107,7 +108,8 @@ class SnapshotWindows(NoticeJob):
     def _release(self, history: History, released: DataFrame) -> None:
         gone = history.admitted.join(history.per_tick(released.select(*VERSION)), VERSION, "left_semi")
         names = gone.selectExpr("feed_id", "path AS top", "true AS is_released")
-        notices = lookup(history.entries.withColumn("top", top_folder()), names, ["feed_id", "top"], spread_by="entry_id")
+        notices = history.entries.withColumn("top", top_folder())
+        notices = lookup(notices, names, ["feed_id", "top"], spread_by="entry_id")
         self.retained.commit(notices.where("is_released IS NULL").select(*self.columns), drop=every_part)
         self.retained.vacuum()
 

@@ -18,13 +18,21 @@ from holdover.frames import as_schema, collect_small
 from holdover.functions.clock import tick_of
 from holdover.operators.history import VERSION, History
 from holdover.sources.tables import Tables
-from holdover.storage.table import PartFilter, StoredTable
+from holdover.storage.table import Part, PartFilter, StoredTable
 
 TICKS_PER_PERIOD = 64
 
 Versions = Sequence[tuple[int, int]]
 
 
+def start_batches(
+    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, **trigger
+) -> StreamingQuery:
+    """Hand a stream's micro-batches to a handler. ``trigger`` is as for ``DataStreamWriter.trigger``."""
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
 @dataclass(frozen=True)
 class Batch:
     """The rows of one micro-batch, and the span of their times."""
@@ -72,23 +80,22 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame | None = None, **trigger) -> StreamingQuery:
         """Start on the job's table, or on any other stream with the same columns."""
         rows = self.tables.stream(self.source) if stream is None else stream
-        writer = rows.select(*self.columns).writeStream.foreachBatch(self.on_batch)
-        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.folder}/checkpoint")
+        return start_batches(rows.select(*self.columns), self._on_batch, f"{self.folder}/checkpoint", **trigger)
 
     def drain(self, stream: DataFrame | None = None) -> Self:
         """Process all that has arrived so far, and stop."""
         self.start(stream, availableNow=True).awaitTermination()
         return self
 
-    def on_batch(self, rows: DataFrame, batch_id: int) -> None:
+    def table(self, name: str, schema: str | None = None, partition_by: Sequence[str] = ()) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", partition_by, schema)
+
+    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         first_ms, last_ms = rows.selectExpr(f"min({self.time_column})", f"max({self.time_column})").first()
         if first_ms is not None:
             batch = Batch(batch_id, rows, first_ms, last_ms)
             self.process(batch if self.unique_by is None else self._first_deliveries(batch))
 
-    def table(self, name: str, schema: str | None = None, partition_by: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", partition_by, schema)
-
     def _first_deliveries(self, batch: Batch) -> Batch:
         """Copies of a row have the same time, so only batches that overlap in time are searched."""
         fresh = batch.rows.distinct()
@@ -105,7 +112,7 @@ class StreamJob(ABC):
 class PreparedVersions:
     """Lookup tables that are derived from each snapshot once, and reused by later batches.
 
-    A version up to its feed's ``last_tick`` is taken to be complete, and is never derived again.
+    A version is derived again only if more entries have been admitted to it in the meantime.
     """
 
     def __init__(self, table: StoredTable, prepare: Callable[[History, Versions], DataFrame]):
@@ -117,12 +124,22 @@ class PreparedVersions:
         in_force = history.versions.where(F.col("until_tick") >= F.least(tick_of(f"{first_ms}L"), "last_tick"))
         if last_ms is not None:
             in_force = in_force.where(F.col("version") <= tick_of(f"{last_ms}L"))
-        wanted = set(map(tuple, collect_small(in_force.select(*VERSION), "versions")))
+        wanted = {row[:2]: row.n_entries for row in collect_small(in_force.select(*VERSION, "n_entries"), "versions")}
+
+        def held(part: Part) -> dict[tuple[int, int], int]:
+            sizes = {(feed_id, version): n_entries for feed_id, version, n_entries in part["versions"]}
+            return {version: sizes[version] for version in sizes.keys() & wanted.keys()}
+
+        def outdated(part: Part) -> bool:
+            return not held(part).items() <= wanted.items()
+
         parts = self._table.parts
-        missing = sorted(wanted - {tuple(version) for part in parts for version in part["versions"]})
+        missing = sorted(set(wanted).difference(*(held(part) for part in parts if not outdated(part))))
         if missing or not parts:
-            self._table.commit(self._prepare(history, missing), tags={"versions": missing})
-        return self._table.read(lambda part: not wanted.isdisjoint(map(tuple, part["versions"])))
+            tags = {"versions": [(*version, wanted[version]) for version in missing]}
+            self._table.commit(self._prepare(history, missing), drop=outdated, tags=tags)
+        stored = self._table.read(lambda part: bool(held(part)))
+        return stored.join(history.per_tick(in_force.select(*VERSION)), VERSION, "left_semi") if parts else stored
 
 
 class TickTotals:
@@ -147,8 +164,11 @@ class TickTotals:
         increments.persist()
         try:
             periods = {row.period for row in collect_small(increments.select("period").distinct(), "periods")}
-            stored = self._table.read(lambda part: part["period"] in periods)
-            batch.commit(self._table, self._summed(stored.unionByName(increments)), lambda part: part["period"] in periods)
+
+            def touched(part: Part) -> bool:
+                return part["period"] in periods
+
+            batch.commit(self._table, self._summed(self._table.read(touched).unionByName(increments)), drop=touched)
         finally:
             increments.unpersist()
 
@@ -156,4 +176,5 @@ class TickTotals:
         return self._table.read().drop("period")
 
     def _summed(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self._keys).agg(*(F.sum(field.name).cast(field.dataType).alias(field.name) for field in self._sums))
+        sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in self._sums)
+        return rows.groupBy(*self._keys).agg(*sums)

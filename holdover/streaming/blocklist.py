@@ -33,7 +33,7 @@ class BlocklistFilter(StreamJob):
         screened = batch.rows.withColumn("blocked", F.lit(False))
         # One join per list keeps each delivery a single row, so repeats need no regrouping.
         for feed in history.settings:
-            timed = history.in_force(screened.selectExpr("*", f"{feed.feed_id}L AS feed_id"), keep_late=True)
+            timed = history.in_force(history.of_feeds([feed.feed_id]).for_each_feed(screened), keep_late=True)
             own_list = lists.where(f"feed_id = {feed.feed_id}")
             found = enrich(timed, own_list, "sku", fact_id="request_id", census=batch.rows.select("sku"))
             screened = found.selectExpr(*self.columns, "blocked OR matched AS blocked")

@@ -4,9 +4,10 @@ import itertools
 from dataclasses import asdict, astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdover.frames import as_schema, local_frame
-from holdover.schedule import Clock
+from holdover.schedule import Clock, Schedule, wall_clock_ms
 from holdover.storage.filesystem import FileSystem, escape_glob
 
 MANIFEST = "version long, path string, is_dir boolean, mtime_ms long, length long, error string"
@@ -55,22 +56,22 @@ class WatchCheckpoint:
     delivered again with the very same files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, directory: str, clock: Clock):
+    def __init__(self, spark: SparkSession, path: str, directory: str, schedule: Schedule):
+        self.path = path
+        self.directory = directory
         self._spark = spark
-        self._path = path
         self._files = FileSystem(spark, path)
-        stored = self._files.read_json(f"{path}/state.json")
-        state = stored or {"directory": directory, "clock": asdict(clock)}
-        if state["directory"] != directory:
+        state = self._files.read_json(f"{path}/state.json") or {}
+        if state.get("directory", directory) != directory:
             raise ValueError(f"the checkpoint {path} belongs to {state['directory']}, not to {directory}")
-        self._directory = directory
-        self._ticks = [Tick(*tick) for tick in state.get("ticks", [])]
-        self.clock = Clock(**state["clock"])
+        self.clock = Clock(**state["clock"]) if state else schedule.clock(wall_clock_ms())
+        self.retained_ticks = max(self.clock.horizon_ticks, schedule.window_ticks)
         self.versions = [Version(*version) for version in state.get("versions", [])]
         self.delivered: int = state.get("delivered", 0)
         self.fact_batch: int | None = state.get("fact_batch")
-        if stored is None:
-            self.save()
+        self._ticks = [Tick(*tick) for tick in state.get("ticks", [])]
+        if not state:
+            self._save()
 
     @property
     def latest(self) -> Tick | None:
@@ -81,9 +82,48 @@ class WatchCheckpoint:
     def undelivered(self) -> list[Tick]:
         return [tick for tick in self._ticks if tick.tick > self.delivered]
 
+    def version_at(self, tick: int) -> int:
+        """The version in force at a tick, or 0 before the first one."""
+        if tick < 1:
+            return 0
+        known = [version.tick for version in self.versions if version.tick <= tick]
+        if not known or tick > self._ticks[-1].tick:
+            raise LookupError(f"tick {tick} has not run yet or is no longer retained; see Schedule.window_ticks")
+        return known[-1]
+
+    def record(self, ticks: range, versions: list[Version], ran_ms: int, listing_ok: bool) -> None:
+        """Commit the outcome of the next ticks, some of which admitted the given versions."""
+        new = {1: Version(1)} | {version.tick: version for version in versions}
+        for tick in ticks:
+            if tick in new:
+                self.versions.append(new[tick])
+            serving, tick_ms = self.versions[-1], self.clock.time_of(tick)
+            n_admitted = serving.n_entries if tick in new else 0
+            self._ticks.append(Tick(tick, tick_ms, ran_ms, listing_ok, serving.tick, n_admitted, serving.n_files))
+        self._save()
+
+    def finish(self, tick: Tick) -> list[Version]:
+        """Commit a delivered tick, and return the versions that no retained tick uses any more."""
+        oldest_retained = tick.tick - self.retained_ticks + 1
+        released = [old for old, new in itertools.pairwise(self.versions) if new.tick <= oldest_retained]
+        self.versions = self.versions[len(released) :]
+        self.delivered = tick.tick
+        if tick.tick - self._ticks[0].tick >= TICKS_PER_PAGE:
+            page, self._ticks = self._ticks[:TICKS_PER_PAGE], self._ticks[TICKS_PER_PAGE:]
+            self._files.write_json(f"{self.path}/timeline/{page[0].tick}.json", [asdict(old) for old in page])
+        self._save()
+        for folder in {old.folder for old in released} - {kept.folder for kept in self.versions} - {None}:
+            self._files.discard(self._location(folder))
+        return released
+
+    def pair_with(self, fact_batch: int) -> None:
+        """Commit that a batch of facts meets the last delivered tick."""
+        self.fact_batch = fact_batch
+        self._save()
+
     def new_manifest(self) -> str:
         """The name of an unused manifest folder."""
-        return self._files.new_folder(f"{self._path}/manifests").rpartition("/")[2]
+        return self._files.new_folder(f"{self.path}/manifests").rpartition("/")[2]
 
     def add_to_manifest(self, folder: str, entries: DataFrame) -> None:
         entries.to(as_schema(MANIFEST)).write.mode("append").parquet(self._location(folder))
@@ -94,43 +134,35 @@ class WatchCheckpoint:
             return local_frame(self._spark, [], MANIFEST)
         return self._spark.read.schema(MANIFEST).parquet(*locations)
 
-    def record(self, ticks: list[Tick], versions: list[Version]) -> None:
-        self._ticks += ticks
-        self.versions += versions
-        self.save()
+    def manifest(self) -> DataFrame:
+        """The entries and files of all retained versions."""
+        stored = self.read_manifests(*(version.folder for version in self.versions)).drop("error")
+        return stored.where(f"version >= {self.versions[0].tick}") if self.versions else stored
 
-    def finish(self, tick: Tick, retained_ticks: int) -> list[Version]:
-        """Commit a delivered tick, and return the versions that no retained tick uses any more."""
-        oldest_retained = tick.tick - retained_ticks + 1
-        released = [old for old, new in itertools.pairwise(self.versions) if new.tick <= oldest_retained]
-        self.versions = self.versions[len(released) :]
-        self.delivered = tick.tick
-        if tick.tick - self._ticks[0].tick >= TICKS_PER_PAGE:
-            page, self._ticks = self._ticks[:TICKS_PER_PAGE], self._ticks[TICKS_PER_PAGE:]
-            self._files.write_json(f"{self._path}/timeline/{page[0].tick}.json", [asdict(old) for old in page])
-        self.save()
-        for folder in {old.folder for old in released} - {kept.folder for kept in self.versions} - {None}:
-            self._files.discard(self._location(folder))
-        return released
+    def files_of(self, version: int) -> DataFrame:
+        """The files of a retained version, ready for a record format."""
+        stored = self.read_manifests(*(known.folder for known in self.versions if known.tick == version))
+        return stored.where(f"version = {version} AND NOT is_dir").withColumn("directory", F.lit(self.directory))
 
     def timeline(self) -> DataFrame:
         """One row per delivered tick, with the fields of :class:`Tick`."""
-        recent = local_frame(self._spark, (astuple(tick) for tick in self._ticks if tick.tick <= self.delivered), TIMELINE)
+        delivered = [astuple(tick) for tick in self._ticks if tick.tick <= self.delivered]
+        recent = local_frame(self._spark, delivered, TIMELINE)
         if not self._ticks or self._ticks[0].tick == 1:
             return recent
-        pages = self._spark.read.schema(TIMELINE).json(escape_glob(f"{self._path}/timeline"))
+        pages = self._spark.read.schema(TIMELINE).json(escape_glob(f"{self.path}/timeline"))
         return pages.where(f"tick < {self._ticks[0].tick}").unionByName(recent)
 
-    def save(self) -> None:
+    def _save(self) -> None:
         state = {
-            "directory": self._directory,
+            "directory": self.directory,
             "clock": asdict(self.clock),
             "delivered": self.delivered,
             "fact_batch": self.fact_batch,
             "versions": [astuple(version) for version in self.versions],
             "ticks": [astuple(tick) for tick in self._ticks],
         }
-        self._files.write_json(f"{self._path}/state.json", state)
+        self._files.write_json(f"{self.path}/state.json", state)
 
     def _location(self, folder: str) -> str:
-        return f"{self._path}/manifests/{folder}"
+        return f"{self.path}/manifests/{folder}"

@@ -29,7 +29,8 @@ class PricingJob(StreamJob):
         """The batch's requests to price feeds, with ``tick``, ``version``, ``matched`` and the values."""
         history = self.tables.history("prices").pinned()
         prices = self.price_lists.between(history, batch.first_ms, batch.last_ms)
-        return enrich(history.in_force(batch.rows), prices, "sku", fact_id="request_id", census=batch.rows.select("sku"))
+        requests = history.in_force(batch.rows)
+        return enrich(requests, prices, "sku", fact_id="request_id", census=batch.rows.select("sku"))
 
     def _price_lists(self, history: History, versions: Versions) -> DataFrame:
         return last_per_key(history.snapshots(self.tables.read("price_rows"), only=versions), "sku", self.values)
@@ -48,9 +49,8 @@ class PricedRequests(PricingJob):
 
     def process(self, batch: Batch) -> None:
         amount = "cast(qty * price AS decimal(38, 2)) AS amount"
-        batch.commit(
-            self._output, self.priced(batch).selectExpr("request_id", "feed_id", "tick", "version", "matched", "price", amount)
-        )
+        priced = self.priced(batch).selectExpr("request_id", "feed_id", "tick", "version", "matched", "price", amount)
+        batch.commit(self._output, priced)
 
     def result(self) -> DataFrame:
         return self._output.read()
@@ -84,8 +84,10 @@ class TitledRequests(PricingJob):
             titled = enrich(timed, titles, "sku", fact_id="request_id", census=batch.rows.select("sku"))
         else:
             titled = priced.selectExpr("*", "bigint(NULL) AS version", "string(NULL) AS title")
-        columns = ["request_id", "price_feed_id AS feed_id", "price_version", "price", "version AS title_version", "title"]
-        batch.commit(self._output, titled.selectExpr(*columns))
+        enriched = titled.selectExpr(
+            "request_id", "price_feed_id AS feed_id", "price_version", "price", "version AS title_version", "title"
+        )
+        batch.commit(self._output, enriched)
 
     def result(self) -> DataFrame:
         return self._output.read()
@@ -218,7 +220,9 @@ class FrequentMisses(PricingJob):
 
     def process(self, batch: Batch) -> None:
         history = self.tables.history("prices").pinned()
-        asked = history.in_force(batch.rows.where("sku IS NOT NULL")).groupBy(*VERSION, "sku").agg(F.expr("count(*) AS n"))
+        requests = history.in_force(batch.rows.where("sku IS NOT NULL"))
+        asked = requests.groupBy(*VERSION, "sku").agg(F.expr("count(*) AS n"))
+        # An anti join would be pushed below the count, and shuffle every request for a hot sku.
         listed = self.price_lists.between(history, batch.first_ms, batch.last_ms).withColumn("listed", F.lit(True))
         misses = asked.join(listed, [*VERSION, "sku"], "left").where("listed IS NULL")
         counts = (

@@ -25,7 +25,9 @@ class SuppliedModelScores(StreamJob):
     def __init__(self, tables: Tables, folder: str):
         super().__init__(tables, folder)
         self._models = PreparedVersions(self.table("models"), self._weights)
-        self._output = self.table("scores", "request_id long, model_feed_id long, version long, n_weights long, score double")
+        self._output = self.table(
+            "scores", "request_id long, model_feed_id long, version long, n_weights long, score double"
+        )
 
     def process(self, batch: Batch) -> None:
         history = self.tables.history("weights").pinned()

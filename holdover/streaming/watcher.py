@@ -3,24 +3,23 @@
 import itertools
 import logging
 import threading
-import time
 from collections.abc import Callable, Mapping
 from functools import reduce
+from typing import Self
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from holdover.frames import collect_small
-from holdover.functions.clock import time_of
-from holdover.functions.paths import PathFilter, any_name, is_top_level, not_hidden
-from holdover.operators.admission import judge
+from holdover.frames import explode_longs
+from holdover.functions.paths import PathFilter, any_name
 from holdover.schedule import Schedule, wall_clock_ms
 from holdover.sources.formats import RecordFormat, TextLines
-from holdover.sources.listing import Lister, lister_for, one_directory
+from holdover.sources.listing import Lister, lister_for
 from holdover.storage.filesystem import FileSystem
-from holdover.streaming.checkpoint import Tick, Version, WatchCheckpoint
+from holdover.streaming.batches import start_batches
+from holdover.streaming.checkpoint import Tick, WatchCheckpoint
+from holdover.streaming.discovery import Discovery, ListingError
 
 log = logging.getLogger(__name__)
 
@@ -28,11 +27,6 @@ TickHandler = Callable[[Tick, DataFrame], None]
 FactHandler = Callable[[DataFrame, int, DataFrame], None]
 
 MAX_TICKS_PER_LISTING = 1024
-MAX_BROADCAST_PATHS = 100_000
-
-
-class ListingError(OSError):
-    """The watched directory, or a new folder in it, could not be listed."""
 
 
 class Watcher:
@@ -40,8 +34,8 @@ class Watcher:
 
     The entries that a tick admits replace the snapshot, and a tick without any repeats it. Until
     the first admission the snapshot is empty. Producers should move finished files or a whole
-    folder in, and leave them unchanged while they are in use. Hidden names are always skipped;
-    ``accept`` narrows the choice further.
+    folder in, and leave them unchanged while they are in use. Hidden names are always skipped,
+    since Spark cannot read them; ``accept`` narrows the choice further.
 
     Spark's own file stream cannot do this: it only appends, and stays silent when idle. Here
     listing, admission and reading are Spark jobs, and a stream serves only as the timer.
@@ -57,7 +51,7 @@ class Watcher:
         directory: str,
         checkpoint: str,
         schedule: Schedule,
-        record_format: RecordFormat = TextLines(),
+        record_format: RecordFormat | None = None,
         *,
         accept: PathFilter = any_name,
         storage_level: StorageLevel | None = StorageLevel.MEMORY_AND_DISK_DESER,
@@ -65,30 +59,30 @@ class Watcher:
     ):
         self.directory = FileSystem(spark, directory).qualified(directory)
         self._spark = spark
-        self._checkpoint_path = checkpoint
-        self._format = record_format
-        self._accept = accept
+        self._format = record_format or TextLines()
         self._storage_level = storage_level
-        self._lister = lister or lister_for(self.directory)
-        self._state = WatchCheckpoint(spark, checkpoint, self.directory, schedule.clock(wall_clock_ms()))
+        self._state = WatchCheckpoint(spark, checkpoint, self.directory, schedule)
+        self._discovery = Discovery(spark, self._state, lister or lister_for(self.directory), accept)
         self._snapshots: dict[int, DataFrame] = {}
         self._timer: StreamingQuery | None = None
         self._ticking = threading.Lock()
         self.clock = self._state.clock
-        self.retained_ticks = max(self.clock.horizon_ticks, schedule.window_ticks)
 
     @classmethod
-    def from_settings(cls, spark: SparkSession, overrides: Mapping[str, str] | None = None, **options) -> "Watcher":
+    def from_settings(cls, spark: SparkSession, overrides: Mapping[str, str] | None = None, **options) -> Self:
         """A watcher of ``spark.holdover.directory``, with its state in ``spark.holdover.checkpoint``.
 
         These and the settings of :meth:`Schedule.from_settings` come from the session, unless
         ``overrides`` has them, as it must when one application watches several directories.
         """
         settings = {**spark.conf.getAll, **(overrides or {})}
-        locations = settings["spark.holdover.directory"], settings["spark.holdover.checkpoint"]
-        return cls(spark, *locations, Schedule.from_settings(settings), **options)
+        required = [f"spark.holdover.{name}" for name in ("directory", "checkpoint", "interval")]
+        if missing := [name for name in required if name not in settings]:
+            raise ValueError(f"these settings are needed to watch a directory: {', '.join(missing)}")
+        directory, checkpoint, _ = (settings[name] for name in required)
+        return cls(spark, directory, checkpoint, Schedule.from_settings(settings), **options)
 
-    def __enter__(self) -> "Watcher":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error) -> None:
@@ -112,9 +106,9 @@ class Watcher:
                     self.advance(handler)
 
         beats = self._spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-        writer = beats.writeStream.foreachBatch(on_beat).trigger(processingTime=f"{self.clock.slide_ms} milliseconds")
+        interval = f"{self.clock.slide_ms} milliseconds"
         with self._ticking:
-            self._timer = writer.start(checkpointLocation=f"{self._checkpoint_path}/timer")
+            self._timer = start_batches(beats, on_beat, f"{self._state.path}/timer", processingTime=interval)
             return self._timer
 
     def start_with_facts(self, facts: DataFrame, handler: FactHandler, **trigger) -> StreamingQuery:
@@ -127,14 +121,14 @@ class Watcher:
         def pair(batch: DataFrame, batch_id: int) -> None:
             if self._state.fact_batch != batch_id:
                 self.advance()
-                self._state.fact_batch = batch_id
-                self._state.save()
+                self._state.pair_with(batch_id)
             handler(batch, batch_id, self.snapshot())
 
-        writer = facts.writeStream.foreachBatch(pair)
-        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self._checkpoint_path}/facts")
+        return start_batches(facts, pair, f"{self._state.path}/facts", **trigger)
 
-    def advance(self, handler: TickHandler | None = None, now_ms: int | None = None, last_tick: int | None = None) -> None:
+    def advance(
+        self, handler: TickHandler | None = None, now_ms: int | None = None, last_tick: int | None = None
+    ) -> None:
         """Run all ticks that are due. Missed ticks share one listing, but keep their own files.
 
         Call it from a scheduler of your own instead of :meth:`start`, or give ``now_ms`` to step
@@ -144,16 +138,10 @@ class Watcher:
         due = self.clock.ticks_elapsed(now_ms)
         if last_tick is not None:
             due = min(due, last_tick)
-        while True:
-            for tick in self._state.undelivered:
-                if handler is not None:
-                    handler(tick, self._snapshot(tick.version))
-                for released in self._state.finish(tick, self.retained_ticks):
-                    self._free(released.tick)
-            done = self._state.delivered
-            if done >= due:
-                return
+        self._deliver(handler)
+        while (done := self._state.delivered) < due:
             self._decide(done + 1, min(due, done + MAX_TICKS_PER_LISTING), now_ms)
+            self._deliver(handler)
 
     @property
     def latest(self) -> Tick | None:
@@ -162,23 +150,21 @@ class Watcher:
 
     def snapshot(self, tick: int | None = None) -> DataFrame:
         """The snapshot of a retained tick, by default the last one delivered."""
-        return self._snapshot(self._version_at(self._state.delivered if tick is None else tick))
+        return self._snapshot(self._state.version_at(self._state.delivered if tick is None else tick))
 
     def window(self, n_ticks: int, end_tick: int | None = None) -> DataFrame:
         """The records of the ``n_ticks`` ticks up to ``end_tick``, each with the ``tick`` that served it."""
         end_tick = self._state.delivered if end_tick is None else end_tick
-        ticks = range(max(1, end_tick - n_ticks + 1), end_tick + 1) or [0]
+        ticks = range(end_tick - n_ticks + 1, end_tick + 1)
         parts = [
-            self._snapshot(version).withColumn("tick", F.explode(F.lit(list(served)).cast("array<long>")))
-            for version, served in itertools.groupby(ticks, self._version_at)
+            self._snapshot(version).withColumn("tick", explode_longs(served))
+            for version, served in itertools.groupby(ticks, self._state.version_at)
         ]
         return reduce(DataFrame.unionByName, parts)
 
     def manifest(self) -> DataFrame:
         """The admitted entries of the retained versions, and the files inside admitted folders."""
-        versions = self._state.versions
-        stored = self._state.read_manifests(*(version.folder for version in versions)).drop("error")
-        return stored.where(f"version >= {versions[0].tick}") if versions else stored
+        return self._state.manifest()
 
     def timeline(self) -> DataFrame:
         """One row per delivered tick, over all runs, with the fields of :class:`Tick`."""
@@ -186,122 +172,32 @@ class Watcher:
 
     def _decide(self, first: int, last: int, now_ms: int) -> None:
         """List the directory and record the outcome of the ticks from ``first`` up to ``last``."""
-        started, listing_ok = time.monotonic(), True
+        started_ms, listing_ok = wall_clock_ms(), True
         try:
-            versions, last = self._admit(first, last)
+            versions, last = self._discovery.new_versions(first, last)
         except ListingError as error:
             log.warning("ticks %d to %d keep the previous snapshot: %s", first, last, error)
-            versions, listing_ok = {}, False
-        if 1000 * (time.monotonic() - started) > self.clock.slide_ms:
+            versions, listing_ok = [], False
+        if wall_clock_ms() - started_ms > self.clock.slide_ms:
             log.warning("listing %s took longer than a tick; clear old entries or tick less often", self.directory)
-        if first == 1:
-            versions = {1: Version(1)} | versions
-        ticks, serving = [], self._state.versions[-1] if self._state.versions else None
-        for tick in range(first, last + 1):
-            serving = versions.get(tick, serving)
-            n_admitted = serving.n_entries if tick in versions else 0
-            ticks.append(Tick(tick, self.clock.time_of(tick), now_ms, listing_ok, serving.tick, n_admitted, serving.n_files))
-        self._state.record(ticks, list(versions.values()))
-        for version in versions.values():
+        for version in versions:
             log.info("%s: version %d has %d files", self.directory, version.tick, version.n_files)
+        self._state.record(range(first, last + 1), versions, now_ms, listing_ok)
 
-    def _admit(self, first: int, last: int) -> tuple[dict[int, Version], int]:
-        """Store the manifest of any new versions; return them and the last tick that is settled."""
-        candidates = self._candidates(first, last)
-        outline = _outline(candidates)
-        new_ticks = [row.version for row in outline if row.n_entries]
-        if not new_ticks:
-            return {}, last
-        if any(row.n_held for row in outline):
-            # When a held entry may return depends on the next version, so settle that one first.
-            last = min(new_ticks)
-        # The directory may have changed since, so from here on only the stored listing counts.
-        folder = self._state.new_manifest()
-        self._state.add_to_manifest(folder, candidates.where(f"error IS NOT NULL OR NOT held AND version <= {last}"))
-        outline = _outline(self._state.read_manifests(folder))
-        if n_folders := sum(row.n_folders for row in outline):
-            self._state.add_to_manifest(folder, self._files_in_folders(self._state.read_manifests(folder), n_folders))
-            outline = _outline(self._state.read_manifests(folder))
-        return {row.version: Version(row.version, row.n_entries, row.n_files, folder) for row in outline}, last
-
-    def _candidates(self, first: int, last: int) -> DataFrame:
-        """The listed entries that some tick from ``first`` to ``last`` admits, and listing errors.
-
-        A path is remembered until its version is released. A touched entry of the latest version
-        is ``held``: it has no release tick yet.
-        """
-        listed = self._lister(one_directory(self._spark, self.directory))
-        oldest_ms = max(self.clock.cutoff_ms, self.clock.time_of(first - self.clock.horizon_ticks))
-        entries = (
-            listed.where(f"error IS NOT NULL OR mtime_ms > {oldest_ms}")
-            .join(self._remembered(), "path", "left")
-            .where("(mtime_ms <= taken_ms) IS NOT TRUE")
-            .withColumns(self.clock.columns(last))
-            .withColumn("visible_ms", time_of(f"greatest({first}, forgotten_at)"))
-        )
-        return (
-            judge(entries, lambda name: not_hidden(name) & self._accept(F.coalesce(name, F.lit(""))))
-            .where("error IS NOT NULL OR verdict = 'admitted'")
-            .selectExpr("*", "tick AS version", "taken_ms IS NOT NULL AND forgotten_at IS NULL AS held")
-        )
-
-    def _remembered(self) -> DataFrame:
-        """Each remembered ``path``, the time it was taken, and the tick at which it is forgotten."""
-        versions = self._state.versions
-        forgotten = " ".join(
-            f"WHEN {old.tick} THEN {new.tick + self.retained_ticks}L" for old, new in itertools.pairwise(versions)
-        )
-        paths = self.manifest().where(is_top_level()).selectExpr(
-            "path",
-            f"{self.clock.zero_ms} + version * {self.clock.slide_ms} AS taken_ms",
-            f"CASE version {forgotten} END AS forgotten_at" if forgotten else "bigint(NULL) AS forgotten_at",
-        )
-        return F.broadcast(paths) if sum(version.n_entries for version in versions) <= MAX_BROADCAST_PATHS else paths
-
-    def _files_in_folders(self, admitted: DataFrame, n_folders: int) -> DataFrame:
-        folders = admitted.where("is_dir").select(
-            "version", F.expr("path AS folder"), F.concat(F.lit(f"{self.directory}/"), "path").alias("directory")
-        )
-        n_tasks = min(n_folders, self._spark.sparkContext.defaultParallelism)
-        inside = self._lister(folders.repartition(n_tasks, "folder"))
-        wanted = F.expr("error IS NOT NULL") | (F.expr("NOT is_dir") & not_hidden(F.col("path")))
-        return inside.where(wanted).withColumn("path", F.expr("folder || '/' || path"))
-
-    def _version_at(self, tick: int) -> int:
-        """The version in force at a tick, or 0 before the first one."""
-        if tick < 1:
-            return 0
-        known = [version.tick for version in self._state.versions if version.tick <= tick]
-        if not known or tick > self._state.delivered + len(self._state.undelivered):
-            raise LookupError(f"tick {tick} has not run yet or is no longer retained; see Schedule.window_ticks")
-        return known[-1]
+    def _deliver(self, handler: TickHandler | None) -> None:
+        for tick in self._state.undelivered:
+            if handler is not None:
+                handler(tick, self._snapshot(tick.version))
+            for released in self._state.finish(tick):
+                self._free(released.tick)
 
     def _snapshot(self, version: int) -> DataFrame:
         if version not in self._snapshots:
-            folder = next((known.folder for known in self._state.versions if known.tick == version), None)
-            files = self._state.read_manifests(folder).where(f"version = {version} AND NOT is_dir")
-            records = self._format.read(files.withColumn("directory", F.lit(self.directory)))
-            self._snapshots[version] = records.persist(self._storage_level) if self._storage_level and folder else records
+            records = self._format.read(self._state.files_of(version))
+            self._snapshots[version] = records if self._storage_level is None else records.persist(self._storage_level)
         return self._snapshots[version]
 
     def _free(self, version: int) -> None:
         snapshot = self._snapshots.pop(version, None)
         if snapshot is not None and snapshot.is_cached:
             snapshot.unpersist()
-
-
-def _outline(entries: DataFrame) -> list[Row]:
-    """Counts per version, in order. Raises if the entries report a listing error."""
-    held = "held" if "held" in entries.columns else "false"
-    counts = entries.groupBy("version").agg(
-        F.expr(f"count_if(NOT {held} AND NOT contains(path, '/')) AS n_entries"),
-        F.expr(f"count_if({held}) AS n_held"),
-        F.expr("count_if(is_dir) AS n_folders"),
-        F.expr("count_if(NOT is_dir) AS n_files"),
-        F.expr("max(error) AS error"),
-    )
-    outline = collect_small(counts, "versions")
-    for row in outline:
-        if row.error is not None:
-            raise ListingError(row.error)
-    return sorted(outline, key=lambda row: row.version)

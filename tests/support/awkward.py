@@ -22,11 +22,21 @@ ADDRESSES = [*range(-3, 40), 255, 256, 257, 4095, 4096, 2**40, -(2**40), 2**63 -
 ROUTES = ["", "/", "/a", "/a/", "/ab", "/a/b", "/a//b", "/a/b/c", "a", "a/b", "/%", "/a/b" + "/x" * 200, None]
 QUANTITIES = [None, -(2**31), -1, 0, 1, 1, 2, 3, 5, 2**31 - 1]
 
-TEXT_LINES = [b"", b" ", b"S1", b" S2  ", b"\tS3", b"#S4", b" #S5", b"S6", b"\xff", b"\xe4\xb8", b"\xed\xa0\x80", b"\x00"]
-TEXT_LINES += [b"S1\tone", b"S1\ttwo\tmore", b"S2\t", b"\tv", b"a=b||c=d=e|||", b"x\x1ey", b"\xef\xbb\xbfS7", b"\x0b\x0c\x85"]
-TEXT_LINES += ["S1\t\uffee".encode(), "S1\t\U0001f9ed".encode(), "a\u2028b\u0085".encode(), "\u00e9".encode(), b"z" * 70_000]
-CSV_FIELDS = ["", "", "S1", "S2", "1", "22", "-3", "4.5", "6.78", "1.234", "+1", " 1", "1.", ".5", "\u0663", "1e2", "9" * 10]
-CSV_FIELDS += ["9" * 11, "9" * 18, "9" * 19, '""', '"7"', '"a,b"', '"a""b"', '""""', 'a"b', '"open', '"a"b', "1\u2028", "\\"]
+TEXT_LINES = [
+    b"", b" ", b"S1", b" S2  ", b"\tS3", b"#S4", b" #S5", b"S6", b"\xff", b"\xe4\xb8", b"\xed\xa0\x80", b"\x00"
+]
+TEXT_LINES += [
+    b"S1\tone", b"S1\ttwo\tmore", b"S2\t", b"\tv", b"a=b||c=d=e|||", b"x\x1ey", b"\xef\xbb\xbfS7", b"\x0b\x0c\x85"
+]
+TEXT_LINES += [
+    "S1\t\uffee".encode(), "S1\t\U0001f9ed".encode(), "a\u2028b\u0085".encode(), "\u00e9".encode(), b"z" * 70_000
+]
+CSV_FIELDS = [
+    "", "", "S1", "S2", "1", "22", "-3", "4.5", "6.78", "1.234", "+1", " 1", "1.", ".5", "\u0663", "1e2", "9" * 10
+]
+CSV_FIELDS += [
+    "9" * 11, "9" * 18, "9" * 19, '""', '"7"', '"a,b"', '"a""b"', '""""', 'a"b', '"open', '"a"b', "1\u2028", "\\"
+]
 JSON_VALUES = {
     "sku": ['"S1"', '"S2"', '""', '"\\u00e9\\n"', '"S3"', '"S4"', "null", "1", '["S1"]'],
     "stock": ["1", "-0", "null", str(2**63 - 1), str(-(2**63)), "7", str(2**63), "1.0", "1e2", '"1"', "true", "01"],
@@ -121,7 +131,8 @@ class Generator:
             from_ms = self.any_time(feed)
             length = self.pick([0, 1, *(ticks * feed["slide_ms"] for ticks in (1, 1, 2, 2, 4)), None])
             to_ms = None if length is None else from_ms + length
-            yield from [{"feed_id": feed["feed_id"], "kind": kind, "from_ms": from_ms, "to_ms": to_ms}] * self.pick([1, 2])
+            outage = {"feed_id": feed["feed_id"], "kind": kind, "from_ms": from_ms, "to_ms": to_ms}
+            yield from [outage] * self.pick([1, 2])
 
     def contents(self, kind: str, entry: dict) -> tuple[str, list[dict]]:
         typed = {"prices": self.price, "ranges": self.range, "rules": self.rule, "weights": self.weight}
@@ -133,7 +144,8 @@ class Generator:
         line = {"csv": self.csv_line, "json": self.json_line}.get(kind, lambda: self.pick(TEXT_LINES))
         count = self.pick([0, 1, 40, 90] if kind in ("csv", "json") else [0, 1, 4, 9])
         content = self.pick([b"", b"", b"\xef\xbb\xbf"])
-        content += b"".join(line() + self.pick([b"\n", b"\r\n", b"\r"]) for _ in range(count)) + self.pick([b"", line()])
+        content += b"".join(line() + self.pick([b"\n", b"\r\n", b"\r"]) for _ in range(count))
+        content += self.pick([b"", line()])
         content = gzip.compress(content, mtime=0) if entry["path"].endswith(".gz") else content
         return "raw_files", [{"content": content if entry["length"] else b""}]
 
@@ -150,7 +162,11 @@ class Generator:
         }
 
     def range(self) -> dict:
-        return {"first_address": self.pick(ADDRESSES), "last_address": self.pick(ADDRESSES), "area": self.pick([None, *"abcde"])}
+        return {
+            "first_address": self.pick(ADDRESSES),
+            "last_address": self.pick(ADDRESSES),
+            "area": self.pick([None, *"abcde"]),
+        }
 
     def rule(self) -> dict:
         decision = self.pick([None, "allow", "review", "deny"])
@@ -161,7 +177,9 @@ class Generator:
         return {"feature": feature, "weight": self.pick([None, 0.0, 0.25, -1.5, 0.1, 900.0, -900.0])}
 
     def csv_line(self) -> bytes:
-        return ",".join(self.pick(CSV_FIELDS[: self.pick([9, 99])]) for _ in range(self.pick([0, 3, 5] + [4] * 12))).encode()
+        return ",".join(
+            self.pick(CSV_FIELDS[: self.pick([9, 99])]) for _ in range(self.pick([0, 3, 5] + [4] * 12))
+        ).encode()
 
     def json_line(self) -> bytes:
         names = ["sku", *self.random.choices(list(JSON_VALUES), k=self.pick([0, 1, 2, 3]))]

@@ -59,21 +59,38 @@ def skip_seen_files(model):
 
 
 def replay_with_incidents(model):
-    prices, changes = model.records("price_rows"), model.records("entry_changes")
-    ids = {(entry.feed_id, entry.path): entry.entry_id for entry in model.entries}
-
-    def exists(file, time_ms):
-        events = changes[file.entry_id] + changes[ids[file.feed_id, file.path.partition("/")[0]]]
-        return not any(event.kind == "delete" and event.at_ms <= time_ms for event in events)
-
+    prices = model.records("price_rows")
     for feed in model.feeds():
-        planned = model.ticks(feed)
-        for tick in model.ticks(feed, ["touch", "delete"], ["listing", "stopped"]):
-            left = [file for file in tick.files if exists(file, tick.ran_ms)]
+        for planned, (tick, left) in zip(model.ticks(feed), model.with_incidents(feed)):
             amounts = [record.price or 0 for file in left for record in prices[file.entry_id]]
             outcome = tick.tick, tick.ran_ms, tick.listing_ok, tick.version, len(tick.admitted)
             served = len(tick.files) - len(left), len(left), len(amounts), sum(amounts)
-            yield feed.feed_id, *outcome, *served, planned[tick.tick - 1].version
+            yield feed.feed_id, *outcome, *served, planned.version
+
+
+def incident_impact(model):
+    records = model.records("price_rows")
+    requests = {request.request_id: request for request in read_rows(model.folder, "requests")}.values()
+
+    def price_list(files):
+        rows = sorted((r.entry_id, r.line_no, r.sku, r.price) for file in files for r in records[file.entry_id])
+        return {sku: price for _, _, sku, price in rows if sku is not None}
+
+    for feed in model.feeds("prices"):
+        plan, truth = model.ticks(feed), model.with_incidents(feed)
+        planned_lists = {tick.tick: price_list(tick.files) for tick in model.versions(feed)}
+        served_lists = {tick.tick: price_list(left) for tick, left in truth if tick.tick == tick.version}
+        cases = defaultdict(list)
+        for request in requests:
+            tick = tick_of(feed, request.arrived_ms)
+            if request.feed_id == feed.feed_id and tick <= len(truth):
+                planned, served = plan[tick - 1].version, truth[tick - 1][0].version
+                both_prices = planned_lists[planned].get(request.sku), served_lists[served].get(request.sku)
+                cases[planned, served].append((request.qty, *both_prices))
+        for versions, quotes in cases.items():
+            correction = sum(qty * (right - got) for qty, right, got in quotes if None not in (qty, right, got))
+            if n_mispriced := sum(right != got for _, right, got in quotes):
+                yield feed.feed_id, *versions, len(quotes), n_mispriced, correction
 
 
 def join_two_snapshots(model):
@@ -84,11 +101,15 @@ def join_two_snapshots(model):
             now_ms = feed.zero_ms + tick.tick * feed.slide_ms
             current = max((k for k in lists if other.zero_ms + k * other.slide_ms <= now_ms), default=None)
             skus = {record.sku for file in tick.files for record in prices[file.entry_id]} - {None}
-            yield feed.feed_id, other.feed_id, tick.tick, tick.version, current, len(skus), len(skus & lists.get(current, set()))
+            yield feed.feed_id, other.feed_id, tick.tick, tick.version, current, len(skus), len(
+                skus & lists.get(current, set())
+            )
 
 
 def blocklist_filter_stream(model):
-    lists = [(feed, {v.tick: model.blocked(v.files) for v in model.versions(feed)}) for feed in model.feeds("blocklist")]
+    lists = [
+        (feed, {v.tick: model.blocked(v.files) for v in model.versions(feed)}) for feed in model.feeds("blocklist")
+    ]
     for request in read_rows(model.folder, "requests"):
         if not any(request.sku in versions[_in_force(feed, versions, request.arrived_ms)] for feed, versions in lists):
             yield request.request_id, request.arrived_ms, request.sku
@@ -99,7 +120,9 @@ def multi_feed_enrich_stream(model):
     for version in model.versions(feed) if feed else []:
         pairs = (line.split("\t", 1) for line in model.lines(version.files) if "\t" in line)
         titles[version.tick] = dict(sorted(pairs, key=lambda pair: pair[1].encode()))
-    for *priced, sku, arrived_ms in ask(model.folder, "SELECT request_id, feed_id, version, price, sku, arrived_ms FROM priced_requests"):
+    for *priced, sku, arrived_ms in ask(
+        model.folder, "SELECT request_id, feed_id, version, price, sku, arrived_ms FROM priced_requests"
+    ):
         current = _in_force(feed, titles, arrived_ms) if feed else None
         yield *priced, current, titles.get(current, {}).get(sku)
 
@@ -108,9 +131,13 @@ def approx_visitors_per_version(rows, folder):
     visitors = _grouped(ask(folder, "SELECT feed_id, version, visitor_id FROM price_deliveries"))
     assert sorted(row[:2] for row in rows) == sorted(visitors)
     for feed_id, version, n_deliveries, alone, so_far in rows:
-        earlier = {id_ for (feed, other), ids in visitors.items() if feed == feed_id and other <= version for id_ in ids}
+        earlier = {
+            id_ for (feed, other), ids in visitors.items() if feed == feed_id and other <= version for id_ in ids
+        }
         assert n_deliveries == len(visitors[feed_id, version])
-        for estimate, exact in [(alone, len(set(visitors[feed_id, version]) - {None})), (so_far, len(earlier - {None}))]:
+        for estimate, exact in [
+            (alone, len(set(visitors[feed_id, version]) - {None})), (so_far, len(earlier - {None}))
+        ]:
             assert abs(estimate - exact) <= (max(2, 0.05 * exact) if exact else 0)
 
 
@@ -142,7 +169,9 @@ def approx_frequent_misses(rows, folder):
     missed = """SELECT feed_id, sku FROM price_deliveries ANTI JOIN price_lists USING (feed_id, version, sku)
                 WHERE sku IS NOT NULL"""
     misses = {feed_id: Counter(skus) for (feed_id,), skus in _grouped(ask(folder, missed)).items()}
-    frequent = {(feed, sku) for feed, counts in misses.items() for sku, n in counts.items() if 100 * n >= counts.total()}
+    frequent = {
+        (feed, sku) for feed, counts in misses.items() for sku, n in counts.items() if 100 * n >= counts.total()
+    }
     assert frequent <= {row[:2] for row in rows} and len({row[:2] for row in rows}) == len(rows)
     for feed_id, sku, total, estimate in rows:
         assert total == misses[feed_id].total()
@@ -150,7 +179,9 @@ def approx_frequent_misses(rows, folder):
 
 
 def snapshot_membership_filter(rows, folder):
-    truth = {row[:4]: row[4] for row in ask(folder, "SELECT request_id, feed_id, version, sku, matched FROM priced_requests")}
+    truth = {
+        row[:4]: row[4] for row in ask(folder, "SELECT request_id, feed_id, version, sku, matched FROM priced_requests")
+    }
     with_skus = set(ask(folder, "SELECT DISTINCT feed_id, version FROM price_lists"))
     assert Counter(row[:4] for row in rows) == Counter(truth.keys())
     absent = {}
@@ -167,7 +198,9 @@ def retrain_publish_and_score(rows, folder):
     requests = {request.request_id: request for request in read_rows(folder, "requests")}.values()
     sizes = [sum(r.accepted is not None and r.arrived_ms <= at_ms for r in requests) for at_ms in RETRAINING_MS]
     numbers = ((r.request_id, sum(at_ms < r.arrived_ms for at_ms in RETRAINING_MS)) for r in requests)
-    assert sorted(row[:3] for row in rows) == sorted((id_, number, sizes[number - 1]) for id_, number in numbers if number)
+    assert sorted(row[:3] for row in rows) == sorted(
+        (id_, number, sizes[number - 1]) for id_, number in numbers if number
+    )
     assert all(0 < probability < 1 and (n_trained or probability == 0.5) for _, _, n_trained, probability in rows)
 
 
@@ -200,6 +233,7 @@ EXACT = _by_name(
     line_diff,
     skip_seen_files,
     replay_with_incidents,
+    incident_impact,
     join_two_snapshots,
     blocklist_filter_stream,
     multi_feed_enrich_stream,

@@ -59,7 +59,9 @@ def follow(feed, entries, changes=(), outages=(), window_ticks=0) -> list[ModelT
                 remembered[entry.path] = tick
         if admitted:
             version = tick
-            files = [file for top, _ in admitted for file in (inside[top.path] if top.is_dir else [top]) if not file.is_dir]
+            files = [
+                file for top, _ in admitted for file in (inside[top.path] if top.is_dir else [top]) if not file.is_dir
+            ]
         ticks.append(ModelTick(tick, ran_ms, listing_ok, version, admitted, files))
         if tick >= retained:
             remembered = {path: at for path, at in remembered.items() if at >= ticks[tick - retained].version}
@@ -144,6 +146,18 @@ class Model:
             [o for o in read_rows(self.folder, "outages") if o.feed_id == feed.feed_id and o.kind in outages],
         )
 
+    def with_incidents(self, feed) -> list[tuple[ModelTick, list]]:
+        """Each tick under all kinds of incident, with those of its files that still existed when it ran."""
+        changes = self.records("entry_changes")
+        ids = {entry.path: entry.entry_id for entry in self.entries if entry.feed_id == feed.feed_id}
+
+        def exists(file, time_ms):
+            events = changes[file.entry_id] + changes[ids[file.path.partition("/")[0]]]
+            return not any(event.kind == "delete" and event.at_ms <= time_ms for event in events)
+
+        ticks = self.ticks(feed, ["touch", "delete"], ["listing", "stopped"])
+        return [(tick, [file for file in tick.files if exists(file, tick.ran_ms)]) for tick in ticks]
+
     def versions(self, feed) -> list[ModelTick]:
         return [tick for tick in self.ticks(feed) if tick.tick == tick.version]
 

@@ -47,7 +47,10 @@ class Shop:
 
     def request(self, *requests: tuple[int, int, str]) -> None:
         """Deliver (request_id, tick, sku) requests to feed 1, for two units each."""
-        rows = [{"request_id": n, "feed_id": 1, "arrived_ms": tick * MINUTE_MS, "sku": sku, "qty": 2} for n, tick, sku in requests]
+        rows = [
+            {"request_id": n, "feed_id": 1, "arrived_ms": tick * MINUTE_MS, "sku": sku, "qty": 2}
+            for n, tick, sku in requests
+        ]
         add_rows(self.folder, "requests", rows)
 
 

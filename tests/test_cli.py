@@ -17,9 +17,10 @@ def test_published_table_is_picked_up_by_watch(spark, tmp_path, capsys):
 
 
 def test_job_resumes_from_its_state(spark, sample_dir, tmp_path):
-    for run in ("first", "second"):
-        main(["run", "stream_enrich_to_table", sample_dir, "--state", str(tmp_path / "state"), "--save", str(tmp_path / run)])
-    assert spark.read.parquet(str(tmp_path / "first")).count() == spark.read.parquet(str(tmp_path / "second")).count() > 0
+    state, first, second = (str(tmp_path / name) for name in ("state", "first", "second"))
+    for result in (first, second):
+        main(["run", "stream_enrich_to_table", sample_dir, "--state", state, "--save", result])
+    assert spark.read.parquet(first).count() == spark.read.parquet(second).count() > 0
 
 
 def test_plans_are_described(capsys):

@@ -4,7 +4,7 @@ import pytest
 
 from holdover import HadoopFormat, KeyValueText, MissingFileError, SparkFormat, TextLines
 from holdover.frames import local_frame
-from holdover.sources import formats
+from holdover.sources import formats, scans
 from tests.support.directories import at, set_mtime
 from tests.support.frames import assert_same, settings
 
@@ -43,10 +43,12 @@ def test_sources_have_their_own_options_and_leave_the_session_alone(spark, files
     assert spark.conf.getAll == before
 
 
-@pytest.mark.parametrize("max_named_files", [100, 3, 1])
-def test_exactly_the_named_files_are_read_however_many_there_are(files, monkeypatch, max_named_files):
-    monkeypatch.setattr(formats, "MAX_NAMED_FILES", max_named_files)
-    files({"a1.txt": b"look-alike", "b.txt": b"look-alike"})
+@pytest.mark.parametrize("limit", [100, 3, 1])
+def test_exactly_the_named_files_are_read_however_many_there_are(files, monkeypatch, limit):
+    monkeypatch.setattr(scans, "MAX_NAMED_FILES", limit)
+    monkeypatch.setattr(scans, "MAX_EXCLUDED_FILES", limit)
+    monkeypatch.setattr(formats, "HADOOP_FILES_PER_SCAN", limit)
+    files({"a1.txt": b"look-alike", "b.txt": b"look-alike", "it's ${other}": b"other"})
     table = files({name: name.encode() for name in [*ODD_NAMES, "folder/inside"]})
     names = [(name,) for name in [*ODD_NAMES, "folder/inside"]]
     assert_same(TextLines().read(table), names)
@@ -57,13 +59,22 @@ def test_exactly_the_named_files_are_read_however_many_there_are(files, monkeypa
 @pytest.mark.parametrize("record_format", [TextLines(), OFFSETS_AND_LINES])
 @pytest.mark.parametrize("max_named_files", [100, 1])
 def test_missing_file_is_an_error(files, tmp_path, monkeypatch, record_format, max_named_files):
-    monkeypatch.setattr(formats, "MAX_NAMED_FILES", max_named_files)
+    monkeypatch.setattr(scans, "MAX_NAMED_FILES", max_named_files)
     table = files({"kept": b"1", "lost": b"2"})
     (tmp_path / "lost").unlink()
     with pytest.raises(MissingFileError, match="lost"):
         record_format.read(table)
 
 
+def test_other_files_of_a_large_directory_are_not_opened(spark, files, tmp_path, monkeypatch):
+    monkeypatch.setattr(scans, "MAX_NAMED_FILES", 1)
+    spark.range(1, numPartitions=1).write.parquet(str(tmp_path / "written"))
+    data = next((tmp_path / "written").glob("part-*")).read_bytes()
+    files({"notes": b"not Parquet"})
+    (tmp_path / "later notes").write_bytes(b"not Parquet")
+    assert_same(SparkFormat("parquet", "id long").read(files({"a": data, "b": data})), [(0,), (0,)])
+
+
 def test_only_the_first_line_of_a_file_is_a_header_even_when_the_file_is_split(spark, files):
     table = files({"long": b"header\n" * 500, "blank first": b"\nheader\n", "only": b"header"})
     small = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
@@ -92,7 +103,9 @@ def test_sequence_files_round_trip(spark, files, tmp_path):
 
 def test_hadoop_format_takes_its_own_configuration(files):
     conf = {"mapreduce.input.keyvaluelinerecordreader.key.value.separator": ":"}
-    record_format = HadoopFormat(f"{HADOOP_INPUT}.KeyValueTextInputFormat", TEXT, TEXT, "key string, value string", conf)
+    record_format = HadoopFormat(
+        f"{HADOOP_INPUT}.KeyValueTextInputFormat", TEXT, TEXT, "key string, value string", conf
+    )
     table = files({"a": b"k1:v1:z\nk2\n"})
     assert_same(record_format.read(table), [("k1", "v1:z"), ("k2", "")])
     assert_same(OFFSETS_AND_LINES.read(table), [(0, "k1:v1:z"), (8, "k2")])

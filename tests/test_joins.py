@@ -49,7 +49,9 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark, facts, table, no_broadca
 
 
 def test_copies_of_one_fact_are_split_by_adaptive_execution(spark, table, no_broadcast):
-    copies = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS fact_id", "fact_id % 900 AS key")
+    copies = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "if(id % 2 = 0, 0, id) AS fact_id", "fact_id % 900 AS key"
+    )
     aggregated = table.groupBy("key").agg(F.max("value"))
     small = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

@@ -64,12 +64,10 @@ def test_missing_directory_is_an_error(spark, tmp_path):
         list_directory(spark, str(tmp_path / "absent")).collect()
 
 
-@pytest.mark.parametrize(
-    ("location", "path"),
-    [("file:/a b/%20", "/a b/%20"), ("file:///a", "/a"), ("gs://anonymous@bucket/a b#c", "bucket/a b#c")],
-)
-def test_locations_are_not_unescaped(location, path):
-    assert listing._arrow_location(location)[1] == path
+def test_remote_directories_are_listed_through_arrow(filled, monkeypatch):
+    monkeypatch.setitem(listing.ARROW_SCHEMES, "remote", "file")
+    moved = filled.directory.rename(filled.directory.with_name("a b%20#c"))
+    assert sorted(listing._task_entries(f"remote://{moved}")) == sorted(ENTRIES)
 
 
 def test_batch_replay_of_a_directory_matches_watching_it(spark, watched):

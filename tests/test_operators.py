@@ -23,9 +23,13 @@ def test_piles_of_overlapping_ranges_are_exact_and_bounded_per_block(spark, tmp_
     rng, shop = random.Random(centre), Shop(spark, tmp_path, ("ranges",))
     bounds = [sorted(centre + rng.randint(-5_000, 5_000) for _ in range(2)) for _ in range(600)]
     bounds += [(centre + 7, centre + 7)] * 200 + [(-(2**63), 2**63 - 1)]
-    shop.publish(1, 1, "range_rows", [{"first_address": a, "last_address": b, "area": str(n)} for n, (a, b) in enumerate(bounds)])
+    shop.publish(
+        1, 1, "range_rows", [{"first_address": a, "last_address": b, "area": str(n)} for n, (a, b) in enumerate(bounds)]
+    )
     addresses = [*range(centre - 5_000, centre + 5_001), 2**62, -(2**62)]
-    add_rows(shop.folder, "requests", [{"request_id": n, "arrived_ms": 1, "address": a} for n, a in enumerate(addresses)])
+    add_rows(
+        shop.folder, "requests", [{"request_id": n, "arrived_ms": 1, "address": a} for n, a in enumerate(addresses)]
+    )
     check("range_lookup", range_lookup(spark, shop.folder), shop.folder)
     snapshots = shop.history.snapshots(shop.tables.read("range_rows"))
     blocks = ranges.file_under_blocks(shop.history, snapshots, ("first_address", "last_address"), [])
@@ -36,7 +40,11 @@ def test_long_chains_loops_and_dangling_links(spark):
     links = {f"chain{n}": f"chain{n + 1}" for n in range(700)} | {"chain700": None}
     links |= {f"loop{n}": f"loop{(n + 1) % 64}" for n in range(64)} | {"self": "self", "into": "loop3"}
     links |= {"lost1": "lost2", "lost2": "absent"}
-    keyed = local_frame(spark, [(1, 1, *link, 9) for link in links.items()], "feed_id long, version long, key string, link string, value int")
+    keyed = local_frame(
+        spark,
+        [(1, 1, *link, 9) for link in links.items()],
+        "feed_id long, version long, key string, link string, value int",
+    )
     expected = [(f"chain{n}", "resolved", "chain700", 700 - n, 9) for n in range(700)]
     expected += [(key, "cycle", None, None, None) for key in links if key.startswith(("loop", "self", "into"))]
     expected += [("lost1", "dangling", "absent", 2, None), ("lost2", "dangling", "absent", 1, None)]
@@ -75,7 +83,12 @@ def test_snapshot_at_a_time_or_a_tick(spark, tmp_path):
     shop.publish_prices(1, 3, new=1)
     shop.publish_prices(2, 1, other=1)
     shop.tick_to(4)
-    cases = [({"at_ms": MINUTE_MS - 1}, []), ({"at_ms": 3 * MINUTE_MS - 1}, ["old"]), ({"tick": 3}, ["new"]), ({"tick": 99}, ["new"])]
+    cases = [
+        ({"at_ms": MINUTE_MS - 1}, []),
+        ({"at_ms": 3 * MINUTE_MS - 1}, ["old"]),
+        ({"tick": 3}, ["new"]),
+        ({"tick": 99}, ["new"]),
+    ]
     for moment, skus in cases:
         assert_same(snapshot_at(shop.history, shop.prices, 1, **moment).select("sku"), [(sku,) for sku in skus])
 
@@ -85,7 +98,9 @@ def large_versions(spark):
     """Versions of 200,000 keys. The second shares half with the first, and the third repeats the first."""
     starts = {1: 0, 2: 100_000, 3: 0, 4: 10**9}
     parts = [
-        spark.range(start, start + 200_000, numPartitions=version).selectExpr("1L AS feed_id", f"{version}L AS version", "id AS key")
+        spark.range(start, start + 200_000, numPartitions=version).selectExpr(
+            "1L AS feed_id", f"{version}L AS version", "id AS key"
+        )
         for version, start in starts.items()
     ]
     return parts[0].union(parts[1]).union(parts[2]).union(parts[3])
@@ -114,7 +129,9 @@ def test_key_summaries_are_small_and_rarely_wrong(spark, large_versions, tmp_pat
 
 
 def test_retrained_models_beat_the_base_rate_on_later_requests(spark, sample_dir):
-    requests = {request.request_id: request for request in read_rows(sample_dir, "requests") if request.accepted is not None}
+    requests = {
+        request.request_id: request for request in read_rows(sample_dir, "requests") if request.accepted is not None
+    }
     known = [[r.accepted for r in requests.values() if r.arrived_ms <= at_ms] for at_ms in RETRAINING_MS]
     rates = [sum(labels) / len(labels) for labels in known]
     model_loss = base_loss = 0
@@ -128,6 +145,8 @@ def test_retrained_models_beat_the_base_rate_on_later_requests(spark, sample_dir
 
 def test_model_knows_nothing_of_later_labels(spark, tmp_path):
     times = [RETRAINING_MS[0], RETRAINING_MS[0] + 1, RETRAINING_MS[1], RETRAINING_MS[1] + 1]
-    requests = [{"request_id": n, "arrived_ms": at_ms, "accepted": True if n else None} for n, at_ms in enumerate(times)]
+    requests = [
+        {"request_id": n, "arrived_ms": at_ms, "accepted": True if n else None} for n, at_ms in enumerate(times)
+    ]
     scores = retrain_publish_and_score(spark, write_tables(tmp_path, requests=requests))
     assert_same(scores, [(1, 1, 0, 0.5), (2, 1, 0, 0.5), (3, 2, 2, 0.75)])

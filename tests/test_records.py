@@ -14,7 +14,9 @@ from tests.support.awkward import Generator
 from tests.support.frames import assert_same
 from tests.support.model import csv_record, json_record, lines_with_offsets
 
-PIECES = st.sampled_from([b"a", b"bcdefghij", b"\n", b"\r", b"\r\n", b"\xef\xbb\xbf", b"\x0b", b"\xe2\x80\xa8", b"\xff"])
+PIECES = st.sampled_from(
+    [b"a", b"bcdefghij", b"\n", b"\r", b"\r\n", b"\xef\xbb\xbf", b"\x0b", b"\xe2\x80\xa8", b"\xff"]
+)
 
 
 def lines(spark, values):

@@ -65,6 +65,17 @@ def test_running_job_switches_to_a_new_price_list(shop, folder):
     assert_same(job.result().select("request_id", "version", "amount"), [(1, 1, 20), (2, 2, 40), (3, 1, 20)])
 
 
+def test_version_is_prepared_once_unless_it_grows(shop, folder):
+    shop.publish_prices(1, 1, a=10)
+    for request_id in (1, 2):
+        shop.request((request_id, 1, "b"))
+        job = PricedRequests(shop.tables, folder).drain()
+    assert len(job.table("price_lists").parts) == 1
+    shop.publish_prices(1, 1, b=20)
+    shop.request((3, 1, "b"))
+    assert_same(job.drain().result().select("request_id", "price"), [(1, None), (2, None), (3, 20)])
+
+
 def test_sku_passes_again_once_a_newer_block_list_drops_it(shop, folder):
     shop.publish(2, 1, "raw_files", [{"content": b"# b\n a \n"}])
     shop.publish(2, 2, "raw_files", [{"content": b"b\n"}])
@@ -123,13 +134,17 @@ def test_frequent_misses_stay_within_their_error_in_bounded_state(shop, folder):
     rng, ids, exact = random.Random(3), itertools.count(), Counter()
     shop.publish_prices(1, 1, listed=1)
     for wave in range(3):
-        skus = ["listed"] * 900 + ["steady"] * 130 + [f"burst{wave}"] * 200 * wave + [f"rare{rng.randrange(99)}" for _ in range(800)]
+        skus = ["listed"] * 900 + ["steady"] * 130 + [f"burst{wave}"] * 200 * wave + [
+            f"rare{rng.randrange(99)}" for _ in range(800)
+        ]
         exact.update(sku for sku in skus if sku != "listed")
         shop.request(*((next(ids), 1, sku) for sku in skus))
         job = FrequentMisses(shop.tables, folder, n_counters=19).drain()
     found = {sku: (total, count) for _, sku, total, count in tuples(job.result(min_share=0.1))}
     assert {"steady", "burst2"} <= set(found) <= {"steady", "burst1", "burst2"}
-    assert all(total == exact.total() and 0 <= exact[sku] - count <= total / 20 for sku, (total, count) in found.items())
+    assert all(
+        total == exact.total() and 0 <= exact[sku] - count <= total / 20 for sku, (total, count) in found.items()
+    )
     assert job.table("miss_counters").read().count() <= 20
 
 

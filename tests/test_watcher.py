@@ -199,8 +199,12 @@ def test_agrees_with_the_model_across_touches_and_stops(watched, seed):
     for number in range(10):
         shown = rng.randrange(0, 200, 5)
         mtime_ms = at(shown + rng.choice([-25, -10, 0, 0, 15]))
-        entries.append(SimpleNamespace(entry_id=number, path=f"f{number}", is_dir=False, mtime_ms=mtime_ms, visible_ms=at(shown)))
-        touches += [SimpleNamespace(entry_id=number, kind="touch", at_ms=at(rng.randrange(shown, 240, 5))) for _ in range(3)]
+        entries.append(
+            SimpleNamespace(entry_id=number, path=f"f{number}", is_dir=False, mtime_ms=mtime_ms, visible_ms=at(shown))
+        )
+        touches += [
+            SimpleNamespace(entry_id=number, kind="touch", at_ms=at(rng.randrange(shown, 240, 5))) for _ in range(3)
+        ]
     runs = sorted({*rng.sample(range(10, 240, 10), 6), 240})
     stops = [SimpleNamespace(kind="stopped", from_ms=at(a) + 1, to_ms=at(b)) for a, b in zip([0, *runs], runs)]
     for now in runs:
