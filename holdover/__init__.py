@@ -13,13 +13,15 @@ from holdover.sources.scans import MissingFileError
 from holdover.sources.tables import Tables
 from holdover.storage.publishing import Draft
 from holdover.streaming.checkpoint import Tick
-from holdover.streaming.sinks import TickSink, VersionSink
+from holdover.streaming.sinks import CountSink, DistinctTickSink, TickSink, VersionSink
 from holdover.streaming.watcher import Watcher
 
 # Task functions travel with their tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 __all__ = [
+    "CountSink",
+    "DistinctTickSink",
     "Draft",
     "HadoopFormat",
     "History",

@@ -23,7 +23,8 @@ MIN_SIGHTINGS = 8
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that ``rows`` is computed from; huge if Spark cannot tell."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    inputs = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
+    return sum(int(str(leaf.stats().sizeInBytes())) for leaf in inputs.values())
 
 
 def fits_broadcast(rows: DataFrame, growth: float = 1) -> bool:
@@ -45,6 +46,14 @@ def broadcast_settings(settings: DataFrame, like: DataFrame | None = None) -> Da
     return F.broadcast(settings) if size <= MAX_SETTINGS_BYTES else settings
 
 
+def each_copy(row_id: str) -> str:
+    """What to spread rows by when equal copies are kept, and may themselves be the hot key.
+
+    A task that is run again reads the same partition, so its rows get the same salts.
+    """
+    return f"{row_id}, spark_partition_id()"
+
+
 def hot_keys(census: DataFrame) -> list[tuple[int, int]]:
     """The hash of each row value that fills over half a shuffle partition, and the salts it needs.
 
@@ -76,7 +85,7 @@ def lookup(
 ) -> DataFrame:
     """Join facts, whose keys may be hot, to a table that has few rows per key.
 
-    ``spread_by`` is a column of the facts that varies within a key, such as their id.
+    ``spread_by`` lists columns of the facts that vary within a key, such as their id.
     ``condition`` is a further SQL test on the columns of both sides. ``census`` holds some of
     the key columns with the same hot values as the facts, for when the facts themselves are
     costly to compute twice. ``growth`` is as in :func:`fits_broadcast`.

@@ -6,7 +6,7 @@ from holdover.functions.clock import time_of
 from holdover.functions.records import list_items
 from holdover.operators import alignment, enrichment
 from holdover.operators.history import VERSION, History
-from holdover.operators.joins import join_all_matches
+from holdover.operators.joins import each_copy, join_all_matches
 from holdover.operators.keyed import last_per_key
 from holdover.operators.ranges import narrowest_range
 from holdover.operators.rules import most_specific_rule
@@ -20,10 +20,10 @@ def enrich_with_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery, left-joined to all records of its sku in the price list in force at its tick."""
     prices = PriceFeeds(spark, data_dir)
     joined = join_all_matches(
-        prices.history.in_force(prices.deliveries),
+        prices.history.in_force(prices.deliveries.select("request_id", "feed_id", "arrived_ms", "sku")),
         prices.snapshots,
         [*VERSION, "sku"],
-        spread_by="request_id",
+        spread_by=each_copy("request_id"),
         spread_table_by=["entry_id", "line_no"],
         census=prices.asked_skus,
     )

@@ -4,7 +4,7 @@ import time
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
 from holdover.functions.clock import duration_ms
@@ -82,6 +82,17 @@ class Schedule:
             window_ticks=int(settings.get("spark.holdover.windowTicks", "0")),
         )
 
+    @classmethod
+    def of_feed(cls, feed: Row) -> "Schedule":
+        """The schedule in a row of the ``feeds`` table."""
+        return cls(
+            slide_ms=feed.slide_ms,
+            remember_s=feed.min_remember_s or feed.shared_remember_s or DEFAULT_REMEMBER_S,
+            new_files_only=feed.new_files_only is not False,
+            start_ms=feed.start_ms,
+            zero_ms=feed.zero_ms,
+        )
+
     def clock(self, now_ms: int) -> Clock:
         """The clock of a watcher that is created at ``now_ms``."""
         start_ms = now_ms if self.start_ms is None else self.start_ms

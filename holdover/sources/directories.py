@@ -1,11 +1,17 @@
-"""Replaying a real directory in batch, without having watched it."""
+"""Listing, replaying and reading real directories in batch, without watching them."""
+
+from collections import defaultdict
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdover.frames import local_frame
-from holdover.operators.history import History
+from holdover.operators.history import VERSION, History
+from holdover.operators.joins import broadcast_settings
+from holdover.parallel import in_parallel
 from holdover.schedule import Schedule
+from holdover.sources.formats import KeyValueText
 from holdover.sources.listing import list_directories, list_directory, lister_for
 from holdover.sources.tables import SCHEMAS
 from holdover.storage.filesystem import FileSystem
@@ -33,15 +39,41 @@ def directory_history(
     return History(local_frame(spark, [feed + settings], SCHEMAS["feeds"]), entries)
 
 
-def version_files(history: History, root: str | None = None) -> DataFrame:
-    """The manifest with each file's ``directory``, ready for a record format.
+def feed_directories(history: History, root: str | None = None) -> DataFrame:
+    """Each ``feed_id`` with its absolute ``directory``.
 
     ``root`` is the folder that the feeds' ``watched_dir`` is relative to, if it is not absolute.
     """
     prefix = "" if root is None else FileSystem(history.feeds.sparkSession, root).qualified(root) + "/"
-    return history.with_clock(history.manifest).select(
-        *history.manifest.columns, F.concat(F.lit(prefix), "watched_dir").alias("directory")
-    )
+    return history.feeds.select("feed_id", F.concat(F.lit(prefix), "watched_dir").alias("directory"))
+
+
+def list_feeds(history: History, root: str) -> DataFrame:
+    """The top-level entries that are now in the feeds' directories, with nothing filtered out."""
+    location = FileSystem(history.feeds.sparkSession, root).qualified(root)
+    return list_directories(feed_directories(history, location), lister_for(location)).drop("directory")
+
+
+def version_files(history: History, root: str | None = None) -> DataFrame:
+    """The manifest with each file's ``directory``, ready for a record format."""
+    return history.manifest.join(broadcast_settings(feed_directories(history, root)), "feed_id")
+
+
+def read_pairs(history: History, root: str | None = None) -> DataFrame:
+    """The pairs in all versions' files, cut with each feed's own record delimiter and key separator.
+
+    Feeds with the same options share one scan.
+    """
+    spark, by_format = history.feeds.sparkSession, defaultdict(list)
+    for feed in history.settings:
+        by_format[KeyValueText(feed.key_separator or "\t", feed.record_delimiter)].append(feed.feed_id)
+    files = version_files(history, root)
+    scans = [
+        partial(record_format.read, files.where(F.col("feed_id").isin(feed_ids)), keep=[*VERSION, "entry_id"])
+        for record_format, feed_ids in by_format.items()
+    ]
+    nothing = local_frame(spark, [], "feed_id long, version long, entry_id long, key string, value string")
+    return reduce(DataFrame.unionByName, in_parallel(spark, scans), nothing)
 
 
 def _entries(spark: SparkSession, location: str, arrivals: DataFrame) -> DataFrame:

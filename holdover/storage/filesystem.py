@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from typing import Any
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 # Schemes on which an upload is atomic and a rename is not.
@@ -28,7 +28,8 @@ class FileSystem:
         store = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self._scheme = store.getUri().getScheme()
         # The checksummed view of a local disk hides and adds ".crc" files.
-        self._store = store.getRawFileSystem() if self._scheme == "file" else store
+        checksummed = is_instance_of(self._gateway, store, "org.apache.hadoop.fs.ChecksumFileSystem")
+        self._store = store.getRawFileSystem() if checksummed else store
         self._made: set[str] = set()
 
     def qualified(self, location: str) -> str:

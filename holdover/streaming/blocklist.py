@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from holdover.functions.records import list_items
 from holdover.operators.enrichment import enrich
 from holdover.operators.history import History
+from holdover.operators.joins import each_copy
 from holdover.operators.keyed import last_per_key
 from holdover.sources.tables import Tables
 from holdover.streaming.batches import Batch, PreparedVersions, StreamJob, Versions
@@ -35,7 +36,7 @@ class BlocklistFilter(StreamJob):
         for feed in history.settings:
             timed = history.in_force(history.of_feeds([feed.feed_id]).for_each_feed(screened), keep_late=True)
             own_list = lists.where(f"feed_id = {feed.feed_id}")
-            found = enrich(timed, own_list, "sku", fact_id="request_id", census=batch.rows.select("sku"))
+            found = enrich(timed, own_list, "sku", fact_id=each_copy("request_id"), census=batch.rows.select("sku"))
             screened = found.selectExpr(*self.columns, "blocked OR matched AS blocked")
         screened.persist()
         try:

@@ -35,6 +35,13 @@ class TickSink(_FolderSink):
         return self._read("tick")
 
 
+class DistinctTickSink(TickSink):
+    """Like :class:`TickSink`, but writes equal rows of a tick once, with their ``n_copies``."""
+
+    def __call__(self, tick: Tick, rows: DataFrame) -> None:
+        super().__call__(tick, rows.groupBy(*rows.columns).agg(F.expr("count(*) AS n_copies")))
+
+
 class VersionSink(_FolderSink):
     """Writes each snapshot once, to a folder ``version=<number>``, so idle ticks cost nothing."""
 
@@ -42,5 +49,35 @@ class VersionSink(_FolderSink):
         self._write_once(f"version={tick.version}", rows)
 
     def read(self) -> DataFrame:
-        """Each record once. Join to :meth:`Watcher.timeline` on ``version`` for a row per tick."""
+        """Each record once, with its ``version``."""
         return self._read("version")
+
+    def per_tick(self, timeline: DataFrame) -> DataFrame:
+        """Each record once for every ``tick`` of a watcher's timeline that delivered it."""
+        return self.read().join(timeline.select("tick", "version"), "version")
+
+    def with_tick_counts(self, timeline: DataFrame) -> DataFrame:
+        """Each record once, with the ``n_ticks`` of a watcher's timeline that delivered it."""
+        return self.read().join(timeline.groupBy("version").agg(F.expr("count(*) AS n_ticks")), "version")
+
+
+class CountSink:
+    """Notes only the size of each snapshot, for monitoring a feed without copying it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+        self._files = FileSystem(spark, path)
+        self._files.make_folder(path)
+        self._counted: int | None = None
+
+    def __call__(self, tick: Tick, rows: DataFrame) -> None:
+        if tick.version != self._counted:
+            size = {"version": tick.version, "n_records": rows.count()}
+            self._files.write_json(f"{self._path}/{tick.version}.json", size)
+            self._counted = tick.version
+
+    def per_tick(self, timeline: DataFrame) -> DataFrame:
+        """A watcher's timeline with the ``n_records`` that each tick delivered."""
+        sizes = self._spark.read.schema("version long, n_records long").json(escape_glob(self._path))
+        return timeline.join(sizes, "version")

@@ -97,18 +97,25 @@ class Watcher:
         for version in list(self._snapshots):
             self._free(version)
 
-    def start(self, handler: TickHandler) -> StreamingQuery:
-        """Run on the wall clock, with a streaming query that calls :meth:`advance` once per tick."""
+    def start(self, handler: TickHandler, times: DataFrame | None = None) -> StreamingQuery:
+        """Keep calling :meth:`advance` from a streaming query, once per tick of the wall clock.
+
+        ``times`` replaces the wall clock by a stream with a column ``now_ms``, such as the
+        progress marks of an upstream job.
+        """
 
         def on_beat(beat: DataFrame, batch_id: int) -> None:
+            now_ms = wall_clock_ms() if times is None else beat.selectExpr("max(now_ms)").first()[0]
             with self._ticking:
-                if self._timer is not None:
-                    self.advance(handler)
+                if self._timer is not None and now_ms is not None:
+                    self.advance(handler, now_ms)
 
-        beats = self._spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-        interval = f"{self.clock.slide_ms} milliseconds"
+        beats, trigger = times, {}
+        if times is None:
+            beats = self._spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+            trigger = {"processingTime": f"{self.clock.slide_ms} milliseconds"}
         with self._ticking:
-            self._timer = start_batches(beats, on_beat, f"{self._state.path}/timer", processingTime=interval)
+            self._timer = start_batches(beats, on_beat, f"{self._state.path}/timer", **trigger)
             return self._timer
 
     def start_with_facts(self, facts: DataFrame, handler: FactHandler, **trigger) -> StreamingQuery:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from holdover.operators.joins import fits_broadcast, hot_keys, join_all_matches, lookup
+from holdover.operators.joins import each_copy, fits_broadcast, hot_keys, join_all_matches, lookup
 from holdover.storage.workspace import materialize
 from tests.support.frames import assert_same, physical_plan, settings, tuples
 
@@ -48,7 +48,14 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark, facts, table, no_broadca
         assert largest_share(lookup(facts, table, ["key"], spread_by="fact_id")) < 0.16
 
 
-def test_copies_of_one_fact_are_split_by_adaptive_execution(spark, table, no_broadcast):
+def test_equal_copies_of_one_fact_are_spread_over_tasks(spark, table, no_broadcast):
+    copies = spark.range(0, 32_000, numPartitions=32).selectExpr("0L AS fact_id", "id div 100000 AS key")
+    with settings(spark, FIXED_PARTITIONS):
+        joined = lookup(copies, table, ["key"], "inner", spread_by=each_copy("fact_id"))
+        assert joined.count() == 32_000 and largest_share(joined) < 0.3
+
+
+def test_skew_that_salting_misses_is_split_by_adaptive_execution(spark, table, no_broadcast):
     copies = spark.range(0, 60_000, numPartitions=8).selectExpr(
         "if(id % 2 = 0, 0, id) AS fact_id", "fact_id % 900 AS key"
     )

@@ -1,25 +1,54 @@
 """Every ready-made report and job against an independent statement of its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from holdover import frames
+from holdover.operators import history
 from holdover.plans.catalog import plans
 from tests.support.expected import check
 from tests.support.frames import physical_plan, settings, write_tables
 
 
 @pytest.mark.parametrize("name", plans())
-def test_on_sample_tables(spark, sample_dir, name):
-    check(name, plans()[name](spark, sample_dir), sample_dir)
+class TestEveryPlan:
+    """Small Spark jobs leave most cores idle, so the selected plans are all run ahead, side by side."""
 
+    @pytest.fixture(scope="class")
+    def outcomes(self, request, spark, sample_dir, awkward_dir, tmp_path_factory):
+        shuffling = spark.newSession()
+        shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        inputs = {
+            "sample": (spark, sample_dir),
+            "awkward, without broadcasts": (shuffling, awkward_dir),
+            "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"))),
+        }
 
-@pytest.mark.parametrize("name", plans())
-def test_on_awkward_tables_with_shuffled_joins(spark, awkward_dir, no_broadcast, name):
+        def run(name, tables):
+            session, folder = inputs[tables]
+            check(name, plans()[name](session, folder), folder)
+
+        with ThreadPoolExecutor(4) as pool:
+            selected = (item for item in request.session.items if item.cls is request.cls)
+            yield {item: pool.submit(run, **item.callspec.params) for item in selected}
+            pool.shutdown(cancel_futures=True)
+
+    @pytest.mark.parametrize("tables", ["sample", "awkward, without broadcasts", "empty"])
+    def test_result(self, request, outcomes, name, tables):
+        outcomes[request.node].result()
+
+
+@pytest.mark.parametrize("name", ["carry_forward", "unmatched_requests"])
+def test_timeline_that_is_too_long_to_broadcast(spark, awkward_dir, no_broadcast, monkeypatch, name):
+    monkeypatch.setattr(history, "MAX_BROADCAST_TICKS", 0)
     check(name, plans()[name](spark, awkward_dir), awkward_dir)
 
 
-@pytest.mark.parametrize("name", plans())
-def test_on_empty_tables(spark, tmp_path, name):
-    assert plans()[name](spark, write_tables(tmp_path)).isEmpty()
+def test_too_much_metadata_is_an_error_and_never_cut_short(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_COLLECTED_ROWS", 2)
+    with pytest.raises(ValueError, match="more than 2 feeds"):
+        plans()["carry_forward"](spark, awkward_dir)
 
 
 @pytest.mark.parametrize("name", [name for name, plan in plans().items() if plan.__module__.endswith(".lookups")])

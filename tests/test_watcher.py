@@ -4,9 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from holdover import Draft, MissingFileError, Schedule, SparkFormat, TickSink, VersionSink, Watcher
+from holdover import Draft, MissingFileError, Schedule, SparkFormat, Watcher
 from holdover.functions.paths import python_filter
 from holdover.streaming import checkpoint
+from holdover.streaming.sinks import CountSink, DistinctTickSink, TickSink, VersionSink
 from tests.support.directories import Watched, at
 from tests.support.frames import assert_same, settings
 from tests.support.model import follow
@@ -254,6 +255,20 @@ def test_runs_on_the_wall_clock_from_session_settings(spark, watched):
     assert watched.lines[len(watched.ticks)] == ["live"]
 
 
+def test_stream_of_times_replaces_the_wall_clock_and_feeds_all_sinks(spark, watched, tmp_path):
+    sinks = [kind(spark, str(tmp_path / kind.__name__)) for kind in (VersionSink, DistinctTickSink, CountSink)]
+    watched.put("a", 15, "x\nx\n")
+    spark.range(1).selectExpr(f"{at(39)} AS now_ms").write.json(str(tmp_path / "times"))
+    with watched.watcher() as watcher:
+        times = spark.readStream.schema("now_ms long").json(str(tmp_path / "times"))
+        watcher.start(lambda tick, lines: [sink(tick, lines) for sink in sinks], times).processAllAvailable()
+    versions, distinct, counts = sinks
+    assert_same(versions.per_tick(watcher.timeline()).select("tick", "value"), [(2, "x"), (3, "x")] * 2)
+    assert_same(versions.with_tick_counts(watcher.timeline()).select("value", "n_ticks"), [("x", 2)] * 2)
+    assert_same(distinct.read().select("tick", "value", "n_copies"), [(2, "x", 2), (3, "x", 2)])
+    assert_same(counts.per_tick(watcher.timeline()).select("tick", "n_records"), [(1, 0), (2, 2), (3, 2)])
+
+
 def test_repeated_fact_batch_meets_the_snapshot_that_it_met_before(spark, watched, tmp_path):
     met = []
 
