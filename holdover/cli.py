@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from holdover.functions.clock import duration_ms
 from holdover.plans.catalog import plans
 from holdover.session import session_builder
 from holdover.sources.formats import KeyValueText, RecordFormat, SparkFormat, TextLines
@@ -46,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--schema", help="the columns of a Spark format, as DDL")
     watch.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="a reader option")
     watch.add_argument("--every-tick", action="store_true", help="write each tick, and not each version once")
-    watch.add_argument("--run-for", type=duration_ms, metavar="DURATION", help="stop after this long")
+    watch.add_argument("--once", action="store_true", help="run the ticks that are due and exit, for use from cron")
 
     publish = commands.add_parser("publish", help="copy a Parquet table into a watched directory as one version")
     publish.set_defaults(command=_publish)
@@ -79,7 +78,10 @@ def _watch(arguments: argparse.Namespace) -> None:
     sink = (TickSink if arguments.every_tick else VersionSink)(spark, arguments.output)
     caching = {} if arguments.every_tick else {"storage_level": None}
     with Watcher.from_settings(spark, overrides, record_format=_record_format(arguments), **caching) as watcher:
-        watcher.start(sink).awaitTermination(arguments.run_for and arguments.run_for / 1000)
+        if arguments.once:
+            watcher.advance(sink)
+        else:
+            watcher.start(sink).awaitTermination()
 
 
 def _record_format(arguments: argparse.Namespace) -> RecordFormat:

@@ -17,10 +17,11 @@ from holdover.functions.paths import (
     top_folder,
 )
 from holdover.operators.admission import feed_clocks, judge
-from holdover.operators.joins import broadcast_settings, lookup
+from holdover.operators.joins import broadcast_settings, fits_broadcast, lookup, near_ranges
 
 VERSION = ["feed_id", "version"]
 MAX_BROADCAST_TICKS = 1_000_000
+MAX_BROADCAST_FILES = 2_000_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -141,13 +142,22 @@ class History:
 
         Each record appears once, however many ticks serve it; records of files that were never
         admitted drop out. ``only`` picks (feed_id, version) pairs before the records are joined,
-        and ``file_columns`` names further columns of the manifest to add.
+        and ``file_columns`` are further narrow expressions on the manifest to add.
+
+        Before a large table of records is touched, the files are counted. Their ranges of ids go
+        into the scan, and if they are few enough to broadcast, no record is shuffled.
         """
-        files = self.manifest.select("entry_id", *VERSION, *file_columns)
+        files = self.manifest.selectExpr("entry_id", *VERSION, *file_columns)
         if only is not None:
             if not isinstance(only, DataFrame):
                 only = local_frame(records.sparkSession, only, "feed_id long, version long")
             files = files.join(self.per_tick(only.select(*VERSION)), VERSION, "left_semi")
+        if not fits_broadcast(records):
+            extent = F.expr("min(entry_id) AS low"), F.expr("max(entry_id) AS high"), F.expr("count(*) AS n_files")
+            extents = collect_small(files.groupBy(*VERSION).agg(*extent), "versions")
+            records = records.where(near_ranges("entry_id", [(version.low, version.high) for version in extents]))
+            if sum(version.n_files for version in extents) <= MAX_BROADCAST_FILES:
+                return records.join(F.broadcast(files), "entry_id")
         position = "line_no" if "line_no" in records.columns else "entry_id"
         return lookup(records, files, ["entry_id"], "inner", spread_by=position)
 

@@ -5,6 +5,7 @@ finds the keys that would overload a task, and the rows of those keys are salted
 only steers the placement of rows; every row is joined whatever it finds.
 """
 
+import heapq
 import math
 from collections.abc import Sequence
 
@@ -18,6 +19,7 @@ MIN_CENSUS_BYTES = 1 << 20
 CENSUS_BYTES_PER_SLOT = 4 << 10
 MIN_CENSUS_FRACTION = 1e-5
 MIN_SIGHTINGS = 8
+MAX_GAPS = 16
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -46,6 +48,19 @@ def broadcast_settings(settings: DataFrame, like: DataFrame | None = None) -> Da
     return F.broadcast(settings) if size <= MAX_SETTINGS_BYTES else settings
 
 
+def near_ranges(column: str, ranges: Sequence[tuple[int, int]]) -> str:
+    """A short filter that passes all of the inclusive ranges, for Parquet to skip row groups by.
+
+    It leaves out only the widest gaps between them, so the rows still have to be joined.
+    """
+    if not ranges:
+        return "false"
+    lows, highs = sorted(low for low, _ in ranges), sorted(high for _, high in ranges)
+    gaps = [(low - high, high, low) for high, low in zip(highs, lows[1:], strict=False) if low - high > 1]
+    outside = [f"({column} <= {high}L OR {column} >= {low}L)" for _, high, low in heapq.nlargest(MAX_GAPS, gaps)]
+    return " AND ".join([f"{column} >= {lows[0]}L", f"{column} <= {highs[-1]}L", *outside])
+
+
 def each_copy(row_id: str) -> str:
     """What to spread rows by when equal copies are kept, and may themselves be the hot key.
 

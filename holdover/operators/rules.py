@@ -54,7 +54,11 @@ def _n_steps(path: str) -> str:
 
 
 def _quantity_bands(rules: DataFrame) -> DataFrame:
-    """Reduce the rules of each prefix to disjoint bands of quantities, each with one decision."""
+    """Reduce the rules of each prefix to disjoint bands of quantities, each with one decision.
+
+    However often rules repeat or overrule each other, a prefix keeps one band per real change of
+    its decision, and at most one band matches a fact.
+    """
     upwards = "OVER (PARTITION BY feed_id, version, prefix ORDER BY from_qty)"
     latest = rules.groupBy("prefix", *VERSION, F.expr(f"coalesce(min_qty, {NO_QUANTITY}) AS from_qty")).agg(
         F.expr("max(struct(entry_id, line_no, decision)) AS rule")

@@ -14,18 +14,17 @@ CHUNK_BYTES = 4 << 20
 
 
 def text_lines(files: DataFrame) -> DataFrame:
-    """Replace ``path`` and ``content`` by one row per line, with ``byte_offset`` and ``value``.
+    """Replace ``zipped`` and ``content`` by one row per line, with ``byte_offset`` and ``value``.
 
-    The result is what Hadoop's text reader gives. A ``.gz`` file is unzipped, lines end at LF,
+    The result is what Hadoop's text reader gives. Gzip content is unzipped, lines end at LF,
     CRLF or CR, a leading byte order mark is dropped, and invalid UTF-8 becomes U+FFFD. Offsets
     count unzipped bytes. Spark has no function that unzips a column, so the cutting is done in
     Arrow batches, a few megabytes at a time however large a file unzips to.
     """
-    kept = [field for field in files.schema if field.name not in ("path", "content")]
+    kept = [field for field in files.schema if field.name not in ("zipped", "content")]
     names = [field.name for field in kept]
     schema = StructType(kept).add("byte_offset", "long").add("line", "binary")
-    packed = files.selectExpr(*names, "endswith(path, '.gz') AS zipped", "content")
-    return packed.mapInArrow(_cut_batches, schema).selectExpr(
+    return files.mapInArrow(_cut_batches, schema).selectExpr(
         *names, "byte_offset", r"trim(TRAILING '\r\n' FROM make_valid_utf8(string(line))) AS value"
     )
 

@@ -69,6 +69,7 @@ def _scan_by_time(reader: DataFrameReader, files: DataFrame) -> tuple[DataFrame,
     """
     directories = [escape_glob(row[0]) for row in collect_small(files.select("directory").distinct(), "directories")]
     listing = files.sparkSession.read.format("binaryFile").load(directories, recursiveFileLookup=True)
+    listing = listing.coalesce(files.sparkSession.sparkContext.defaultParallelism)
     present = listing.selectExpr(f"{_scanned_file()} AS _file", "unix_millis(modificationTime) AS found_ms")
     wanted = files.selectExpr("location", "length", f"{_without_scheme('location')} AS _file")
     n_files, oldest, newest, missing = (

@@ -66,4 +66,4 @@ class Tables:
 
     def lines(self, history: History, only: Iterable[tuple[int, int]] | None = None) -> DataFrame:
         """The snapshots of text feeds, line by line. Files that were not admitted are never cut."""
-        return text_lines(history.snapshots(self.read("raw_files"), only, file_columns=["path"]))
+        return text_lines(history.snapshots(self.read("raw_files"), only, ["endswith(path, '.gz') AS zipped"]))

@@ -5,6 +5,7 @@ to its static side. State is kept in Parquet and not in a state store. Without a
 state store would hold every id in executor memory, and a watermark would drop late rows.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -21,6 +22,7 @@ from holdover.sources.tables import Tables
 from holdover.storage.table import Part, PartFilter, StoredTable
 
 TICKS_PER_PERIOD = 64
+SPARE_PREPARED_PARTS = 8
 
 Versions = Sequence[tuple[int, int]]
 
@@ -60,11 +62,14 @@ class StreamJob(ABC):
 
     Creating the job again on the same folder resumes it. Subclasses name the ``columns`` they
     use. If ``unique_by`` is set, repeated deliveries of a row reach :meth:`process` only once.
+    That takes a stored copy of all rows so far, unless ``max_disorder_ms`` promises how far the
+    stream can go back in time; batches older than that are then forgotten.
     """
 
     source = "requests"
     time_column = "arrived_ms"
     unique_by: str | None = "request_id"
+    max_disorder_ms: float = math.inf
     columns: Sequence[str]
 
     def __init__(self, tables: Tables, folder: str):
@@ -105,14 +110,15 @@ class StreamJob(ABC):
             )
             earlier = overlapping.where(F.col(self.time_column).between(batch.first_ms, batch.last_ms))
             fresh = fresh.join(earlier.select(self.unique_by), self.unique_by, "left_anti")
-        batch.commit(self._delivered, fresh)
+        batch.commit(self._delivered, fresh, drop=lambda part: part["last_ms"] < batch.first_ms - self.max_disorder_ms)
         return replace(batch, rows=self._delivered.read(lambda part: part["batch"] == batch.id))
 
 
 class PreparedVersions:
     """Lookup tables that are derived from each snapshot once, and reused by later batches.
 
-    A version is derived again only if more entries have been admitted to it in the meantime.
+    A version is derived again only if more entries have been admitted to it in the meantime, or
+    if a very late fact asks for it after it has made room for newer ones.
     """
 
     def __init__(self, table: StoredTable, prepare: Callable[[History, Versions], DataFrame]):
@@ -136,8 +142,13 @@ class PreparedVersions:
         parts = self._table.parts
         missing = sorted(set(wanted).difference(*(held(part) for part in parts if not outdated(part))))
         if missing or not parts:
-            tags = {"versions": [(*version, wanted[version]) for version in missing]}
-            self._table.commit(self._prepare(history, missing), drop=outdated, tags=tags)
+            evicted = [part for part in parts if not held(part)][:-SPARE_PREPARED_PARTS]
+            self._table.commit(
+                self._prepare(history, missing),
+                drop=lambda part: outdated(part) or part in evicted,
+                tags={"versions": [(*version, wanted[version]) for version in missing]},
+            )
+            self._table.vacuum()
         stored = self._table.read(lambda part: bool(held(part)))
         return stored.join(history.per_tick(in_force.select(*VERSION)), VERSION, "left_semi") if parts else stored
 

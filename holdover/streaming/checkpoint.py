@@ -103,12 +103,12 @@ class WatchCheckpoint:
         self._save()
 
     def finish(self, tick: Tick) -> list[Version]:
-        """Commit a delivered tick, and return the versions that no retained tick uses any more."""
+        """Commit the delivery of all ticks up to this one, and return the versions that it releases."""
         oldest_retained = tick.tick - self.retained_ticks + 1
         released = [old for old, new in itertools.pairwise(self.versions) if new.tick <= oldest_retained]
         self.versions = self.versions[len(released) :]
         self.delivered = tick.tick
-        if tick.tick - self._ticks[0].tick >= TICKS_PER_PAGE:
+        while tick.tick - self._ticks[0].tick >= TICKS_PER_PAGE:
             page, self._ticks = self._ticks[:TICKS_PER_PAGE], self._ticks[TICKS_PER_PAGE:]
             self._files.write_json(f"{self.path}/timeline/{page[0].tick}.json", [asdict(old) for old in page])
         self._save()

@@ -222,9 +222,8 @@ class FrequentMisses(PricingJob):
         history = self.tables.history("prices").pinned()
         requests = history.in_force(batch.rows.where("sku IS NOT NULL"))
         asked = requests.groupBy(*VERSION, "sku").agg(F.expr("count(*) AS n"))
-        # An anti join would be pushed below the count, and shuffle every request for a hot sku.
-        listed = self.price_lists.between(history, batch.first_ms, batch.last_ms).withColumn("listed", F.lit(True))
-        misses = asked.join(listed, [*VERSION, "sku"], "left").where("listed IS NULL")
+        listed = self.price_lists.between(history, batch.first_ms, batch.last_ms)
+        misses = asked.join(listed, [*VERSION, "sku"], "left_anti")
         counts = (
             self._summary.read()
             .unionByName(misses.selectExpr("feed_id", "explode(array(sku, NULL)) AS sku", "n"))

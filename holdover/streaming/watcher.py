@@ -192,7 +192,9 @@ class Watcher:
         self._state.record(range(first, last + 1), versions, now_ms, listing_ok)
 
     def _deliver(self, handler: TickHandler | None) -> None:
-        for tick in self._state.undelivered:
+        ticks = self._state.undelivered
+        # Without a handler there is nothing to repeat after a crash, so one commit covers all ticks.
+        for tick in ticks if handler is not None else ticks[-1:]:
             if handler is not None:
                 handler(tick, self._snapshot(tick.version))
             for released in self._state.finish(tick):

@@ -1,12 +1,17 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from holdover.session import session_builder
 from tests.support.awkward import write_awkward_tables
 from tests.support.frames import settings
 
+# The JVM's background work makes the time of an example unpredictable.
+hypothesis.settings.register_profile("beside-spark", deadline=None, database=None, suppress_health_check=["too_slow"])
+hypothesis.settings.load_profile("beside-spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

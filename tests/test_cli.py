@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from holdover.cli import main
@@ -11,8 +13,10 @@ def test_published_table_is_picked_up_by_watch(spark, tmp_path, capsys):
     main(["list", landing])
     assert "\nfirst\tTrue\t" in capsys.readouterr().out
     locations = ["--directory", landing, "--checkpoint", str(tmp_path / "checkpoint")]
-    timing = ["--interval", "200ms", "--new-files-only", "false", "--run-for", "3s"]
-    main(["watch", output, *locations, *timing, "--format", "parquet", "--schema", "id long"])
+    timing = ["--interval", "1s", "--remember", "1h", "--new-files-only", "false", "--once"]
+    for pause_s in (1, 0):
+        main(["watch", output, *locations, *timing, "--format", "parquet", "--schema", "id long"])
+        time.sleep(pause_s)
     assert_same(spark.read.parquet(output), [(0, 1), (1, 1), (2, 1)])
 
 

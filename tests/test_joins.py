@@ -1,7 +1,20 @@
+import re
+
+import duckdb
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from holdover.operators.joins import each_copy, fits_broadcast, hot_keys, join_all_matches, lookup
+from holdover.operators.joins import (
+    MAX_GAPS,
+    each_copy,
+    fits_broadcast,
+    hot_keys,
+    join_all_matches,
+    lookup,
+    near_ranges,
+)
 from holdover.storage.workspace import materialize
 from tests.support.frames import assert_same, physical_plan, settings, tuples
 
@@ -31,6 +44,14 @@ def test_only_small_inputs_are_broadcast(spark, table):
     assert not fits_broadcast(spark.range(10**9).where("id < 5"))
 
 
+@given(st.lists(st.lists(st.integers(-200, 200), min_size=1, max_size=2).map(lambda ends: (min(ends), max(ends)))))
+def test_range_filter_passes_every_range_and_is_exact_while_they_are_few(ranges):
+    condition = re.sub(r"(\d)L", r"\1", near_ranges("x", ranges))
+    passed = {x for (x,) in duckdb.sql(f"SELECT x FROM range(-201, 202) AS t(x) WHERE {condition}").fetchall()}
+    inside = {x for low, high in ranges for x in range(low, high + 1)}
+    assert passed == inside if len(ranges) <= MAX_GAPS + 1 else passed >= inside
+
+
 def test_hot_keys_get_salts_in_proportion_to_their_share(facts):
     assert [salts for _, salts in hot_keys(facts.select("key"))] == [6, 6]
     assert hot_keys(facts.select("fact_id")) == hot_keys(facts.limit(0)) == []

@@ -9,39 +9,39 @@ from holdover.operators import history
 from holdover.plans.catalog import plans
 from tests.support.expected import check
 from tests.support.frames import physical_plan, settings, write_tables
+from tests.support.shop import Shop
 
 
-@pytest.mark.parametrize("name", plans())
-class TestEveryPlan:
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample_dir, awkward_dir, tmp_path_factory):
     """Small Spark jobs leave most cores idle, so the selected plans are all run ahead, side by side."""
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    inputs = {
+        "sample": (spark, sample_dir),
+        "awkward and shuffled": (shuffling, awkward_dir),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"))),
+    }
 
-    @pytest.fixture(scope="class")
-    def outcomes(self, request, spark, sample_dir, awkward_dir, tmp_path_factory):
-        shuffling = spark.newSession()
-        shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        inputs = {
-            "sample": (spark, sample_dir),
-            "awkward, without broadcasts": (shuffling, awkward_dir),
-            "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"))),
-        }
+    def run(name, tables):
+        session, folder = inputs[tables]
+        check(name, plans()[name](session, folder), folder)
 
-        def run(name, tables):
-            session, folder = inputs[tables]
-            check(name, plans()[name](session, folder), folder)
+    with ThreadPoolExecutor(4) as pool:
+        selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
+        return {item: pool.submit(run, **item.callspec.params) for item in selected}
 
-        with ThreadPoolExecutor(4) as pool:
-            selected = (item for item in request.session.items if item.cls is request.cls)
-            yield {item: pool.submit(run, **item.callspec.params) for item in selected}
-            pool.shutdown(cancel_futures=True)
 
-    @pytest.mark.parametrize("tables", ["sample", "awkward, without broadcasts", "empty"])
-    def test_result(self, request, outcomes, name, tables):
-        outcomes[request.node].result()
+@pytest.mark.parametrize("name", plans())
+@pytest.mark.parametrize("tables", ["sample", "awkward and shuffled", "empty"])
+def test_result(request, outcomes, name, tables):
+    outcomes[request.node].result()
 
 
 @pytest.mark.parametrize("name", ["carry_forward", "unmatched_requests"])
-def test_timeline_that_is_too_long_to_broadcast(spark, awkward_dir, no_broadcast, monkeypatch, name):
+def test_timeline_and_manifest_too_large_to_broadcast(spark, awkward_dir, no_broadcast, monkeypatch, name):
     monkeypatch.setattr(history, "MAX_BROADCAST_TICKS", 0)
+    monkeypatch.setattr(history, "MAX_BROADCAST_FILES", 0)
     check(name, plans()[name](spark, awkward_dir), awkward_dir)
 
 
@@ -61,6 +61,17 @@ def test_admission_needs_no_shuffle(spark, sample_dir, no_broadcast):
     assert "Exchange hashpartitioning" not in physical_plan(plans()["admission_audit"](spark, sample_dir))
 
 
+def test_one_version_is_read_without_scanning_or_shuffling_the_others(spark, tmp_path, no_broadcast):
+    shop = Shop(spark, tmp_path)
+    for tick in (1, 2, 3):
+        shop.publish_prices(1, tick, a=tick)
+    shop.tick_to(3)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(shop.history.snapshots(shop.prices, only=[(1, 2)]))
+    assert "GreaterThanOrEqual(entry_id,2), LessThanOrEqual(entry_id,2)" in plan
+    assert "hashpartitioning(entry_id" not in plan
+
+
 def test_scans_read_only_the_columns_in_use(spark, sample_dir, no_broadcast):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(plans()["enrich_with_snapshot"](spark, sample_dir))

@@ -32,8 +32,8 @@ def test_lines_do_not_depend_on_where_chunks_end(content, chunk_bytes, zipped):
 
 
 def test_file_that_unzips_to_several_chunks_is_read_whole(spark):
-    rows = [(1, "big.gz", gzip.compress((b"x" * 99 + b"\n") * 100_000)), (2, "small", b"y")]
-    found = blobs.text_lines(local_frame(spark, rows, "id long, path string, content binary").coalesce(1))
+    rows = [(1, True, gzip.compress((b"x" * 99 + b"\n") * 100_000)), (2, False, b"y")]
+    found = blobs.text_lines(local_frame(spark, rows, "id long, zipped boolean, content binary").coalesce(1))
     totals = found.groupBy("id").agg({"*": "count", "byte_offset": "max"}).select("id", "count(1)", "max(byte_offset)")
     assert_same(totals, [(1, 100_000, 9_999_900), (2, 1, 0)])
 

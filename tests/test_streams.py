@@ -8,13 +8,14 @@ import pytest
 from holdover.operators.windows import TickWindows
 from holdover.plans.catalog import plans
 from holdover.storage.table import StoredTable
+from holdover.streaming import batches
 from holdover.streaming.arrivals import SnapshotWindows, VersionLog
 from holdover.streaming.blocklist import BlocklistFilter
 from holdover.streaming.counters import UnitsPerVersion
 from holdover.streaming.pricing import FrequentMisses, ParkedRequests, PricedRequests, TitledRequests
 from tests.support.expected import check
 from tests.support.frames import COLUMNS, add_rows, assert_same, read_rows, tuples, write_tables
-from tests.support.shop import Shop
+from tests.support.shop import MINUTE_MS, Shop
 
 
 @pytest.fixture
@@ -76,6 +77,20 @@ def test_version_is_prepared_once_unless_it_grows(shop, folder):
     assert_same(job.drain().result().select("request_id", "price"), [(1, None), (2, None), (3, 20)])
 
 
+def test_state_stays_bounded_and_evicted_versions_are_prepared_again(shop, folder, monkeypatch):
+    monkeypatch.setattr(batches, "SPARE_PREPARED_PARTS", 1)
+    job = PricedRequests(shop.tables, folder)
+    job.max_disorder_ms = MINUTE_MS
+    for tick in (1, 2, 3):
+        shop.publish_prices(1, tick, a=tick)
+        shop.tick_to(tick)
+        shop.request((tick, tick, "a"))
+        job.drain()
+    assert len(job.table("delivered").parts) == len(job.table("price_lists").parts) == 2
+    shop.request((2, 2, "a"), (4, 1, "a"))
+    assert_same(job.drain().result().select("request_id", "price"), [(1, 1), (2, 2), (3, 3), (4, 1)])
+
+
 def test_sku_passes_again_once_a_newer_block_list_drops_it(shop, folder):
     shop.publish(2, 1, "raw_files", [{"content": b"# b\n a \n"}])
     shop.publish(2, 2, "raw_files", [{"content": b"b\n"}])

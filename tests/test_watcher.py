@@ -183,7 +183,7 @@ def test_window_counts_a_carried_snapshot_once_per_tick(watched):
 def test_long_idle_run_keeps_serving_and_pages_its_timeline(watched, monkeypatch):
     monkeypatch.setattr(checkpoint, "TICKS_PER_PAGE", 16)
     watched.put("a", 5)
-    watched.advance(watched.watcher(), 500)
+    watched.watcher().advance(now_ms=at(500))
     watched.advance(watched.watcher(), 1000)
     assert watched.lines[100] == ["a"]
     assert_same(watched.watcher().timeline().select("tick", "version"), [(tick, 1) for tick in range(1, 101)])
