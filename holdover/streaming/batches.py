@@ -1,4 +1,4 @@
-"""The parts that all stream jobs share: exactly-once batches, deduplication and stored totals.
+"""The parts that all stream jobs share: exactly-once batches, and recognising repeated deliveries.
 
 Each job runs in ``foreachBatch``, because a stream-static join never sees files that are added
 to its static side. State is kept in Parquet and not in a state store. Without a watermark a
@@ -15,16 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdover.frames import as_schema, collect_small
-from holdover.functions.clock import tick_of
-from holdover.operators.history import VERSION, History
 from holdover.sources.tables import Tables
-from holdover.storage.table import Part, PartFilter, StoredTable
-
-TICKS_PER_PERIOD = 64
-SPARE_PREPARED_PARTS = 8
-
-Versions = Sequence[tuple[int, int]]
+from holdover.storage.table import PartFilter, StoredTable
 
 
 def start_batches(
@@ -112,80 +104,3 @@ class StreamJob(ABC):
             fresh = fresh.join(earlier.select(self.unique_by), self.unique_by, "left_anti")
         batch.commit(self._delivered, fresh, drop=lambda part: part["last_ms"] < batch.first_ms - self.max_disorder_ms)
         return replace(batch, rows=self._delivered.read(lambda part: part["batch"] == batch.id))
-
-
-class PreparedVersions:
-    """Lookup tables that are derived from each snapshot once, and reused by later batches.
-
-    A version is derived again only if more entries have been admitted to it in the meantime, or
-    if a very late fact asks for it after it has made room for newer ones.
-    """
-
-    def __init__(self, table: StoredTable, prepare: Callable[[History, Versions], DataFrame]):
-        self._table = table
-        self._prepare = prepare
-
-    def between(self, history: History, first_ms: int, last_ms: int | None) -> DataFrame:
-        """The rows of the versions in force from one time to another, or to the last tick."""
-        in_force = history.versions.where(F.col("until_tick") >= F.least(tick_of(f"{first_ms}L"), "last_tick"))
-        if last_ms is not None:
-            in_force = in_force.where(F.col("version") <= tick_of(f"{last_ms}L"))
-        wanted = {row[:2]: row.n_entries for row in collect_small(in_force.select(*VERSION, "n_entries"), "versions")}
-
-        def held(part: Part) -> dict[tuple[int, int], int]:
-            sizes = {(feed_id, version): n_entries for feed_id, version, n_entries in part["versions"]}
-            return {version: sizes[version] for version in sizes.keys() & wanted.keys()}
-
-        def outdated(part: Part) -> bool:
-            return not held(part).items() <= wanted.items()
-
-        parts = self._table.parts
-        missing = sorted(set(wanted).difference(*(held(part) for part in parts if not outdated(part))))
-        if missing or not parts:
-            evicted = [part for part in parts if not held(part)][:-SPARE_PREPARED_PARTS]
-            self._table.commit(
-                self._prepare(history, missing),
-                drop=lambda part: outdated(part) or part in evicted,
-                tags={"versions": [(*version, wanted[version]) for version in missing]},
-            )
-            self._table.vacuum()
-        stored = self._table.read(lambda part: bool(held(part)))
-        return stored.join(history.per_tick(in_force.select(*VERSION)), VERSION, "left_semi") if parts else stored
-
-
-class TickTotals:
-    """Sums per feed, tick and key that batches add to, in any order.
-
-    The table is cut into periods of ticks, and a batch rewrites only the periods that it touches.
-    ``schema`` lists ``feed_id``, ``tick``, the further ``keys`` and the columns to sum.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self._table = StoredTable(spark, path, ["period"], f"{schema}, period long")
-        self._keys = ["feed_id", "tick", *keys, "period"]
-        self._sums = [field for field in as_schema(schema) if field.name not in self._keys]
-
-    def add(self, batch: Batch, amounts: DataFrame) -> None:
-        if batch.is_in(self._table):
-            return
-        increments = self._summed(amounts.withColumn("period", F.expr(f"tick div {TICKS_PER_PERIOD}")))
-        if not self._table.parts:
-            batch.commit(self._table, increments)
-            return
-        increments.persist()
-        try:
-            periods = {row.period for row in collect_small(increments.select("period").distinct(), "periods")}
-
-            def touched(part: Part) -> bool:
-                return part["period"] in periods
-
-            batch.commit(self._table, self._summed(self._table.read(touched).unionByName(increments)), drop=touched)
-        finally:
-            increments.unpersist()
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop("period")
-
-    def _summed(self, rows: DataFrame) -> DataFrame:
-        sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in self._sums)
-        return rows.groupBy(*self._keys).agg(*sums)

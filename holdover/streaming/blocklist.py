@@ -9,7 +9,8 @@ from holdover.operators.history import History
 from holdover.operators.joins import each_copy
 from holdover.operators.keyed import last_per_key
 from holdover.sources.tables import Tables
-from holdover.streaming.batches import Batch, PreparedVersions, StreamJob, Versions
+from holdover.streaming.batches import Batch, StreamJob
+from holdover.streaming.state import PreparedVersions, Versions
 
 
 class BlocklistFilter(StreamJob):

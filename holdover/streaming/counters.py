@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdover.sources.tables import Tables
-from holdover.streaming.batches import Batch, StreamJob, TickTotals
+from holdover.streaming.batches import Batch, StreamJob
+from holdover.streaming.state import AppendedTotals
 
 
 class UnitsPerVersion(StreamJob):
@@ -15,13 +16,13 @@ class UnitsPerVersion(StreamJob):
     def __init__(self, tables: Tables, folder: str):
         super().__init__(tables, folder)
         schema = "feed_id long, tick long, sku string, version long, units long"
-        self._totals = TickTotals(self.spark, f"{folder}/units", schema, ["sku", "version"])
+        self._totals = AppendedTotals(self.spark, f"{folder}/units", schema, ["sku", "version"])
 
     def process(self, batch: Batch) -> None:
         requests = self.tables.history("prices").in_force(batch.rows.where("sku IS NOT NULL"))
         self._totals.add(batch, requests.withColumn("units", F.expr("coalesce(qty, 0)")))
 
     def result(self) -> DataFrame:
-        """The running total is added on reading, so a late request changes one stored row only."""
+        """The running total is added on reading, so a late request changes no stored row."""
         running = "sum(units) OVER (PARTITION BY feed_id, version, sku ORDER BY tick) AS running_units"
         return self._totals.read().selectExpr("feed_id", "sku", "tick", "version", "units", running)

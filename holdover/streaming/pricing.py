@@ -12,7 +12,8 @@ from holdover.operators.keyed import last_per_key
 from holdover.operators.windows import TickWindows, top_per_window
 from holdover.sources.tables import Tables
 from holdover.storage.table import every_part
-from holdover.streaming.batches import Batch, PreparedVersions, StreamJob, TickTotals, Versions
+from holdover.streaming.batches import Batch, StreamJob
+from holdover.streaming.state import AppendedTotals, PreparedVersions, UpsertedTotals, Versions
 
 
 class PricingJob(StreamJob):
@@ -105,7 +106,7 @@ class RevenuePerTick(PricingJob):
     def __init__(self, tables: Tables, folder: str):
         super().__init__(tables, folder)
         schema = "feed_id long, tick long, category string, n_requests long, n_valued long, revenue decimal(38,2)"
-        self._totals = TickTotals(self.spark, f"{folder}/revenue", schema, ["category"])
+        self._totals = UpsertedTotals(self.spark, f"{folder}/revenue", schema, ["category"])
 
     def process(self, batch: Batch) -> None:
         amounts = self.priced(batch).selectExpr(
@@ -130,7 +131,7 @@ class TopSkus(PricingJob):
     def __init__(self, tables: Tables, folder: str):
         super().__init__(tables, folder)
         schema = "feed_id long, tick long, sku string, revenue decimal(38,2), n_requests long"
-        self._totals = TickTotals(self.spark, f"{folder}/sku_revenue", schema, ["sku"])
+        self._totals = AppendedTotals(self.spark, f"{folder}/sku_revenue", schema, ["sku"])
 
     def process(self, batch: Batch) -> None:
         amounts = self.priced(batch).selectExpr("feed_id", "tick", "sku", "qty * price AS revenue", "1 AS n_requests")
@@ -171,9 +172,12 @@ class ParkedRequests(PricingJob):
 
     def process(self, batch: Batch) -> None:
         history, waiting = self.tables.history("prices").pinned(), self.waiting.read().select(*self.columns)
-        oldest_ms = waiting.selectExpr(f"least(min(arrived_ms), {batch.first_ms}L)").first()[0]
         requests = batch.rows.where("sku IS NOT NULL").unionByName(waiting)
-        prices = self.price_lists.between(history, oldest_ms, None)
+        first_ms, last_ms = waiting.selectExpr(
+            f"least(min(arrived_ms), {batch.first_ms}L)", f"greatest(max(arrived_ms), {batch.last_ms}L)"
+        ).first()
+        patience_ms = self._patience_ticks * max((feed.slide_ms for feed in history.settings), default=0)
+        prices = self.price_lists.between(history, first_ms, last_ms + patience_ms)
         found = nearest_records(
             history, history.in_force(requests), prices, "sku", fact_id="request_id", census=requests.select("sku")
         )

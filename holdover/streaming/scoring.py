@@ -8,7 +8,8 @@ from holdover.operators.models import score, total_weights
 from holdover.schedule import Schedule
 from holdover.sources.directories import directory_history, version_files
 from holdover.sources.tables import Tables
-from holdover.streaming.batches import Batch, PreparedVersions, StreamJob, Versions
+from holdover.streaming.batches import Batch, StreamJob
+from holdover.streaming.state import PreparedVersions, Versions
 
 # The features of the models that are supplied through feeds of kind "weights".
 SUPPLIED_FEATURES = {"channel": "channel", "sku": "sku"}

@@ -8,7 +8,7 @@ import pytest
 from holdover.operators.windows import TickWindows
 from holdover.plans.catalog import plans
 from holdover.storage.table import StoredTable
-from holdover.streaming import batches
+from holdover.streaming import state
 from holdover.streaming.arrivals import SnapshotWindows, VersionLog
 from holdover.streaming.blocklist import BlocklistFilter
 from holdover.streaming.counters import UnitsPerVersion
@@ -78,7 +78,7 @@ def test_version_is_prepared_once_unless_it_grows(shop, folder):
 
 
 def test_state_stays_bounded_and_evicted_versions_are_prepared_again(shop, folder, monkeypatch):
-    monkeypatch.setattr(batches, "SPARE_PREPARED_PARTS", 1)
+    monkeypatch.setattr(state, "SPARE_PREPARED_PARTS", 1)
     job = PricedRequests(shop.tables, folder)
     job.max_disorder_ms = MINUTE_MS
     for tick in (1, 2, 3):
