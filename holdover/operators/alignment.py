@@ -30,20 +30,19 @@ def shared_keys_per_tick(
     timeline = aligned_timeline(history, other)
     n_others = len(other.settings)
     pairs = history.per_tick(timeline.select(*VERSION_PAIR).distinct(), n_others)
-    own_keys = last_per_key(snapshots, key)
-    other_keys = last_per_key(other_snapshots, key).toDF("other_feed_id", "other_version", key)
-    sizes = own_keys.groupBy(*VERSION).agg(F.expr("count(*) AS n_keys"))
-    shared = (
-        own_keys.join(pairs, VERSION)
-        .join(other_keys, ["other_feed_id", "other_version", key])
+    other_key = ["other_feed_id", "other_version", key]
+    other_keys = last_per_key(other_snapshots, key).toDF(*other_key).withColumn("is_shared", F.lit(True))
+    counts = (
+        last_per_key(snapshots, key)
+        .join(pairs, VERSION)
+        .join(other_keys, other_key, "left")
         .groupBy(*VERSION_PAIR)
-        .agg(F.expr("count(*) AS n_shared"))
-    )
-    return (
-        timeline.join(history.per_tick(sizes), VERSION, "left")
-        .join(history.per_tick(shared, n_others), VERSION_PAIR, "left")
-        .fillna(0, ["n_keys", "n_shared"])
+        .agg(F.expr("count(*) AS n_keys"), F.expr("count(is_shared) AS n_shared"))
     )
+    # Joining on a struct lets the ticks match at which the other feed had no version yet.
+    pair = F.struct(*VERSION_PAIR).alias("pair")
+    per_pair = history.per_tick(counts.select(pair, "n_keys", "n_shared"), n_others)
+    return timeline.select("*", pair).join(per_pair, "pair", "left").drop("pair").fillna(0, ["n_keys", "n_shared"])
 
 
 def compare_feeds(

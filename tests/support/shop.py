@@ -11,10 +11,11 @@ MINUTE_MS = 60_000
 
 
 class Shop:
-    def __init__(self, spark, folder: Path, kinds: tuple[str, ...] = ("prices", "prices")):
+    def __init__(self, spark, folder: Path, kinds: tuple[str, ...] = ("prices", "prices"), remember_s: int = 180):
         self.folder = write_tables(folder)
         self.tables = Tables(spark, self.folder)
         self._kinds = kinds
+        self._clock = {"zero_ms": 0, "slide_ms": MINUTE_MS, "start_ms": 0, "min_remember_s": remember_s}
         self._ids = itertools.count(1)
         self.tick_to(1)
 
@@ -27,7 +28,7 @@ class Shop:
         return self.tables.read("price_rows").select("entry_id", "line_no", "sku", "price")
 
     def tick_to(self, last_tick: int) -> None:
-        clock = {"zero_ms": 0, "slide_ms": MINUTE_MS, "last_tick": last_tick, "start_ms": 0, "min_remember_s": 180}
+        clock = {**self._clock, "last_tick": last_tick}
         feeds = [{"feed_id": n, "watched_dir": str(n), "kind": kind, **clock} for n, kind in enumerate(self._kinds, 1)]
         add_rows(self.folder, "feeds", feeds, replace=True)
 

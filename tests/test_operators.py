@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from holdover.frames import local_frame
 from holdover.operators import membership, ranges, sketches
 from holdover.operators.replacements import follow_links
+from holdover.operators.retention import release_schedule
 from holdover.operators.serving import snapshot_at
 from holdover.plans.changes import unchanged_republications
 from holdover.plans.lookups import range_lookup
@@ -77,6 +78,16 @@ def test_republications_compare_whole_records_as_a_bag(spark, tmp_path):
     assert_same(statuses, [(tick, status) for tick, (_, status) in enumerate(versions, 1)])
 
 
+@pytest.mark.parametrize(("third", "second_released"), [(7, 8), (5, 6)])
+def test_version_is_released_once_no_retained_tick_uses_it(spark, tmp_path, third, second_released):
+    shop = Shop(spark, tmp_path, ("prices",), remember_s=120)
+    for tick in (1, 3, third):
+        shop.announce(1, tick)
+    shop.tick_to(7)
+    releases = release_schedule(shop.history).select("version", "release_tick", "expired")
+    assert_same(releases, [(1, 4, True), (3, second_released, second_released <= 7), (third, None, False)])
+
+
 def test_snapshot_at_a_time_or_a_tick(spark, tmp_path):
     shop = Shop(spark, tmp_path)
     shop.publish_prices(1, 1, old=1)
