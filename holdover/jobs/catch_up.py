@@ -26,7 +26,8 @@ def catch_up(history: History, path: str) -> DataFrame:
     """
     table = stored_manifest(history.feeds.sparkSession, path)
     listed = with_finished_tick(history, history.with_clock(history.entries.where(is_top_level())), table)
-    entries = listed.withColumn("visible_ms", F.greatest("visible_ms", time_of("finished_tick + 1")))
+    first_chance_ms = F.when(F.expr("verdict = 'admitted'"), time_of("finished_tick + 1"))
+    entries = judge(listed, history.accept).withColumn("visible_ms", F.greatest("visible_ms", first_chance_ms))
     stored = table.read().selectExpr("feed_id", "path", "version AS stored_version")
     decisions = (
         judge(entries, history.accept)

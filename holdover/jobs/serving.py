@@ -23,13 +23,13 @@ class ServingTable:
         return self.serve(history, records, history.versions.where("next_version IS NULL"))
 
     def serve(self, history: History, records: DataFrame, versions: DataFrame) -> list[int]:
-        """Serve the given version of each feed, and return the feeds that had to be replaced.
+        """Move each feed on to the given version, never back, and return the feeds that were replaced.
 
         The files of other feeds are not touched, and if nothing changed, nothing is written.
         """
         served = finished_ticks(self.table)
         wanted = collect_small(versions.select(*VERSION), "feeds")
-        changed = {feed_id: version for feed_id, version in wanted if served.get(feed_id) != version}
+        changed = {feed_id: version for feed_id, version in wanted if served.get(feed_id, 0) < version}
         if changed or not self.table.exists:
             self.table.commit(
                 history.snapshots(records, only=changed.items()),

@@ -68,6 +68,8 @@ def _scan_by_time(reader: DataFrameReader, files: DataFrame) -> tuple[DataFrame,
     Other files within the span of times are excluded by name, unless there are too many of them.
     """
     directories = [escape_glob(row[0]) for row in collect_small(files.select("directory").distinct(), "directories")]
+    # The scan lists first, so any file that it sees is also in the listing that decides on exclusions.
+    scan = reader.load(directories, recursiveFileLookup=True)
     listing = files.sparkSession.read.format("binaryFile").load(directories, recursiveFileLookup=True)
     listing = listing.coalesce(files.sparkSession.sparkContext.defaultParallelism)
     present = listing.selectExpr(f"{_scanned_file()} AS _file", "unix_millis(modificationTime) AS found_ms")
@@ -81,8 +83,7 @@ def _scan_by_time(reader: DataFrameReader, files: DataFrame) -> tuple[DataFrame,
     )
     if missing is not None:
         raise MissingFileError(missing)
-    in_span = F.unix_millis("_metadata.file_modification_time").between(oldest, newest)
-    scan = reader.load(directories, recursiveFileLookup=True).where(in_span)
+    scan = scan.where(F.unix_millis("_metadata.file_modification_time").between(oldest, newest))
     others = present.where(F.col("found_ms").between(oldest, newest)).join(wanted, "_file", "left_anti")
     excluded = others.selectExpr("hex(_file)").limit(MAX_EXCLUDED_FILES + 1).collect()
     if len(excluded) > MAX_EXCLUDED_FILES:

@@ -75,6 +75,23 @@ def test_other_files_of_a_large_directory_are_not_opened(spark, files, tmp_path,
     assert_same(SparkFormat("parquet", "id long").read(files({"a": data, "b": data})), [(0,), (0,)])
 
 
+def test_late_file_that_lands_while_a_large_scan_is_planned_stays_out(files, monkeypatch):
+    def land_late_file(uri=scans._scanned_file):
+        files({"late": b"late"})
+        return uri()
+
+    table = files({"a": b"a", "b": b"b"})
+    monkeypatch.setattr(scans, "MAX_NAMED_FILES", 1)
+    monkeypatch.setattr(scans, "_scanned_file", land_late_file)
+    assert_same(TextLines().read(table), [("a",), ("b",)])
+
+
+def test_large_version_of_zero_byte_files_is_empty(files, monkeypatch):
+    monkeypatch.setattr(scans, "MAX_NAMED_FILES", 1)
+    files({"other": b"other"})
+    assert TextLines().read(files({"a": b"", "b": b""})).isEmpty()
+
+
 def test_only_the_first_line_of_a_file_is_a_header_even_when_the_file_is_split(spark, files):
     table = files({"long": b"header\n" * 500, "blank first": b"\nheader\n", "only": b"header"})
     small = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}

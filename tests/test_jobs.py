@@ -39,6 +39,7 @@ def test_serving_table_replaces_only_the_feed_that_changed(spark, shop, output):
     assert_same(early_reader, [(1, 1, "a"), (1, 1, "b"), (2, 1, "z")])
     assert refresh(4) == [1]
     assert_same(served(), [(2, 1, "z")])
+    assert refresh(3) == []
 
 
 def test_merge_marks_vanished_keys_and_revives_them(spark, shop, output):
@@ -72,6 +73,12 @@ def test_catch_up_appends_only_new_entries_and_never_rewrites_a_tick(spark, shop
     assert files_below(output) == written and stored_manifest(spark, str(output)).read().count() == 3
 
 
+def test_catch_up_gives_a_rejected_entry_the_same_verdict_on_every_run(shop, output):
+    shop.announce(1, 0)
+    for _ in range(2):
+        assert_same(catch_up(shop.history, str(output)).select("verdict"), [("pre_existing",)])
+
+
 def test_guard_keeps_serving_the_last_good_version(spark, shop, output):
     shop.publish_prices(1, 1, a=1, b=1, c=1, d=1)
     shop.publish_prices(1, 2, a=1)
