@@ -151,9 +151,11 @@ def _salt(
     own, which adaptive execution needs in order to split any skew that the sample missed.
     """
     hot = local_frame(heavy.sparkSession, hot_keys(census) or [(0, 1)], "_key_hash long, _n_salts int")
+    # Equal numbers of different types hash differently, so both sides are hashed as the census is.
+    key_hash = F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in census.schema))
 
     def with_salt_count(rows: DataFrame) -> DataFrame:
-        hashed = rows.withColumn("_key_hash", F.xxhash64(*census.columns))
+        hashed = rows.withColumn("_key_hash", key_hash)
         counted = hashed.join(F.broadcast(hot), "_key_hash", "left").drop("_key_hash")
         return counted.withColumn("_n_salts", F.expr("coalesce(_n_salts, 1)"))
 

@@ -63,6 +63,11 @@ def test_salting_does_not_change_the_result(facts, table, no_broadcast, how):
     assert_same(lookup(facts, table, ["key"], how, spread_by="fact_id"), tuples(plain))
 
 
+def test_hot_key_finds_its_row_when_the_sides_have_different_types(facts, table, no_broadcast):
+    narrow = table.withColumn("key", F.expr("int(key)"))
+    assert lookup(facts, narrow, ["key"], "inner", spread_by="fact_id").count() == facts.join(narrow, "key").count()
+
+
 def test_hot_and_null_keys_are_spread_over_tasks(spark, facts, table, no_broadcast):
     with settings(spark, FIXED_PARTITIONS):
         assert largest_share(facts.join(table, "key", "left")) > 1 / 3
