@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdover.frames import local_frame
-
 MAX_SETTINGS_BYTES = 8 << 20
 MIN_CENSUS_BYTES = 1 << 20
 CENSUS_BYTES_PER_SLOT = 4 << 10
@@ -150,7 +148,8 @@ def _salt(
     The salt stays a join key even if nothing is hot. That gives both sides a shuffle of their
     own, which adaptive execution needs in order to split any skew that the sample missed.
     """
-    hot = local_frame(heavy.sparkSession, hot_keys(census) or [(0, 1)], "_key_hash long, _n_salts int")
+    values = ", ".join(f"({key_hash:d}L, {n_salts:d})" for key_hash, n_salts in hot_keys(census) or [(0, 1)])
+    hot = heavy.sparkSession.sql(f"VALUES {values} AS hot(_key_hash, _n_salts)")
     # Equal numbers of different types hash differently, so both sides are hashed as the census is.
     key_hash = F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in census.schema))
 

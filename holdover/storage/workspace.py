@@ -23,12 +23,12 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
+def materialize(rows: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write rows to a working folder and read them back.
 
     This cuts the lineage, survives the loss of executors, and tells later joins how large the
     rows really are.
     """
     folder = work_folder(rows.sparkSession, name)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
