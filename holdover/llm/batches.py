@@ -24,8 +24,8 @@ class Words(NamedTuple):
 
 
 def text_bytes(column: str = "text") -> Column:
-    """The UTF-8 bytes of a text column; none for a null."""
-    return whole_text(column).cast("binary")
+    """The UTF-8 bytes of a text column: none for a null, and those of U+FFFD for an invalid sequence."""
+    return F.make_valid_utf8(whole_text(column)).cast("binary")
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES) -> Column:

@@ -1,6 +1,7 @@
 """DataFrame helpers that the corpus operators share."""
 
 import json
+import string
 import uuid
 from typing import Any
 
@@ -24,6 +25,12 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """Lower-case A to Z, and no other letter."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
 def document_key() -> list[Column]:
     """:data:`DOCUMENT_KEY`: never null, and different for different texts that share a ``doc_id``."""
     return [

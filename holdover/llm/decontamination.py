@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdover.llm.corpus import DOCUMENT_KEY, document_key, stored, unused_name, whole_text
-from holdover.llm.postings import PositionalIndex, as_term, words_of
+from holdover.llm.corpus import DOCUMENT_KEY, ascii_lower, document_key, stored, unused_name, whole_text
+from holdover.llm.postings import PositionalIndex, words_of
 from holdover.operators.joins import each_copy, lookup
 from holdover.storage.workspace import work_folder
 
@@ -17,7 +17,7 @@ def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")
-    items = benchmark.select(F.col("item_id").cast("string"), F.transform(words_of(whole_text()), as_term).alias("words"))
+    items = benchmark.select(F.col("item_id").cast("string"), words_of(ascii_lower(whole_text())).alias("words"))
     starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1))))
     windows = items.where("size(words) > 0").withColumn("first", starts)
     windows = windows.groupBy(F.slice("words", F.col("first"), window_words).alias("terms"))

@@ -1,12 +1,11 @@
 """A positional inverted index of a corpus, and phrase search in it, with built-in Spark functions only."""
 
-import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdover.llm.corpus import DOCUMENT_KEY, document_key, stored, use_all_cores, whole_text
+from holdover.llm.corpus import DOCUMENT_KEY, ascii_lower, document_key, stored, use_all_cores, whole_text
 from holdover.operators.joins import each_copy, input_bytes, lookup
 from holdover.storage.filesystem import escape_glob
 
@@ -30,12 +29,6 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def as_term(word: Column) -> Column:
-    """A word with A to Z lower-cased, and no other letter."""
-    is_ascii = F.octet_length(word) == F.length(word)
-    return F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, string.ascii_uppercase, string.ascii_lowercase))
-
-
 @dataclass(frozen=True)
 class PositionalIndex:
     """Postings (``term``, document, ``position``) in Parquet, built once and searched any number of times.
@@ -50,9 +43,9 @@ class PositionalIndex:
     def build(cls, docs: DataFrame, folder: str) -> "PositionalIndex":
         """Index every word of every document into a folder that does not exist yet."""
         words = F.array_append(words_of(whole_text()), END_TERM).alias("words")
-        split = use_all_cores(docs.select("doc_id", "text")).select(F.col("doc_id").cast("long"), *document_key(), words)
+        split = use_all_cores(docs).select(F.col("doc_id").cast("long"), *document_key(), words)
         postings = split.select("doc_id", "variant", F.posexplode_outer("words").alias("position", "term"))
-        postings.withColumn("term", as_term(F.col("term"))).write.parquet(folder, compression="zstd")
+        postings.withColumn("term", ascii_lower(F.col("term"))).write.parquet(folder, compression="zstd")
         return cls(docs.sparkSession, folder)
 
     def postings(self) -> DataFrame:

@@ -1,11 +1,15 @@
 """The corpus operators with their production settings, over a folder of ``<table>.parquet`` tables."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdover.llm import decontamination, mixing, simhash, substrings
-from holdover.llm.corpus import whole_text
+from holdover.llm import chat, decontamination, mixing, quality, secret_scan, simhash, substrings, toxicity, urls
+from holdover.llm.corpus import stored, whole_text
 from holdover.llm.postings import PositionalIndex
+from holdover.llm.token_files import write_token_files
+from holdover.llm.tokenizing import TextEncoder
 from holdover.storage.filesystem import escape_glob
 from holdover.storage.workspace import work_folder
 
@@ -15,6 +19,15 @@ MIX_BUDGET = mixing.Budget(scale=1.5, max_epochs=2)
 MIX_WEIGHTS = (3, 1, 2)
 BENCHMARK_WINDOW_WORDS = 10
 BENCHMARK_SLOP = 2
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 2
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+URL_RULES = [
+    urls.Rule("block", "net", "/"),
+    urls.Rule("allow", "example.net", "/en/"),
+    urls.Rule("block", "example.com", "/de/"),
+    urls.Rule("allow", "org", "/fr/"),
+]
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -61,3 +74,67 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         "contaminated",
         "bigint(size(near_item_ids)) AS n_near_items",
     )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, from a network that has not seen the labels of the held-out fifth."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels").where(f"NOT {HELD_OUT}"))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted")
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str, labelled_urls: DataFrame) -> DataFrame:
+    """Whether each page is allowed, by :data:`URL_RULES` or else by a model of the labelled URLs."""
+    judged = urls.judge_urls(read_table(spark, sf_dir, "pages"), urls.fit_url_model(labelled_urls), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def formatted_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each conversation as a training text with legal turns, and the edits that this took."""
+    return chat.format_chats(read_table(spark, sf_dir, "conversations"))
+
+
+def token_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The :func:`token_ledger` of all documents."""
+    return token_ledger(read_table(spark, sf_dir, "documents"), work_folder(spark, "tokens"))
+
+
+def token_ledger(docs: DataFrame, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write token files, and decode them again for each document's place, length and checksum.
+
+    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    encoder = TextEncoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
+    written = write_token_files(docs, folder, encoder)
+    return written.documents().selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's rule statistics, and whether it passes both the base rules and the isolation forest."""
+    measured = quality.rule_statistics(read_table(spark, sf_dir, "documents"))
+    measured = stored(measured.select("doc_id", *quality.STATISTICS), "rule-statistics")
+    judged = quality.judge_quality(measured, quality.fit_quality(measured, read_table(spark, sf_dir, "labels")))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly")
+
+
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that patterns find."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
+
+    return secret_scan.scan_secrets(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *map(count, secret_scan.BASE_KINDS),
+        F.sha2(listed(of_kinds(*secret_scan.BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        count(secret_scan.NOVEL),
+    )

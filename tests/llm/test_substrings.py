@@ -1,6 +1,7 @@
 """Repeat removal against counting every window, and the merge against sorting every suffix."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -39,12 +40,12 @@ def test_merge_orders_suffixes_and_finds_their_common_prefixes(shards, depth):
     tails = [text[start:].tolist() for text, order in zip(texts, orders, strict=True) for start in order]
     suffixes = [tail[: tail.index(bwt.END)][:depth] for tail in tails]
     expected = sorted(range(len(suffixes)), key=suffixes.__getitem__)
-    neighbours = zip(expected, expected[1:], strict=False)
+    neighbours = itertools.pairwise(suffixes[row] for row in expected)
 
     merged = bwt.merge(transforms, depth)
 
     assert merged.interleave.tolist() == expected
-    assert merged.common_prefix[1:].tolist() == [len(os.path.commonprefix([suffixes[a], suffixes[b]])) for a, b in neighbours]
+    assert merged.common_prefix[1:].tolist() == [len(os.path.commonprefix(pair)) for pair in neighbours]
 
 
 def test_odd_rows_and_the_edges_of_a_repeat(spark):
