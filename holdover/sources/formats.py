@@ -6,23 +6,20 @@ without touching its settings. The schema is always declared, because a snapshot
 Formats read a table of files, with an absolute ``directory``, a ``path`` below it and a ``length``.
 """
 
-import itertools
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdover.frames import as_schema, local_frame
 from holdover.functions.records import split_pairs
-from holdover.sources.scans import MissingFileError, scan_files
+from holdover.sources.scans import file_pages, load_page, scan_files
 from holdover.storage.filesystem import escape_glob
 
-HADOOP_FILES_PER_SCAN = 10_000
 HADOOP_BYTES_PER_TASK = 128 << 20
 
 
@@ -94,20 +91,16 @@ class HadoopFormat:
 
     def read(self, files: DataFrame) -> DataFrame:
         spark, context = files.sparkSession, files.sparkSession.sparkContext
-        # Formats with a file header fail on a zero-byte file.
-        filled = files.where("length > 0").selectExpr("directory || '/' || path AS location", "length")
         scans, n_bytes = [], 0
-        for page in itertools.batched(filled.toLocalIterator(), HADOOP_FILES_PER_SCAN):
-            n_bytes += sum(file.length for file in page)
-            inputs = ",".join(re.sub(r"[\\,]", r"\\\g<0>", escape_glob(file.location)) for file in page)
-            conf = {**self.conf, "mapreduce.input.fileinputformat.inputdir": inputs}
-            try:
+        for page in file_pages(files):
+            load_page(spark, spark.read.format("binaryFile"), page)
+            n_bytes += sum(file.published_length for file in page)
+            # Formats with a file header fail on a zero-byte file.
+            if filled := [escape_glob(file.location) for file in page if file.published_length]:
+                inputs = ",".join(re.sub(r"[\\,]", r"\\\g<0>", location) for location in filled)
+                conf = {**self.conf, "mapreduce.input.fileinputformat.inputdir": inputs}
                 scans.append(context.newAPIHadoopRDD(self.input_format, self.key_class, self.value_class, conf=conf))
-            except Py4JJavaError as error:
-                if error.java_exception.getClass().getSimpleName() != "InvalidInputException":
-                    raise
-                raise MissingFileError(error.java_exception.getMessage()) from error
         if not scans:
             return local_frame(spark, [], self.schema)
         n_tasks = max(context.defaultParallelism, n_bytes // HADOOP_BYTES_PER_TASK)
-        return spark.createDataFrame(context.union(scans).coalesce(n_tasks), as_schema(self.schema))
+        return spark.createDataFrame(context.union(scans).coalesce(n_tasks), as_schema(self.schema), verifySchema=False)

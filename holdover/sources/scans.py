@@ -1,28 +1,29 @@
 """Making one of Spark's file readers scan exactly the files that a table names.
 
-A few files are handed to the reader by name. Many are found by their directories and their span
-of modification times, which Spark uses to prune the scan, so their names are never collected.
+Files are handed to the reader by name, a page at a time, however many there are. No directory is
+listed, so the cost does not depend on what else lies beside them, and no other file is ever opened.
 """
 
+import itertools
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdover.frames import collect_small, local_frame
+from holdover.frames import local_frame
+from holdover.operators.joins import input_bytes
 from holdover.storage.filesystem import escape_glob
 
-MAX_NAMED_FILES = 1_000
-MAX_EXCLUDED_FILES = 50_000
-MAX_BROADCAST_FILES = 200_000
+FILES_PER_PAGE = 10_000
 
 
 class MissingFileError(FileNotFoundError):
-    """A file of a version is gone, so the version cannot be served whole."""
+    """A file of a version is gone or has been cut short, so the version cannot be served whole."""
 
     def __init__(self, detail: str):
         super().__init__(f"published files must stay in place while their version is retained: {detail}")
@@ -33,65 +34,50 @@ def scan_files(
 ) -> DataFrame:
     """The records of ``files`` with its ``keep`` columns, optionally without each file's first record."""
     spark, columns = files.sparkSession, [f"`{name}`" for name in schema.names]
-    files = files.withColumn("location", F.expr("directory || '/' || path"))
-    labels = files.selectExpr("location", f"{_without_scheme('location')} AS _file", *keep)
-    named = labels.limit(MAX_NAMED_FILES + 1).collect()
-    if not named:
-        return local_frame(spark, [], StructType([*labels.schema[2:], *schema.toNullable()]))
-    if len(named) <= MAX_NAMED_FILES:
-        scan, n_files, exact = _scan_by_name(reader.schema(schema), [file.location for file in named]), len(named), True
-        labels = local_frame(spark, named, labels.schema) if keep else labels
-    else:
-        scan, n_files, exact = _scan_by_time(reader.schema(schema), files)
-    records = scan.selectExpr(f"{_scanned_file()} AS _file", "_metadata.file_block_start = 0 AS _at_start", *columns)
+    kept = [files.schema[name] for name in keep]
+    label_schema = StructType([*StructType().add("_number", "long").add("_file", "string"), *kept])
+    numbers, scans = itertools.count(1), []
+    for page in file_pages(files, keep):
+        records = load_page(spark, reader.schema(schema), page)
+        if keep or skip_first:
+            labels = local_frame(spark, [(next(numbers), *file[2:]) for file in page], label_schema)
+            origins = f"{_scanned_file()} AS _file", "_metadata.file_block_start = 0 AS _at_start"
+            records = records.selectExpr(*origins, *columns).join(F.broadcast(labels), "_file")
+        scans.append(records)
+    if not scans:
+        return local_frame(spark, [], StructType([*kept, *schema.toNullable()]))
+    records = reduce(DataFrame.union, scans)
     if skip_first:
-        records = records.mapInArrow(_without_first_records, records.schema)
-    if keep or not exact:
-        # Beyond a broadcast, adaptive execution splits the records of a huge file.
-        labels = labels.drop("location")
-        records = records.join(F.broadcast(labels) if n_files <= MAX_BROADCAST_FILES else labels, "_file")
+        opens_file = F.arrow_udf(_opens_file, "boolean").asNondeterministic()
+        records = records.where(~opens_file(F.expr("if(_at_start, _number, 0)")))
     return records.select(*keep, *columns)
 
 
-def _scan_by_name(reader: DataFrameReader, locations: list[str]) -> DataFrame:
+def file_pages(files: DataFrame, keep: Sequence[str] = ()) -> Iterator[Sequence[Row]]:
+    """The ``location``, ``published_length``, ``name`` and ``keep`` columns of the files, in pages."""
+    location = "(directory || '/' || path)"
+    described = files.selectExpr(
+        f"{location} AS location", "length AS published_length", f"{_without_scheme(location)} AS name", *keep
+    )
+    return itertools.batched(described.toLocalIterator(prefetchPartitions=True), FILES_PER_PAGE)
+
+
+def load_page(spark: SparkSession, reader: DataFrameReader, page: Sequence[Row]) -> DataFrame:
+    """Plan the scan of a page of files, after making sure that none is gone or shorter than it was."""
+    locations = [escape_glob(file.location) for file in page]
     try:
-        return reader.load([escape_glob(location) for location in locations])
+        scan = reader.load(locations)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise MissingFileError(error.getMessageParameters()["path"]) from error
-
-
-def _scan_by_time(reader: DataFrameReader, files: DataFrame) -> tuple[DataFrame, int, bool]:
-    """The scan, the number of files, and whether the scan is free of other files.
-
-    Other files within the span of times are excluded by name, unless there are too many of them.
-    """
-    directories = [escape_glob(row[0]) for row in collect_small(files.select("directory").distinct(), "directories")]
-    # The scan lists first, so any file that it sees is also in the listing that decides on exclusions.
-    scan = reader.load(directories, recursiveFileLookup=True)
-    listing = files.sparkSession.read.format("binaryFile").load(directories, recursiveFileLookup=True)
-    listing = listing.coalesce(files.sparkSession.sparkContext.defaultParallelism)
-    present = listing.selectExpr(f"{_scanned_file()} AS _file", "unix_millis(modificationTime) AS found_ms")
-    wanted = files.selectExpr("location", "length", f"{_without_scheme('location')} AS _file")
-    n_files, oldest, newest, missing = (
-        wanted.join(present, "_file", "left")
-        .selectExpr(
-            "count(*)", "min(found_ms)", "max(found_ms)", "min(if(found_ms IS NULL AND length > 0, location, NULL))"
-        )
-        .first()
-    )
-    if missing is not None:
-        raise MissingFileError(missing)
-    scan = scan.where(F.unix_millis("_metadata.file_modification_time").between(oldest, newest))
-    others = present.where(F.col("found_ms").between(oldest, newest)).join(wanted, "_file", "left_anti")
-    excluded = others.selectExpr("hex(_file)").limit(MAX_EXCLUDED_FILES + 1).collect()
-    if len(excluded) > MAX_EXCLUDED_FILES:
-        return scan, n_files, False
-    if excluded:
-        literals = ", ".join(f"X'{digits}'" for (digits,) in excluded)
-        scan = scan.where(f"binary({_scanned_file()}) NOT IN ({literals})")
-    return scan, n_files, True
+    # Planning has already summed the lengths, so they are fetched one by one only if something changed.
+    if input_bytes(scan) != sum(file.published_length for file in page):
+        lengths = dict(spark.read.format("binaryFile").load(locations).selectExpr(_scanned_file(), "length").collect())
+        for file in page:
+            if (length := lengths.get(file.name, 0)) < file.published_length:
+                raise MissingFileError(f"{file.location} has {length} of its {file.published_length} bytes")
+    return scan
 
 
 def _scanned_file() -> str:
@@ -104,15 +90,14 @@ def _without_scheme(location: str) -> str:
     return f"trim(LEADING '/' FROM substr({location}, instr({location}, '/')))"
 
 
-def _without_first_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task reads its pieces of files one after another, so a file begins where the piece changes.
+def _opens_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Given each record's file number, or 0 outside a file's first split, whether the number is new.
 
-    Text scans have no line numbers, and numbering lines with a window would shuffle them all.
+    Text scans have no line numbers, and numbering lines with a window would shuffle them all. A task
+    reads its splits one after another, though, so the numbers suffice, and the records stay in the JVM.
     """
-    previous = ""
-    for batch in batches:
-        first_pieces = pc.if_else(batch["_at_start"], batch["_file"], "").cast("string")
-        pieces = pa.concat_arrays([pa.array([previous]), first_pieces])
-        previous = pieces[-1].as_py()
-        is_first = pc.and_(batch["_at_start"], pc.not_equal(pieces[1:], pieces[:-1]))
-        yield batch.filter(pc.invert(is_first))
+    previous = pa.array([0])
+    for numbers in batches:
+        before = pa.concat_arrays([previous, numbers])
+        previous = before[-1:]
+        yield pc.and_(pc.not_equal(numbers, 0), pc.not_equal(numbers, before[:-1]))

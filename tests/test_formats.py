@@ -1,10 +1,11 @@
 import gzip
+from pathlib import Path
 
 import pytest
 
 from holdover import HadoopFormat, KeyValueText, MissingFileError, SparkFormat, TextLines
 from holdover.frames import local_frame
-from holdover.sources import formats, scans
+from holdover.sources import scans
 from tests.support.directories import at, set_mtime
 from tests.support.frames import assert_same, settings
 
@@ -12,6 +13,12 @@ HADOOP_INPUT = "org.apache.hadoop.mapreduce.lib.input"
 TEXT, LONG = "org.apache.hadoop.io.Text", "org.apache.hadoop.io.LongWritable"
 OFFSETS_AND_LINES = HadoopFormat(f"{HADOOP_INPUT}.TextInputFormat", LONG, TEXT, "offset long, line string")
 ODD_NAMES = ["a[1].txt", "{b,c}.txt", "d,e.txt", "f%20g.txt", "h +i.txt", "\u00fc*.txt", "j\\k.txt", "l=1#?.txt"]
+DAMAGES = [
+    (b"22", Path.unlink),
+    (b"", Path.unlink),
+    (b"22", lambda path: path.write_bytes(b"")),
+    (b"22", lambda path: path.write_bytes(b"2")),
+]
 
 
 @pytest.fixture
@@ -45,9 +52,7 @@ def test_sources_have_their_own_options_and_leave_the_session_alone(spark, files
 
 @pytest.mark.parametrize("limit", [100, 3, 1])
 def test_exactly_the_named_files_are_read_however_many_there_are(files, monkeypatch, limit):
-    monkeypatch.setattr(scans, "MAX_NAMED_FILES", limit)
-    monkeypatch.setattr(scans, "MAX_EXCLUDED_FILES", limit)
-    monkeypatch.setattr(formats, "HADOOP_FILES_PER_SCAN", limit)
+    monkeypatch.setattr(scans, "FILES_PER_PAGE", limit)
     files({"a1.txt": b"look-alike", "b.txt": b"look-alike", "it's ${other}": b"other"})
     table = files({name: name.encode() for name in [*ODD_NAMES, "folder/inside"]})
     names = [(name,) for name in [*ODD_NAMES, "folder/inside"]]
@@ -57,37 +62,41 @@ def test_exactly_the_named_files_are_read_however_many_there_are(files, monkeypa
 
 
 @pytest.mark.parametrize("record_format", [TextLines(), OFFSETS_AND_LINES])
-@pytest.mark.parametrize("max_named_files", [100, 1])
-def test_missing_file_is_an_error(files, tmp_path, monkeypatch, record_format, max_named_files):
-    monkeypatch.setattr(scans, "MAX_NAMED_FILES", max_named_files)
-    table = files({"kept": b"1", "lost": b"2"})
-    (tmp_path / "lost").unlink()
-    with pytest.raises(MissingFileError, match="lost"):
-        record_format.read(table)
-
-
-def test_other_files_of_a_large_directory_are_not_opened(spark, files, tmp_path, monkeypatch):
-    monkeypatch.setattr(scans, "MAX_NAMED_FILES", 1)
+@pytest.mark.parametrize("files_per_page", [100, 1])
+def test_missing_or_truncated_file_is_an_error(files, tmp_path, monkeypatch, record_format, files_per_page):
+    monkeypatch.setattr(scans, "FILES_PER_PAGE", files_per_page)
+    for content, damage in DAMAGES:
+        table = files({"kept": b"1", "lost": content})
+        damage(tmp_path / "lost")
+        with pytest.raises(MissingFileError, match="lost"):
+            record_format.read(table)
+
+
+@pytest.mark.parametrize("n_files", [1000, 1001])
+def test_a_large_version_is_read_and_checked_like_a_small_one(files, tmp_path, n_files):
+    # The corrupted archive is made up for the test.
+    files({"foreign.gz": b"not gzip"})
+    sound = files({str(number): b"line" for number in range(n_files - 1)})
+    assert TextLines().read(sound.union(files({"last": b"line"}))).count() == n_files
+    for content, damage in DAMAGES[1:3]:
+        table = sound.union(files({"last": content}))
+        damage(tmp_path / "last")
+        with pytest.raises(MissingFileError, match="last"):
+            TextLines().read(table)
+
+
+def test_other_files_of_a_directory_are_not_opened(spark, files, tmp_path, monkeypatch):
+    monkeypatch.setattr(scans, "FILES_PER_PAGE", 1)
     spark.range(1, numPartitions=1).write.parquet(str(tmp_path / "written"))
     data = next((tmp_path / "written").glob("part-*")).read_bytes()
     files({"notes": b"not Parquet"})
-    (tmp_path / "later notes").write_bytes(b"not Parquet")
-    assert_same(SparkFormat("parquet", "id long").read(files({"a": data, "b": data})), [(0,), (0,)])
-
-
-def test_late_file_that_lands_while_a_large_scan_is_planned_stays_out(files, monkeypatch):
-    def land_late_file(uri=scans._scanned_file):
-        files({"late": b"late"})
-        return uri()
-
-    table = files({"a": b"a", "b": b"b"})
-    monkeypatch.setattr(scans, "MAX_NAMED_FILES", 1)
-    monkeypatch.setattr(scans, "_scanned_file", land_late_file)
-    assert_same(TextLines().read(table), [("a",), ("b",)])
+    records = SparkFormat("parquet", "id long").read(files({"a": data, "b": data}))
+    files({"late": data})
+    assert_same(records, [(0,), (0,)])
 
 
-def test_large_version_of_zero_byte_files_is_empty(files, monkeypatch):
-    monkeypatch.setattr(scans, "MAX_NAMED_FILES", 1)
+def test_version_of_zero_byte_files_is_empty(files, monkeypatch):
+    monkeypatch.setattr(scans, "FILES_PER_PAGE", 1)
     files({"other": b"other"})
     assert TextLines().read(files({"a": b"", "b": b""})).isEmpty()
 
