@@ -5,6 +5,7 @@ import sys
 from pyspark import cloudpickle
 
 from holdover.operators.history import History
+from holdover.operators.windows import TickWindows
 from holdover.schedule import Schedule
 from holdover.sources.directories import directory_history
 from holdover.sources.formats import HadoopFormat, KeyValueText, SparkFormat, TextLines
@@ -13,8 +14,9 @@ from holdover.sources.scans import MissingFileError
 from holdover.sources.tables import Tables
 from holdover.storage.publishing import Draft
 from holdover.streaming.checkpoint import Tick
-from holdover.streaming.sinks import CountSink, DistinctTickSink, TickSink, VersionSink
-from holdover.streaming.watcher import Watcher
+from holdover.streaming.lookups import WatchedLookup
+from holdover.streaming.sinks import CountSink, DistinctTickSink, TickSink, VersionSink, WindowCountSink
+from holdover.streaming.watcher import Watcher, WindowedWatcher
 
 # Task functions travel with their tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,8 +35,12 @@ __all__ = [
     "TextLines",
     "Tick",
     "TickSink",
+    "TickWindows",
     "VersionSink",
+    "WatchedLookup",
     "Watcher",
+    "WindowCountSink",
+    "WindowedWatcher",
     "directory_history",
     "list_directory",
 ]

@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 
 from holdover.plans.catalog import plans
 from holdover.session import session_builder
-from holdover.sources.formats import KeyValueText, RecordFormat, SparkFormat, TextLines
 from holdover.sources.listing import list_directory
 from holdover.storage.publishing import Draft
 from holdover.streaming.sinks import TickSink, VersionSink
@@ -22,6 +21,14 @@ WATCH_SETTINGS = {
     "interval": "spark.holdover.interval",
     "remember": "spark.holdover.minRememberDuration",
     "new-files-only": "spark.holdover.newFilesOnly",
+    "include": "spark.holdover.include",
+    "exclude": "spark.holdover.exclude",
+    "format": "spark.holdover.format",
+    "schema": "spark.holdover.schema",
+    "input-format": "spark.holdover.inputFormat",
+    "key-class": "spark.holdover.keyClass",
+    "value-class": "spark.holdover.valueClass",
+    "lister": "spark.holdover.lister",
 }
 
 
@@ -41,8 +48,6 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("output", help="the Parquet table to write")
     for option, setting in WATCH_SETTINGS.items():
         watch.add_argument(f"--{option}", dest=setting, metavar="VALUE", help=f"overrides {setting}")
-    watch.add_argument("--format", default="text", help="text, pairs, or a Spark format such as parquet")
-    watch.add_argument("--schema", help="the columns of a Spark format, as DDL")
     watch.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="a reader option")
     watch.add_argument("--every-tick", action="store_true", help="write each tick, and not each version once")
     watch.add_argument("--once", action="store_true", help="run the ticks that are due and exit, for use from cron")
@@ -75,24 +80,16 @@ def _session() -> SparkSession:
 def _watch(arguments: argparse.Namespace) -> None:
     spark, given = _session(), vars(arguments)
     overrides = {setting: given[setting] for setting in WATCH_SETTINGS.values() if given[setting] is not None}
+    overrides.update(f"spark.holdover.option.{option}".split("=", 1) for option in arguments.option)
     sink = (TickSink if arguments.every_tick else VersionSink)(spark, arguments.output)
     caching = {} if arguments.every_tick else {"storage_level": None}
-    with Watcher.from_settings(spark, overrides, record_format=_record_format(arguments), **caching) as watcher:
+    with Watcher.from_settings(spark, overrides, **caching) as watcher:
         if arguments.once:
             watcher.advance(sink)
         else:
             watcher.start(sink).awaitTermination()
 
 
-def _record_format(arguments: argparse.Namespace) -> RecordFormat:
-    options = dict(option.split("=", 1) for option in arguments.option)
-    if text_format := {"text": TextLines, "pairs": KeyValueText}.get(arguments.format):
-        return text_format(**options)
-    if arguments.schema is None:
-        raise SystemExit(f"the format {arguments.format} needs a --schema")
-    return SparkFormat(arguments.format, arguments.schema, options)
-
-
 def _publish(arguments: argparse.Namespace) -> None:
     print(Draft(_session().read.parquet(arguments.table), arguments.directory).publish(arguments.name))
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_COLLECTED_ROWS = 200_000
+from holdover.storage.workspace import materialize
+
+MAX_LOCAL_ROWS = 20_000
 
 
 def as_schema(schema: StructType | str) -> StructType:
@@ -28,15 +30,9 @@ def explode_longs(values: Iterable[int]) -> Column:
     return F.expr(f"explode(cast(array({', '.join(f'{value:d}L' for value in values)}) AS array<long>))")
 
 
-def localized(rows: DataFrame) -> DataFrame:
-    """Rows that exist once per feed or version, computed now and kept. Too many stay as they are."""
-    collected = rows.limit(MAX_COLLECTED_ROWS + 1).collect()
-    return rows if len(collected) > MAX_COLLECTED_ROWS else local_frame(rows.sparkSession, collected, rows.schema)
-
-
-def collect_small(rows: DataFrame, what: str) -> list[Row]:
-    """Collect rows that exist once per feed, tick or version. Fails rather than truncates."""
-    collected = rows.limit(MAX_COLLECTED_ROWS + 1).collect()
-    if len(collected) > MAX_COLLECTED_ROWS:
-        raise ValueError(f"more than {MAX_COLLECTED_ROWS} {what} in one run; split the run")
-    return collected
+def pinned(rows: DataFrame, name: str) -> DataFrame:
+    """Compute rows now and keep them: a few in the plan itself, more in the shared folder."""
+    collected = rows.limit(MAX_LOCAL_ROWS + 1).collect()
+    if len(collected) > MAX_LOCAL_ROWS:
+        return materialize(rows, name)
+    return local_frame(rows.sparkSession, collected, rows.schema)

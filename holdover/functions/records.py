@@ -41,6 +41,12 @@ def split_pairs(lines: DataFrame, separator: str = "\t") -> DataFrame:
     return keyed.selectExpr(*others, "key", f"substr(value, length(key) + {len(separator) + 1}) AS value")
 
 
+def summarize_pairs(lines: DataFrame, key: str, value: str) -> DataFrame:
+    """Per text before the first tab, its ``n_matches`` lines and the greatest text after that tab."""
+    pairs = split_pairs(lines.where(F.col("value").contains("\t")))
+    return pairs.groupBy(F.col("key").alias(key)).agg(F.count("*").alias("n_matches"), F.max("value").alias(value))
+
+
 def list_items(lines: DataFrame) -> DataFrame:
     """The items of a hand-kept list: lines without surrounding spaces, blanks and ``#`` comments."""
     return lines.withColumn("value", F.trim("value")).where("value != '' AND NOT startswith(value, '#')")

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdover.frames import collect_small
 from holdover.jobs.progress import after_finished, tick_marks
-from holdover.operators.history import VERSION, History
+from holdover.operators.history import History
 from holdover.operators.keyed import last_per_key
 from holdover.storage.table import Part, StoredTable
 
@@ -32,11 +31,10 @@ class MergedTable:
         """
         history = history.pinned()
         pending = after_finished(history, history.versions, self.table)
-        versions = sorted(map(tuple, collect_small(pending.select(*VERSION), "versions")))
-        latest = dict(versions)
+        latest = dict(pending.groupBy("feed_id").max("version").collect())
         if not latest and self.table.exists:
             return []
-        keyed = last_per_key(history.snapshots(records, only=versions), self._key, self._values)
+        keyed = last_per_key(history.snapshots(records, only=pending), self._key, self._values)
         states = keyed.selectExpr("* EXCEPT (version)", "version AS first_version", "version AS last_version")
         states = states.withColumn("n_updates", F.expr("0L"))
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdover.frames import collect_small, localized
+from holdover.frames import pinned
 from holdover.jobs.progress import after_finished, finished_ticks, tick_marks, unfinished
 from holdover.operators.history import VERSION, History
 from holdover.operators.serving import measure_versions
@@ -22,13 +22,23 @@ class ServingTable:
         """Serve each feed's latest version. Versions that came and went in between are skipped."""
         return self.serve(history, records, history.versions.where("next_version IS NULL"))
 
+    def follow(self, history: History, records: DataFrame) -> int:
+        """Serve every version that is new, in order, and return the number of commits that this took.
+
+        Each commit moves all feeds that are behind on by one version.
+        """
+        history, n_commits = history.pinned(manifest=True), 0
+        while self.serve(history, records, self._next_versions(history)):
+            n_commits += 1
+        return n_commits
+
     def serve(self, history: History, records: DataFrame, versions: DataFrame) -> list[int]:
         """Move each feed on to the given version, never back, and return the feeds that were replaced.
 
         The files of other feeds are not touched, and if nothing changed, nothing is written.
         """
         served = finished_ticks(self.table)
-        wanted = collect_small(versions.select(*VERSION), "feeds")
+        wanted = versions.select(*VERSION).collect()
         changed = {feed_id: version for feed_id, version in wanted if served.get(feed_id, 0) < version}
         if changed or not self.table.exists:
             self.table.commit(
@@ -41,6 +51,10 @@ class ServingTable:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _next_versions(self, history: History) -> DataFrame:
+        pending = after_finished(history, history.versions, self.table)
+        return pending.groupBy("feed_id").agg(F.expr("min(version) AS version"))
+
 
 @dataclass(frozen=True)
 class Guard:
@@ -104,7 +118,7 @@ class GuardedTable:
             measured = measure_versions(history, new, n_rows="count(*)", n_bad=f"count_if({self._guard.bad_record})")
             counts = after_finished(history, measured.select(*VERSION, "n_rows", "n_bad"), self._counts)
             self._counts.commit(counts, marks=tick_marks(behind.items()))
-        verdicts = localized(self._guard.verdicts(self._counts.read()))
+        verdicts = pinned(self._guard.verdicts(self._counts.read()), "verdicts")
         if behind := unfinished(history, self.quarantine):
             rejected = after_finished(history, verdicts.where("verdict != 'promoted'"), self.quarantine)
             self.quarantine.commit(history.snapshots(records, only=rejected), marks=tick_marks(behind.items()))

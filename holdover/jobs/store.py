@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdover.frames import as_schema, collect_small, local_frame
+from holdover.frames import as_schema, local_frame
 from holdover.jobs.progress import after_finished, tick_marks, unfinished
 from holdover.operators.history import VERSION, History
+from holdover.operators.joins import broadcast_settings
 from holdover.parallel import in_parallel
 from holdover.storage.table import Part, StoredTable, every_part
 
@@ -81,14 +82,14 @@ class SnapshotStore:
             F.expr("min(if(kept, version, NULL)) AS oldest_version"),
             F.expr("every(kept) AS all_kept"),
         )
-        expiring = collect_small(limits.where("NOT all_kept").drop("all_kept"), "feeds")
+        expiring = limits.where("NOT all_kept").drop("all_kept").collect()
         oldest = local_frame(self._spark, expiring, "feed_id long, oldest_tick long, oldest_version long")
         oldest_versions = {feed.feed_id: feed.oldest_version for feed in expiring}
 
         def trim(table: StoredTable, expired: str) -> None:
             if expiring or len(table.parts) > 1:
                 rows = table.read()
-                kept = rows.join(history.per_tick(oldest), "feed_id", "left").where(f"({expired}) IS NOT TRUE")
+                kept = rows.join(broadcast_settings(oldest), "feed_id", "left").where(f"({expired}) IS NOT TRUE")
                 table.commit(kept.select(*rows.columns).hint("rebalance"), drop=every_part)
 
         # The timeline goes first, so no stored tick lacks its version. The report goes last, so
@@ -119,7 +120,7 @@ class SnapshotStore:
             F.expr("sum(length) AS n_bytes"),
             F.expr("count_if(length IS NULL) AS n_rows"),
         )
-        ticks = self.timeline.read().join(history.per_tick(sizes), VERSION, "left").fillna(0)
+        ticks = history.join_per_version(self.timeline.read(), sizes, "left").fillna(0)
         return ticks.withColumn("n_new_files", F.expr("if(tick = version, n_files, 0)")).to(as_schema(REPORT))
 
 
@@ -129,7 +130,7 @@ def _merge_small_files(table: StoredTable) -> None:
         return
     small = F.expr(f"count(*) > 1 AND avg(length) < {SMALL_FILE_BYTES} AS small")
     scattered = table.files().groupBy(*VERSION).agg(small)
-    versions = set(map(tuple, collect_small(scattered.where("small").select(*VERSION), "versions")))
+    versions = set(map(tuple, scattered.where("small").select(*VERSION).collect()))
     if versions:
 
         def chosen(part: Part) -> bool:

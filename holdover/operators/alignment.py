@@ -29,20 +29,20 @@ def shared_keys_per_tick(
     """
     timeline = aligned_timeline(history, other)
     n_others = len(other.settings)
-    pairs = history.per_tick(timeline.select(*VERSION_PAIR).distinct(), n_others)
+    pairs = timeline.select(*VERSION_PAIR).distinct()
     other_key = ["other_feed_id", "other_version", key]
     other_keys = last_per_key(other_snapshots, key).toDF(*other_key).withColumn("is_shared", F.lit(True))
     counts = (
-        last_per_key(snapshots, key)
-        .join(pairs, VERSION)
+        history.join_per_tick(last_per_key(snapshots, key), pairs, on=VERSION, copies=n_others)
         .join(other_keys, other_key, "left")
         .groupBy(*VERSION_PAIR)
         .agg(F.expr("count(*) AS n_keys"), F.expr("count(is_shared) AS n_shared"))
     )
     # Joining on a struct lets the ticks match at which the other feed had no version yet.
     pair = F.struct(*VERSION_PAIR).alias("pair")
-    per_pair = history.per_tick(counts.select(pair, "n_keys", "n_shared"), n_others)
-    return timeline.select("*", pair).join(per_pair, "pair", "left").drop("pair").fillna(0, ["n_keys", "n_shared"])
+    per_pair = counts.select(pair, "n_keys", "n_shared")
+    counted = history.join_per_tick(timeline.select("*", pair), per_pair, "left", ["pair"], n_others)
+    return counted.drop("pair").fillna(0, ["n_keys", "n_shared"])
 
 
 def compare_feeds(
@@ -53,10 +53,10 @@ def compare_feeds(
     ``lowest`` is a struct of the least value and the first feed and version that offered it.
     """
     moments = history.feeds.select("feed_id", explode_longs(instants_ms).alias("at_ms"))
-    served = history.per_tick(history.served_at(moments, "at_ms").select("at_ms", *VERSION), len(instants_ms))
+    served = history.served_at(moments, "at_ms").select("at_ms", *VERSION)
     offers = last_per_key(history.snapshots(records, only=served), key, [value]).where(f"{value} IS NOT NULL")
     return (
-        offers.join(served, VERSION)
+        history.join_per_tick(offers, served, on=VERSION, copies=len(instants_ms))
         .groupBy(key, "at_ms")
         .agg(
             F.expr("count(*) AS n_feeds"),

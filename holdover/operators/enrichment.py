@@ -4,13 +4,14 @@ Facts carry ``feed_id`` and ``version`` from :meth:`History.in_force` or
 :meth:`History.served_at`, which turns a join in time into a plain equi-join.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdover.operators.history import VERSION, History
 from holdover.operators.joins import lookup
+from holdover.storage.workspace import materialize
 
 VERSIONS_PER_STRETCH = 16
 
@@ -27,6 +28,24 @@ def enrich(
     return joined.withColumn("matched", F.expr("matched IS NOT NULL"))
 
 
+def answer_each_once(
+    facts: DataFrame,
+    question: Sequence[str],
+    resolve: Callable[[DataFrame], DataFrame],
+    *,
+    fact_id: str,
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """Work out a costly answer once per distinct value of the ``question`` columns, and join it back.
+
+    ``resolve`` adds columns to the questions that have an answer. A question with a null has none.
+    Equal facts are merged into one row.
+    """
+    questions = materialize(facts.select(*question).dropna().distinct(), "questions")
+    census = facts.select(*question) if census is None else census
+    return lookup(facts.distinct(), resolve(questions), question, spread_by=fact_id, census=census, growth=2)
+
+
 def nearest_records(
     history: History,
     facts: DataFrame,

@@ -1,5 +1,6 @@
 """From directory entries to versions, and from versions to the snapshot in force at each tick."""
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -7,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from holdover.frames import collect_small, explode_longs, local_frame, localized
+from holdover.frames import explode_longs, local_frame, pinned
 from holdover.functions.clock import tick_of, ticks_elapsed, time_of
 from holdover.functions.paths import (
     PathFilter,
@@ -18,10 +19,13 @@ from holdover.functions.paths import (
 )
 from holdover.operators.admission import feed_clocks, judge
 from holdover.operators.joins import broadcast_settings, fits_broadcast, lookup, near_ranges
+from holdover.storage.workspace import materialize
 
 VERSION = ["feed_id", "version"]
+TICK = ["feed_id", "tick"]
 MAX_BROADCAST_TICKS = 1_000_000
 MAX_BROADCAST_FILES = 2_000_000
+MAX_ID_RANGES = 1 << 16
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,10 +43,16 @@ class History:
     entries: DataFrame
     accept: PathFilter = not_hidden
     is_pinned: bool = False
+    stores_manifest: bool = False
 
-    def pinned(self) -> "History":
-        """The same history for a job of several steps, which works out feeds and versions only once."""
-        return self if self.is_pinned else replace(self, feeds=localized(self.feeds), is_pinned=True)
+    def pinned(self, manifest: bool = False) -> "History":
+        """The same history for a job of several steps, which works out feeds and versions only once.
+
+        With ``manifest``, the files of all versions are also found once, and kept in the shared folder.
+        """
+        if self.is_pinned and (self.stores_manifest or not manifest):
+            return self
+        return replace(self, feeds=pinned(self.feeds, "feeds"), is_pinned=True, stores_manifest=manifest)
 
     def until(self, tick: Column) -> "History":
         """The history as it stood after an earlier tick, given in terms of the feed's settings."""
@@ -57,7 +67,7 @@ class History:
     @cached_property
     def settings(self) -> list[Row]:
         """The rows of ``feeds``, in order of ``feed_id``."""
-        return sorted(collect_small(self.feeds, "feeds"), key=lambda feed: feed.feed_id)
+        return sorted(self.feeds.collect(), key=lambda feed: feed.feed_id)
 
     @cached_property
     def clocks(self) -> DataFrame:
@@ -72,10 +82,15 @@ class History:
         """Repeat rows once per feed, setting ``feed_id``, for tables that apply to all facts."""
         return rows.withColumn("feed_id", explode_longs(feed.feed_id for feed in self.settings))
 
-    def per_tick(self, rows: DataFrame, rows_per_tick: int = 1) -> DataFrame:
-        """Mark narrow rows, of which each tick has few, for broadcast if the ticks are few too."""
-        n_rows = rows_per_tick * sum(feed.last_tick for feed in self.settings)
-        return F.broadcast(rows) if n_rows <= MAX_BROADCAST_TICKS else rows
+    def join_per_tick(
+        self, rows: DataFrame, table: DataFrame, how: str = "inner", on: Sequence[str] = TICK, copies: int = 1
+    ) -> DataFrame:
+        """Join rows to a narrow table that has at most ``copies`` rows for each tick."""
+        return _join_narrow(rows, table, on, how, copies * self._n_ticks)
+
+    def join_per_version(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows to a narrow table that has at most one row for each version."""
+        return _join_narrow(rows, table, VERSION, how, self._most_versions)
 
     @cached_property
     def judged(self) -> DataFrame:
@@ -97,7 +112,8 @@ class History:
         )
         inside = self.entries.where(is_folder_file()).withColumn("folder", top_folder())
         brought = lookup(inside, folders, ["feed_id", "folder"], "inner", spread_by="entry_id")
-        return loose.unionByName(brought.select(*columns, "folder_id"))
+        files = loose.unionByName(brought.select(*columns, "folder_id"))
+        return materialize(files, "manifest") if self.stores_manifest else files
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -120,7 +136,7 @@ class History:
             f"lead(version) {in_order} AS next_version",
             f"coalesce(lead(version) {in_order} - 1, last_tick) AS until_tick",
         )
-        return localized(versions) if self.is_pinned else versions
+        return pinned(versions, "versions") if self.is_pinned else versions
 
     @cached_property
     def timeline(self) -> DataFrame:
@@ -130,7 +146,7 @@ class History:
 
     def with_version(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add expressions on :attr:`versions` to rows that have ``feed_id`` and ``version``."""
-        return rows.join(self.per_tick(self.versions.selectExpr(*VERSION, *columns)), VERSION)
+        return self.join_per_version(rows, self.versions.selectExpr(*VERSION, *columns))
 
     def snapshots(
         self,
@@ -151,10 +167,10 @@ class History:
         if only is not None:
             if not isinstance(only, DataFrame):
                 only = local_frame(records.sparkSession, only, "feed_id long, version long")
-            files = files.join(self.per_tick(only.select(*VERSION)), VERSION, "left_semi")
+            files = self.join_per_version(files, only.select(*VERSION), "left_semi")
         if not fits_broadcast(records):
             extent = F.expr("min(entry_id) AS low"), F.expr("max(entry_id) AS high"), F.expr("count(*) AS n_files")
-            extents = collect_small(files.groupBy(*VERSION).agg(*extent), "versions")
+            extents = files.groupBy(F.pmod(F.xxhash64(*VERSION), F.lit(MAX_ID_RANGES))).agg(*extent).collect()
             records = records.where(near_ranges("entry_id", [(version.low, version.high) for version in extents]))
             if sum(version.n_files for version in extents) <= MAX_BROADCAST_FILES:
                 return records.join(F.broadcast(files), "entry_id")
@@ -183,6 +199,23 @@ class History:
     def _shared_clocks(self) -> DataFrame:
         return broadcast_settings(self.clocks)
 
+    @cached_property
+    def _n_ticks(self) -> int:
+        return sum(feed.last_tick for feed in self.settings)
+
+    @cached_property
+    def _most_versions(self) -> int:
+        """Versions are counted only where the number of ticks is too loose a bound."""
+        return self._n_ticks if self._n_ticks <= MAX_BROADCAST_TICKS else self.versions.count()
+
     def _at_tick(self, facts: DataFrame, tick: Column, how: str) -> DataFrame:
         ticked = self.with_clock(facts).select(*facts.columns, tick.alias("tick"))
-        return ticked.join(self.per_tick(self.timeline.drop("tick_ms")), ["feed_id", "tick"], how)
+        return self.join_per_tick(ticked, self.timeline.drop("tick_ms"), how)
+
+
+def _join_narrow(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, n_rows: int) -> DataFrame:
+    """Broadcast a table of few rows. Otherwise salt the join, since one version may serve most rows."""
+    if n_rows <= MAX_BROADCAST_TICKS:
+        return rows.join(F.broadcast(table), list(on), how)
+    joined = lookup(rows, table, on, how, spread_by="spark_partition_id()", growth=math.inf)
+    return joined.select(*on, *joined.drop(*on).columns)

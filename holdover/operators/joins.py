@@ -94,7 +94,7 @@ def lookup(
     spread_by: str,
     condition: str | None = None,
     census: DataFrame | None = None,
-    growth: int = 1,
+    growth: float = 1,
 ) -> DataFrame:
     """Join facts, whose keys may be hot, to a table that has few rows per key.
 

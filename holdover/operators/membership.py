@@ -21,7 +21,7 @@ def build_summaries(history: History, snapshots: DataFrame, key: str) -> DataFra
     keys = last_per_key(snapshots, key)
     sizes = keys.groupBy(*VERSION).agg(F.expr(f"(count(*) - 1) div {KEYS_PER_BLOCK} + 1 AS n_blocks"))
     words = (
-        _with_bits(keys.join(history.per_tick(sizes), VERSION), key)
+        _with_bits(history.join_per_version(keys, sizes), key)
         .withColumn("block", F.expr(f"word div {WORDS_PER_BLOCK}"))
         .repartition(*VERSION, "block")
         .groupBy(*VERSION, "block", "n_blocks", "word")
@@ -47,7 +47,7 @@ def screen(history: History, facts: DataFrame, summaries: DataFrame, key: str, *
     words = summaries.selectExpr(*VERSION, "block", "posexplode(words) AS (slot, bits)").selectExpr(
         *VERSION, f"block * {WORDS_PER_BLOCK} + slot AS word", "bits"
     )
-    sized = facts.join(history.per_tick(sizes), VERSION, "left")
+    sized = history.join_per_version(facts, sizes, "left")
     on = [*VERSION, "word"]
     census = _with_bits(sized, key).select(*on)
     return lookup(_with_bits(sized.distinct(), key), words, on, spread_by=fact_id, census=census).selectExpr(

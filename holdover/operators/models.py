@@ -33,8 +33,8 @@ def total_weights(snapshots: DataFrame) -> DataFrame:
 
 def score(history: History, facts: DataFrame, weights: DataFrame, features: Features, *, fact_id: str) -> DataFrame:
     """Add ``z``, the sum of a fact's :func:`total_weights` in its own version, and ``n_weights``."""
-    bias = history.per_tick(weights.where("feature = 'bias'").drop("feature"))
-    scored = facts.join(bias, VERSION, "left").selectExpr(
+    bias = weights.where("feature = 'bias'").drop("feature")
+    scored = history.join_per_version(facts, bias, "left").selectExpr(
         *facts.columns, "coalesce(weight, 0) AS z", "coalesce(n, 0) AS n_weights"
     )
     for name, value in features.items():

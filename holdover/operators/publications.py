@@ -39,7 +39,7 @@ def admitted_folders(history: History) -> DataFrame:
 def empty_files(history: History) -> DataFrame:
     """The zero-byte files of each version, whether it has no others, and how long it served."""
     blank = history.manifest.groupBy(*VERSION).agg(F.expr("every(length = 0) AS blanks_snapshot"))
-    empty = history.manifest.where("length = 0").join(history.per_tick(blank), VERSION)
+    empty = history.join_per_version(history.manifest.where("length = 0"), blank)
     return history.with_version(empty, "until_tick - version + 1 AS n_ticks").select(
         "entry_id", "feed_id", "path", "version", "blanks_snapshot", "n_ticks"
     )

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdover.operators.enrichment import answer_each_once
 from holdover.operators.history import VERSION, History
 from holdover.operators.joins import lookup
 from holdover.storage.workspace import materialize
@@ -36,24 +37,24 @@ def narrowest_range(
     values: Sequence[str],
     *,
     fact_id: str,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Add the bounds and values of the narrowest range of each fact's version that holds ``point``.
 
     Bounds are inclusive; null or swapped bounds hold nothing. Ties go to the greatest
-    (entry_id, line_no). Equal facts are merged into one row.
+    (entry_id, line_no). Equal facts are merged into one row. ``census`` is as in :func:`lookup`.
     """
     blocks = materialize(file_under_blocks(history, ranges, bounds, values), "range-blocks")
     in_use = blocks.groupBy(*VERSION).agg(F.expr("sort_array(collect_set(shift)) AS shifts"))
-    probes = (
-        facts.join(history.per_tick(in_use), VERSION, "left")
-        .selectExpr(*facts.columns, f"posexplode_outer(if({point} IS NULL, NULL, shifts)) AS (probe, shift)")
-        .withColumn("block", F.expr(f"{point} >> shift"))
-    )
     holds = f"{point} BETWEEN candidate.record.{bounds[0]} AND candidate.record.{bounds[1]}"
-    answers = lookup(probes, blocks, BLOCK, spread_by=fact_id, condition=holds)
-    # The first probe stays even without an answer, so that unmatched facts keep their row.
-    useful = answers.where("candidate IS NOT NULL OR coalesce(probe, 0) = 0")
-    return _best(useful, facts.columns).select(*facts.columns, "candidate.record.*")
+
+    def resolve(points: DataFrame) -> DataFrame:
+        probes = history.join_per_version(points, in_use).selectExpr(*points.columns, "explode(shifts) AS shift")
+        probes = probes.withColumn("block", F.expr(f"{point} >> shift"))
+        answers = lookup(probes, blocks, BLOCK, "inner", spread_by=point, condition=holds)
+        return _best(answers, points.columns).select(*points.columns, "candidate.record.*")
+
+    return answer_each_once(facts, [*VERSION, point], resolve, fact_id=fact_id, census=census)
 
 
 def file_under_blocks(
@@ -71,7 +72,7 @@ def file_under_blocks(
     )
     typical_bits = "sum(ceil(log2(double(last) - double(first) + 1))) div count(*)"
     cell_sizes = ranked.groupBy(*VERSION).agg(F.expr(f"int(least({typical_bits} + 2, 62)) AS shift"))
-    ranked = ranked.join(history.per_tick(cell_sizes), VERSION).selectExpr(
+    ranked = history.join_per_version(ranked, cell_sizes).selectExpr(
         "*", "first >> shift AS first_cell", "last >> shift AS last_cell"
     )
 

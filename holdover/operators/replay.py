@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdover.frames import collect_small, local_frame
+from holdover.frames import local_frame
 from holdover.functions.clock import tick_of, ticks_elapsed, time_of
 from holdover.functions.paths import is_folder_file, is_top_level, top_folder
 from holdover.operators.history import VERSION, History
@@ -45,12 +45,15 @@ class Replay:
             "entry_id", "chances[0].first_tick AS tick", "feed_id", "chances[0].mtime_ms AS mtime_ms", "1L AS nth"
         )
         again = chances.where("size(chances) > 1")
-        versions = self._distinct_ticks(chances.selectExpr("feed_id", "explode(chances.first_tick) AS tick"))
+        ticks = chances.selectExpr("feed_id", "explode(chances.first_tick)", "size(chances) = 1").distinct().collect()
+        certain = {(feed_id, tick) for feed_id, tick, is_only_chance in ticks if is_only_chance}
+        versions = {(feed_id, tick) for feed_id, tick, _ in ticks}
         while True:
-            admissions = once.unionByName(self._take_chances(again, versions))
-            guessed, versions = versions, self._distinct_ticks(admissions)
+            repeated = self._take_chances(again, versions)
+            taken = repeated.select("feed_id", "tick").distinct().collect()
+            guessed, versions = versions, certain.union(map(tuple, taken))
             if versions == guessed:
-                return admissions
+                return once.unionByName(repeated)
 
     @cached_property
     def timeline(self) -> DataFrame:
@@ -63,7 +66,7 @@ class Replay:
             .where(f"ran_ms < {NEVER}")
         )
         counts = self.admissions.groupBy("feed_id", "tick").agg(F.expr("count(*) AS n"))
-        return ticks.join(self.history.per_tick(counts), ["feed_id", "tick"], "left").selectExpr(
+        return self.history.join_per_tick(ticks, counts, "left").selectExpr(
             "feed_id",
             "tick",
             "ran_ms",
@@ -218,10 +221,6 @@ class Replay:
             .selectExpr("entry_id", "admission.tick", "feed_id", "admission.mtime_ms", "position + 1L AS nth")
         )
 
-    @staticmethod
-    def _distinct_ticks(rows: DataFrame) -> set[tuple[int, int]]:
-        return set(map(tuple, collect_small(rows.select("feed_id", "tick").distinct(), "versions")))
-
 
 def _with_first_seeing(rows: DataFrame, **times: str) -> DataFrame:
     """Add, for each time column, the first tick that runs at or after it, given the ``stops``."""

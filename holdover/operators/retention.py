@@ -39,7 +39,7 @@ def clearable_entries(history: History) -> DataFrame:
                 WHEN verdict != 'filtered' THEN 'rejected'
                 WHEN mtime_ms <= zero_ms + last_tick * slide_ms - horizon_ms THEN 'leftover' END"""
     )
-    due = history.judged.where("tick <= last_tick").join(history.per_tick(released), ["feed_id", "tick"], "left")
+    due = history.join_per_tick(history.judged.where("tick <= last_tick"), released, "left")
     clearable = due.withColumn("reason", reason).where("reason IS NOT NULL")
     return clearable.join(folder_contents(history.entries), ["feed_id", "path"], "left").selectExpr(
         "entry_id",

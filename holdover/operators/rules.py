@@ -3,50 +3,48 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdover.operators.enrichment import answer_each_once
 from holdover.operators.history import VERSION, History
 from holdover.operators.joins import lookup
+from holdover.storage.workspace import materialize
 
 # Stands for a missing quantity, and for a rule that asks for none. It is below every 32-bit value.
 NO_QUANTITY = -(1 << 32)
 
 
-def most_specific_rule(history: History, facts: DataFrame, rules: DataFrame, *, fact_id: str) -> DataFrame:
+def most_specific_rule(
+    history: History, facts: DataFrame, rules: DataFrame, *, fact_id: str, census: DataFrame | None = None
+) -> DataFrame:
     """Replace each fact's ``route`` by the ``prefix`` and ``decision`` of the longest rule that applies.
 
     A rule of the fact's version applies if its ``prefix`` is the route or its leading steps, and
     ``qty`` is at least its ``min_qty``, if it has one. Ties go to the greatest
-    (entry_id, line_no). Equal facts are merged into one row.
+    (entry_id, line_no). Equal facts are merged into one row. ``census`` is as in :func:`lookup`.
 
     A route is cut after each step and the pieces are equi-joined. Only depths at which the
     version has rules are tried, so a very long route costs no more than a short one.
     """
-    usable = rules.where("prefix IS NOT NULL AND decision IS NOT NULL")
-    depths = usable.groupBy(*VERSION).agg(
+    bands = materialize(_quantity_bands(rules.where("prefix IS NOT NULL AND decision IS NOT NULL")), "rule-bands")
+    depths = bands.groupBy(*VERSION).agg(
         F.expr(f"min({_n_steps('prefix')}) AS min_depth"), F.expr(f"max({_n_steps('prefix')}) AS max_depth")
     )
-    probes = (
-        facts.join(history.per_tick(depths), VERSION, "left")
-        .withColumn("max_depth", F.expr(f"least(max_depth, coalesce({_n_steps('route')}, 0))"))
-        .selectExpr("*", "explode_outer(if(min_depth <= max_depth, sequence(min_depth, max_depth), NULL)) AS depth")
-        .selectExpr(
-            *facts.columns,
-            "depth",
-            "depth IS NULL OR depth = min_depth AS is_first",
-            "substring_index(route, '/', depth) AS prefix",
+
+    def resolve(cases: DataFrame) -> DataFrame:
+        probes = (
+            history.join_per_version(cases, depths)
+            .withColumn("max_depth", F.expr(f"least(max_depth, {_n_steps('route')})"))
+            .where("min_depth <= max_depth")
+            .selectExpr(*cases.columns, "explode(sequence(min_depth, max_depth)) AS depth")
+            .withColumn("prefix", F.expr("substring_index(route, '/', depth)"))
         )
-    )
-    answers = lookup(
-        probes.drop("route"),
-        _quantity_bands(usable),
-        [*VERSION, "prefix"],
-        spread_by=fact_id,
-        condition=f"coalesce(qty, {NO_QUANTITY}) >= from_qty AND (coalesce(qty, {NO_QUANTITY}) >= to_qty) IS NOT TRUE",
-    )
-    kept = [name for name in facts.columns if name != "route"]
-    winner = F.expr("max(if(decision IS NULL, NULL, struct(depth, prefix, decision))) AS winner")
-    # The first probe stays even without an answer, so that undecided facts keep their row.
-    decided = answers.where("decision IS NOT NULL OR is_first").groupBy(*kept).agg(winner)
-    return decided.select(*kept, "winner.prefix", "winner.decision")
+        in_band = "quantity >= from_qty AND (quantity >= to_qty) IS NOT TRUE"
+        answers = lookup(probes, bands, [*VERSION, "prefix"], "inner", spread_by="route, quantity", condition=in_band)
+        winners = answers.groupBy(*cases.columns).agg(F.expr("max(struct(depth, prefix, decision)) AS winner"))
+        return winners.select(*cases.columns, "winner.prefix", "winner.decision")
+
+    facts = facts.withColumn("quantity", F.expr(f"coalesce(qty, {NO_QUANTITY})"))
+    decided = answer_each_once(facts, [*VERSION, "route", "quantity"], resolve, fact_id=fact_id, census=census)
+    return decided.drop("route", "quantity")
 
 
 def _n_steps(path: str) -> str:

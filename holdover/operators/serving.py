@@ -4,6 +4,8 @@ Snapshots are measured once per version and the results spread over the ticks af
 idle tick costs one row however large its snapshot is.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from holdover.operators.joins import broadcast_settings
 def measure_versions(history: History, rows: DataFrame, **measures: str) -> DataFrame:
     """:attr:`History.versions` plus SQL aggregates of each version's rows, 0 where it has none."""
     totals = rows.groupBy(*VERSION).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-    measured = history.versions.join(history.per_tick(totals), VERSION, "left")
+    measured = history.join_per_version(history.versions, totals, "left")
     return measured.withColumns({name: F.expr(f"coalesce({name}, 0)") for name in measures})
 
 
@@ -71,13 +73,14 @@ def snapshot_at(
 def bootstrap_periods(history: History, requests: DataFrame) -> DataFrame:
     """How long each feed served nothing before its first admission, and the requests it met."""
     first = history.admitted.groupBy("feed_id").agg(F.expr("min(version) AS first_admitting_tick"))
-    periods = history.feeds.join(history.per_tick(first), "feed_id", "left").withColumn(
+    per_feed = partial(broadcast_settings, like=history.feeds)
+    periods = history.feeds.join(per_feed(first), "feed_id", "left").withColumn(
         "n_bootstrap_ticks", F.expr("coalesce(first_admitting_tick - 1, last_tick)")
     )
     is_early = tick_of("arrived_ms") <= F.col("n_bootstrap_ticks")
-    early = requests.join(history.per_tick(periods), "feed_id").where(is_early)
+    early = requests.join(per_feed(periods), "feed_id").where(is_early)
     met = early.groupBy("feed_id").agg(F.expr("count(DISTINCT request_id) AS n_requests"))
-    return periods.join(history.per_tick(met), "feed_id", "left").selectExpr(
+    return periods.join(per_feed(met), "feed_id", "left").selectExpr(
         "feed_id",
         "n_bootstrap_ticks > 0 AS starts_empty",
         "first_admitting_tick",

@@ -37,20 +37,17 @@ def version_weights(history: History, windows: TickWindows) -> DataFrame:
     return ticks.groupBy(*VERSION, "end_tick").agg(F.expr("count(*) AS weight"))
 
 
-def summarize_snapshots(weights: DataFrame, keyed: DataFrame, key: str, value: str) -> DataFrame:
+def summarize_snapshots(weighted: DataFrame, key: str, value: str) -> DataFrame:
     """Per window and key: the ticks that emitted it, and its value's minimum, maximum and mean.
 
-    A carried snapshot is weighted by its ticks instead of being repeated for each of them.
+    ``weighted`` is keyed snapshots joined to their :func:`version_weights`, so a carried snapshot is
+    weighted by its ticks instead of being repeated for each of them.
     """
-    return (
-        keyed.join(weights, VERSION)
-        .groupBy("feed_id", "end_tick", key)
-        .agg(
-            F.expr("sum(weight) AS n_ticks"),
-            F.expr(f"min({value}) AS min_{value}"),
-            F.expr(f"max({value}) AS max_{value}"),
-            F.expr(f"double(sum({value} * weight)) / sum(if({value} IS NULL, NULL, weight)) AS avg_{value}"),
-        )
+    return weighted.groupBy("feed_id", "end_tick", key).agg(
+        F.expr("sum(weight) AS n_ticks"),
+        F.expr(f"min({value}) AS min_{value}"),
+        F.expr(f"max({value}) AS max_{value}"),
+        F.expr(f"double(sum({value} * weight)) / sum(if({value} IS NULL, NULL, weight)) AS avg_{value}"),
     )
 
 

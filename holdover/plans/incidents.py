@@ -28,7 +28,7 @@ def replay_with_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     per_file = tables.read("price_rows").groupBy("entry_id").agg(*totals)
     served = Replay(history, tables.read("entry_changes"), tables.read("outages")).served(per_file)
     planned = history.timeline.selectExpr("feed_id", "tick", "version AS planned_version")
-    return served.join(history.per_tick(planned), ["feed_id", "tick"])
+    return history.join_per_tick(served, planned)
 
 
 def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +40,10 @@ def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = PriceFeeds(spark, data_dir)
     history, tables = prices.history, prices.tables
     replay = Replay(history, tables.read("entry_changes"), tables.read("outages"))
-    served = history.per_tick(replay.timeline.selectExpr("feed_id", "tick", "version AS served_version"))
+    served = replay.timeline.selectExpr("feed_id", "tick", "version AS served_version")
     planned = history.in_force(prices.deliveries).withColumnRenamed("version", "planned_version")
     pair = ["feed_id", "planned_version", "served_version"]
-    requests = planned.join(served, ["feed_id", "tick"]).select(*pair, "request_id", "sku", "qty").distinct()
+    requests = history.join_per_tick(planned, served).select(*pair, "request_id", "sku", "qty").distinct()
     sides = {
         "planned": prices.by_sku("price"),
         "served": last_per_key(replay.snapshots(prices.records), "sku", ["price"]),

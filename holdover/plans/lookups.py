@@ -12,6 +12,7 @@ from holdover.operators.ranges import narrowest_range
 from holdover.operators.rules import most_specific_rule
 from holdover.plans.prices import PriceFeeds
 from holdover.sources.tables import Tables
+from holdover.storage.workspace import materialize
 
 COMPARISON_HOURS = (6, 12, 18, 24)
 
@@ -60,13 +61,14 @@ def last_known_price_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests whose sku was not in the list in force: withdrawn, not yet published, or unknown."""
     prices = PriceFeeds(spark, data_dir)
+    listed = materialize(prices.snapshots.select(*VERSION, "sku").distinct(), "listed-skus")
     found = enrichment.nearest_records(
-        prices.history, prices.requests("sku"), prices.by_sku(), "sku", fact_id="request_id", census=prices.asked_skus
+        prices.history, prices.requests("sku"), listed.dropna(), "sku", fact_id="request_id", census=prices.asked_skus
     )
-    filled = prices.history.per_tick(prices.snapshots.selectExpr(*VERSION, "true AS has_records").distinct())
+    filled = listed.selectExpr(*VERSION, "true AS has_records").distinct()
     return (
-        found.where("last_held.version IS DISTINCT FROM version")
-        .join(filled, VERSION, "left")
+        prices.history.join_per_version(found, filled, "left")
+        .where("last_held.version IS DISTINCT FROM version")
         .selectExpr(
             "request_id",
             *VERSION,
@@ -111,26 +113,28 @@ def unused_snapshot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def range_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrowest range, and its area, that holds each request's address in every range feed."""
     tables = Tables(spark, data_dir)
-    history = tables.history("ranges")
+    history = tables.history("ranges").pinned(manifest=True)
     requests = _requests_for_each_feed(tables, history, "address")
     ranges, bounds = history.snapshots(tables.read("range_rows")), ("first_address", "last_address")
-    found = narrowest_range(history, requests, ranges, "address", bounds, ["area"], fact_id="request_id")
+    asked = tables.read("requests").select("address")
+    found = narrowest_range(history, requests, ranges, "address", bounds, ["area"], fact_id="request_id", census=asked)
     return found.drop("address").withColumnRenamed("feed_id", "range_feed_id")
 
 
 def prefix_rule_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision of the most specific rule that applies to each request, in every rule feed."""
     tables = Tables(spark, data_dir)
-    history = tables.history("rules")
+    history = tables.history("rules").pinned(manifest=True)
     requests = _requests_for_each_feed(tables, history, "route", "qty")
-    decided = most_specific_rule(history, requests, history.snapshots(tables.read("rule_rows")), fact_id="request_id")
+    rules, asked = history.snapshots(tables.read("rule_rows")), tables.read("requests").select("route")
+    decided = most_specific_rule(history, requests, rules, fact_id="request_id", census=asked)
     return decided.drop("qty").withColumnRenamed("feed_id", "rule_feed_id")
 
 
 def join_two_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """At each tick of each price list, how many of its skus each block list was blocking."""
     prices = PriceFeeds(spark, data_dir)
-    lists = prices.tables.history("blocklist")
+    lists = prices.tables.history("blocklist").pinned()
     blocked = list_items(prices.tables.lines(lists)).withColumnRenamed("value", "sku")
     return alignment.shared_keys_per_tick(prices.history, prices.snapshots, lists, blocked, "sku").selectExpr(
         "feed_id",

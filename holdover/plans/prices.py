@@ -13,7 +13,7 @@ class PriceFeeds:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.tables = Tables(spark, data_dir)
-        self.history = self.tables.history("prices")
+        self.history = self.tables.history("prices").pinned(manifest=True)
 
     @cached_property
     def records(self) -> DataFrame:

@@ -55,12 +55,11 @@ def compact_snapshot_store(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def replace_on_arrival(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep a serving table equal to each price feed's newest snapshot, refreshing it three times."""
+    """Keep a serving table equal to each price feed's newest snapshot, replacing it version by version."""
     prices = PriceFeeds(spark, data_dir)
     records = prices.records.select("entry_id", "line_no", "sku", "category", "price")
     table = ServingTable(spark, output or work_folder(spark, "serving"))
-    for history in scheduled_runs(prices.history, 3):
-        table.refresh(history, records)
+    table.follow(prices.history, records)
     return table.read().select(*VERSION, *records.columns)
 
 

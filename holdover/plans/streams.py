@@ -27,6 +27,7 @@ from holdover.streaming.pricing import (
     TopSkus,
 )
 from holdover.streaming.scoring import AcceptanceScores, SuppliedModelScores
+from holdover.streaming.valuation import PositionValues
 
 RETRY_PATIENCE_TICKS = 8
 RETRAINING_TIMES = tuple(datetime(2024, 3, 4, hour, tzinfo=UTC) for hour in (6, 10, 17))
@@ -63,6 +64,11 @@ def running_units_per_version_stream(spark: SparkSession, data_dir: str, output:
     return UnitsPerVersion(Tables(spark, data_dir), output or work_folder(spark, "units")).drain().result()
 
 
+def revalue_totals_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """At every tick, the value of all units requested so far at the list in force, and what a new list changed."""
+    return PositionValues(Tables(spark, data_dir), output or work_folder(spark, "positions")).drain().result()
+
+
 def retry_unmatched_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Requests for unlisted skus, each priced if a version brought its sku within eight ticks."""
     job = ParkedRequests(Tables(spark, data_dir), output or work_folder(spark, "parked"), RETRY_PATIENCE_TICKS)

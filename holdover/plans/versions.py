@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdover.frames import explode_longs
 from holdover.operators import retention, serving
+from holdover.plans.prices import PriceFeeds
 from holdover.sources.tables import Tables
 
 AS_OF_MINUTES = (5, 360, 730, 1_080)
@@ -21,11 +22,10 @@ def version_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and total of the price list in force at every tick; idle ticks repeat the last list."""
-    tables = Tables(spark, data_dir)
-    history = tables.history("prices")
+    prices = PriceFeeds(spark, data_dir)
     versions = serving.measure_versions(
-        history,
-        history.snapshots(tables.read("price_rows")),
+        prices.history,
+        prices.snapshots,
         n_rows="count(*)",
         n_skus="count(DISTINCT sku)",
         total_price="cast(sum(price) AS decimal(38, 2))",
@@ -37,18 +37,17 @@ def carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each tick of the price feeds, which entries were new and how many records were served."""
-    tables = Tables(spark, data_dir)
-    return serving.tick_report(tables.history("prices"), tables.read("price_rows"))
+    prices = PriceFeeds(spark, data_dir)
+    return serving.tick_report(prices.history, prices.records)
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price records that each feed was serving at four times, in minutes from its clock's origin."""
-    tables = Tables(spark, data_dir)
-    history = tables.history("prices")
-    moments = history.feeds.withColumn("as_of_minutes", explode_longs(AS_OF_MINUTES)).selectExpr(
+    prices = PriceFeeds(spark, data_dir)
+    moments = prices.history.feeds.withColumn("as_of_minutes", explode_longs(AS_OF_MINUTES)).selectExpr(
         "feed_id", "as_of_minutes", "zero_ms + 60000 * as_of_minutes AS at_ms"
     )
-    return serving.snapshots_at(history, tables.read("price_rows"), moments).select(
+    return serving.snapshots_at(prices.history, prices.records, moments).select(
         "as_of_minutes", "feed_id", "tick", "version", "entry_id", "line_no", "sku", "price"
     )
 

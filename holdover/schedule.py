@@ -31,6 +31,10 @@ class Clock:
     def ticks_elapsed(self, time_ms: int) -> int:
         return max(0, (time_ms - self.zero_ms) // self.slide_ms)
 
+    def tick_of(self, time_ms: int) -> int:
+        """The first tick at or after a time."""
+        return self.ticks_elapsed(time_ms - 1) + 1
+
     def columns(self, last_tick: int) -> dict[str, Column]:
         """The clock as the constant columns that the admission rules read."""
         values = {
@@ -75,11 +79,14 @@ class Schedule:
         new_files_only = settings.get("spark.holdover.newFilesOnly", "true").lower()
         if new_files_only not in ("true", "false"):
             raise ValueError("spark.holdover.newFilesOnly must be true or false")
+        start_ms, zero_ms = settings.get("spark.holdover.startMs"), settings.get("spark.holdover.zeroMs")
         return cls(
             slide_ms=duration_ms(settings["spark.holdover.interval"]),
             remember_s=duration_ms(settings.get("spark.holdover.minRememberDuration", shared)) // 1000,
             new_files_only=new_files_only == "true",
             window_ticks=int(settings.get("spark.holdover.windowTicks", "0")),
+            start_ms=None if start_ms is None else int(start_ms),
+            zero_ms=None if zero_ms is None else int(zero_ms),
         )
 
     @classmethod

@@ -11,8 +11,8 @@ from holdover.operators.history import VERSION, History
 from holdover.operators.joins import broadcast_settings
 from holdover.parallel import in_parallel
 from holdover.schedule import Schedule
-from holdover.sources.formats import KeyValueText
-from holdover.sources.listing import list_directories, list_directory, lister_for
+from holdover.sources.formats import KeyValueText, TextLines
+from holdover.sources.listing import list_directories, lister_for, one_directory
 from holdover.sources.tables import SCHEMAS
 from holdover.storage.filesystem import FileSystem
 from holdover.storage.workspace import materialize
@@ -31,32 +31,43 @@ def directory_history(
     location = FileSystem(spark, directory).qualified(directory)
     if arrivals is None:
         arrivals = local_frame(spark, [], "path string, visible_ms long")
-    entries = materialize(_entries(spark, location, arrivals), "entries")
+    only_feed = {"feed_id": F.lit(1).cast("long")}
+    entries = _entries(one_directory(spark, location).withColumns(only_feed), arrivals.withColumns(only_feed), location)
     clock = schedule.clock(schedule.start_ms)
     newest_ms = entries.selectExpr(f"coalesce(max(greatest(mtime_ms, visible_ms)), {clock.zero_ms})").first()[0]
-    feed = (1, location, "files", clock.zero_ms, clock.slide_ms, clock.ticks_elapsed(newest_ms - 1) + 1)
+    feed = (1, location, "files", clock.zero_ms, clock.slide_ms, clock.tick_of(newest_ms))
     settings = (schedule.start_ms, schedule.new_files_only, schedule.remember_s, None, None, None)
     return History(local_frame(spark, [feed + settings], SCHEMAS["feeds"]), entries)
 
 
-def feed_directories(history: History, root: str | None = None) -> DataFrame:
+def listed_history(feeds: DataFrame, root: str, arrivals: DataFrame) -> History:
+    """The history of the feeds' directories below ``root``, up to each feed's ``last_tick``.
+
+    Names and modification times come from the file system. ``arrivals`` is a log of ``feed_id``,
+    ``path`` and ``visible_ms``; an entry that it lacks showed up at its modification time.
+    """
+    location = FileSystem(feeds.sparkSession, root).qualified(root)
+    return History(feeds, _entries(feed_directories(feeds, location), arrivals, location))
+
+
+def feed_directories(feeds: DataFrame, root: str | None = None) -> DataFrame:
     """Each ``feed_id`` with its absolute ``directory``.
 
     ``root`` is the folder that the feeds' ``watched_dir`` is relative to, if it is not absolute.
     """
-    prefix = "" if root is None else FileSystem(history.feeds.sparkSession, root).qualified(root) + "/"
-    return history.feeds.select("feed_id", F.concat(F.lit(prefix), "watched_dir").alias("directory"))
+    prefix = "" if root is None else FileSystem(feeds.sparkSession, root).qualified(root) + "/"
+    return feeds.select("feed_id", F.concat(F.lit(prefix), "watched_dir").alias("directory"))
 
 
 def list_feeds(history: History, root: str) -> DataFrame:
     """The top-level entries that are now in the feeds' directories, with nothing filtered out."""
     location = FileSystem(history.feeds.sparkSession, root).qualified(root)
-    return list_directories(feed_directories(history, location), lister_for(location)).drop("directory")
+    return list_directories(feed_directories(history.feeds, location), lister_for(location)).drop("directory")
 
 
 def version_files(history: History, root: str | None = None) -> DataFrame:
     """The manifest with each file's ``directory``, ready for a record format."""
-    return history.manifest.join(broadcast_settings(feed_directories(history, root)), "feed_id")
+    return history.manifest.join(broadcast_settings(feed_directories(history.feeds, root)), "feed_id")
 
 
 def read_pairs(history: History, root: str | None = None) -> DataFrame:
@@ -76,20 +87,35 @@ def read_pairs(history: History, root: str | None = None) -> DataFrame:
     return reduce(DataFrame.unionByName, in_parallel(spark, scans), nothing)
 
 
-def _entries(spark: SparkSession, location: str, arrivals: DataFrame) -> DataFrame:
-    """The entries of a directory and of the folders directly in it."""
-    top = materialize(list_directory(spark, location), "listing")
-    folders = top.where("is_dir").selectExpr("path AS folder")
-    folders = folders.withColumn("directory", F.concat(F.lit(f"{location}/"), "folder"))
-    inside = list_directories(folders, lister_for(location)).withColumn("path", F.expr("folder || '/' || path"))
-    first_seen = arrivals.groupBy("path").agg(F.expr("min(visible_ms) AS visible_ms"))
-    listed = top.unionByName(inside.select(*top.columns)).join(first_seen, "path", "left")
-    return listed.selectExpr(
-        "xxhash64(path) AS entry_id",
-        "1L AS feed_id",
+def read_lines(history: History, root: str | None = None) -> DataFrame:
+    """Each line's ``value``, with its version, that version's ``until_tick`` and its file's ``path`` and ``mtime_ms``.
+
+    A file without lines, and a version without files, has one row in which the rest is null.
+    """
+    history = history.pinned(manifest=True)
+    lines = TextLines().read(version_files(history, root), keep=[*VERSION, "path", "mtime_ms"])
+    file = [*VERSION, "path"]
+    files = history.versions.select(*VERSION).join(history.manifest.select(*file, "mtime_ms"), VERSION, "left")
+    silent = files.join(lines.select(*file).distinct(), file, "left_anti")
+    rows = history.with_version(lines.unionByName(silent, allowMissingColumns=True), "until_tick")
+    return rows.select(*VERSION, "until_tick", "path", "mtime_ms", "value")
+
+
+def _entries(directories: DataFrame, arrivals: DataFrame, location: str) -> DataFrame:
+    """The entries of directories on the file system of ``location``, and of the folders directly in them."""
+    lister = lister_for(location)
+    top = materialize(list_directories(directories, lister), "listing")
+    folders = top.where("is_dir").selectExpr("feed_id", "path AS folder", "directory || '/' || path AS directory")
+    inside = list_directories(folders, lister).withColumn("path", F.expr("folder || '/' || path"))
+    first_seen = arrivals.groupBy("feed_id", "path").agg(F.expr("min(visible_ms) AS visible_ms"))
+    listed = top.unionByName(inside.select(*top.columns)).join(first_seen, ["feed_id", "path"], "left")
+    entries = listed.selectExpr(
+        "xxhash64(feed_id, path) AS entry_id",
+        "feed_id",
         "path",
         "is_dir",
         "mtime_ms",
         "coalesce(visible_ms, mtime_ms) AS visible_ms",
         "length",
     )
+    return materialize(entries, "entries")

@@ -1,9 +1,9 @@
 """Listing real directories into DataFrames, without opening any file.
 
 Spark's ``binaryFile`` source leaves out folders, hidden names and zero-byte files, all of which
-matter here. So directories are listed by executor tasks, many directories in parallel. A single
-directory cannot be split; for one that is too large to list on every tick, follow its arrival
-notices with :class:`holdover.streaming.arrivals.VersionLog` instead.
+matter here. So mounted directories are listed by executor tasks, many in parallel, and all others
+with the application's Hadoop configuration. A single directory cannot be split; for one that is too
+large to list on every tick, follow its notices with :class:`holdover.streaming.arrivals.VersionLog`.
 """
 
 import itertools
@@ -56,9 +56,20 @@ def one_directory(spark: SparkSession, location: str) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.lit(location).alias("directory"))
 
 
-def lister_for(location: str) -> Lister:
-    """The best way to list a location that has a scheme."""
-    return list_on_executors if location.partition(":")[0] in ARROW_SCHEMES else list_through_hadoop
+def lister_for(location: str, client: str = "hadoop") -> Lister:
+    """The way to list a location that has a scheme. Mounted paths need no client.
+
+    The ``hadoop`` client has the endpoints and credentials with which the files are also read. The
+    faster ``arrow`` client has those of each machine's environment, and fails here if it cannot be created.
+    """
+    if client not in ("hadoop", "arrow"):
+        raise ValueError(f"the listing client must be hadoop or arrow, not {client}")
+    if location.startswith("file:"):
+        return list_on_executors
+    if client == "hadoop":
+        return list_through_hadoop
+    _arrow_location(location)
+    return list_on_executors
 
 
 def list_on_executors(directories: DataFrame) -> DataFrame:
@@ -108,7 +119,7 @@ def _listing_pages(
             try:
                 for page in itertools.batched(entries(directory), PAGE_ENTRIES):
                     yield _page(batch, row, [(*entry, None) for entry in page])
-            except OSError as error:
+            except Exception as error:
                 yield _page(batch, row, [(None, None, None, None, f"cannot list {directory}: {error}")])
 
 
@@ -120,22 +131,28 @@ def _page(batch: pa.RecordBatch, row: int, listed: list[tuple]) -> pa.RecordBatc
 
 
 def _task_entries(directory: str) -> Iterator[Entry]:
-    """Hadoop writes paths unescaped, so only the scheme and authority may be parsed as a URI."""
     if directory.startswith(("/", "file:")):
         return _mounted_entries("/" + directory.removeprefix("file:").lstrip("/"))
+    return _arrow_entries(*_arrow_location(directory))
+
+
+def _arrow_location(directory: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Hadoop writes paths unescaped, so only the scheme and authority may be parsed as a URI."""
     scheme, _, rest = directory.partition("://")
+    if scheme not in ARROW_SCHEMES:
+        raise ValueError(f"Arrow has no client for {directory}")
     authority, _, path = rest.partition("/")
     store, root = pyarrow.fs.FileSystem.from_uri(f"{ARROW_SCHEMES[scheme]}://{authority}/")
-    return _arrow_entries(store, f"{root.rstrip('/')}/{path}")
+    return store, f"{root.rstrip('/')}/{path}"
 
 
 def _mounted_entries(path: str) -> Iterator[Entry]:
     with os.scandir(path) as listing:
         for entry in listing:
-            # A producer may rename its draft between the listing and this call.
-            with suppress(FileNotFoundError):
-                status, is_dir = entry.stat(), entry.is_dir()
-                yield entry.name, is_dir, status.st_mtime_ns // 1_000_000, 0 if is_dir else status.st_size
+            # A draft may be renamed before this call, and Spark could not open a name that is not UTF-8.
+            with suppress(FileNotFoundError, UnicodeDecodeError):
+                name, status, is_dir = os.fsencode(entry.name).decode(), entry.stat(), entry.is_dir()
+                yield name, is_dir, status.st_mtime_ns // 1_000_000, 0 if is_dir else status.st_size
 
 
 def _arrow_entries(store: pyarrow.fs.FileSystem, path: str) -> Iterator[Entry]:

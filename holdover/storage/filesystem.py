@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 # Schemes on which an upload is atomic and a rename is not.
 OBJECT_STORES = {"gs", "s3", "s3a"}
 
+# The folders that this run of the application has made. Nothing else is ever removed.
+MADE_IN_THIS_RUN: set[str] = set()
+
 
 def escape_glob(location: str) -> str:
     """Quote a literal path for Spark's readers, which take every path as a glob pattern."""
@@ -30,7 +33,6 @@ class FileSystem:
         # The checksummed view of a local disk hides and adds ".crc" files.
         checksummed = is_instance_of(self._gateway, store, "org.apache.hadoop.fs.ChecksumFileSystem")
         self._store = store.getRawFileSystem() if checksummed else store
-        self._made: set[str] = set()
 
     def qualified(self, location: str) -> str:
         """The absolute form of a location, with its scheme."""
@@ -50,9 +52,17 @@ class FileSystem:
         pages = self._store.listStatusIterator(self._path(folder))
         while pages.hasNext():
             entry = pages.next()
-            is_dir = entry.isDirectory()
-            length = 0 if is_dir else entry.getLen()
-            yield entry.getPath().getName(), is_dir, entry.getModificationTime(), length
+            name, is_dir = entry.getPath().getName(), entry.isDirectory()
+            if is_dir and self._scheme in OBJECT_STORES:
+                # A folder of an object store has no time of its own, and is as new as its newest object.
+                mtime_ms = max((mtime_ms for _, _, mtime_ms, _ in self.entries(f"{folder}/{name}")), default=0)
+            else:
+                mtime_ms = entry.getModificationTime()
+            yield name, is_dir, mtime_ms, 0 if is_dir else entry.getLen()
+
+    def size(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._store.getContentSummary(self._path(folder)).getLength()
 
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The paths below a folder that match a pattern, relative to that folder."""
@@ -66,6 +76,7 @@ class FileSystem:
             raise FileExistsError(target)
         if not self._store.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
+        MADE_IN_THIS_RUN.discard(source)
 
     def read_json(self, location: str) -> Any:
         """The document that :meth:`write_json` stored, or None if there is none yet."""
@@ -96,7 +107,7 @@ class FileSystem:
     def new_folder(self, parent: str, prefix: str = "") -> str:
         """An unused folder name below ``parent``. Only such folders can be discarded again."""
         folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
-        self._made.add(folder)
+        MADE_IN_THIS_RUN.add(folder)
         return folder
 
     def discard(self, folder: str, inside: str = "") -> bool:
@@ -104,11 +115,11 @@ class FileSystem:
 
         Any other path is left alone, so nothing that existed before this run can be lost.
         """
-        if folder not in self._made:
+        if folder not in MADE_IN_THIS_RUN:
             return False
         self._store.delete(self._path(f"{folder}/{inside}"), True)
         if not inside:
-            self._made.remove(folder)
+            MADE_IN_THIS_RUN.remove(folder)
         return True
 
     def _write(self, path: JavaObject, document: Any) -> None:

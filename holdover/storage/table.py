@@ -10,7 +10,7 @@ from holdover.frames import as_schema, local_frame
 from holdover.storage.filesystem import FileSystem, escape_glob
 
 Part = Mapping[str, Any]
-"""One folder of a table: its partition values, the tags it was written with, and ``folder``."""
+"""One folder of a table: its partition values or else ``n_bytes``, the tags it was written with, and ``folder``."""
 
 PartFilter = Callable[[Part], bool]
 
@@ -96,7 +96,7 @@ class StoredTable:
         self._files.write_json(f"{self.path}/_index.json", index)
 
     def vacuum(self) -> list[str]:
-        """Delete the dropped folders that this object wrote, and return those of earlier runs.
+        """Delete the dropped folders that this application run wrote, and return those of earlier runs.
 
         Call it once readers of the previous state are done. The returned folders are no longer
         part of the table; clearing them is left to whoever owns the storage.
@@ -122,7 +122,7 @@ class StoredTable:
         write = target.rpartition("/")[2]
         if not self._partition_by:
             rows.write.parquet(target)
-            return [{"folder": write}]
+            return [{"folder": write, "n_bytes": self._files.size(target)}]
         rows.write.partitionBy(*self._partition_by).parquet(target)
         parts = []
         for inside in self._files.glob(target, "/".join(f"{name}=*" for name in self._partition_by)):

@@ -13,7 +13,8 @@ from holdover.operators.keyed import last_per_key
 from holdover.operators.windows import TickWindows, summarize_snapshots, version_weights
 from holdover.sources.tables import SCHEMAS, Tables
 from holdover.storage.table import every_part
-from holdover.streaming.batches import Batch, StreamJob
+from holdover.streaming.batches import Batch
+from holdover.streaming.feeds import Feeds, StreamJob
 
 
 class NoticeJob(StreamJob):
@@ -21,11 +22,14 @@ class NoticeJob(StreamJob):
 
     source = "dir_entries"
     time_column = "visible_ms"
-    unique_by = "entry_id"
+    kinds = ()
+    # A file inside a folder goes with the folder, whatever its own times.
+    due_ms = "if(contains(path, '/'), zero_ms, greatest(mtime_ms, visible_ms))"
+    unique_by = ("entry_id",)
     columns = ("entry_id", "feed_id", "path", "is_dir", "mtime_ms", "visible_ms", "length")
 
-    def history_of(self, notices: DataFrame, *kinds: str) -> History:
-        return replace(self.tables.history(*kinds), entries=notices)
+    def history_of(self, notices: DataFrame, clocks: Feeds) -> History:
+        return replace(self.history(clocks, *self.kinds), entries=notices)
 
 
 class VersionLog(NoticeJob):
@@ -43,7 +47,7 @@ class VersionLog(NoticeJob):
         )
 
     def process(self, batch: Batch) -> None:
-        admitted = self.history_of(batch.rows).admitted
+        admitted = self.history_of(batch.rows, batch.clocks).admitted
         batch.commit(self._folders, _folder_news(batch.rows, admitted))
         top_level = admitted.selectExpr(
             *VERSION,
@@ -83,6 +87,8 @@ class SnapshotWindows(NoticeJob):
     needs. Call it once the notices up to that tick have been drained.
     """
 
+    kinds = ("prices",)
+
     def __init__(self, tables: Tables, folder: str, windows: TickWindows):
         super().__init__(tables, folder)
         self._windows = windows
@@ -90,23 +96,24 @@ class SnapshotWindows(NoticeJob):
         self._output = self.table("windows")
 
     def process(self, batch: Batch) -> None:
-        history = self.history_of(batch.rows, "prices")
+        history = self.history_of(batch.rows, batch.clocks)
         in_folders = history.with_clock(batch.rows.where(is_folder_file()))
         batch.commit(self.retained, history.admitted.select(*self.columns).union(in_folders.select(*self.columns)))
 
     def close_windows(self) -> DataFrame:
         """Emit the windows that have ended since the last call, and return all emitted so far."""
-        history = self.history_of(self.retained.read(), "prices").pinned()
+        clocks = self.settle()
+        history = self.history_of(self.retained.read(), clocks)
         weights = after_finished(history, version_weights(history, self._windows), self._output, "end_tick")
-        due = history.per_tick(weights, self._windows.length)
         prices = last_per_key(history.snapshots(self.tables.read("price_rows")), "sku", ["price"])
         marks = tick_marks(unfinished(history, self._output).items())
-        self._output.commit(summarize_snapshots(due, prices, "sku", "price"), marks=marks)
+        weighted = history.join_per_tick(prices, weights, on=VERSION, copies=self._windows.length)
+        self._output.commit(summarize_snapshots(weighted, "sku", "price"), marks=marks)
         self._release(history, history.versions.where(F.col("next_version") <= self._windows.first_open_tick()))
         return self._output.read()
 
     def _release(self, history: History, released: DataFrame) -> None:
-        gone = history.admitted.join(history.per_tick(released.select(*VERSION)), VERSION, "left_semi")
+        gone = history.join_per_version(history.admitted, released.select(*VERSION), "left_semi")
         names = gone.selectExpr("feed_id", "path AS top", "true AS is_released")
         notices = history.entries.withColumn("top", top_folder())
         notices = lookup(notices, names, ["feed_id", "top"], spread_by="entry_id")

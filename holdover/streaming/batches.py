@@ -1,22 +1,34 @@
-"""The parts that all stream jobs share: exactly-once batches, and recognising repeated deliveries.
+"""The parts that all stream jobs share: exactly-once batches, repeated deliveries and early rows.
 
 Each job runs in ``foreachBatch``, because a stream-static join never sees files that are added
 to its static side. State is kept in Parquet and not in a state store. Without a watermark a
 state store would hold every id in executor memory, and a watermark would drop late rows.
 """
 
+import logging
 import math
+import threading
+import time
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from typing import Self
+from dataclasses import dataclass
+from typing import Any, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from holdover.sources.tables import Tables
-from holdover.storage.table import PartFilter, StoredTable
+from holdover.frames import local_frame
+from holdover.storage.table import Part, PartFilter, StoredTable, every_part
+
+log = logging.getLogger(__name__)
+
+# So many parts of about one size are merged, until they are large. Those below the small size count as equal.
+PARTS_PER_MERGE = 8
+SMALL_PART_BYTES = 1 << 20
+LARGE_PART_BYTES = 1 << 30
 
 
 def start_batches(
@@ -29,78 +41,186 @@ def start_batches(
 
 @dataclass(frozen=True)
 class Batch:
-    """The rows of one micro-batch, and the span of their times."""
+    """Some rows, the span of their times (None if there are none), and the clocks as they stood then.
+
+    What a ``provisional`` batch writes to a table is taken out again by the next batch that writes to it.
+    """
 
     id: int
     rows: DataFrame
-    first_ms: int
-    last_ms: int
+    first_ms: int | None
+    last_ms: int | None
+    clocks: Any
+    provisional: bool = False
 
     def is_in(self, table: StoredTable) -> bool:
         """Whether an earlier attempt at this batch has already been committed to a table."""
         return table.marks.get("batch", -1) >= self.id
 
-    def commit(self, table: StoredTable, rows: DataFrame, drop: PartFilter | None = None) -> None:
+    def commit(self, table: StoredTable, rows: DataFrame, drop: PartFilter | None = None, **marks: Any) -> None:
         """Write this batch's share of a table, unless an earlier attempt did."""
+
+        def replaced(part: Part) -> bool:
+            return part.get("provisional") or (drop is not None and drop(part))
+
         if not self.is_in(table):
             # What the previous batch replaced has stayed readable until now.
             table.vacuum()
+            _merge_small_parts(table)
             tags = {"batch": self.id, "first_ms": self.first_ms, "last_ms": self.last_ms}
-            table.commit(rows, drop=drop, tags=tags, marks={"batch": self.id})
+            marks["batch"] = self.id
+            table.commit(rows, drop=replaced, tags={**tags, "provisional": self.provisional}, marks=marks)
+
 
+class ClockedJob(ABC):
+    """A stream job whose rows wait for their tick. All its state is below ``folder``, from which it resumes.
 
-class StreamJob(ABC):
-    """A job that follows one of the tables as a stream, and keeps all its state below ``folder``.
+    A *step* takes the new rows and those that were waiting, and stores which of them are due by the
+    clocks. Only then does it process them, so a step that crashes is repeated with the very same rows
+    and clocks. A step runs for each micro-batch, and whenever :meth:`settle` finds that a clock has moved.
 
-    Creating the job again on the same folder resumes it. Subclasses name the ``columns`` they
-    use. If ``unique_by`` is set, repeated deliveries of a row reach :meth:`process` only once.
-    That takes a stored copy of all rows so far, unless ``max_disorder_ms`` promises how far the
-    stream can go back in time; batches older than that are then forgotten.
+    With ``unique_by``, repeated deliveries of a row reach :meth:`process` only once. That takes the ids
+    of all rows so far, unless ``max_disorder_ms`` promises how far the stream can go back in time.
+    Older ids are then forgotten, and a row that breaks the promise stops the job.
+
+    A job that ``follows_clocks`` also processes the steps in which no row is due. One that
+    ``previews_early_rows`` also gets the waiting rows after each step, as a provisional batch.
     """
 
-    source = "requests"
     time_column = "arrived_ms"
-    unique_by: str | None = "request_id"
+    unique_by: Sequence[str] = ()
     max_disorder_ms: float = math.inf
-    columns: Sequence[str]
+    follows_clocks = False
+    previews_early_rows = False
 
-    def __init__(self, tables: Tables, folder: str):
-        self.tables = tables
-        self.spark = tables.spark
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+        self.spark = spark
         self.folder = folder
+        self._schema = schema
+        self._inbox = self.table("inbox", partition_by=["is_due"])
         self._delivered = self.table("delivered")
+        self._stepping = threading.Lock()
+
+    @abstractmethod
+    def read_clocks(self) -> Any:
+        """How far the clocks have run by now, as JSON values."""
+
+    @abstractmethod
+    def mark_due(self, rows: DataFrame, clocks: Any) -> DataFrame:
+        """Add ``is_due``, and leave out the rows that are none of this job's business."""
 
     @abstractmethod
     def process(self, batch: Batch) -> None:
-        """Handle one non-empty batch. It may be repeated after a crash; write with :meth:`Batch.commit`."""
+        """Handle one batch. It may be repeated after a crash; write with :meth:`Batch.commit`."""
+
+    def receive(self, rows: DataFrame, clocks: Any) -> DataFrame:
+        """The form in which new rows wait and are processed."""
+        return rows
 
-    def start(self, stream: DataFrame | None = None, **trigger) -> StreamingQuery:
-        """Start on the job's table, or on any other stream with the same columns."""
-        rows = self.tables.stream(self.source) if stream is None else stream
-        return start_batches(rows.select(*self.columns), self._on_batch, f"{self.folder}/checkpoint", **trigger)
+    def start(self, stream: DataFrame, settle_every_s: float | None = 30, **trigger) -> StreamingQuery:
+        """Follow a stream. Spark runs no batch while that is idle, so a timer also calls :meth:`settle`."""
+        rows = stream.select(*self._schema.names)
+        query = start_batches(rows, self._on_batch, f"{self.folder}/checkpoint", **trigger)
+        if settle_every_s is not None:
+            threading.Thread(target=self._keep_settling, args=(query, settle_every_s), daemon=True).start()
+        return query
 
     def drain(self, stream: DataFrame | None = None) -> Self:
-        """Process all that has arrived so far, and stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        """Process all that has arrived and is due so far, and stop."""
+        self.start(stream, settle_every_s=None, availableNow=True).awaitTermination()
+        self.settle()
         return self
 
+    def settle(self) -> Any:
+        """Run a step if the clocks have moved since the last one, and return them."""
+        with self._stepping:
+            self._finish_step()
+            clocks = self.read_clocks()
+            if clocks != self._inbox.marks.get("clocks"):
+                self._step(local_frame(self.spark, [], self._schema), clocks)
+            return clocks
+
+    def early_rows(self) -> DataFrame:
+        """The rows that the last step left waiting for their tick."""
+        return self._inbox.read(lambda part: not part["is_due"]).drop("is_due")
+
     def table(self, name: str, schema: str | None = None, partition_by: Sequence[str] = ()) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", partition_by, schema)
 
-    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        first_ms, last_ms = rows.selectExpr(f"min({self.time_column})", f"max({self.time_column})").first()
-        if first_ms is not None:
-            batch = Batch(batch_id, rows, first_ms, last_ms)
-            self.process(batch if self.unique_by is None else self._first_deliveries(batch))
+    def _keep_settling(self, query: StreamingQuery, period_s: float) -> None:
+        time.sleep(period_s)
+        while query.isActive:
+            try:
+                self.settle()
+            except Exception:
+                log.exception("a step of %s failed, and will be repeated", self.folder)
+            time.sleep(period_s)
 
-    def _first_deliveries(self, batch: Batch) -> Batch:
+    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
+        with self._stepping:
+            self._finish_step()
+            if batch_id > self._inbox.marks.get("source_batch", -1):
+                self._step(rows, self.read_clocks(), source_batch=batch_id)
+
+    def _step(self, new_rows: DataFrame, clocks: Any, **marks: Any) -> None:
+        rows = self.receive(new_rows, clocks)
+        if self._inbox.exists:
+            rows = rows.unionByName(self.early_rows())
+        rows = self.mark_due(rows, clocks).withColumn("is_due", F.col("is_due").cast("int"))
+        if self.unique_by:
+            rows = self._without_delivered(rows.dropDuplicates(list(self.unique_by)), new_rows)
+        marks.update(step=self._inbox.marks.get("step", -1) + 1, clocks=clocks, is_open=True)
+        self._inbox.commit(rows, drop=every_part, marks=marks)
+        self._finish_step()
+
+    def _finish_step(self) -> None:
+        marks = self._inbox.marks
+        if not marks.get("is_open"):
+            return
+        due = self._inbox.read(lambda part: part["is_due"]).drop("is_due")
+        batch = Batch(2 * marks["step"], due, *self._span(due), marks["clocks"])
+        if batch.first_ms is not None or self.follows_clocks:
+            self.process(batch)
+        if batch.first_ms is not None and self.unique_by:
+            self._remember(batch)
+        if self.previews_early_rows and not all(part["is_due"] for part in self._inbox.parts):
+            early = self.early_rows()
+            self.process(Batch(batch.id + 1, early, *self._span(early), batch.clocks, provisional=True))
+        self._inbox.commit(drop=lambda part: part["is_due"], marks={"is_open": False})
+        self._inbox.vacuum()
+
+    def _span(self, rows: DataFrame) -> tuple[int | None, int | None]:
+        return rows.select(F.min(self.time_column), F.max(self.time_column)).first()
+
+    def _without_delivered(self, rows: DataFrame, new_rows: DataFrame) -> DataFrame:
         """Copies of a row have the same time, so only batches that overlap in time are searched."""
-        fresh = batch.rows.distinct()
-        if self._delivered.parts:
-            overlapping = self._delivered.read(
-                lambda part: part["first_ms"] <= batch.last_ms and batch.first_ms <= part["last_ms"]
-            )
-            earlier = overlapping.where(F.col(self.time_column).between(batch.first_ms, batch.last_ms))
-            fresh = fresh.join(earlier.select(self.unique_by), self.unique_by, "left_anti")
-        batch.commit(self._delivered, fresh, drop=lambda part: part["last_ms"] < batch.first_ms - self.max_disorder_ms)
-        return replace(batch, rows=self._delivered.read(lambda part: part["batch"] == batch.id))
+        first_ms, last_ms = self._span(new_rows) if self._delivered.exists else (None, None)
+        if first_ms is None:
+            return rows
+        if self.max_disorder_ms < math.inf and first_ms <= self._delivered.marks.get("forgotten_ms", -math.inf):
+            raise ValueError(f"a row at {first_ms} is older than max_disorder_ms allows, and may be a repeat")
+        overlapping = self._delivered.read(lambda part: part["first_ms"] <= last_ms and first_ms <= part["last_ms"])
+        earlier = overlapping.where(F.col(self.time_column).between(first_ms, last_ms))
+        return rows.join(earlier.select(*self.unique_by), list(self.unique_by), "left_anti")
+
+    def _remember(self, batch: Batch) -> None:
+        def expired(part: Part) -> bool:
+            return part["last_ms"] < batch.first_ms - self.max_disorder_ms
+
+        marks = {}
+        if times := [part["last_ms"] for part in self._delivered.parts if expired(part)]:
+            marks["forgotten_ms"] = max(*times, self._delivered.marks.get("forgotten_ms", -math.inf))
+        batch.commit(self._delivered, batch.rows.select(*self.unique_by, self.time_column), expired, **marks)
+
+
+def _merge_small_parts(table: StoredTable) -> None:
+    """Keep a table's index and its number of files from growing with the number of batches."""
+    tiers = defaultdict(list)
+    for part in table.parts:
+        if part.get("n_bytes", math.inf) < LARGE_PART_BYTES and not part.get("provisional"):
+            tiers[int(math.log(max(1, part["n_bytes"] / SMALL_PART_BYTES), PARTS_PER_MERGE))].append(part)
+    for parts in tiers.values():
+        if len(parts) >= PARTS_PER_MERGE:
+            times = [part[end] for part in parts for end in ("first_ms", "last_ms") if part.get(end) is not None]
+            tags = {**parts[-1], "first_ms": min(times, default=None), "last_ms": max(times, default=None)}
+            table.commit(table.read(parts.__contains__).hint("rebalance"), drop=parts.__contains__, tags=tags)

@@ -9,19 +9,21 @@ from holdover.operators.history import History
 from holdover.operators.joins import each_copy
 from holdover.operators.keyed import last_per_key
 from holdover.sources.tables import Tables
-from holdover.streaming.batches import Batch, StreamJob
+from holdover.streaming.batches import Batch
+from holdover.streaming.feeds import Feeds, StreamJob, all_have_ticked
 from holdover.streaming.state import PreparedVersions, Versions
 
 
 class BlocklistFilter(StreamJob):
     """Sorts every delivery, repeats too, into a ``passed`` and a ``blocked`` folder.
 
-    A request is blocked if its sku is on any block list in force when it arrives. A list that
-    has stopped ticking keeps its last version.
+    A request is blocked if its sku is on any block list in force when it arrives. A list that has
+    not ticked that far applies its last version, and the request is judged again when it does.
     """
 
     columns = ("request_id", "arrived_ms", "sku")
-    unique_by = None
+    unique_by = ()
+    previews_early_rows = True
 
     def __init__(self, tables: Tables, folder: str):
         super().__init__(tables, folder)
@@ -29,8 +31,11 @@ class BlocklistFilter(StreamJob):
         self.passed = self.table("passed", "request_id long, arrived_ms long, sku string")
         self.blocked = self.table("blocked", "request_id long, arrived_ms long, sku string")
 
+    def mark_due(self, rows: DataFrame, clocks: Feeds) -> DataFrame:
+        return rows.withColumn("is_due", all_have_ticked(self.history(clocks, "blocklist").settings, self.time_column))
+
     def process(self, batch: Batch) -> None:
-        history = self.tables.history("blocklist").pinned()
+        history = self.history(batch.clocks, "blocklist")
         lists = self._lists.between(history, batch.first_ms, batch.last_ms)
         screened = batch.rows.withColumn("blocked", F.lit(False))
         # One join per list keeps each delivery a single row, so repeats need no regrouping.

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdover.sources.tables import Tables
-from holdover.streaming.batches import Batch, StreamJob
+from holdover.streaming.batches import Batch
+from holdover.streaming.feeds import StreamJob
 from holdover.streaming.state import AppendedTotals
 
 
@@ -19,7 +20,7 @@ class UnitsPerVersion(StreamJob):
         self._totals = AppendedTotals(self.spark, f"{folder}/units", schema, ["sku", "version"])
 
     def process(self, batch: Batch) -> None:
-        requests = self.tables.history("prices").in_force(batch.rows.where("sku IS NOT NULL"))
+        requests = self.history(batch.clocks, "prices").in_force(batch.rows.where("sku IS NOT NULL"))
         self._totals.add(batch, requests.withColumn("units", F.expr("coalesce(qty, 0)")))
 
     def result(self) -> DataFrame:

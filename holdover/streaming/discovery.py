@@ -1,12 +1,13 @@
 """Finding the new versions of a watched directory, by listing it and applying the admission rules."""
 
 import itertools
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from holdover.frames import collect_small
 from holdover.functions.clock import time_of
 from holdover.functions.paths import PathFilter, is_top_level, not_hidden
 from holdover.operators.admission import judge
@@ -35,20 +36,34 @@ class Discovery:
         Returns the new versions, and the tick up to which they are settled. That is ``last``,
         unless an entry's fate depends on a version that has only just been found.
         """
-        candidates = self._candidates(first, last)
-        outline = _outline(candidates, held="held")
-        new_ticks = [row.version for row in outline if row.n_entries]
-        if not new_ticks:
-            return [], last
-        if any(row.n_held for row in outline):
-            last = min(new_ticks)
-        # The directory may have changed since, so from here on only the stored listing counts.
-        folder = self.state.new_manifest()
-        outline = self._store(folder, candidates.where(f"error IS NOT NULL OR NOT held AND version <= {last}"))
-        if n_folders := sum(row.n_folders for row in outline):
-            outline = self._store(folder, self._files_in_folders(self.state.read_manifests(folder), n_folders))
+        with ExitStack() as cleanup:
+
+            def kept(listing: DataFrame) -> DataFrame:
+                cleanup.callback(listing.unpersist)
+                return listing.persist()
+
+            candidates = kept(self._candidates(first, last))
+            with _as_listing_error():
+                outline = _outline(candidates, held="held")
+            new_ticks = [row.version for row in outline if row.n_entries]
+            if not new_ticks:
+                return [], last
+            if any(row.n_held for row in outline):
+                last = min(new_ticks)
+            # A lost executor's share is listed again, so from here on only the stored listing counts.
+            folder = self.state.new_manifest()
+            outline = self._store(folder, candidates.where(f"error IS NOT NULL OR NOT held AND version <= {last}"))
+            if n_folders := sum(row.n_folders for row in outline):
+                inside = kept(self._files_in_folders(self.state.read_manifests(folder), n_folders))
+                with _as_listing_error():
+                    _outline(inside)
+                outline = self._store(folder, inside)
         return [Version(row.version, row.n_entries, row.n_files, folder) for row in outline], last
 
+    def _list(self, directories: DataFrame) -> DataFrame:
+        with _as_listing_error():
+            return self.lister(directories)
+
     def _store(self, folder: str, entries: DataFrame) -> list[Row]:
         self.state.add_to_manifest(folder, entries)
         return _outline(self.state.read_manifests(folder))
@@ -62,7 +77,7 @@ class Discovery:
         clock = self.state.clock
         oldest_ms = max(clock.cutoff_ms, clock.time_of(first - clock.horizon_ticks))
         entries = (
-            self.lister(one_directory(self.spark, self.state.directory))
+            self._list(one_directory(self.spark, self.state.directory))
             .where(f"error IS NOT NULL OR mtime_ms > {oldest_ms}")
             .join(self._remembered(), "path", "left")
             .where("taken_ms IS NULL OR mtime_ms > taken_ms")
@@ -92,11 +107,20 @@ class Discovery:
     def _files_in_folders(self, admitted: DataFrame, n_folders: int) -> DataFrame:
         location = F.concat(F.lit(f"{self.state.directory}/"), "path")
         folders = admitted.where("is_dir").select("version", F.expr("path AS folder"), location.alias("directory"))
-        inside = self.lister(folders.repartition(min(n_folders, self.spark.sparkContext.defaultParallelism), "folder"))
+        inside = self._list(folders.repartition(min(n_folders, self.spark.sparkContext.defaultParallelism), "folder"))
         wanted = F.expr("error IS NOT NULL") | (F.expr("NOT is_dir") & not_hidden(F.col("path")))
         return inside.where(wanted).withColumn("path", F.expr("folder || '/' || path"))
 
 
+@contextmanager
+def _as_listing_error() -> Iterator[None]:
+    """Any failure of a listing costs only its tick. Failures to store state are not wrapped, and end the run."""
+    try:
+        yield
+    except Exception as error:
+        raise ListingError(str(error)) from error
+
+
 def _outline(entries: DataFrame, held: str = "false") -> list[Row]:
     """Counts per version, in order. Raises if the entries report a listing error."""
     counts = entries.groupBy("version").agg(
@@ -106,7 +130,7 @@ def _outline(entries: DataFrame, held: str = "false") -> list[Row]:
         F.expr("count_if(NOT is_dir) AS n_files"),
         F.expr("max(error) AS error"),
     )
-    outline = collect_small(counts, "versions")
+    outline = counts.collect()
     for row in outline:
         if row.error is not None:
             raise ListingError(row.error)

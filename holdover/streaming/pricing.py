@@ -12,7 +12,8 @@ from holdover.operators.keyed import last_per_key
 from holdover.operators.windows import TickWindows, top_per_window
 from holdover.sources.tables import Tables
 from holdover.storage.table import every_part
-from holdover.streaming.batches import Batch, StreamJob
+from holdover.streaming.batches import Batch
+from holdover.streaming.feeds import Feeds, StreamJob, all_have_ticked
 from holdover.streaming.state import AppendedTotals, PreparedVersions, UpsertedTotals, Versions
 
 
@@ -28,7 +29,7 @@ class PricingJob(StreamJob):
 
     def priced(self, batch: Batch) -> DataFrame:
         """The batch's requests to price feeds, with ``tick``, ``version``, ``matched`` and the values."""
-        history = self.tables.history("prices").pinned()
+        history = self.history(batch.clocks, "prices")
         prices = self.price_lists.between(history, batch.first_ms, batch.last_ms)
         requests = history.in_force(batch.rows)
         return enrich(requests, prices, "sku", fact_id="request_id", census=batch.rows.select("sku"))
@@ -60,10 +61,12 @@ class PricedRequests(PricingJob):
 class TitledRequests(PricingJob):
     """Enriches each request from its price list and from a title feed that has its own clock.
 
-    The title feed is the first feed of kind ``pairs``. Of several titles the greatest counts.
+    The title feed is the first feed of kind ``pairs``. Of several titles the greatest counts. A
+    request that is ahead of it shows the latest title, until the title feed catches up.
     """
 
     columns = ("request_id", "feed_id", "arrived_ms", "sku")
+    previews_early_rows = True
 
     def __init__(self, tables: Tables, folder: str):
         super().__init__(tables, folder)
@@ -73,11 +76,15 @@ class TitledRequests(PricingJob):
             "request_id long, feed_id long, price_version long, price decimal(12,2), title_version long, title string",
         )
 
+    def mark_due(self, rows: DataFrame, clocks: Feeds) -> DataFrame:
+        has_title = all_have_ticked(self.history(clocks, "pairs").settings[:1], self.time_column)
+        return super().mark_due(rows, clocks).withColumn("is_due", F.col("is_due") & has_title)
+
     def process(self, batch: Batch) -> None:
         priced = self.priced(batch).selectExpr(
             "request_id", "arrived_ms", "sku", "feed_id AS price_feed_id", "version AS price_version", "price"
         )
-        pairs = self.tables.history("pairs").pinned()
+        pairs = self.history(batch.clocks, "pairs")
         if pairs.settings:
             history = pairs.of_feeds([pairs.settings[0].feed_id])
             titles = self._titles.between(history, batch.first_ms, batch.last_ms)
@@ -156,10 +163,11 @@ class ParkedRequests(PricingJob):
 
     A request is ``resolved`` by the first version within ``patience_ticks`` that holds its sku.
     It is ``waiting`` until those ticks have run, and is then ``expired`` to the reject folder.
-    Waiting requests are looked at again with every batch.
+    Waiting requests are looked at again whenever requests come or a feed has ticked.
     """
 
     columns = ("request_id", "feed_id", "arrived_ms", "sku")
+    follows_clocks = True
 
     def __init__(self, tables: Tables, folder: str, patience_ticks: int):
         super().__init__(tables, folder)
@@ -171,11 +179,13 @@ class ParkedRequests(PricingJob):
         self.waiting = self.table("waiting", schema)
 
     def process(self, batch: Batch) -> None:
-        history, waiting = self.tables.history("prices").pinned(), self.waiting.read().select(*self.columns)
+        history, waiting = self.history(batch.clocks, "prices"), self.waiting.read().select(*self.columns)
         requests = batch.rows.where("sku IS NOT NULL").unionByName(waiting)
-        first_ms, last_ms = waiting.selectExpr(
-            f"least(min(arrived_ms), {batch.first_ms}L)", f"greatest(max(arrived_ms), {batch.last_ms}L)"
+        first_ms, last_ms = waiting.select(
+            F.least(F.min("arrived_ms"), F.lit(batch.first_ms)), F.greatest(F.max("arrived_ms"), F.lit(batch.last_ms))
         ).first()
+        if first_ms is None:
+            return
         patience_ms = self._patience_ticks * max((feed.slide_ms for feed in history.settings), default=0)
         prices = self.price_lists.between(history, first_ms, last_ms + patience_ms)
         found = nearest_records(
@@ -213,7 +223,7 @@ class FrequentMisses(PricingJob):
     """
 
     columns = ("feed_id", "arrived_ms", "sku")
-    unique_by = None
+    unique_by = ()
     values = ()
 
     def __init__(self, tables: Tables, folder: str, n_counters: int = 500):
@@ -223,7 +233,7 @@ class FrequentMisses(PricingJob):
         self._summary = self.table("miss_counters", "feed_id long, sku string, n long")
 
     def process(self, batch: Batch) -> None:
-        history = self.tables.history("prices").pinned()
+        history = self.history(batch.clocks, "prices")
         requests = history.in_force(batch.rows.where("sku IS NOT NULL"))
         asked = requests.groupBy(*VERSION, "sku").agg(F.expr("count(*) AS n"))
         listed = self.price_lists.between(history, batch.first_ms, batch.last_ms)

@@ -1,6 +1,7 @@
 """Scoring a fact stream with models that are republished while it runs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdover.jobs.training import ACCEPTANCE_FEATURES, MODEL_FORMAT
 from holdover.operators.history import VERSION, History
@@ -8,7 +9,8 @@ from holdover.operators.models import score, total_weights
 from holdover.schedule import Schedule
 from holdover.sources.directories import directory_history, version_files
 from holdover.sources.tables import Tables
-from holdover.streaming.batches import Batch, StreamJob
+from holdover.streaming.batches import Batch
+from holdover.streaming.feeds import Feeds, StreamJob
 from holdover.streaming.state import PreparedVersions, Versions
 
 # The features of the models that are supplied through feeds of kind "weights".
@@ -22,6 +24,8 @@ class SuppliedModelScores(StreamJob):
     """Scores each request with the weights in force in every feed of kind ``weights``."""
 
     columns = ("request_id", "arrived_ms", "channel", "sku")
+    kinds = ("weights",)
+    unique_by = ("request_id", "feed_id")
 
     def __init__(self, tables: Tables, folder: str):
         super().__init__(tables, folder)
@@ -30,10 +34,14 @@ class SuppliedModelScores(StreamJob):
             "scores", "request_id long, model_feed_id long, version long, n_weights long, score double"
         )
 
+    def receive(self, rows: DataFrame, clocks: Feeds) -> DataFrame:
+        """A request waits for each model feed on its own."""
+        return self.history(clocks, "weights").for_each_feed(rows)
+
     def process(self, batch: Batch) -> None:
-        history = self.tables.history("weights").pinned()
+        history = self.history(batch.clocks, "weights")
         weights = self._models.between(history, batch.first_ms, batch.last_ms)
-        requests = history.in_force(history.for_each_feed(batch.rows))
+        requests = history.in_force(batch.rows)
         scored = score(history, requests, weights, SUPPLIED_FEATURES, fact_id="request_id").selectExpr(
             "request_id",
             "feed_id AS model_feed_id",
@@ -65,11 +73,16 @@ class AcceptanceScores(StreamJob):
         self._schedule = schedule
         self._output = self.table("scores", "request_id long, model_no long, n_trained long, probability double")
 
+    def mark_due(self, rows: DataFrame, clocks: Feeds) -> DataFrame:
+        """A request meets a model from before its own time, so it never has to wait."""
+        return rows.withColumn("is_due", F.lit(True))
+
     def process(self, batch: Batch) -> None:
         history = directory_history(self.spark, self._model_directory, self._schedule).pinned()
         models = MODEL_FORMAT.read(version_files(history), keep=VERSION)
-        origins = history.per_tick(models.where("feature = 'bias'").select(*VERSION, "model_no", "n_trained"))
-        requests = history.served_at(history.for_each_feed(batch.rows), "arrived_ms - 1").join(origins, VERSION)
+        origins = models.where("feature = 'bias'").select(*VERSION, "model_no", "n_trained")
+        requests = history.served_at(history.for_each_feed(batch.rows), "arrived_ms - 1")
+        requests = history.join_per_version(requests, origins)
         scored = score(history, requests, total_weights(models), ACCEPTANCE_FEATURES, fact_id="request_id")
         probability = f"1 / (1 + exp(-greatest(-{MAX_LOG_ODDS}, least({MAX_LOG_ODDS}, z)))) AS probability"
         batch.commit(self._output, scored.selectExpr("request_id", "model_no", "n_trained", probability))

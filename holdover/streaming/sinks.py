@@ -1,8 +1,11 @@
 """Tick handlers that turn at-least-once delivery into output that is written exactly once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdover.operators.joins import lookup
 from holdover.storage.filesystem import FileSystem, escape_glob
 from holdover.storage.publishing import Draft
 from holdover.streaming.checkpoint import Tick
@@ -20,8 +23,9 @@ class _FolderSink:
         if not self._files.exists(f"{self._path}/{partition}"):
             Draft(rows, self._path).publish(partition)
 
-    def _read(self, partition_column: str) -> DataFrame:
-        rows = self._spark.read.parquet(escape_glob(self._path))
+    def _read(self, partition_column: str, partitions: Sequence[str] = ("",)) -> DataFrame:
+        folders = [escape_glob(f"{self._path}/{partition}") for partition in partitions]
+        rows = self._spark.read.option("basePath", self._path).parquet(*folders)
         return rows.withColumn(partition_column, F.col(partition_column).cast("long"))
 
 
@@ -52,13 +56,42 @@ class VersionSink(_FolderSink):
         """Each record once, with its ``version``."""
         return self._read("version")
 
+    def between(self, oldest: int, newest: int) -> DataFrame:
+        """Like :meth:`read`, but opens only the folders from one written version to another."""
+        names = self._files.glob(self._path, "version=*")
+        return self._read("version", [name for name in names if oldest <= int(name.partition("=")[2]) <= newest])
+
     def per_tick(self, timeline: DataFrame) -> DataFrame:
         """Each record once for every ``tick`` of a watcher's timeline that delivered it."""
-        return self.read().join(timeline.select("tick", "version"), "version")
+        return self._beside(timeline.select("version", "tick"))
 
     def with_tick_counts(self, timeline: DataFrame) -> DataFrame:
         """Each record once, with the ``n_ticks`` of a watcher's timeline that delivered it."""
-        return self.read().join(timeline.groupBy("version").agg(F.expr("count(*) AS n_ticks")), "version")
+        return self._beside(timeline.groupBy("version").agg(F.expr("count(*) AS n_ticks")))
+
+    def _beside(self, table: DataFrame) -> DataFrame:
+        return lookup(self.read(), table, ["version"], "inner", spread_by="spark_partition_id()")
+
+
+class WindowCountSink(_FolderSink):
+    """Writes the distinct rows of each window of a ``WindowedWatcher`` to a folder ``end_tick=<number>``.
+
+    Each has the ``n_ticks`` that emitted it, its ``n_copies`` over those ticks, and the ``first_version``
+    and ``last_version`` that held it.
+    """
+
+    def __call__(self, tick: Tick, window: DataFrame) -> None:
+        per_version = window.groupBy(*window.columns).agg(F.expr("count(*) * n_ticks AS n_copies"))
+        counts = per_version.groupBy(*window.drop("version", "n_ticks").columns).agg(
+            F.expr("sum(n_ticks) AS n_ticks"),
+            F.expr("sum(n_copies) AS n_copies"),
+            F.expr("min(version) AS first_version"),
+            F.expr("max(version) AS last_version"),
+        )
+        self._write_once(f"end_tick={tick.tick}", counts)
+
+    def read(self) -> DataFrame:
+        return self._read("end_tick")
 
 
 class CountSink:

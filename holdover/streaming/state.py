@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdover.frames import as_schema, collect_small
+from holdover.frames import as_schema
 from holdover.functions.clock import tick_of
 from holdover.operators.history import VERSION, History
 from holdover.storage.table import Part, StoredTable
@@ -21,7 +21,7 @@ Versions = Sequence[tuple[int, int]]
 class PreparedVersions:
     """Lookup tables that are derived from each snapshot once, and reused by later batches.
 
-    A version is derived again only if more entries have been admitted to it in the meantime, or
+    A version is derived again only if more of its files have been recorded in the meantime, or
     if a very late fact asks for it after it has made room for newer ones.
     """
 
@@ -33,10 +33,13 @@ class PreparedVersions:
         """The rows of the versions in force from one time to another."""
         first_tick, final_tick = F.least(tick_of(str(first_ms)), "last_tick"), tick_of(str(last_ms))
         in_force = history.versions.where((F.col("until_tick") >= first_tick) & (F.col("version") <= final_tick))
-        wanted = {row[:2]: row.n_entries for row in collect_small(in_force.select(*VERSION, "n_entries"), "versions")}
+        in_force = in_force.select(*VERSION)
+        files = history.join_per_version(history.manifest.select(*VERSION, "length"), in_force, "left_semi")
+        totals = files.unionByName(in_force, allowMissingColumns=True).groupBy(*VERSION)
+        wanted = {row[:2]: row[2:] for row in totals.agg(F.count("length"), F.sum("length")).collect()}
 
-        def held(part: Part) -> dict[tuple[int, int], int]:
-            sizes = {(feed_id, version): n_entries for feed_id, version, n_entries in part["versions"]}
+        def held(part: Part) -> dict[tuple, tuple]:
+            sizes = {tuple(version[:2]): tuple(version[2:]) for version in part["versions"]}
             return {version: sizes[version] for version in sizes.keys() & wanted.keys()}
 
         def outdated(part: Part) -> bool:
@@ -49,11 +52,11 @@ class PreparedVersions:
             self._table.commit(
                 self._prepare(history, missing),
                 drop=lambda part: outdated(part) or part in evicted,
-                tags={"versions": [(*version, wanted[version]) for version in missing]},
+                tags={"versions": [(*version, *wanted[version]) for version in missing]},
             )
             self._table.vacuum()
         stored = self._table.read(lambda part: bool(held(part)))
-        return stored.join(history.per_tick(in_force.select(*VERSION)), VERSION, "left_semi") if parts else stored
+        return history.join_per_version(stored, in_force, "left_semi") if parts else stored
 
 
 class UpsertedTotals:
@@ -76,7 +79,7 @@ class UpsertedTotals:
             return
         increments.persist()
         try:
-            periods = {row.period for row in collect_small(increments.select("period").distinct(), "periods")}
+            periods = {row.period for row in increments.select("period").distinct().collect()}
 
             def touched(part: Part) -> bool:
                 return part["period"] in periods

@@ -3,7 +3,9 @@
 import itertools
 import logging
 import threading
+from collections import Counter
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import reduce
 from typing import Self
 
@@ -13,7 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdover.frames import explode_longs
 from holdover.functions.paths import PathFilter, any_name
+from holdover.operators.windows import TickWindows
 from holdover.schedule import Schedule, wall_clock_ms
+from holdover.settings import WatchSettings
 from holdover.sources.formats import RecordFormat, TextLines
 from holdover.sources.listing import Lister, lister_for
 from holdover.storage.filesystem import FileSystem
@@ -70,17 +74,19 @@ class Watcher:
 
     @classmethod
     def from_settings(cls, spark: SparkSession, overrides: Mapping[str, str] | None = None, **options) -> Self:
-        """A watcher of ``spark.holdover.directory``, with its state in ``spark.holdover.checkpoint``.
+        """The watcher that the ``spark.holdover.*`` settings describe; see :class:`WatchSettings`.
 
-        These and the settings of :meth:`Schedule.from_settings` come from the session, unless
-        ``overrides`` has them, as it must when one application watches several directories.
+        They come from the session, unless ``overrides`` has them, as it must when one application
+        watches several directories. ``options`` are arguments of the constructor, and go first.
         """
-        settings = {**spark.conf.getAll, **(overrides or {})}
-        required = [f"spark.holdover.{name}" for name in ("directory", "checkpoint", "interval")]
-        if missing := [name for name in required if name not in settings]:
-            raise ValueError(f"these settings are needed to watch a directory: {', '.join(missing)}")
-        directory, checkpoint, _ = (settings[name] for name in required)
-        return cls(spark, directory, checkpoint, Schedule.from_settings(settings), **options)
+        settings = WatchSettings({**spark.conf.getAll, **(overrides or {})})
+        directory = FileSystem(spark, settings["directory"]).qualified(settings["directory"])
+        configured = {
+            "record_format": settings.record_format(),
+            "accept": settings.path_filter(),
+            "lister": lister_for(directory, settings.get("lister", "hadoop")),
+        }
+        return cls(spark, directory, settings["checkpoint"], settings.schedule(), **configured | options)
 
     def __enter__(self) -> Self:
         return self
@@ -178,13 +184,13 @@ class Watcher:
         return self._state.timeline()
 
     def _decide(self, first: int, last: int, now_ms: int) -> None:
-        """List the directory and record the outcome of the ticks from ``first`` up to ``last``."""
+        """List the directory for the ticks from ``first`` up to ``last``. A failure costs only the first."""
         started_ms, listing_ok = wall_clock_ms(), True
         try:
             versions, last = self._discovery.new_versions(first, last)
         except ListingError as error:
-            log.warning("ticks %d to %d keep the previous snapshot: %s", first, last, error)
-            versions, listing_ok = [], False
+            log.warning("tick %d keeps the previous snapshot: %s", first, error)
+            versions, last, listing_ok = [], first, False
         if wall_clock_ms() - started_ms > self.clock.slide_ms:
             log.warning("listing %s took longer than a tick; clear old entries or tick less often", self.directory)
         for version in versions:
@@ -196,10 +202,13 @@ class Watcher:
         # Without a handler there is nothing to repeat after a crash, so one commit covers all ticks.
         for tick in ticks if handler is not None else ticks[-1:]:
             if handler is not None:
-                handler(tick, self._snapshot(tick.version))
+                self._hand_over(handler, tick)
             for released in self._state.finish(tick):
                 self._free(released.tick)
 
+    def _hand_over(self, handler: TickHandler, tick: Tick) -> None:
+        handler(tick, self._snapshot(tick.version))
+
     def _snapshot(self, version: int) -> DataFrame:
         if version not in self._snapshots:
             records = self._format.read(self._state.files_of(version))
@@ -210,3 +219,36 @@ class Watcher:
         snapshot = self._snapshots.pop(version, None)
         if snapshot is not None and snapshot.is_cached:
             snapshot.unpersist()
+
+
+class WindowedWatcher(Watcher):
+    """A watcher whose handler gets sliding windows, each as soon as its last tick has run.
+
+    A window has the records of every version in force in it once, with that ``version`` and the
+    ``n_ticks`` of the window that it served. Replaced versions stay readable, across restarts too,
+    until neither a window nor the remember duration needs them. Admission is not affected.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        directory: str,
+        checkpoint: str,
+        schedule: Schedule,
+        record_format: RecordFormat | None = None,
+        *,
+        windows: TickWindows,
+        **options,
+    ):
+        schedule = replace(schedule, window_ticks=max(schedule.window_ticks, windows.length))
+        super().__init__(spark, directory, checkpoint, schedule, record_format, **options)
+        self._windows = windows
+
+    def _hand_over(self, handler: TickHandler, tick: Tick) -> None:
+        if tick.tick % self._windows.step == 0:
+            ticks = range(max(1, tick.tick - self._windows.length + 1), tick.tick + 1)
+            parts = [
+                self._snapshot(version).selectExpr("*", f"{version}L AS version", f"{n_ticks}L AS n_ticks")
+                for version, n_ticks in Counter(map(self._state.version_at, ticks)).items()
+            ]
+            handler(tick, reduce(DataFrame.unionByName, parts))

@@ -42,6 +42,18 @@ def test_serving_table_replaces_only_the_feed_that_changed(spark, shop, output):
     assert refresh(3) == []
 
 
+def test_serving_table_can_take_every_version_in_turn(spark, shop, output):
+    for feed_id, tick in [(1, 2), (1, 3), (1, 5), (2, 4)]:
+        shop.publish_prices(feed_id, tick, a=tick)
+    table = ServingTable(spark, str(output))
+    for last_tick, n_commits in [(2, 2), (6, 2), (7, 0)]:
+        shop.tick_to(last_tick)
+        assert table.follow(shop.history, shop.prices) == n_commits
+    assert_same(table.read().select("feed_id", "version"), [(1, 5), (2, 4)])
+    ever_written = spark.read.parquet(*map(str, output.rglob("*.parquet")))
+    assert_same(ever_written.select("version"), [(2,), (3,), (4,), (5,)])
+
+
 def test_merge_marks_vanished_keys_and_revives_them(spark, shop, output):
     def merge(last_tick):
         shop.tick_to(last_tick)
@@ -121,6 +133,7 @@ def test_maintenance_removes_expired_versions_and_merges_small_files(spark, shop
     inputs, store = files_below(tmp_path / "tables"), SnapshotStore(spark, str(output), ["prices"])
     store.backfill(shop.history, {"prices": shop.prices})
     assert len(list(output.glob("snapshots/**/version=3/*.parquet"))) == 3
+    store = SnapshotStore(spark, str(output), ["prices"])
     assert store.maintain(shop.history, keep_ms=4 * MINUTE_MS) == []
     assert sorted(file.parent.name for file in output.glob("snapshots/**/*.parquet")) == ["version=3", "version=9"]
     assert_same(store.snapshot("prices", 1, tick=7).select("price"), [(3,)] * 3)

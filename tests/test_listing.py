@@ -5,7 +5,8 @@ import pytest
 from holdover import Schedule, TextLines, Watcher, directory_history, list_directory
 from holdover.frames import local_frame
 from holdover.sources import listing
-from holdover.sources.directories import version_files
+from holdover.sources.directories import listed_history, read_lines, version_files
+from holdover.sources.tables import SCHEMAS
 from tests.support.directories import Watched, at
 from tests.support.frames import assert_same
 
@@ -59,12 +60,41 @@ def test_watcher_and_its_checkpoint_work_on_other_file_systems(spark, watched, m
     assert not watcher.latest.listing_ok
 
 
+def test_settings_alone_name_a_mount_a_filter_and_an_input_format(spark, watched, mounted):
+    settings = {
+        "directory": f"{mounted}/watched",
+        "checkpoint": f"{mounted}/checkpoint",
+        "interval": "10s",
+        "startMs": str(at(0)),
+        "include": r"\.kv$",
+        "exclude": "^draft",
+        "inputFormat": "org.apache.hadoop.mapreduce.lib.input.KeyValueTextInputFormat",
+        "keyClass": "org.apache.hadoop.io.Text",
+        "valueClass": "org.apache.hadoop.io.Text",
+        "schema": "key string, value string",
+        "option.mapreduce.input.keyvaluelinerecordreader.key.value.separator": "=",
+    }
+    settings = {f"spark.holdover.{name}": value for name, value in settings.items()}
+    for name, mtime in [("a.kv", 5), ("b.txt", 15), ("draft.kv", 15)]:
+        watched.put(name, mtime, f"{name}=1=2")
+    with Watcher.from_settings(spark, settings) as watcher:
+        watcher.advance(now_ms=at(20))
+        assert_same(watcher.snapshot(), [("a.kv", "1=2")])
+    with pytest.raises(ValueError, match="no client"):
+        Watcher.from_settings(spark, {**settings, "spark.holdover.lister": "arrow"})
+
+
+@pytest.mark.parametrize("scheme", ["hdfs", "s3a", "gs", "abfs"])
+def test_remote_directories_are_listed_with_the_hadoop_configuration_by_default(scheme):
+    assert listing.lister_for(f"{scheme}://store/feed") is listing.list_through_hadoop
+
+
 def test_missing_directory_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="cannot list"):
         list_directory(spark, str(tmp_path / "absent")).collect()
 
 
-def test_remote_directories_are_listed_through_arrow(filled, monkeypatch):
+def test_remote_directories_can_be_listed_through_arrow(filled, monkeypatch):
     monkeypatch.setitem(listing.ARROW_SCHEMES, "remote", "file")
     moved = filled.directory.rename(filled.directory.with_name("a b%20#c"))
     assert sorted(listing._task_entries(f"remote://{moved}")) == sorted(ENTRIES)
@@ -85,3 +115,14 @@ def test_batch_replay_uses_arrival_times_when_it_is_given_them(spark, watched):
     arrivals = local_frame(spark, [("late", at(25)), ("late", at(45))], "path string, visible_ms long")
     history = directory_history(spark, str(watched.directory), Schedule(10_000, start_ms=at(0)), arrivals)
     assert_same(history.manifest.select("path", "version"), [("late", 3)])
+
+
+def test_replay_of_many_directories_shows_empty_files_and_versions(spark, watched):
+    feeds = [(n, str(n), "text", at(0), 10_000, 4, at(0), *[None] * 5) for n in (1, 2)]
+    for name, mtime, content in [("1/a", 12, "x\nx"), ("1/blank", 13, ""), ("1/.hidden", 35, "y"), ("2/late", 5, "z")]:
+        watched.put(name, mtime, content)
+    arrivals = local_frame(spark, [(2, "late", at(41))], "feed_id long, path string, visible_ms long")
+    history = listed_history(local_frame(spark, feeds, SCHEMAS["feeds"]), str(watched.directory), arrivals)
+    empty_versions = [(1, 1, 1, None, None, None), (2, 1, 4, None, None, None)]
+    expected = [*empty_versions, *[(1, 2, 4, "a", at(12), "x")] * 2, (1, 2, 4, "blank", at(13), None)]
+    assert_same(read_lines(history, str(watched.directory)), expected)

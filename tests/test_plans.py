@@ -1,5 +1,6 @@
 """Every ready-made report and job against an independent statement of its result."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -38,17 +39,48 @@ def test_result(request, outcomes, name, tables):
     outcomes[request.node].result()
 
 
-@pytest.mark.parametrize("name", ["carry_forward", "unmatched_requests"])
-def test_timeline_and_manifest_too_large_to_broadcast(spark, awkward_dir, no_broadcast, monkeypatch, name):
+@pytest.mark.parametrize("name", ["carry_forward", "unmatched_requests", "cross_feed_comparison"])
+def test_limits_change_plans_but_not_results(spark, awkward_dir, no_broadcast, monkeypatch, name):
     monkeypatch.setattr(history, "MAX_BROADCAST_TICKS", 0)
     monkeypatch.setattr(history, "MAX_BROADCAST_FILES", 0)
-    check(name, plans()[name](spark, awkward_dir), awkward_dir)
-
-
-def test_too_much_metadata_is_an_error_and_never_cut_short(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_COLLECTED_ROWS", 2)
-    with pytest.raises(ValueError, match="more than 2 feeds"):
-        plans()["carry_forward"](spark, awkward_dir)
+    monkeypatch.setattr(history, "MAX_ID_RANGES", 1)
+    monkeypatch.setattr(frames, "MAX_LOCAL_ROWS", 0)
+    result = plans()[name](spark, awkward_dir)
+    assert not re.search(r"Join \[feed_id#\w+, (version|tick)#\w+\]", physical_plan(result))
+    check(name, result, awkward_dir)
+
+
+@pytest.mark.parametrize("max_local_rows", [100, 0])
+def test_pinned_history_does_not_move(spark, tmp_path, monkeypatch, max_local_rows):
+    monkeypatch.setattr(frames, "MAX_LOCAL_ROWS", max_local_rows)
+    shop = Shop(spark, tmp_path, ["prices"])
+    pinned = shop.history.pinned()
+    shop.tick_to(5)
+    assert pinned.timeline.count() == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "most_jobs"),
+    [
+        ("carry_forward", 14),
+        ("snapshot_as_of", 18),
+        ("snapshot_diff", 14),
+        ("enrich_with_snapshot", 20),
+        ("unmatched_requests", 20),
+        ("range_lookup", 42),
+        ("prefix_rule_match", 32),
+    ],
+)
+def test_entries_are_judged_once_and_few_jobs_run_ahead(spark, sample_dir, no_broadcast, name, most_jobs):
+    context = spark.sparkContext
+    context.setJobGroup(name, name)
+    try:
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            plan = physical_plan(plans()[name](spark, sample_dir))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert "dir_entries" not in plan and plan.count("price_rows") <= 1
+    assert len(context.statusTracker().getJobIdsForGroup(name)) <= most_jobs
 
 
 @pytest.mark.parametrize("name", [name for name, plan in plans().items() if plan.__module__.endswith(".lookups")])

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from holdover.storage import filesystem
 from holdover.storage.filesystem import FileSystem
 from holdover.storage.table import StoredTable, every_part
 from holdover.storage.workspace import work_folder
@@ -44,12 +45,13 @@ def test_empty_table_keeps_its_schema(spark, table):
     assert table.exists and table.read().dtypes == [("group", "int"), ("label", "string")]
 
 
-def test_vacuum_deletes_only_what_the_same_run_wrote(spark, table):
+def test_vacuum_deletes_only_what_the_same_run_wrote(spark, table, monkeypatch):
     table.commit(rows(spark, "earlier run", 1))
+    monkeypatch.setattr(filesystem, "MADE_IN_THIS_RUN", set())
     later = StoredTable(spark, table.path, ["group"])
     later.commit(rows(spark, "this run", 2, 3))
     later.commit(drop=lambda part: part["group"] < 3)
-    left = later.vacuum()
+    left = StoredTable(spark, table.path).vacuum()
     assert [Path(folder).name for folder in left] == ["group=1"]
     assert sorted(folder.name for folder in Path(table.path).glob("*/group=*")) == ["group=1", "group=3"]
     assert_same(later.read(), [(3, "this run")])

@@ -1,22 +1,34 @@
 import itertools
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from inspect import signature
+from pathlib import Path
 
 import pytest
 
 from holdover.operators.windows import TickWindows
 from holdover.plans.catalog import plans
 from holdover.storage.table import StoredTable
-from holdover.streaming import state
+from holdover.streaming import batches, state
 from holdover.streaming.arrivals import SnapshotWindows, VersionLog
 from holdover.streaming.blocklist import BlocklistFilter
 from holdover.streaming.counters import UnitsPerVersion
 from holdover.streaming.pricing import FrequentMisses, ParkedRequests, PricedRequests, TitledRequests
+from holdover.streaming.valuation import PositionValues
 from tests.support.expected import check
 from tests.support.frames import COLUMNS, add_rows, assert_same, read_rows, tuples, write_tables
+from tests.support.model import tick_of
 from tests.support.shop import MINUTE_MS, Shop
 
+RESUMABLE = [
+    name
+    for name, plan in plans().items()
+    if plan.__module__.endswith(".streams") and "output" in signature(plan).parameters
+]
+
 
 @pytest.fixture
 def shop(spark, tmp_path):
@@ -28,26 +40,65 @@ def folder(tmp_path):
     return str(tmp_path / "job")
 
 
-@pytest.mark.parametrize(
-    ("name", "source"),
-    [
-        ("stream_enrich_to_table", "requests"),
-        ("revenue_per_tick_stream", "requests"),
-        ("top_skus_window_stream", "requests"),
-        ("running_units_per_version_stream", "requests"),
-        ("retry_unmatched_stream", "requests"),
-        ("score_with_model_in_force", "requests"),
-        ("arrival_log_stream", "dir_entries"),
-    ],
-)
-def test_batches_order_and_restarts_do_not_change_the_result(spark, awkward_dir, tmp_path, folder, name, source):
-    tables = {table: [vars(row) for row in read_rows(awkward_dir, table)] for table in COLUMNS}
-    shuffled = tables.pop(source)
-    growing = write_tables(tmp_path / "tables", **tables)
-    for wave in range(3):
-        add_rows(growing, source, shuffled[wave::3])
-        result = plans()[name](spark, growing, folder)
-    check(name, result, awkward_dir)
+def run_in_waves(spark, name, whole_dir, scratch):
+    """The clocks, entries and records grow over four runs. Requests come in no order, and none in the last."""
+    tables = {table: [vars(row) for row in read_rows(whole_dir, table)] for table in COLUMNS}
+    feeds = {feed.feed_id: feed for feed in read_rows(whole_dir, "feeds")}
+    tops = {(entry["feed_id"], entry["path"]): entry for entry in tables["dir_entries"]}
+
+    def last_tick(feed, wave):
+        return max(1, feed.last_tick * (wave + 1) // 4)
+
+    def wave_of(entry):
+        """Any wave up to the one whose clock needs the entry."""
+        top, feed = tops.get((entry["feed_id"], entry["path"].partition("/")[0]), entry), feeds.get(entry["feed_id"])
+        due = 0 if feed is None else tick_of(feed, max(top["mtime_ms"], top["visible_ms"]))
+        return min([entry["entry_id"] % 4, *(wave for wave in range(4) if feed and last_tick(feed, wave) >= due)])
+
+    waves = {entry["entry_id"]: wave_of(entry) for entry in tables["dir_entries"]}
+    growing = write_tables(scratch / "tables")
+    for wave in range(4):
+        for table in ("dir_entries", "price_rows", "weight_rows", "raw_files"):
+            add_rows(growing, table, [row for row in tables[table] if waves.get(row["entry_id"], 0) == wave])
+        clocks = [{**vars(feed), "last_tick": last_tick(feed, wave)} for feed in feeds.values()]
+        add_rows(growing, "feeds", clocks, replace=True)
+        if wave < 3:
+            add_rows(growing, "requests", tables["requests"][wave::3])
+        result = plans()[name](spark, growing, str(scratch / "job"))
+    check(name, result, whole_dir)
+
+
+@pytest.fixture(scope="module")
+def in_waves(request, spark, awkward_dir, tmp_path_factory):
+    """Small Spark jobs leave most cores idle, so the selected jobs are all run ahead, side by side."""
+    with ThreadPoolExecutor(4) as pool:
+        names = [item.callspec.params["name"] for item in request.session.items if "in_waves" in item.fixturenames]
+        scratch = tmp_path_factory.mktemp("waves")
+        return {name: pool.submit(run_in_waves, spark, name, awkward_dir, scratch / name) for name in names}
+
+
+@pytest.mark.parametrize("name", RESUMABLE)
+def test_batches_order_restarts_and_moving_clocks_do_not_change_the_result(in_waves, name):
+    in_waves[name].result()
+
+
+def test_early_request_waits_for_its_tick_even_if_the_stream_falls_silent(shop, folder):
+    shop.publish_prices(1, 2, a=20)
+    shop.request((1, 1, "a"), (2, 2, "a"))
+    job = PricedRequests(shop.tables, folder)
+    query = job.start(settle_every_s=0.2)
+    try:
+        query.processAllAvailable()
+        assert_same(job.result().select("request_id"), [(1,)])
+        assert_same(job.early_rows().select("request_id"), [(2,)])
+        shop.tick_to(2)
+        deadline = time.monotonic() + 120
+        while job.result().count() < 2 and time.monotonic() < deadline:
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    shop.request((2, 2, "a"), (3, 2, "a"))
+    assert_same(job.drain().result().select("request_id", "price"), [(1, None), (2, 20), (3, 20)])
 
 
 def test_running_job_switches_to_a_new_price_list(shop, folder):
@@ -77,20 +128,44 @@ def test_version_is_prepared_once_unless_it_grows(shop, folder):
     assert_same(job.drain().result().select("request_id", "price"), [(1, None), (2, None), (3, 20)])
 
 
-def test_state_stays_bounded_and_evicted_versions_are_prepared_again(shop, folder, monkeypatch):
+def test_version_is_prepared_again_when_a_file_of_its_folder_is_recorded_late(shop, folder):
+    shop.announce(1, 1, "set", is_dir=True)
+    shop.request((1, 1, "a"))
+    job = PricedRequests(shop.tables, folder).drain()
+    add_rows(shop.folder, "price_rows", [{"entry_id": shop.announce(1, 1, "set/late"), "line_no": 1, "sku": "a"}])
+    shop.request((2, 1, "a"))
+    assert_same(job.drain().result().select("request_id", "matched"), [(1, False), (2, True)])
+
+
+def test_parts_are_merged_and_evicted_versions_are_prepared_again(shop, folder, monkeypatch):
     monkeypatch.setattr(state, "SPARE_PREPARED_PARTS", 1)
-    job = PricedRequests(shop.tables, folder)
-    job.max_disorder_ms = MINUTE_MS
+    monkeypatch.setattr(batches, "PARTS_PER_MERGE", 2)
     for tick in (1, 2, 3):
         shop.publish_prices(1, tick, a=tick)
         shop.tick_to(tick)
         shop.request((tick, tick, "a"))
-        job.drain()
-    assert len(job.table("delivered").parts) == len(job.table("price_lists").parts) == 2
-    shop.request((2, 2, "a"), (4, 1, "a"))
+        job = PricedRequests(shop.tables, folder).drain()
+    assert [len(job.table(name).parts) for name in ("delivered", "price_lists", "priced_requests")] == [2, 2, 2]
+    assert job.table("delivered").read().columns == ["request_id", "arrived_ms"]
+    assert not list(Path(folder, "inbox").rglob("*.parquet"))
+    shop.request((1, 1, "a"), (2, 2, "a"), (4, 1, "a"))
     assert_same(job.drain().result().select("request_id", "price"), [(1, 1), (2, 2), (3, 3), (4, 1)])
 
 
+def test_promised_order_bounds_the_state_and_is_enforced(shop, folder):
+    job = UnitsPerVersion(shop.tables, folder)
+    job.max_disorder_ms = MINUTE_MS
+    shop.tick_to(3)
+    for tick in (1, 2, 3, 2):
+        shop.request((tick, tick, "a"))
+        job.drain()
+    assert len(job.table("delivered").parts) == 2
+    assert_same(job.result().select("units"), [(2,)] * 3)
+    shop.request((1, 1, "a"))
+    with pytest.raises(Exception, match="older than max_disorder_ms"):
+        job.drain()
+
+
 def test_sku_passes_again_once_a_newer_block_list_drops_it(shop, folder):
     shop.publish(2, 1, "raw_files", [{"content": b"# b\n a \n"}])
     shop.publish(2, 2, "raw_files", [{"content": b"b\n"}])
@@ -99,6 +174,19 @@ def test_sku_passes_again_once_a_newer_block_list_drops_it(shop, folder):
     job = BlocklistFilter(shop.tables, folder).drain()
     assert_same(job.passed.read().select("request_id"), [(2,), (3,)])
     assert_same(job.blocked.read().select("request_id"), [(1,), (1,), (4,)])
+    shop.publish(2, 3, "raw_files", [{"content": b"c\n"}])
+    shop.tick_to(3)
+    assert_same(job.drain().blocked.read().select("request_id"), [(1,), (1,)])
+
+
+def test_positions_are_revalued_by_a_new_list_without_any_request(shop, folder):
+    shop.publish_prices(1, 1, a=10)
+    shop.publish_prices(1, 3, a=15, b=1)
+    shop.request((1, 1, "a"), (2, 1, "b"))
+    assert_same(PositionValues(shop.tables, folder).drain().result(), [(1, 1, 1, 2, 1, 20, 0)])
+    shop.tick_to(3)
+    values = PositionValues(shop.tables, folder).drain().result()
+    assert_same(values, [(1, 1, 1, 2, 1, 20, 0), (1, 2, 1, 2, 1, 20, 0), (1, 3, 3, 2, 0, 32, 12)])
 
 
 def test_titles_are_null_without_a_title_feed(shop, folder):
@@ -110,6 +198,7 @@ def test_titles_are_null_without_a_title_feed(shop, folder):
 @pytest.mark.parametrize(
     ("create", "table", "column", "expected"),
     [
+        (UnitsPerVersion, "inbox", "units", [4]),
         (UnitsPerVersion, "delivered", "units", [4]),
         (UnitsPerVersion, "units", "units", [4]),
         (partial(ParkedRequests, patience_ticks=0), "rejected", "request_id", [1, 2]),
@@ -138,6 +227,7 @@ def test_parked_requests_wait_across_restarts_until_resolved_or_expired(shop, fo
     assert_same(run().result().select("request_id", "status"), [(1, "waiting"), (2, "waiting")])
     shop.publish_prices(1, 3, coming=7)
     shop.tick_to(3)
+    assert_same(run().result().select("request_id", "status"), [(1, "resolved"), (2, "expired")])
     shop.request((3, 3, "never"))
     job = run()
     outcomes = [(1, "resolved", 7), (2, "expired", None), (3, "waiting", None)]

@@ -1,13 +1,20 @@
+import itertools
+import os
 import random
 import threading
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 
-from holdover import Draft, MissingFileError, Schedule, SparkFormat, Watcher
+from holdover import Draft, MissingFileError, Schedule, SparkFormat, TickWindows, WatchedLookup
+from holdover.frames import local_frame
 from holdover.functions.paths import python_filter
+from holdover.functions.records import summarize_pairs
+from holdover.sources.listing import list_on_executors
 from holdover.streaming import checkpoint
-from holdover.streaming.sinks import CountSink, DistinctTickSink, TickSink, VersionSink
+from holdover.streaming.sinks import CountSink, DistinctTickSink, TickSink, VersionSink, WindowCountSink
+from holdover.streaming.watcher import Watcher, WindowedWatcher
 from tests.support.directories import Watched, at
 from tests.support.frames import assert_same, settings
 from tests.support.model import follow
@@ -108,6 +115,40 @@ def test_listing_failure_keeps_the_last_snapshot_and_is_recorded(watched, tmp_pa
     assert_same(watched.watcher().timeline().select("tick", "listing_ok"), [(1, True), (2, False), (3, True)])
 
 
+@pytest.mark.parametrize("where", ["planning", "task"])
+def test_one_failed_listing_of_a_catch_up_costs_one_tick(watched, where):
+    calls = itertools.count()
+
+    def failing_once(directories):
+        if next(calls):
+            return list_on_executors(directories)
+        if where == "planning":
+            raise Crash
+        return list_on_executors(directories).where("raise_error(directory) IS NULL")
+
+    watched.put("b", 55)
+    watched.advance(watched.watcher(lister=failing_once), 290)
+    assert [tick.listing_ok for tick in watched.ticks] == [False] + [True] * 28
+    assert watched.lines[5] == [] and watched.lines[6] == watched.lines[29] == ["b"]
+
+
+def test_name_that_is_not_utf8_is_skipped(watched):
+    # The broken names are made up for the test.
+    for name in (os.fsdecode(b".\xff"), os.fsdecode(b"x\xff"), "a"):
+        watched.put(name, 5, "line")
+    watched.advance(watched.watcher(), 10)
+    assert watched.lines == {1: ["line"]} and watched.ticks[0].listing_ok
+
+
+def test_failure_to_store_a_manifest_ends_the_run(watched):
+    watcher = watched.watcher()
+    watched.put("a", 5)
+    (watched.checkpoint / "manifests").write_text("not a folder")
+    with pytest.raises(Exception, match="manifests"):
+        watched.advance(watcher, 10)
+    assert watcher.latest is None
+
+
 def test_restart_keeps_the_clock_and_gives_downtime_arrivals_their_own_ticks(watched):
     watched.put("a", 5)
     with watched.watcher() as first_run:
@@ -180,6 +221,26 @@ def test_window_counts_a_carried_snapshot_once_per_tick(watched):
     assert_same(watcher.window(3), [("a", 2), ("a", 3), ("b", 4)])
 
 
+def test_windows_outlive_the_horizon_and_a_restart(spark, watched, tmp_path):
+    sink = WindowCountSink(spark, str(tmp_path / "out"))
+
+    def run(seconds):
+        folders, schedule = (str(watched.directory), str(watched.checkpoint)), Schedule(10_000, 10, start_ms=at(0))
+        with WindowedWatcher(spark, *folders, schedule, windows=TickWindows(length=4, step=2)) as watcher:
+            watcher.advance(sink, at(seconds))
+        return watcher
+
+    watched.put("a", 5, "x\nx\nold\n")
+    watched.put("b", 25, "x\n")
+    run(30)
+    watched.put("too old, although a window is open", 21)
+    watcher = run(70)
+    windows = sink.read().select("end_tick", "n_ticks", "n_copies", "first_version", "last_version")
+    assert_same(windows.where("value = 'x'"), [(2, 2, 4, 1, 1), (4, 4, 6, 1, 3), (6, 4, 4, 3, 3)])
+    assert_same(windows.where("value != 'x'"), [(2, 2, 2, 1, 1), (4, 2, 2, 1, 1)])
+    assert_same(watcher.manifest().select("path"), [("b",)])
+
+
 def test_long_idle_run_keeps_serving_and_pages_its_timeline(watched, monkeypatch):
     monkeypatch.setattr(checkpoint, "TICKS_PER_PAGE", 16)
     watched.put("a", 5)
@@ -295,3 +356,29 @@ def test_repeated_fact_batch_meets_the_snapshot_that_it_met_before(spark, watche
     publish("b")
     run(fail=False)
     assert met == [(0, ["a"]), (0, ["a"]), (1, ["b"])]
+
+
+def test_early_late_and_retried_facts_meet_the_version_of_their_own_tick(spark, watched, tmp_path):
+    schema, inbox = "id long, arrived_ms long, sku string", str(tmp_path / "facts")
+
+    class Crashing(WatchedLookup):
+        def process(self, batch):
+            super().process(batch)
+            raise Crash
+
+    def run(seconds, facts, kind=WatchedLookup):
+        if facts:
+            local_frame(spark, [(n, at(time), "a") for n, time in facts], schema).write.mode("append").parquet(inbox)
+        with watched.watcher(remember_s=10) as watcher:
+            titles = partial(summarize_pairs, key="sku", value="title")
+            job = kind(spark, str(tmp_path / "job"), watcher, schema, ["sku"], titles, now_ms=lambda: at(seconds))
+            return job.drain(spark.readStream.schema(schema).parquet(inbox))
+
+    watched.put("first", 15, "a\tone\na\tOne\na\n")
+    assert run(5, [(1, 3)]).early_rows().count() == 1
+    with pytest.raises(Exception, match="Crash"):
+        run(20, [(2, 12), (2, 12), (3, 21)], Crashing)
+    watched.put("second", 25, "a\ttwo\n")
+    assert run(30, []).early_rows().isEmpty()
+    joined = run(90, [(4, 20), (5, 91)]).result().select("id", "tick", "version", "n_matches", "title")
+    assert_same(joined, [(1, 1, 1, None, None), *[(2, 2, 2, 2, "one")] * 2, (3, 3, 3, 1, "two"), (4, 2, 2, 2, "one")])
