@@ -98,9 +98,10 @@ def write_token_files(docs: DataFrame, folder: str, encoder: TextEncoder, layout
     blocks.write.option("parquet.enable.dictionary", "false").parquet(f"{folder}/blocks")
 
     sizes = dict(_read_blocks(spark, folder).groupBy("shard").sum("n_tokens").collect())
+    in_order = (sizes.get(shard, 0) for shard in range(max(sizes, default=0)))
     manifest = {
         "checkpoint_tokens": layout.checkpoint_tokens,
-        "shard_starts": list(itertools.accumulate((sizes.get(shard, 0) for shard in range(n_shards)), initial=0)),
+        "shard_starts": list(itertools.accumulate(in_order, initial=0)),
         "code_lengths": lengths.tolist(),
     }
     FileSystem(spark, folder).write_json(f"{folder}/manifest.json", manifest)
