@@ -26,6 +26,9 @@ from holdover.storage.filesystem import FileSystem, escape_glob
 BLOCKS = """shard int, offset long, n_tokens long, doc_ids array<long>, doc_lengths array<long>,
     checkpoints array<long>, payload binary"""
 
+# The larger a slice of text, the fewer of its words are different, and have to be looked up.
+ENCODING_SLICE_BYTES = 3 << 20
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -76,7 +79,7 @@ def write_token_files(docs: DataFrame, folder: str, encoder: TextEncoder, layout
     spark = docs.sparkSession
     # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
     shared = spark.sparkContext.broadcast(encoder)
-    ids = map_texts(lambda texts: shared.value(texts), "binary").alias("ids")
+    ids = map_texts(lambda texts: shared.value(texts), "binary", ENCODING_SLICE_BYTES).alias("ids")
     encoded = stored(use_all_cores(docs).select(F.col("doc_id").cast("long"), ids), "token-ids")
     shared.unpersist()
 

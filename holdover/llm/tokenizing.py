@@ -1,27 +1,34 @@
 """Texts to token ids with a file of the ``tokenizers`` library."""
 
+import array
 import itertools
+import string
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from holdover.llm.batches import binary_array, flat_bytes, split_words
+from holdover.llm.batches import WHITE_SPACE, binary_array, flat_bytes, is_among, split_words
 
-MAX_REMEMBERED_WORDS = 600_000
+MAX_REMEMBERED_WORDS = 1_300_000
 WORDS_PER_CALL = 128
 DIVIDER = "~"
+TRAILING_MARKS = b".,:;!?)#$%&*"
 
-# A tokenizer that treats the words of this text one by one is taken to do so with all texts.
-PROBE = " One two\tTHREE\n\nit's  4 56, é ́ ΟΔΟΣ ... (x) - y\r\nNew York ~ ~ "
+# A shortcut that gives the right ids for this text, and for the added tokens, is taken to do so for all texts.
+PROBE = (
+    " One two\tTHREE\n\nit's  4 56, é ́ ΟΔΟΣ ... (x) - y\r\nNew York ~ ~ "
+    "Mr. Unheardofname, e.g. the end.) Why?! So: a; b% c$ d& e* f# www.example.com "
+)
 
 
 class TextEncoder:
     """Encodes whole texts without special tokens, and closes each with ``end_id``.
 
-    Many tokenizers drop white space and never look across it. With those, each different word is
-    encoded once and then remembered, which gives the same ids several times faster.
+    Many tokenizers drop white space and never look across it. With those, each different word is encoded
+    once and then remembered. If they also ignore case and split off punctuation, ``Word,`` is looked up
+    as ``word`` and ``,``. Shortcuts give the same ids several times faster; each is tried out before use.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int):
@@ -29,55 +36,80 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.n_ids = max(end_id, *self._tokenizer.get_vocab().values()) + 1
-        self.id_type = np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
+        self.id_type = np.dtype("H" if self.n_ids <= 1 << 16 else "I")
         self._end_id = end_id
+        self._divider = self._encode(DIVIDER.encode())
         self._remembered: dict[bytes, bytes] = {}
-        whole, self._divider, *words = self._encode([PROBE, DIVIDER, *PROBE.split()])
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        self.works_by_word = (
-            whole == list(itertools.chain(*words))
-            and len(self._divider) == 1
-            and all(token.split() == [token] for token in added)
-        )
+
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([PROBE, *added, *map(str.capitalize, added)], pa.binary())
+        self.shortcuts: set[str] = set()
+        expected = self(probe)
+        for shortcut in ("words", "plain words", "marks", "capitals"):
+            self.shortcuts.add(shortcut)
+            if not self(probe).equals(expected):
+                self.shortcuts.remove(shortcut)
+            self._remembered.clear()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as the bytes of an array of :attr:`id_type`."""
-        if self.works_by_word:
-            words = split_words(texts)
+        if "words" in self.shortcuts:
+            words = split_words(self._respelled(texts))
             data, offsets = flat_bytes(self._word_ids(words.vocabulary).take(words.codes))
             offsets = offsets[words.bounds]
         else:
-            data, offsets = flat_bytes(pa.array(self._one_by_one(texts.to_pylist()), pa.binary()))
+            data, offsets = flat_bytes(pa.array(map(self._encode, texts.to_pylist()), pa.binary()))
         offsets = offsets // self.id_type.itemsize
         ids = np.insert(data.view(self.id_type), offsets[1:], self._end_id)
         return binary_array(ids, offsets + np.arange(len(offsets)))
 
+    def _respelled(self, texts: pa.Array) -> pa.Array:
+        """The texts with fewer different words. Only changes beside an ASCII letter are made, as those are safe."""
+        data, offsets = flat_bytes(texts)
+        padded, letters = np.pad(data, 1, constant_values=ord(" ")), string.ascii_letters.encode()
+        before, data, after = padded[:-2], padded[1:-1], padded[2:]
+        if "capitals" in self.shortcuts:
+            capitals = np.flatnonzero(is_among(data, string.ascii_uppercase.encode()))
+            data[capitals[is_among(before[capitals], WHITE_SPACE) & is_among(after[capitals], letters)]] |= 0x20
+        if "marks" in self.shortcuts:
+            marks = np.flatnonzero(is_among(data, TRAILING_MARKS))
+            marks = marks[is_among(before[marks], letters)]
+            data, offsets = np.insert(data, marks, ord(" ")), offsets + np.searchsorted(marks, offsets)
+        return binary_array(data, offsets)
+
     def _word_ids(self, vocabulary: pa.Array) -> pa.Array:
         words = vocabulary.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._remembered.get, words))
-        for places in itertools.batched([place for place, own in enumerate(ids) if own is None], WORDS_PER_CALL):
-            new_words = [words[place] for place in places]
-            new_ids = self._together(new_words)
-            # Common words come early, so once the memory is full it is simply kept as it is.
-            if len(self._remembered) < MAX_REMEMBERED_WORDS:
-                self._remembered.update(zip(new_words, new_ids, strict=True))
-            for place, own in zip(places, new_ids, strict=True):
-                ids[place] = own
+        missing = [place for place, own in enumerate(ids) if own is None]
+        new = self._encode_words([words[place] for place in missing])
+        for place in missing:
+            ids[place] = new[words[place]]
+        # Common words come early, so once the memory is full it is simply kept as it is.
+        if len(self._remembered) < MAX_REMEMBERED_WORDS:
+            self._remembered.update(new)
         return pa.array(ids, pa.binary())
 
-    def _together(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Words of a to z need no normalizing or splitting, and go straight to the tokenizer's model."""
+        ids = {}
+        if "plain words" in self.shortcuts:
+            tokenize, code = self._tokenizer.model.tokenize, self.id_type.char
+            for word in filter(bytes.islower, filter(bytes.isalpha, words)):
+                ids[word] = array.array(code, [token.id for token in tokenize(word.decode())]).tobytes()
+        for others in itertools.batched([word for word in words if word not in ids], WORDS_PER_CALL):
+            ids.update(zip(others, self._together(others), strict=True))
+        return ids
+
+    def _together(self, words: tuple[bytes, ...]) -> list[bytes]:
         """Encode words as one text with dividers, since a call costs more than a word does."""
-        ids = np.array(self._encode([f" {DIVIDER} ".encode().join(words).decode()])[0], self.id_type)
-        size = self.id_type.itemsize
-        cuts = (np.flatnonzero(ids == self._divider[0]) * size).tolist()
+        data, size = self._encode(f" {DIVIDER} ".encode().join(words)), self.id_type.itemsize
+        is_divider = np.isin(np.frombuffer(data, self.id_type), np.frombuffer(self._divider, self.id_type))
+        cuts = (np.flatnonzero(is_divider) * size).tolist()
         if len(cuts) != len(words) - 1:
-            return self._one_by_one(words)
-        data = ids.tobytes()
+            return list(map(self._encode, words))
         return [data[start + size : end] for start, end in itertools.pairwise([-size, *cuts, len(data)])]
 
-    def _one_by_one(self, texts: list[bytes]) -> list[bytes]:
-        return [np.array(ids, self.id_type).tobytes() for ids in self._encode([text.decode() for text in texts])]
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
+    def _encode(self, text: bytes) -> bytes:
         # One text at a time, so that the library's threads do not compete with Spark's tasks.
-        return [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return array.array(self.id_type.char, encoding.ids).tobytes()
