@@ -2,10 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdover.storage.filesystem import escape_glob
+from holdover.storage.filesystem import FileSystem, escape_glob
+
+_SCRATCH_FOLDER: ContextVar[str | None] = ContextVar("scratch folder", default=None)
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
@@ -13,22 +18,44 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
     Without that setting a temporary folder stands in, but only on a single machine.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="holdover-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return f"{_SCRATCH_FOLDER.get() or _shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
 
+@contextmanager
+def scratch_work(spark: SparkSession) -> Iterator[None]:
+    """Put the working folders of a block into one new folder, and remove that when the block ends."""
+    shared = _shared_folder(spark)
+    files = FileSystem(spark, shared)
+    folder = files.new_folder(shared, "scratch-")
+    outer = _SCRATCH_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _SCRATCH_FOLDER.reset(outer)
+        files.discard(folder)
 
-def materialize(rows: DataFrame, name: str, compression: str | None = None) -> DataFrame:
+
+def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Write rows to a working folder and read them back.
 
     This cuts the lineage, survives the loss of executors, and tells later joins how large the
     rows really are.
     """
-    folder = work_folder(rows.sparkSession, name)
+    return write_and_read(rows, work_folder(rows.sparkSession, name))
+
+
+def write_and_read(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    """:func:`materialize` into a given new folder."""
     rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="holdover-"))
+        shared = context.getCheckpointDir()
+    return shared.rstrip("/")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from holdover.storage import filesystem
 from holdover.storage.filesystem import FileSystem
 from holdover.storage.table import StoredTable, every_part
-from holdover.storage.workspace import work_folder
+from holdover.storage.workspace import materialize, scratch_work, work_folder
 from tests.support.frames import assert_same
 
 
@@ -62,6 +62,18 @@ def test_folders_from_outside_are_never_discarded(spark, tmp_path):
     assert tmp_path.exists()
 
 
+def test_scratch_work_is_removed_and_other_work_is_not(spark):
+    def folder_of(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file:")).parent
+
+    before = materialize(spark.range(1), "before")
+    with scratch_work(spark):
+        inside = materialize(before, "inside")
+        assert folder_of(inside).exists()
+    after = materialize(before, "after")
+    assert [folder_of(rows).exists() for rows in (before, inside, after)] == [True, False, True]
+
+
 def test_work_folders_come_from_the_shared_setting_on_a_cluster():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
