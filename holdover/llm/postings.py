@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdover.llm.corpus import DOCUMENT_KEY, ascii_lower, document_key, stored, use_all_cores, whole_text
-from holdover.operators.joins import each_copy, input_bytes, lookup
+from holdover.operators.joins import each_copy, lookup
 from holdover.storage.filesystem import escape_glob
 
 # A word is a run of ASCII letters and digits and of any characters beyond ASCII.
@@ -15,12 +15,9 @@ WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 # Every document ends with a posting of this term, whose position is the number of its words.
 END_TERM = ""
 
-# Documents with candidates are remembered in this many slots, which bounds the broadcast of them.
+# Wanted terms and documents are hashed to this many slots, which bounds the broadcast of them.
 SIEVE_SLOTS = 1 << 22
 
-# Shuffling postings is so costly that tables of terms are broadcast up to this stored size.
-MAX_BROADCAST_BYTES = 32 << 20
-
 CANDIDATE = ["phrase", *DOCUMENT_KEY, "start"]
 
 
@@ -71,36 +68,48 @@ class PositionalIndex:
             raise ValueError("slop must not be negative")
         phrases = stored(phrases.select("phrase", "terms"), "phrases")
         terms = phrases.select("phrase", F.posexplode("terms").alias("offset", "term"))
-        vocabulary = stored(terms.select("term").distinct(), "phrase-terms")
-        candidates = stored(self._intersect_rarest(terms, vocabulary, slop), "phrase-candidates")
-
-        slot = F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(SIEVE_SLOTS)).alias("slot")
-        sieve = F.broadcast(candidates.select(slot).distinct())
-        nearby = _of_terms(self.postings().select("*", slot).join(sieve, "slot", "left_semi"), vocabulary)
+        candidates = stored(self._intersect_rarest(terms, slop), "phrase-candidates")
+        nearby = _sieve(_sieve(self.postings(), candidates.select(*DOCUMENT_KEY)), terms.select("term"))
         nearby = stored(nearby.select(*DOCUMENT_KEY, "position", "term"), "nearby-postings")
         return _intersect_all(lookup(candidates, phrases, ["phrase"], "inner", spread_by="doc, start"), nearby, slop)
 
-    def _intersect_rarest(self, terms: DataFrame, vocabulary: DataFrame, slop: int) -> DataFrame:
-        counts = _of_terms(self.postings(), vocabulary).groupBy("term").count()
+    def _intersect_rarest(self, terms: DataFrame, slop: int) -> DataFrame:
+        counts = _sieve(self.postings(), terms.select("term")).groupBy("term").count()
         counted = lookup(terms, stored(counts, "term-counts"), ["term"], spread_by="phrase").fillna(0, ["count"])
         lists = F.expr("slice(sort_array(collect_list(struct(count, offset, term))), 1, 2) AS lists")
         rarest = counted.groupBy("phrase").agg(lists).where("lists[0].count > 0")
-        rarest = rarest.select("phrase", F.size("lists").alias("n_lists"), F.inline("lists"))
+        # Overlapping phrases often have the same two rarest terms, whose lists are then intersected once.
+        pairs = rarest.groupBy(
+            F.expr("lists[0].term AS term"),
+            F.expr("element_at(lists, -1).term AS partner"),
+            F.expr("element_at(lists, -1).offset - lists[0].offset AS distance"),
+        )
+        uses = F.expr("collect_list(struct(phrase, lists[0].offset AS offset)) AS uses")
+        pairs = stored(pairs.agg(uses), "term-pairs")
+
+        near = f"explode(sequence(position + distance, position + distance + int(sign(distance)) * {slop:d}))"
+        rare = _sieve(self.postings(), pairs.select("term"))
+        probes = lookup(rare, pairs.drop("uses"), ["term"], "inner", spread_by=each_copy("doc, position")).selectExpr(
+            *DOCUMENT_KEY, "term", "partner", "distance", "position", f"{near} AS partner_position"
+        )
+        partners = _sieve(self.postings(), pairs.selectExpr("partner AS term"))
+        partners = partners.selectExpr(*DOCUMENT_KEY, "term AS partner", "position AS partner_position")
+        in_both = stored(probes.join(partners, partners.columns, "left_semi"), "pair-postings")
         return (
-            _of_terms(self.postings(), stored(rarest.drop("count"), "rarest-terms"))
+            lookup(in_both, pairs, ["term", "partner", "distance"], "inner", spread_by=each_copy("doc, position"))
+            .select(*DOCUMENT_KEY, "position", F.inline("uses"))
             .withColumn("start", F.expr(f"explode(sequence(position - offset - {slop:d}, position - offset))"))
-            .groupBy(*CANDIDATE)
-            .agg(F.expr("max(n_lists) = 1 OR min(offset) < max(offset) AS in_both"))
-            .where("in_both AND start >= 0")
+            .where("start >= 0")
             .select(*CANDIDATE)
+            .distinct()
         )
 
 
-def _of_terms(postings: DataFrame, table: DataFrame) -> DataFrame:
-    """The postings of a table's terms. A large table is joined by shuffle, with the common terms salted."""
-    if input_bytes(table) <= MAX_BROADCAST_BYTES:
-        return postings.join(F.broadcast(table), "term")
-    return lookup(postings, table, ["term"], "inner", spread_by=each_copy("doc, position"))
+def _sieve(postings: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Thin postings out before any shuffle. All that agree with a wanted row pass, and a few others."""
+    slot = F.pmod(F.xxhash64(*wanted.columns), F.lit(SIEVE_SLOTS)).alias("slot")
+    slots = F.broadcast(wanted.select(slot).distinct())
+    return postings.select("*", slot).join(slots, "slot", "left_semi").drop("slot")
 
 
 def _intersect_all(candidates: DataFrame, postings: DataFrame, slop: int) -> DataFrame:

@@ -84,7 +84,7 @@ def test_only_contaminated_rows_go(spark, corpus):
 
 
 def test_proximity_with_repeated_terms_and_shuffled_joins(spark, tmp_path, no_broadcast, monkeypatch):
-    monkeypatch.setattr(postings, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(postings, "SIEVE_SLOTS", 2)
     rng = random.Random(9)
     texts = [rng.choices("aaabbc", k=40) for _ in range(20)]
     phrases = [rng.choices("abc", k=length) for length in (1, 2, 3, 4, 4, 5, 6)] + [["a", "absent"]]
