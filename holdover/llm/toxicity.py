@@ -7,6 +7,7 @@ exist only for whole documents, so training corrects the window that decides eac
 The network is fitted on a bounded sample. Scoring is one pass over the corpus, with no shuffle.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,13 +26,15 @@ TRIGRAM_BITS = 14
 STEM_LENGTH = 5
 WINDOWS_PER_PASS = 512
 DOCUMENTS_PER_CLASS_AND_STEP = 16
-WORD_DROPOUT = 0.05
+WORD_DROPOUT = 0.15
 LEARNING_RATE = 0.02
 EMBEDDING_RATE = 0.1
 
-# Log odds of words count so many imagined documents per label, and are taken as chance up to the noise level.
-ODDS_SMOOTHING = 16
-ODDS_NOISE = 1.0
+# For a term's first weight: imagined documents per label, the log likelihood ratio that chance alone
+# reaches, and the share of a text's best ratio with which a term still explains that text.
+ODDS_SMOOTHING = 4
+CHANCE_LEVEL = 6
+NEAR_BEST = 0.4
 
 
 @dataclass(frozen=True)
@@ -51,7 +54,7 @@ class Training:
     stride_words: int = 24
     embedding_size: int = 8
     n_units: int = 12
-    n_steps: int = 300
+    n_steps: int = 200
     seed: int = 0
 
     def __post_init__(self):
@@ -231,24 +234,42 @@ def _without_near_copies(words: Words, numbers: np.ndarray) -> np.ndarray:
 def _initial_model(
     words: Words, by_label: list[np.ndarray], settings: Training, rng: np.random.Generator
 ) -> ToxicityModel:
-    """Small random weights, except that each word's first coordinate starts as its smoothed log odds ratio."""
+    """Small random weights, except that the first coordinate of each word starts as its :func:`_evidence`."""
     terms = _with_stems(words.vocabulary).dictionary_encode()
     terms_of, counts = terms.indices.to_numpy().reshape(2, -1), np.zeros((2, len(terms.dictionary)))
+
+    def terms_in(number: int) -> np.ndarray:
+        return terms_of[:, words.codes[words.bounds[number] : words.bounds[number + 1]]].ravel()
+
     for label, numbers in enumerate(by_label):
         for number in numbers:
-            counts[label, terms_of[:, words.codes[words.bounds[number] : words.bounds[number + 1]]]] += 1
+            counts[label, terms_in(number)] += 1
     frequent = np.argsort(-counts.sum(axis=0), kind="stable")[: settings.max_words]
     frequent = frequent[counts.sum(axis=0)[frequent] >= settings.min_documents]
-    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    clean, toxic = np.log(counts[:, frequent] / shares + ODDS_SMOOTHING)
 
     word_table = rng.normal(0, 0.01, (len(frequent) + 1, settings.embedding_size)).astype(np.float32)
-    word_table[1:, 0] = 2 * np.maximum(toxic - clean - ODDS_NOISE, 0)
+    word_table[1:, 0] = _evidence(counts, map(terms_in, by_label[1]))[frequent]
     trigram_table = rng.normal(0, 0.01, (1 << TRIGRAM_BITS, settings.embedding_size)).astype(np.float32)
     weights = gru.initial_weights(2 * settings.embedding_size, settings.n_units, rng)
     return ToxicityModel(settings, terms.dictionary.take(frequent), word_table, trigram_table, weights)
 
 
+def _evidence(counts: np.ndarray, toxic_texts: Iterable[np.ndarray]) -> np.ndarray:
+    """The log odds ratio of the terms that best explain some toxic text, and 0 for all others.
+
+    Among thousands of terms, many lean towards the toxic texts by chance. They rarely lean the most in
+    any one of these, since a term that is really toxic stands beside them.
+    """
+    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
+    clean, toxic = np.log(counts / shares + ODDS_SMOOTHING)
+    expected = np.maximum(counts.sum(axis=0), 1) * shares
+    significance = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0) * (toxic > clean)
+    explains = np.zeros(len(significance), bool)
+    for terms in toxic_texts:
+        explains[terms[significance[terms] >= NEAR_BEST * significance[terms].max()]] = True
+    return np.maximum(toxic - clean, 0) * explains * gru.sigmoid(significance - CHANCE_LEVEL)
+
+
 def _learn(
     model: ToxicityModel,
     optimizer: gru.Adam,
