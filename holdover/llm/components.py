@@ -1,7 +1,7 @@
 """Connected components of a graph that no single machine holds.
 
-The rounds alternate the two star operations of Kiveris et al., "Connected components in MapReduce
-and beyond" (2014). The small-star step also joins whatever else meets in a task, which saves rounds.
+The passes alternate the two star operations of Kiveris et al., "Connected components in MapReduce
+and beyond" (2014). The small-star step also joins whatever else meets in a task, which saves passes.
 """
 
 from collections.abc import Iterable, Iterator

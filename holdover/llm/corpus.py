@@ -3,13 +3,14 @@
 import json
 import string
 import uuid
+from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdover.operators.joins import each_copy, input_bytes, lookup
-from holdover.storage.workspace import materialize
+from holdover.storage.workspace import scratch_work, work_folder, write_and_read
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -70,13 +71,14 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the shared folder, and free the shuffle files that made it."""
-    conf = rows.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP)
-    conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        return materialize(rows, name, compression="zstd")
-    finally:
-        conf.set(SHUFFLE_CLEANUP, before)
+    return _write(rows, work_folder(rows.sparkSession, name))
+
+
+def distilled(spark: SparkSession, compute: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store the result of a computation, and remove the tables that it stored on its way."""
+    folder = work_folder(spark, name)
+    with scratch_work(spark):
+        return _write(compute(), folder)
 
 
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
@@ -85,3 +87,13 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     known = known.where("doc_id IS NOT NULL AND label IN (0, 1)")
     agreed = known.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
     return agreed.where("label = highest").drop("highest")
+
+
+def _write(rows: DataFrame, folder: str) -> DataFrame:
+    conf = rows.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return write_and_read(rows, folder, compression="zstd")
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)

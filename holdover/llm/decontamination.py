@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdover.llm.corpus import DOCUMENT_KEY, ascii_lower, document_key, stored, unused_name, whole_text
+from holdover.llm.corpus import DOCUMENT_KEY, ascii_lower, distilled, document_key, stored, unused_name, whole_text
 from holdover.llm.postings import PositionalIndex, words_of
 from holdover.operators.joins import each_copy, lookup
 from holdover.storage.workspace import work_folder
@@ -29,7 +29,7 @@ def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 def benchmark_matches(index: PositionalIndex, benchmark: DataFrame, window_words: int = 10, slop: int = 0) -> DataFrame:
     """Every occurrence of a window: the document key, ``start``, ``end``, ``gaps`` and ``item_ids``."""
     windows = benchmark_windows(benchmark, window_words)
-    matches = stored(index.search(windows, slop), "matches")
+    matches = distilled(index.spark, lambda: index.search(windows, slop), "matches")
     return lookup(matches, windows.drop("terms"), ["phrase"], "inner", spread_by="doc, start").drop("phrase")
 
 
@@ -72,9 +72,12 @@ def contamination_report(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0) -> DataFrame:
     """The rows, with all their columns, in which no window occurs with at most ``slop`` words in between."""
-    index = PositionalIndex.build(docs, work_folder(docs.sparkSession, "postings"))
     key = [unused_name() for _ in DOCUMENT_KEY]
-    matches = index.search(benchmark_windows(benchmark, window_words), slop)
-    leaks = stored(matches.select(*DOCUMENT_KEY).distinct().toDF(*key), "leaks")
+
+    def find_leaks() -> DataFrame:
+        index = PositionalIndex.build(docs, work_folder(docs.sparkSession, "postings"))
+        return index.search(benchmark_windows(benchmark, window_words), slop).select(*DOCUMENT_KEY).distinct()
+
+    leaks = distilled(docs.sparkSession, find_leaks, "leaks").toDF(*key)
     keyed = docs.withColumns(dict(zip(key, document_key(), strict=True)))
     return lookup(keyed, leaks, key, "left_anti", spread_by=each_copy(key[1]), census=keyed.select(key[0])).drop(*key)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from holdover.llm.batches import map_texts, whole_groups
 from holdover.llm.components import LINKS, connected_components, join_labels, star_links
-from holdover.llm.corpus import constant, document_key, stored, unused_name, use_all_cores
+from holdover.llm.corpus import constant, distilled, document_key, stored, unused_name, use_all_cores
 from holdover.operators.joins import each_copy, lookup
 
 BITS = 64
@@ -134,8 +134,11 @@ def _grouped(docs: DataFrame, settings: SimHash) -> tuple[DataFrame, DataFrame]:
     )
     prints = stored(prints, "fingerprints")
     leader = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")).alias("leader")
-    distinct = stored(prints.groupBy("fingerprint").agg(leader), "distinct-fingerprints")
-    return prints, stored(link_fingerprints(distinct, settings), "fingerprint-groups")
+
+    def groups() -> DataFrame:
+        return link_fingerprints(stored(prints.groupBy("fingerprint").agg(leader), "distinct-fingerprints"), settings)
+
+    return prints, distilled(docs.sparkSession, groups, "fingerprint-groups")
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from holdover.llm import bwt
 from holdover.llm.batches import flat_bytes, run_heads, slices, text_bytes, whole_groups
-from holdover.llm.corpus import DOCUMENT_KEY, document_key, join_documents, stored, use_all_cores
+from holdover.llm.corpus import DOCUMENT_KEY, distilled, document_key, join_documents, stored, use_all_cores
 from holdover.operators.joins import each_copy, lookup
 
 PLACES = "doc long, variant long, start long, length long, anchor long, key long, piece binary"
@@ -71,12 +71,12 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     Null, empty and short texts lose nothing. Repeated rows are copies of each other, null ids are
     carried through, other columns are ignored, and no rows give no rows.
     """
-    cuts = F.collect_set(F.array("start", "end")).alias("cuts")
-    spans = _repeated_spans(docs, search).groupBy(*DOCUMENT_KEY).agg(cuts)
-    return join_documents(docs, spans, "left").select("doc_id", text_bytes(), "cuts").mapInArrow(_cut_out, RESULT)
+    cuts = distilled(docs.sparkSession, lambda: _cuts(docs, search), "cuts")
+    return join_documents(docs, cuts, "left").select("doc_id", text_bytes(), "cuts").mapInArrow(_cut_out, RESULT)
 
 
-def _repeated_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
+def _cuts(docs: DataFrame, search: RepeatSearch) -> DataFrame:
+    """Per document with repeats, spans that together cover them."""
     texts = use_all_cores(docs.select(*document_key(), text_bytes().alias("text")))
     places = stored(texts.mapInArrow(partial(_find_places, search), PLACES), "places")
     shared_keys = places.groupBy("key").count().where("count > 1").select("key")
@@ -92,7 +92,13 @@ def _repeated_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     )
     runs = stored(_repeated_runs(stored(pieces, "pieces"), search, search.anchor_offsets), "repeated-runs")
     found = lookup(places, runs, ["piece"], "inner", spread_by=each_copy("doc, start"))
-    return found.selectExpr(*DOCUMENT_KEY, "start + run_start AS start", "start + run_end AS end")
+    # Spans that start within one window's length overlap, so even a periodic text needs few of them.
+    return (
+        found.groupBy(*DOCUMENT_KEY, F.expr(f"(start + run_start) div {search.min_length:d}"))
+        .agg(F.expr("array(min(start + run_start), max(start + run_end)) AS cut"))
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.collect_list("cut").alias("cuts"))
+    )
 
 
 def _repeated_runs(pieces: DataFrame, search: RepeatSearch, stride: int) -> DataFrame:

@@ -22,6 +22,7 @@ from holdover.llm.corpus import constant, stored, use_all_cores
 from holdover.llm.huffman import HuffmanCode, code_lengths
 from holdover.llm.tokenizing import TextEncoder
 from holdover.storage.filesystem import FileSystem, escape_glob
+from holdover.storage.workspace import scratch_work
 
 BLOCKS = """shard int, offset long, n_tokens long, doc_ids array<long>, doc_lengths array<long>,
     checkpoints array<long>, payload binary"""
@@ -77,38 +78,51 @@ def write_token_files(docs: DataFrame, folder: str, encoder: TextEncoder, layout
     all written, ordered by a hash of their tokens. Other columns are ignored; no rows give an empty stream.
     """
     spark = docs.sparkSession
+    with scratch_work(spark):
+        encoded = _tokenize(docs, encoder)
+        counts = _id_counts(encoded, encoder)
+        lengths = code_lengths(counts, layout.max_code_bits)
+        encode = partial(_encode_blocks, lengths, encoder.id_type, layout)
+        blocks = _in_shards(encoded, int(counts.sum()), layout).mapInArrow(encode, BLOCKS)
+        blocks.write.option("parquet.enable.dictionary", "false").parquet(f"{folder}/blocks")
+
+    sizes = dict(_read_blocks(spark, folder).groupBy("shard").sum("n_tokens").collect())
+    in_order = (sizes.get(shard, 0) for shard in range(max(sizes, default=0)))
+    manifest = {
+        "checkpoint_tokens": layout.checkpoint_tokens,
+        "shard_starts": list(itertools.accumulate(in_order, initial=0)),
+        "code_lengths": lengths.tolist(),
+    }
+    FileSystem(spark, folder).write_json(f"{folder}/manifest.json", manifest)
+    return TokenFiles(spark, folder)
+
+
+def _tokenize(docs: DataFrame, encoder: TextEncoder) -> DataFrame:
     # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
-    shared = spark.sparkContext.broadcast(encoder)
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
     ids = map_texts(lambda texts: shared.value(texts), "binary", ENCODING_SLICE_BYTES).alias("ids")
     encoded = stored(use_all_cores(docs).select(F.col("doc_id").cast("long"), ids), "token-ids")
     shared.unpersist()
+    return encoded
 
+
+def _id_counts(encoded: DataFrame, encoder: TextEncoder) -> np.ndarray:
     counts = np.zeros(encoder.n_ids, np.int64)
     per_task = encoded.select("ids").mapInArrow(partial(_count_ids, encoder.id_type, encoder.n_ids), "id long, n long")
     for token_id, count in per_task.groupBy("id").sum("n").collect():
         counts[token_id] = count
-    lengths = code_lengths(counts, layout.max_code_bits)
+    return counts
+
 
-    n_tokens = int(counts.sum())
-    busy_cores = min(spark.sparkContext.defaultParallelism, n_tokens // layout.block_tokens + 1)
+def _in_shards(encoded: DataFrame, n_tokens: int, layout: Layout) -> DataFrame:
+    """The documents in order, one ``shard`` to a partition."""
+    busy_cores = min(encoded.sparkSession.sparkContext.defaultParallelism, n_tokens // layout.block_tokens + 1)
     n_shards = max(busy_cores, math.ceil(n_tokens / layout.shard_tokens))
     # The serial number only lets a range split rows that are equal in everything.
     order = [F.asc_nulls_last("doc_id"), "digest", "serial"]
     ordered = encoded.withColumns({"digest": F.xxhash64("ids"), "serial": F.monotonically_increasing_id()})
     ordered = ordered.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
-    ordered = ordered.select(F.spark_partition_id().alias("shard"), "doc_id", "ids")
-    blocks = ordered.mapInArrow(partial(_encode_blocks, lengths, encoder.id_type, layout), BLOCKS)
-    blocks.write.option("parquet.enable.dictionary", "false").parquet(f"{folder}/blocks")
-
-    sizes = dict(_read_blocks(spark, folder).groupBy("shard").sum("n_tokens").collect())
-    in_order = (sizes.get(shard, 0) for shard in range(max(sizes, default=0)))
-    manifest = {
-        "checkpoint_tokens": layout.checkpoint_tokens,
-        "shard_starts": list(itertools.accumulate(in_order, initial=0)),
-        "code_lengths": lengths.tolist(),
-    }
-    FileSystem(spark, folder).write_json(f"{folder}/manifest.json", manifest)
-    return TokenFiles(spark, folder)
+    return ordered.select(F.spark_partition_id().alias("shard"), "doc_id", "ids")
 
 
 def _read_blocks(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 
 from holdover.llm.batches import WHITE_SPACE, binary_array, flat_bytes, is_among, split_words
 
-MAX_REMEMBERED_WORDS = 1_300_000
+MEMORY_BYTES = 200 << 20
+BYTES_PER_ENTRY = 130
 WORDS_PER_CALL = 128
 DIVIDER = "~"
 TRAILING_MARKS = b".,:;!?)#$%&*"
@@ -40,6 +41,7 @@ class TextEncoder:
         self._end_id = end_id
         self._divider = self._encode(DIVIDER.encode())
         self._remembered: dict[bytes, bytes] = {}
+        self._free_bytes = MEMORY_BYTES
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([PROBE, *added, *map(str.capitalize, added)], pa.binary())
@@ -85,8 +87,9 @@ class TextEncoder:
         for place in missing:
             ids[place] = new[words[place]]
         # Common words come early, so once the memory is full it is simply kept as it is.
-        if len(self._remembered) < MAX_REMEMBERED_WORDS:
+        if self._free_bytes > 0:
             self._remembered.update(new)
+            self._free_bytes -= BYTES_PER_ENTRY * len(new) + sum(map(len, new)) + sum(map(len, new.values()))
         return pa.array(ids, pa.binary())
 
     def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:

@@ -60,6 +60,7 @@ def test_odd_rows_and_the_edges_of_a_repeat(spark):
         (4, f"{inner}-{inner}"),
         (5, "z" * 401),
         (6, "y" * 400),
+        (13, "again " * 50_000),
         (7, cut[:200]),
         (8, cut[200:]),
         (9, cut),

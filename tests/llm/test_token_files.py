@@ -22,6 +22,7 @@ from tests.support.frames import assert_same, tuples
 AWKWARD = ["a", "Z", "é", "e\u0301", "\u0301", "Σ", "İ", "'s", "'", "7", "~", ".", "😀", "\0", "<|endoftext|>"]
 SPELLINGS = ["The", "J", "\u030c", "\u0338", ",", "!", ")", "»", "<|ENDOFTEXT|>"]
 SPACES = [" ", "\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u2003"]
+AWKWARD_TEXTS = st.lists(st.sampled_from(AWKWARD + SPELLINGS + SPACES)).map("".join)
 
 
 def tokenizer_file(name="word_bpe_49k.json"):
@@ -59,7 +60,7 @@ def test_round_trip(ids, interval, max_bits):
     assert code.decode(*code.encode(np.array(ids), interval), interval, len(ids)).tolist() == ids
 
 
-@given(st.lists(st.lists(st.sampled_from(AWKWARD + SPELLINGS + SPACES)).map("".join) | st.text(), min_size=1, max_size=5))
+@given(st.lists(AWKWARD_TEXTS | st.text(), min_size=1, max_size=5))
 def test_encoding_by_word_equals_encoding_whole_texts(encoder, ids_of, texts):
     assert encoder.shortcuts == {"words", "plain words", "marks", "capitals"}
     assert encoder(pa.array(texts, pa.binary())).to_pylist() == [ids_of(text).astype("<u2").tobytes() for text in texts]
