@@ -1,5 +1,6 @@
 """Serving tables that hold exactly one snapshot per feed."""
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,14 @@ from holdover.frames import pinned
 from holdover.jobs.progress import after_finished, finished_ticks, tick_marks, unfinished
 from holdover.operators.history import VERSION, History
 from holdover.operators.serving import measure_versions
-from holdover.storage.table import StoredTable
+from holdover.storage.table import Staged, StoredTable
 
 
 class ServingTable:
     """A table in which a new version replaces all rows of its feed, in one step."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, ["feed_id"])
+        self.table = StoredTable(spark, path, VERSION)
 
     def refresh(self, history: History, records: DataFrame) -> list[int]:
         """Serve each feed's latest version. Versions that came and went in between are skipped."""
@@ -27,10 +28,14 @@ class ServingTable:
 
         Each commit moves all feeds that are behind on by one version.
         """
-        history, n_commits = history.pinned(manifest=True), 0
-        while self.serve(history, records, self._next_versions(history)):
-            n_commits += 1
-        return n_commits
+        history = history.pinned()
+        pending = after_finished(history, history.versions, self.table)
+        steps = defaultdict(dict)
+        place = "row_number() OVER (PARTITION BY feed_id ORDER BY version)"
+        for step, feed_id, version in sorted(pending.selectExpr(place, *VERSION).collect()):
+            steps[step][feed_id] = version
+        self._switch(history.snapshots(records, only=pending), list(steps.values()))
+        return len(steps)
 
     def serve(self, history: History, records: DataFrame, versions: DataFrame) -> list[int]:
         """Move each feed on to the given version, never back, and return the feeds that were replaced.
@@ -40,20 +45,25 @@ class ServingTable:
         served = finished_ticks(self.table)
         wanted = versions.select(*VERSION).collect()
         changed = {feed_id: version for feed_id, version in wanted if served.get(feed_id, 0) < version}
-        if changed or not self.table.exists:
-            self.table.commit(
-                history.snapshots(records, only=changed.items()),
-                drop=lambda part: part["feed_id"] in changed,
-                marks=tick_marks(changed.items()),
-            )
+        self._switch(history.snapshots(records, only=changed.items()), [changed] if changed else [])
         return sorted(changed)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _next_versions(self, history: History) -> DataFrame:
-        pending = after_finished(history, history.versions, self.table)
-        return pending.groupBy("feed_id").agg(F.expr("min(version) AS version"))
+    def _switch(self, snapshots: DataFrame, steps: list[dict[int, int]]) -> None:
+        """Write the snapshots in one pass, and then commit each step's version of each of its feeds in turn."""
+        if steps or not self.table.exists:
+            staged = self.table.stage(snapshots)
+            for step in steps or [{}]:
+                self._commit(staged, step)
+
+    def _commit(self, staged: Staged, versions: dict[int, int]) -> None:
+        self.table.commit(
+            staged.only(lambda part: part["version"] == versions.get(part["feed_id"])),
+            drop=lambda part: part["feed_id"] in versions,
+            marks=tick_marks(versions.items()),
+        )
 
 
 @dataclass(frozen=True)

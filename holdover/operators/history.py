@@ -25,6 +25,7 @@ VERSION = ["feed_id", "version"]
 TICK = ["feed_id", "tick"]
 MAX_BROADCAST_TICKS = 1_000_000
 MAX_BROADCAST_FILES = 2_000_000
+MAX_BROADCAST_FOLDERS = 100_000
 MAX_ID_RANGES = 1 << 16
 
 
@@ -111,7 +112,10 @@ class History:
             "feed_id", "path AS folder", "entry_id AS folder_id", "version"
         )
         inside = self.entries.where(is_folder_file()).withColumn("folder", top_folder())
-        brought = lookup(inside, folders, ["feed_id", "folder"], "inner", spread_by="entry_id")
+        if self.is_pinned and not fits_broadcast(folders) and self._n_folders() <= MAX_BROADCAST_FOLDERS:
+            brought = inside.join(F.broadcast(folders), ["feed_id", "folder"])
+        else:
+            brought = lookup(inside, folders, ["feed_id", "folder"], "inner", spread_by="entry_id")
         files = loose.unionByName(brought.select(*columns, "folder_id"))
         return materialize(files, "manifest") if self.stores_manifest else files
 
@@ -120,13 +124,15 @@ class History:
         """One row per version, with its feed's clock.
 
         ``ordinal`` numbers a feed's ``n_versions`` versions from 1, and ``until_tick`` is the
-        last tick at which the version is in force. ``n_entries`` and ``newest_mtime_ms``
-        describe the top-level entries that it admitted.
+        last tick at which the version is in force. ``n_entries``, ``n_folders`` and
+        ``newest_mtime_ms`` describe the top-level entries that it admitted.
         """
-        first_ticks = self.feeds.selectExpr("feed_id", "1L AS version", "bigint(NULL) AS mtime_ms")
-        arrivals = self.admitted.select("feed_id", "version", "mtime_ms").unionByName(first_ticks)
+        first_ticks = self.feeds.selectExpr("feed_id", "1L AS version", "bigint(NULL) AS mtime_ms", "false AS is_dir")
+        arrivals = self.admitted.select(*first_ticks.columns).unionByName(first_ticks)
         counted = arrivals.groupBy(*VERSION).agg(
-            F.expr("count(mtime_ms) AS n_entries"), F.expr("max(mtime_ms) AS newest_mtime_ms")
+            F.expr("count(mtime_ms) AS n_entries"),
+            F.expr("count_if(is_dir) AS n_folders"),
+            F.expr("max(mtime_ms) AS newest_mtime_ms"),
         )
         in_order = "OVER (PARTITION BY feed_id ORDER BY version)"
         versions = self.with_clock(counted).selectExpr(
@@ -208,6 +214,9 @@ class History:
         """Versions are counted only where the number of ticks is too loose a bound."""
         return self._n_ticks if self._n_ticks <= MAX_BROADCAST_TICKS else self.versions.count()
 
+    def _n_folders(self) -> int:
+        return self.versions.coalesce(1).selectExpr("coalesce(sum(n_folders), 0)").first()[0]
+
     def _at_tick(self, facts: DataFrame, tick: Column, how: str) -> DataFrame:
         ticked = self.with_clock(facts).select(*facts.columns, tick.alias("tick"))
         return self.join_per_tick(ticked, self.timeline.drop("tick_ms"), how)

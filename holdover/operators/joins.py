@@ -108,8 +108,9 @@ def lookup(
     # A hash join saves sorting the facts, but each task must hold its share of the table.
     method = "shuffle_hash" if fits_broadcast(table, growth / _shuffle_partitions(table)) else "merge"
     census = facts.select(*on) if census is None else census
-    facts, table = _salt(facts, table, census, spread_by, "_salt")
-    return _join(facts, table.drop("_n_salts").hint(method), [*on, "_salt"], how, condition).drop("_salt")
+    salt, n_salts = (_free_name(name, facts, table) for name in ("_salt", "_n_salts"))
+    facts, table = _salt(facts, table, census, spread_by, salt, n_salts)
+    return _join(facts, table.drop(n_salts).hint(method), [*on, salt], how, condition).drop(salt)
 
 
 def join_all_matches(
@@ -129,8 +130,7 @@ def join_all_matches(
         return _join(facts, F.broadcast(table), on, "left", None)
     census = facts.select(*on) if census is None else census
     table = table.dropna(subset=list(on))
-    table, facts = _salt(table, facts, table.select(*on), ", ".join(spread_table_by), "_slice")
-    facts = facts.withColumnRenamed("_n_salts", "_n_slices")
+    table, facts = _salt(table, facts, table.select(*on), ", ".join(spread_table_by), "_slice", "_n_slices")
     joined = lookup(facts, table, [*on, "_slice"], spread_by=spread_by, census=census)
     # A sliced key has a match in some slice, so the slices without one add no row.
     return joined.where(f"_n_slices = 1 OR {spread_table_by[0]} IS NOT NULL").drop("_slice", "_n_slices")
@@ -141,31 +141,40 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 
 def _salt(
-    heavy: DataFrame, light: DataFrame, census: DataFrame, spread_by: str, name: str
+    heavy: DataFrame, light: DataFrame, census: DataFrame, spread_by: str, name: str, n_salts: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the hot keys of ``heavy`` over several salts, and repeat them in ``light`` for each.
 
     The salt stays a join key even if nothing is hot. That gives both sides a shuffle of their
     own, which adaptive execution needs in order to split any skew that the sample missed.
     """
-    values = ", ".join(f"({key_hash:d}L, {n_salts:d})" for key_hash, n_salts in hot_keys(census) or [(0, 1)])
-    hot = heavy.sparkSession.sql(f"VALUES {values} AS hot(_key_hash, _n_salts)")
+    values = ", ".join(f"({value:d}L, {count:d})" for value, count in hot_keys(census))
     # Equal numbers of different types hash differently, so both sides are hashed as the census is.
     key_hash = F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in census.schema))
+    hashed = _free_name("_key_hash", heavy, light)
 
     def with_salt_count(rows: DataFrame) -> DataFrame:
-        hashed = rows.withColumn("_key_hash", key_hash)
-        counted = hashed.join(F.broadcast(hot), "_key_hash", "left").drop("_key_hash")
-        return counted.withColumn("_n_salts", F.expr("coalesce(_n_salts, 1)"))
-
-    one_salt = F.expr(f"int(pmod(xxhash64({spread_by}), _n_salts))")
-    every_salt = F.expr("explode(sequence(0, _n_salts - 1))")
+        if not values:
+            return rows.withColumn(n_salts, F.lit(1))
+        hot = rows.sparkSession.sql(f"VALUES {values} AS hot({hashed}, {n_salts})")
+        counted = rows.withColumn(hashed, key_hash).join(F.broadcast(hot), hashed, "left").drop(hashed)
+        return counted.withColumn(n_salts, F.coalesce(n_salts, F.lit(1)))
+
+    one_salt = F.expr(f"int(pmod(xxhash64({spread_by}), {n_salts}))")
+    every_salt = F.expr(f"explode(sequence(0, {n_salts} - 1))")
     return (
-        with_salt_count(heavy).withColumn(name, one_salt).drop("_n_salts"),
+        with_salt_count(heavy).withColumn(name, one_salt).drop(n_salts),
         with_salt_count(light).withColumn(name, every_salt),
     )
 
 
+def _free_name(name: str, *frames: DataFrame) -> str:
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _join(
     facts: DataFrame, table: DataFrame, on: Sequence[str], how: str, condition: str | None
 ) -> DataFrame:

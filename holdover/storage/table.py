@@ -1,7 +1,7 @@
 """Parquet tables that change in one step, for jobs that must survive crashes and retries."""
 
 from collections.abc import Callable, Mapping, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +20,16 @@ def every_part(part: Part) -> bool:
     return True
 
 
+class Staged(NamedTuple):
+    """Parts that have been written but not committed."""
+
+    schema: StructType
+    parts: list[Part]
+
+    def only(self, where: PartFilter) -> "Staged":
+        return Staged(self.schema, list(filter(where, self.parts)))
+
+
 class StoredTable:
     """Immutable Parquet folders, plus one small index file that says which of them count.
 
@@ -76,9 +86,13 @@ class StoredTable:
         listing = self._spark.read.format("binaryFile").load(folders, basePath=self.path)
         return listing.select(*self._partition_by, "length")
 
+    def stage(self, rows: DataFrame) -> Staged:
+        """Write rows without making them part of the table, so that one write can serve several commits."""
+        return Staged(rows.schema, self._write(rows))
+
     def commit(
         self,
-        rows: DataFrame | None = None,
+        rows: DataFrame | Staged | None = None,
         *,
         drop: PartFilter | None = None,
         tags: Mapping[str, Any] | None = None,
@@ -90,8 +104,9 @@ class StoredTable:
             index["dropped"] += [part["folder"] for part in index["parts"] if drop(part)]
             index["parts"] = [part for part in index["parts"] if not drop(part)]
         if rows is not None:
-            index["parts"] += [{**(tags or {}), **part} for part in self._write(rows)]
-            index["schema"] = rows.schema.toNullable().jsonValue()
+            staged = rows if isinstance(rows, Staged) else self.stage(rows)
+            index["parts"] += [{**(tags or {}), **part} for part in staged.parts]
+            index["schema"] = staged.schema.toNullable().jsonValue()
         index["marks"].update(marks or {})
         self._files.write_json(f"{self.path}/_index.json", index)
 

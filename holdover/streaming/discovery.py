@@ -44,7 +44,8 @@ class Discovery:
 
             candidates = kept(self._candidates(first, last))
             with _as_listing_error():
-                outline = _outline(candidates, held="held")
+                # One task has listed the directory, so one can count the result without a shuffle.
+                outline = _outline(candidates.coalesce(1), held="held")
             new_ticks = [row.version for row in outline if row.n_entries]
             if not new_ticks:
                 return [], last

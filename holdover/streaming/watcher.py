@@ -111,7 +111,7 @@ class Watcher:
         """
 
         def on_beat(beat: DataFrame, batch_id: int) -> None:
-            now_ms = wall_clock_ms() if times is None else beat.selectExpr("max(now_ms)").first()[0]
+            now_ms = wall_clock_ms() if times is None else beat.coalesce(1).selectExpr("max(now_ms)").first()[0]
             with self._ticking:
                 if self._timer is not None and now_ms is not None:
                     self.advance(handler, now_ms)

@@ -51,7 +51,7 @@ def test_serving_table_can_take_every_version_in_turn(spark, shop, output):
         assert table.follow(shop.history, shop.prices) == n_commits
     assert_same(table.read().select("feed_id", "version"), [(1, 5), (2, 4)])
     ever_written = spark.read.parquet(*map(str, output.rglob("*.parquet")))
-    assert_same(ever_written.select("version"), [(2,), (3,), (4,), (5,)])
+    assert_same(ever_written.select("price"), [(2,), (3,), (4,), (5,)])
 
 
 def test_merge_marks_vanished_keys_and_revives_them(spark, shop, output):

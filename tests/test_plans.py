@@ -43,6 +43,7 @@ def test_result(request, outcomes, name, tables):
 def test_limits_change_plans_but_not_results(spark, awkward_dir, no_broadcast, monkeypatch, name):
     monkeypatch.setattr(history, "MAX_BROADCAST_TICKS", 0)
     monkeypatch.setattr(history, "MAX_BROADCAST_FILES", 0)
+    monkeypatch.setattr(history, "MAX_BROADCAST_FOLDERS", 0)
     monkeypatch.setattr(history, "MAX_ID_RANGES", 1)
     monkeypatch.setattr(frames, "MAX_LOCAL_ROWS", 0)
     result = plans()[name](spark, awkward_dir)
