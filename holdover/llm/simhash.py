@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from holdover.llm.batches import map_texts, whole_groups
 from holdover.llm.components import LINKS, connected_components, join_labels, star_links
-from holdover.llm.corpus import constant, distilled, document_key, stored, unused_name, use_all_cores
+from holdover.llm.corpus import DOCUMENT_KEY, constant, distilled, document_key, stored, unused_name, use_all_cores
 from holdover.operators.joins import each_copy, lookup
 
 BITS = 64
@@ -105,9 +105,11 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
     Of rows that are equal in id and text, any one stays.
     """
-    key = unused_name()
-    leaders = _grouped(docs, settings)[1].groupBy("root").agg(F.min("leader")["key"].alias(key)).select(key)
-    return docs.withColumn(key, F.struct(*document_key())).dropDuplicates([key]).join(leaders, key).drop(key)
+    key = [unused_name() for _ in DOCUMENT_KEY]
+    leaders = _grouped(docs, settings)[1].groupBy("root").agg(F.min("leader").alias("leader"))
+    # Removing repeated rows and joining the leaders share one shuffle, which a flood of one row cannot skew.
+    distinct = docs.withColumns(dict(zip(key, document_key(), strict=True))).dropDuplicates(key)
+    return distinct.join(leaders.select("leader.key.*").toDF(*key), key).drop(*key)
 
 
 def link_fingerprints(distinct: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
