@@ -28,7 +28,7 @@ BLOCKS = """shard int, offset long, n_tokens long, doc_ids array<long>, doc_leng
     checkpoints array<long>, payload binary"""
 
 # The larger a slice of text, the fewer of its words are different, and have to be looked up.
-ENCODING_SLICE_BYTES = 3 << 20
+ENCODING_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)

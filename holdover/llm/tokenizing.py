@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from holdover.llm.batches import WHITE_SPACE, binary_array, flat_bytes, is_among, split_words
 
-MEMORY_BYTES = 200 << 20
+MEMORY_BYTES = 128 << 20
 BYTES_PER_ENTRY = 130
 WORDS_PER_CALL = 128
 DIVIDER = "~"

@@ -126,10 +126,11 @@ def fit_toxicity(
         .where(F.length("text") <= settings.max_bytes_per_label)
         .withColumn("running_bytes", running_bytes)
         .where(F.col("running_bytes") <= settings.max_bytes_per_label)
-        .toArrow()
-        .sort_by("draw")
     )
-    return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), toxic_share, settings)
+    model = _train_on(sample.toArrow().sort_by("draw"), toxic_share, settings)
+    # Arrow would otherwise hold on to the sample's memory for as long as the application runs.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -178,6 +179,10 @@ def train(texts: pa.Array, labels: np.ndarray, toxic_share: float, settings: Tra
     return model
 
 
+def _train_on(sample: pa.Table, toxic_share: float, settings: Training) -> ToxicityModel:
+    return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), toxic_share, settings)
+
+
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return map_texts(lambda texts: shared.value.score(texts), "double")
