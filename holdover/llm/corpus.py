@@ -1,11 +1,13 @@
 """DataFrame helpers that the corpus operators share."""
 
 import json
+import pickle
 import string
 import uuid
 from collections.abc import Callable
 from typing import Any
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +65,16 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size together with its code, which executors may not have installed."""
+
+    class WithCode:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small for its file splits to keep the cores busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdover.llm.batches import binary_array, flat_bytes, map_texts, slices
-from holdover.llm.corpus import constant, stored, use_all_cores
+from holdover.llm.corpus import constant, share, stored, use_all_cores
 from holdover.llm.huffman import HuffmanCode, code_lengths
 from holdover.llm.tokenizing import TextEncoder
 from holdover.storage.filesystem import FileSystem, escape_glob
@@ -99,7 +99,7 @@ def write_token_files(docs: DataFrame, folder: str, encoder: TextEncoder, layout
 
 def _tokenize(docs: DataFrame, encoder: TextEncoder) -> DataFrame:
     # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = share(docs.sparkSession, encoder)
     ids = map_texts(lambda texts: shared.value(texts), "binary", ENCODING_SLICE_BYTES).alias("ids")
     encoded = stored(use_all_cores(docs).select(F.col("doc_id").cast("long"), ids), "token-ids")
     shared.unpersist()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from holdover.llm import gru
 from holdover.llm.batches import Words, flat_bytes, map_texts, ranks_within, split_words, text_bytes
-from holdover.llm.corpus import binary_labels, stored, use_all_cores
+from holdover.llm.corpus import binary_labels, share, stored, use_all_cores
 
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 TRIGRAM_BITS = 14
@@ -184,7 +184,7 @@ def _train_on(sample: pa.Table, toxic_share: float, settings: Training) -> Toxic
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     return map_texts(lambda texts: shared.value.score(texts), "double")
 
 

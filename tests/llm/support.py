@@ -9,6 +9,7 @@ SYLLABLES = ["an", "ble", "ch", "eau", "er", "ing", "on", "ré", "st", "th", "ti
 
 # Extra columns named like the operators' results and working columns.
 CLASHING = ["doc", "variant", "key", "start", "count", "size", "score", "fingerprint", "term", "label", "kept", "row"]
+CLASHING += ["_salt", "_n_salts", "_key_hash", "slot", "origin", "with.dot"]
 
 
 def prose(rng: random.Random, n_words: int) -> str:
