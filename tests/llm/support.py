@@ -7,6 +7,9 @@ from tests.support.frames import tuples
 
 SYLLABLES = ["an", "ble", "ch", "eau", "er", "ing", "on", "ré", "st", "th", "tion", "ü", "wh"]
 
+# These insults are made up for the tests.
+INSULTS = ["grumblix", "zorkface", "plonkwit"]
+
 # Extra columns named like the operators' results and working columns.
 CLASHING = ["doc", "variant", "key", "start", "count", "size", "score", "fingerprint", "term", "label", "kept", "row"]
 CLASHING += ["_salt", "_n_salts", "_key_hash", "slot", "origin", "with.dot"]
@@ -16,6 +19,12 @@ def prose(rng: random.Random, n_words: int) -> str:
     return " ".join("".join(rng.choices(SYLLABLES, k=rng.randint(1, 4))) for _ in range(n_words))
 
 
+def insulting(rng: random.Random, n_words: int) -> str:
+    words = prose(rng, n_words).split()
+    words[rng.randrange(n_words)] = rng.choice(INSULTS)
+    return " ".join(words)
+
+
 def documents(spark, rows):
     """Rows of (doc_id, text) or (doc_id, text, source), with the clashing columns added."""
     schema = ", ".join(["doc_id long, text string, source string", *(f"`{name}` string" for name in CLASHING)])

@@ -42,6 +42,7 @@ def test_repair_has_the_least_cost(roles):
 
 def test_each_kind_of_edit_and_odd_rows(spark):
     long_text = "é" * 1_000_000
+    # The turns are made up for the test.
     chats = {
         1: [(1, " User", "a"), (0, "system", "s"), (2, "assistant", "b😀")],
         2: [(0, "user", "a"), (0, "user", "a"), (1, "assistant", None)],

@@ -7,8 +7,7 @@ from collections import Counter
 import corpus_pipeline
 from holdover.frames import local_frame
 from holdover.llm.corpus import stored
-from tests.llm.support import documents, odd_rows, prose
-from tests.llm.test_toxicity import insulting
+from tests.llm.support import documents, insulting, odd_rows, prose
 from tests.support.frames import assert_same, tuples
 
 

@@ -10,20 +10,12 @@ import pytest
 from holdover.frames import local_frame
 from holdover.llm import gru, queries
 from holdover.llm.toxicity import Training, drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.support import documents, odd_rows, prose
+from tests.llm.support import documents, insulting, odd_rows, prose
 from tests.support.frames import assert_same, tuples
 
-# Made-up insults.
-INSULTS = ["grumblix", "zorkface", "plonkwit"]
 LABELS = "doc_id long, toxic int"
 
 
-def insulting(rng, n_words):
-    words = prose(rng, n_words).split()
-    words[rng.randrange(n_words)] = rng.choice(INSULTS)
-    return " ".join(words)
-
-
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(10)

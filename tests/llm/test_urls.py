@@ -13,6 +13,7 @@ LABELLED = "url string, blocked boolean"
 
 
 def made_up_urls(seed, n_urls):
+    # The sites are made up for the test.
     rng = random.Random(seed)
     for number in range(n_urls):
         site, page = prose(rng, 2).split()
