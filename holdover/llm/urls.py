@@ -12,7 +12,8 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdover.llm.corpus import ascii_lower, constant
+from holdover.llm.corpus import ascii_lower, constant, stored, unused_name
+from holdover.operators.joins import each_copy, lookup
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 GRAM_LENGTHS = (3, 4, 5)
@@ -69,15 +70,26 @@ def fit_url_model(labelled: DataFrame, settings: Training = Training()) -> list[
 
 
 def judge_urls(
-    pages: DataFrame, weights: Sequence[float], rules: Sequence[Rule] = (), threshold: float = 0.5
+    pages: DataFrame, weights: Sequence[float], rules: Sequence[Rule] | DataFrame = (), threshold: float = 0.5
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``score`` and ``verdict`` to rows with a ``url``, without a shuffle.
+    """Add ``host``, ``path``, ``rule``, ``score`` and ``verdict`` to rows with a ``url``.
+
+    A list of ``rules`` is tried on each row, without a shuffle. Give a blocklist of any greater size as a
+    table with the columns of :class:`Rule`, which is joined; the result is the same. In such a table a
+    null path is empty, and rows without a host or a valid verdict are ignored.
 
     The host follows the first ``://``, with A to Z lower-cased, and the path ends at ``?`` or ``#``. Of
     the rules that fit, the longest wins, and on a tie one that blocks. Without a rule, a page is blocked
     if its score is above the threshold. A null URL, or one without ``://``, has an empty host and path.
     URLs are read whole, rows are judged one by one, other columns stay, and no rows give no rows.
     """
+    with_rule = _join_rules if isinstance(rules, DataFrame) else _try_rules
+    scored = with_rule(_split(pages), rules).withColumn("score", _probability(_grams(len(weights)), weights))
+    verdict = F.coalesce("rule.verdict", F.when(F.col("score") > threshold, "block").otherwise("allow"))
+    return scored.withColumns({"verdict": verdict, "rule": F.concat("rule.host", "rule.path")})
+
+
+def _try_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     ordered = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block", rule))
     table = constant([rule._asdict() for rule in ordered], "array<struct<verdict: string, host: string, path: string>>")
 
@@ -85,10 +97,31 @@ def judge_urls(
         in_domain = F.concat(F.lit("."), "host").endswith(F.concat(F.lit("."), rule["host"]))
         return in_domain & F.col("path").startswith(rule["path"])
 
-    score = _probability(_grams(len(weights)), weights)
-    scored = _split(pages).withColumns({"rule": F.get(F.filter(table, fits), 0), "score": score})
-    verdict = F.coalesce("rule.verdict", F.when(F.col("score") > threshold, "block").otherwise("allow"))
-    return scored.withColumns({"verdict": verdict, "rule": F.concat("rule.host", "rule.path")})
+    return urls.withColumn("rule", F.get(F.filter(table, fits), 0))
+
+
+def _join_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Equi-join each parent domain of a URL, and of its path the prefixes as long as some rule of that domain."""
+    rules = rules.selectExpr("verdict", "host AS domain", "coalesce(path, '') AS prefix")
+    rules = stored(rules.where("domain IS NOT NULL AND verdict IN ('allow', 'block')").distinct(), "url-rules")
+    most_labels = rules.selectExpr("coalesce(max(size(split(domain, '[.]'))), 1)").first()[0]
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+
+    n_labels = f"explode(sequence(1, least(size(split(host, '[.]')), {most_labels:d}))) AS n_labels"
+    domains = urls.selectExpr("host", "path", n_labels)
+    domains = domains.selectExpr("host", "path", "substring_index(host, '.', -n_labels) AS domain")
+    prefixes = (
+        lookup(domains, lengths, ["domain"], "inner", spread_by=each_copy("host, path"))
+        .withColumn("n_chars", F.expr("explode(filter(lengths, n -> n <= length(path)))"))
+        .selectExpr("host", "path", "domain", "left(path, n_chars) AS prefix")
+    )
+    fitting = lookup(prefixes, rules, ["domain", "prefix"], "inner", spread_by=each_copy("host, path"))
+    best = """min(struct(-length(domain || prefix), verdict != 'block',
+        struct(verdict, domain AS host, prefix AS path) AS rule)).rule"""
+    winner = unused_name()
+    winners = stored(fitting.groupBy("host", "path").agg(F.expr(best).alias(winner)), "ruled-urls")
+    ruled = lookup(urls, winners, ["host", "path"], spread_by=each_copy("url"))
+    return ruled.withColumn("rule", F.col(winner)).drop(winner)
 
 
 def _split(rows: DataFrame) -> DataFrame:

@@ -3,13 +3,16 @@
 import random
 import re
 
+import pytest
+
 from holdover.frames import local_frame
 from holdover.llm import queries
 from holdover.llm.urls import Rule, Training, fit_url_model, judge_urls
 from tests.llm.support import prose
-from tests.support.frames import assert_same, physical_plan
+from tests.support.frames import assert_same, physical_plan, tuples
 
 LABELLED = "url string, blocked boolean"
+RULES = "verdict string, host string, path string"
 
 
 def made_up_urls(seed, n_urls):
@@ -27,7 +30,8 @@ def test_model_learns_from_host_and_path(spark):
     assert judged.where("blocked = (verdict = 'block')").count() >= 196
 
 
-def test_rules_and_odd_urls(spark):
+@pytest.mark.parametrize("as_table", [False, True])
+def test_rules_and_odd_urls(spark, as_table):
     long_path = "/" + "é1" * 200_000
     expected = [
         ("http://A.Example.NET/en/x?q=/de/#f", "a.example.net", "/en/x", "example.net/en/", "allow"),
@@ -47,6 +51,8 @@ def test_rules_and_odd_urls(spark):
     schema = "url string, host int, path int, rule int, score int, verdict int, grams int"
     pages = local_frame(spark, [(row[0], *range(6)) for row in expected], schema).repartition(2)
     rules = [*queries.URL_RULES, Rule("allow", "tie.example", "/"), Rule("block", "tie.example", "/")]
+    if as_table:
+        rules = local_frame(spark, [*rules, *rules, ("block", None, ""), (None, "magnet", None)], RULES)
 
     judged = judge_urls(pages, fit_url_model(local_frame(spark, [], LABELLED)), rules)
 
@@ -55,6 +61,20 @@ def test_rules_and_odd_urls(spark):
     assert not re.search("Python|Arrow|Pandas", physical_plan(judged))
 
 
+def test_a_table_of_rules_decides_like_a_list_when_one_url_floods(spark, no_broadcast):
+    rng = random.Random(3)
+
+    def host_and_path():
+        return ".".join(rng.choices(["a", "b", "ab", ""], k=rng.randint(1, 4))), "/" + prose(rng, 1)[: rng.randrange(4)]
+
+    rules = [Rule(rng.choice(["allow", "block"]), *host_and_path()) for _ in range(300)]
+    urls = [("http://" + "".join(host_and_path()),) for _ in range(600)]
+    pages = local_frame(spark, urls + urls[:1] * 300, "url string")
+    expected = tuples(judge_urls(pages, [0.0, 0.0], rules))
+    assert len({rule for _, _, _, rule, _, _ in expected}) > 30
+    assert_same(judge_urls(pages, [0.0, 0.0], local_frame(spark, rules, RULES)), expected)
+
+
 def test_rules_overrule_the_model(spark):
     pages = local_frame(spark, [("http://a.org/fr/",), ("http://a.org/es/",)], "url string")
     judged = judge_urls(pages, [9.0, 0.0], queries.URL_RULES)
@@ -62,4 +82,5 @@ def test_rules_overrule_the_model(spark):
 
 
 def test_no_rows(spark):
-    assert_same(judge_urls(local_frame(spark, [], "url string"), [0.0, 0.0]), [])
+    for no_rules in ([], local_frame(spark, [], RULES)):
+        assert_same(judge_urls(local_frame(spark, [], "url string"), [0.0, 0.0], no_rules), [])
