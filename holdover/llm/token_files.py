@@ -6,6 +6,7 @@ at which each shard starts. A block has whole documents: their ids and lengths,
 ``checkpoints``, the bit offset of every so many ids, from any of which decoding can begin.
 """
 
+import bisect
 import itertools
 import math
 from collections.abc import Iterable, Iterator
@@ -63,7 +64,10 @@ class TokenFiles:
 
     def tokens(self, start: int, end: int) -> DataFrame:
         """The stream from ``start`` up to ``end``, as a row of ``start`` and ``ids`` per block that it touches."""
-        touched = self.blocks().where(f"greatest(start, {start:d}L) < least(start + n_tokens, {end:d}L)")
+        # Unlike ``start``, the shard is stored, so Parquet's statistics skip the blocks of all other shards.
+        first, last = (bisect.bisect_right(self._manifest["shard_starts"], at) - 1 for at in (start, end - 1))
+        nearby = self.blocks().where(F.col("shard").between(first, last))
+        touched = nearby.where(f"greatest(start, {start:d}L) < least(start + n_tokens, {end:d}L)")
         return touched.mapInArrow(partial(_decode_range, *self._coding(), start, end), "start long, ids binary")
 
     def _coding(self) -> tuple[np.ndarray, int]:
