@@ -5,6 +5,9 @@ then from some segment on, every chain of ``n`` consecutive segments holds at mo
 differences (Qin and Xiao, "Pigeonring: a principle for faster thresholded similarity search", 2018).
 The first links of a chain become shuffle keys, and the later ones prune the pairs within a bucket
 before the full distance is counted. No link is lost at any size.
+
+A flood of near copies fills its buckets with fingerprints that nearly all end up in one group. There,
+neighbours in sorted order are linked first, and members of the largest group need not meet each other again.
 """
 
 from collections.abc import Iterable, Iterator
@@ -117,16 +120,56 @@ def link_fingerprints(distinct: DataFrame, settings: SimHash = SimHash()) -> Dat
     masks = [{"first": first, "mask": _signed(mask)} for first, mask in settings.key_masks(distinct.count())]
     entries = distinct.select("fingerprint", F.inline(constant(masks, "array<struct<first: int, mask: long>>")))
     entries = entries.selectExpr("fingerprint", "first", "xxhash64(first, mask, fingerprint & mask) AS bucket")
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / settings.tile_rows).alias("n_slices"))
-    tiles = (
-        lookup(entries, stored(sizes.where("n_slices > 1"), "crowded-buckets"), ["bucket"], spread_by="fingerprint")
-        .fillna(1, ["n_slices"])
-        .selectExpr("*", "pmod(xxhash64(fingerprint), n_slices) AS own", "explode(sequence(0, n_slices - 1)) AS other")
+    sizes = stored(entries.groupBy("bucket").count().where(F.col("count") > settings.tile_rows), "crowded-buckets")
+    if sizes.isEmpty():
+        links = _links(entries.withColumnRenamed("bucket", "tile"), settings)
+        return _with_roots(distinct, connected_components(links))
+
+    entries = lookup(entries, sizes, ["bucket"], spread_by="fingerprint")
+    whole = entries.where("count IS NULL").selectExpr("fingerprint", "first", "bucket AS tile")
+    crowded = stored(entries.where("count IS NOT NULL").drop("count"), "crowded-entries")
+    stars = connected_components(_links(whole.union(tiles_of_neighbours(crowded, settings.tile_rows)), settings))
+    open_tiles = tiles_of_open_pairs(_with_roots(crowded, stars), settings.tile_rows)
+    return _with_roots(distinct, connected_components(stars.union(_links(open_tiles, settings))))
+
+
+def tiles_of_neighbours(entries: DataFrame, tile_rows: int) -> DataFrame:
+    """Put each entry in one ``tile`` with its neighbours. Every bucket sorts from another bit on, so tiles overlap."""
+    turned = "shiftleft(fingerprint, int(bucket & 63)) | shiftrightunsigned(fingerprint, int(64 - (bucket & 63)))"
+    order = ["bucket", F.expr(turned)]
+    ordered = entries.repartitionByRange(*order).sortWithinPartitions(*order)
+    tile = f"xxhash64(bucket, monotonically_increasing_id() div {tile_rows:d}) AS tile"
+    return ordered.selectExpr("fingerprint", "first", tile)
+
+
+def tiles_of_open_pairs(entries: DataFrame, tile_rows: int) -> DataFrame:
+    """Make any two entries of a bucket share a ``tile``, unless both have the bucket's most common ``root``.
+
+    That main group and the rest are cut into slices apart, and a tile is a slice of the rest with any other.
+    """
+    main, n_rows = F.max(F.struct("count", "root")), F.sum("count")
+    slicing = entries.groupBy("bucket", "root").count().groupBy("bucket")
+    slicing = slicing.agg(
+        main["root"].alias("main_root"),
+        F.ceil(main["count"] / tile_rows).alias("n_main"),
+        F.ceil((n_rows - main["count"]) / tile_rows).alias("n_rest"),
+    )
+    return (
+        lookup(entries, stored(slicing.where("n_rest > 0"), "slicing"), ["bucket"], "inner", spread_by="fingerprint")
+        .withColumn("draw", F.xxhash64("fingerprint"))
+        .withColumn("own", F.expr("if(root = main_root, n_rest + pmod(draw, n_main), pmod(draw, n_rest))"))
+        .withColumn("other", F.expr("explode(sequence(0, if(root = main_root, n_rest, n_rest + n_main) - 1))"))
         .selectExpr("fingerprint", "first", "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile")
     )
-    links = tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(partial(_link_tiles, settings), LINKS)
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _links(tiles: DataFrame, settings: SimHash) -> DataFrame:
+    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(partial(_link_tiles, settings), LINKS)
+
+
+def _with_roots(rows: DataFrame, stars: DataFrame) -> DataFrame:
+    joined = rows.join(stars.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return joined.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _grouped(docs: DataFrame, settings: SimHash) -> tuple[DataFrame, DataFrame]:

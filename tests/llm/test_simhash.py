@@ -10,9 +10,15 @@ import xxhash
 from holdover.frames import local_frame
 from holdover.llm import queries
 from holdover.llm.components import LINKS, connected_components
-from holdover.llm.simhash import SimHash, drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from holdover.llm.simhash import (
+    SimHash,
+    drop_near_duplicates,
+    link_fingerprints,
+    near_duplicate_groups,
+    tiles_of_open_pairs,
+)
 from tests.llm.support import documents, odd_rows, prose, sample_documents
-from tests.support.frames import assert_same, settings
+from tests.support.frames import assert_same, settings, tuples
 
 
 def fingerprint(text):
@@ -97,6 +103,17 @@ def test_tiles_and_long_keys_lose_no_link(spark, no_broadcast, monkeypatch):
     assert_same(link_fingerprints(distinct, SimHash(tile_rows=16)), expected)
 
 
+def test_a_flood_meets_only_the_fingerprints_outside_its_group(spark):
+    flood, outsiders = range(2000), range(5000, 5020)
+    rows = [*((n, 0, bucket, 0) for n in flood for bucket in (1, 2)), *((n, 0, 1, n) for n in outsiders)]
+    entries = local_frame(spark, rows, "fingerprint long, first int, bucket long, root long")
+    tiles = {n: set() for n in [*flood, *outsiders]}
+    for value, _, tile in tuples(tiles_of_open_pairs(entries, tile_rows=10)):
+        tiles[value].add(tile)
+    assert all(tiles[outsider] & tiles[other] for outsider in outsiders for other in tiles)
+    assert {len(tiles[member]) for member in flood} == {2}
+
+
 def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(6).sample(range(300), 300)
     links = [*itertools.pairwise(path), *((node, 1500) for node in range(1000, 2000)), (5000, 5000)]
