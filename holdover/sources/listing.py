@@ -60,7 +60,7 @@ def lister_for(location: str, client: str = "hadoop") -> Lister:
     """The way to list a location that has a scheme. Mounted paths need no client.
 
     The ``hadoop`` client has the endpoints and credentials with which the files are also read. The
-    faster ``arrow`` client has those of each machine's environment, and fails here if it cannot be created.
+    ``arrow`` client lists in tasks with those of each machine, and fails here if it cannot be created.
     """
     if client not in ("hadoop", "arrow"):
         raise ValueError(f"the listing client must be hadoop or arrow, not {client}")
@@ -78,7 +78,7 @@ def list_on_executors(directories: DataFrame) -> DataFrame:
 
 
 def list_through_hadoop(directories: DataFrame) -> DataFrame:
-    """A slower :data:`Lister` for any file system, with the credentials of the Hadoop configuration.
+    """A :data:`Lister` for any file system, with the credentials of the Hadoop configuration.
 
     Python tasks cannot reach Hadoop's clients, so the application pages through the listing
     itself and passes each page on to the shared folder, holding one page at a time.
@@ -89,17 +89,17 @@ def list_through_hadoop(directories: DataFrame) -> DataFrame:
         try:
             yield from FileSystem(spark, directory).entries(directory)
         except Py4JJavaError as error:
-            raise OSError(error.java_exception.toString()) from error
+            raise OSError((error.java_exception.getCause() or error.java_exception).toString()) from error
 
     columns = to_arrow_schema(directories.schema)
     rows = (pa.RecordBatch.from_pylist([row.asDict()], columns) for row in directories.toLocalIterator())
-    folder, waiting, spilled = work_folder(spark, "listing"), [], False
+    folder, waiting, n_waiting, spilled = work_folder(spark, "listing"), [], 0, False
     for page in _listing_pages(entries, rows):
-        waiting += (record.values() for record in page.to_pylist())
-        if len(waiting) >= PAGE_ENTRIES:
-            local_frame(spark, waiting, schema).write.mode("append").parquet(folder)
-            waiting, spilled = [], True
-    rest = local_frame(spark, waiting, schema)
+        waiting.append(page)
+        if (n_waiting := n_waiting + len(page)) >= PAGE_ENTRIES:
+            spark.createDataFrame(pa.Table.from_batches(waiting), schema).write.mode("append").parquet(folder)
+            waiting, n_waiting, spilled = [], 0, True
+    rest = spark.createDataFrame(pa.Table.from_batches(waiting), schema) if waiting else local_frame(spark, [], schema)
     return spark.read.schema(schema).parquet(escape_glob(folder)).unionByName(rest) if spilled else rest
 
 

@@ -9,6 +9,8 @@ from typing import Any
 from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
+from holdover.storage.statuses import status_reader
+
 # Schemes on which an upload is atomic and a rename is not.
 OBJECT_STORES = {"gs", "s3", "s3a"}
 
@@ -49,16 +51,12 @@ class FileSystem:
 
     def entries(self, folder: str) -> Iterator[tuple[str, bool, int, int]]:
         """Name, folder flag, modification time and length of each entry, fetched page by page."""
-        pages = self._store.listStatusIterator(self._path(folder))
-        while pages.hasNext():
-            entry = pages.next()
-            name, is_dir = entry.getPath().getName(), entry.isDirectory()
+        statuses = self._store.listStatusIterator(self._path(folder))
+        for name, is_dir, mtime_ms, length in status_reader(self._gateway).read(statuses):
             if is_dir and self._scheme in OBJECT_STORES:
                 # A folder of an object store has no time of its own, and is as new as its newest object.
                 mtime_ms = max((mtime_ms for _, _, mtime_ms, _ in self.entries(f"{folder}/{name}")), default=0)
-            else:
-                mtime_ms = entry.getModificationTime()
-            yield name, is_dir, mtime_ms, 0 if is_dir else entry.getLen()
+            yield name, is_dir, mtime_ms, 0 if is_dir else length
 
     def size(self, folder: str) -> int:
         """The bytes of all files below a folder."""

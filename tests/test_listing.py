@@ -1,12 +1,16 @@
 import uuid
+from unittest.mock import Mock
 
 import pytest
+from py4j.protocol import CALL_COMMAND_NAME
 
 from holdover import Schedule, TextLines, Watcher, directory_history, list_directory
 from holdover.frames import local_frame
 from holdover.sources import listing
 from holdover.sources.directories import listed_history, read_lines, version_files
 from holdover.sources.tables import SCHEMAS
+from holdover.storage import statuses
+from holdover.storage.filesystem import FileSystem
 from tests.support.directories import Watched, at
 from tests.support.frames import assert_same
 
@@ -44,11 +48,25 @@ def test_listing_has_every_top_level_entry_with_exact_times(spark, filled):
     assert_same(list_directory(spark, str(filled.directory)), ENTRIES)
 
 
-def test_other_file_systems_are_listed_page_by_page(spark, filled, mounted, monkeypatch):
-    monkeypatch.setattr(listing, "PAGE_ENTRIES", 3)
+@pytest.mark.parametrize("page_size", [2, 3])
+def test_other_file_systems_are_listed_page_by_page(spark, filled, mounted, monkeypatch, page_size):
+    monkeypatch.setattr(listing, "PAGE_ENTRIES", page_size)
+    monkeypatch.setattr(statuses, "STATUSES_PER_PAGE", page_size)
     assert_same(list_directory(spark, f"{mounted}/watched"), ENTRIES)
 
 
+def test_a_hadoop_listing_does_not_call_the_jvm_for_each_entry(spark, mounted, tmp_path, monkeypatch):
+    names = {f'"{number}",\n\\é😀' for number in range(1000)}
+    files = FileSystem(spark, mounted)
+    assert not list(files.entries(mounted))
+    for name in names:
+        (tmp_path / name).touch()
+    client = spark.sparkContext._gateway._gateway_client
+    monkeypatch.setattr(client, "send_command", Mock(wraps=client.send_command))
+    assert {name for name, _, _, _ in files.entries(mounted)} == names
+    assert 0 < sum(call.args[0].startswith(CALL_COMMAND_NAME) for call in client.send_command.call_args_list) < 50
+
+
 def test_watcher_and_its_checkpoint_work_on_other_file_systems(spark, watched, mounted, tmp_path):
     watched.put("a", 15)
     watcher = Watcher(spark, f"{mounted}/watched", f"{mounted}/checkpoint", Schedule(10_000, start_ms=at(0)))
