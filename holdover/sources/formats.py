@@ -9,9 +9,10 @@ Formats read a table of files, with an absolute ``directory``, a ``path`` below
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,18 @@ from holdover.storage.filesystem import escape_glob
 
 HADOOP_BYTES_PER_TASK = 128 << 20
 
+# Hadoop's classes for plain values, and Spark's encoder for the value that each holds.
+WRITABLE_ENCODERS = {
+    "org.apache.hadoop.io.BooleanWritable": "BOOLEAN",
+    "org.apache.hadoop.io.BytesWritable": "BINARY",
+    "org.apache.hadoop.io.DoubleWritable": "DOUBLE",
+    "org.apache.hadoop.io.FloatWritable": "FLOAT",
+    "org.apache.hadoop.io.IntWritable": "INT",
+    "org.apache.hadoop.io.LongWritable": "LONG",
+    "org.apache.hadoop.io.NullWritable": "STRING",
+    "org.apache.hadoop.io.Text": "STRING",
+}
+
 
 class RecordFormat(Protocol):
     def read(self, files: DataFrame) -> DataFrame:
@@ -75,8 +88,7 @@ class HadoopFormat:
     """Pairs from any ``mapreduce`` input format on the class path.
 
     ``schema`` names and types the key and the value, and ``conf`` applies to this source alone.
-    Hadoop needs every file's name to plan the scan, and records pass through Python workers, so
-    prefer :class:`SparkFormat` where there is a choice.
+    Pairs of plain values stay in the JVM. Others, such as maps, pass through Python workers.
     """
 
     input_format: str
@@ -90,17 +102,33 @@ class HadoopFormat:
         return cls("org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat", key_class, value_class, schema)
 
     def read(self, files: DataFrame) -> DataFrame:
-        spark, context = files.sparkSession, files.sparkSession.sparkContext
-        scans, n_bytes = [], 0
+        spark, scans, n_bytes = files.sparkSession, [], 0
         for page in file_pages(files):
             load_page(spark, spark.read.format("binaryFile"), page)
             n_bytes += sum(file.published_length for file in page)
             # Formats with a file header fail on a zero-byte file.
             if filled := [escape_glob(file.location) for file in page if file.published_length]:
                 inputs = ",".join(re.sub(r"[\\,]", r"\\\g<0>", location) for location in filled)
-                conf = {**self.conf, "mapreduce.input.fileinputformat.inputdir": inputs}
-                scans.append(context.newAPIHadoopRDD(self.input_format, self.key_class, self.value_class, conf=conf))
+                scans.append(self._scan(spark, {**self.conf, "mapreduce.input.fileinputformat.inputdir": inputs}))
         if not scans:
             return local_frame(spark, [], self.schema)
-        n_tasks = max(context.defaultParallelism, n_bytes // HADOOP_BYTES_PER_TASK)
-        return spark.createDataFrame(context.union(scans).coalesce(n_tasks), as_schema(self.schema), verifySchema=False)
+        n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // HADOOP_BYTES_PER_TASK)
+        return reduce(DataFrame.union, scans).coalesce(n_tasks)
+
+    def _scan(self, spark: SparkSession, conf: dict[str, str]) -> DataFrame:
+        schema, writables, jvm = as_schema(self.schema), [self.key_class, self.value_class], spark._jvm
+        if not WRITABLE_ENCODERS.keys() >= set(writables):
+            pairs = spark.sparkContext.newAPIHadoopRDD(self.input_format, *writables, conf=conf)
+            return spark.createDataFrame(pairs, schema, verifySchema=False)
+
+        settings = jvm.org.apache.hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
+        for name, value in conf.items():
+            settings.set(name, value)
+        pairs = spark._jsc.newAPIHadoopRDD(settings, *map(settings.getClassByName, [self.input_format, *writables]))
+        # PySpark unwraps the values in the same way before it pickles them.
+        unwrap = jvm.org.apache.spark.api.python.WritableToJavaConverter(None)
+        values = jvm.org.apache.spark.api.python.PythonHadoopUtil.convertRDD(pairs.rdd(), unwrap, unwrap)
+        encoders = jvm.org.apache.spark.sql.Encoders
+        encoder = encoders.tuple(*(getattr(encoders, WRITABLE_ENCODERS[name])() for name in writables))
+        rows = DataFrame(spark._jsparkSession.createDataset(values, encoder).toDF(), spark)
+        return rows.select(*(rows[at].cast(column.dataType).alias(column.name) for at, column in enumerate(schema)))

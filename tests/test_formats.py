@@ -7,7 +7,7 @@ from holdover import HadoopFormat, KeyValueText, MissingFileError, SparkFormat,
 from holdover.frames import local_frame
 from holdover.sources import scans
 from tests.support.directories import at, set_mtime
-from tests.support.frames import assert_same, settings
+from tests.support.frames import assert_same, physical_plan, settings
 
 HADOOP_INPUT = "org.apache.hadoop.mapreduce.lib.input"
 TEXT, LONG = "org.apache.hadoop.io.Text", "org.apache.hadoop.io.LongWritable"
@@ -127,6 +127,28 @@ def test_sequence_files_round_trip(spark, files, tmp_path):
     assert record_format.read(table.limit(0)).dtypes == [("key", "bigint"), ("value", "string")]
 
 
+@pytest.mark.parametrize(
+    ("writable", "data_type", "values"),
+    [
+        ("BooleanWritable", "boolean", [True, False]),
+        ("BytesWritable", "binary", [b"\xff\x00 longer", b"short"]),
+        ("DoubleWritable", "double", [0.5, -1e300]),
+        ("IntWritable", "bigint", [1, -2]),
+        ("NullWritable", "int", [None, None]),
+        ("MapWritable", "map<string,int>", [{"a": 1}, {"b": 2}]),
+    ],
+)
+def test_only_nested_hadoop_values_pass_through_python(spark, files, tmp_path, writable, data_type, values):
+    pairs = dict(zip("ab", values, strict=True))
+    spark.sparkContext.parallelize(list(pairs.items()), 1).saveAsSequenceFile(str(tmp_path / "written"))
+    table = files({"data": (tmp_path / "written" / "part-00000").read_bytes()})
+    schema = f"`the.key` string, value {data_type}"
+    records = HadoopFormat.sequence_files(TEXT, f"org.apache.hadoop.io.{writable}", schema).read(table)
+    assert dict(records.collect()) == pairs
+    assert records.dtypes == [("the.key", "string"), ("value", data_type)]
+    assert ("ExistingRDD" in physical_plan(records)) == (writable == "MapWritable")
+
+
 def test_hadoop_format_takes_its_own_configuration(files):
     conf = {"mapreduce.input.keyvaluelinerecordreader.key.value.separator": ":"}
     record_format = HadoopFormat(
