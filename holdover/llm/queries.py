@@ -100,13 +100,14 @@ def token_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return token_ledger(read_table(spark, sf_dir, "documents"), work_folder(spark, "tokens"))
 
 
-def token_ledger(docs: DataFrame, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token files, and decode them again for each document's place, length and checksum.
+def text_encoder(tokenizer_dir: str | None = None) -> TextEncoder:
+    """The encoder of :data:`TOKENIZER_FILE`. Its folder defaults to the environment variable ``TOKENIZER_DIR``."""
+    return TextEncoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
+
 
-    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
-    """
-    encoder = TextEncoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
-    written = write_token_files(docs, folder, encoder)
+def token_ledger(docs: DataFrame, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write token files, and decode them again for each document's place, length and checksum."""
+    written = write_token_files(docs, folder, text_encoder(tokenizer_dir))
     return written.documents().selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 

@@ -47,7 +47,7 @@ class TokenFiles:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
+        self.folder = folder
         self._manifest = FileSystem(spark, folder).read_json(f"{folder}/manifest.json")
         if self._manifest is None:
             raise FileNotFoundError(f"{folder} holds no finished token files")
@@ -55,7 +55,7 @@ class TokenFiles:
     def blocks(self) -> DataFrame:
         """The coded blocks, each with the ``start`` of its tokens in the whole stream."""
         shard_start = constant(self._manifest["shard_starts"], "array<long>")[F.col("shard")]
-        return _read_blocks(self._spark, self._folder).withColumn("start", shard_start + F.col("offset"))
+        return _read_blocks(self._spark, self.folder).withColumn("start", shard_start + F.col("offset"))
 
     def documents(self) -> DataFrame:
         """``doc_id``, ``start`` (the tokens before it), ``n_tokens`` and binary ``ids`` of every document."""
