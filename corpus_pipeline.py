@@ -2,14 +2,22 @@
 
 ``sf_dir`` is a folder with the tables ``documents``, ``labels`` and ``benchmark``. Every stage but the
 last returns rows of ``documents``, and each result is stored before the next stage reads it.
+
+Run it as a job with ``spark-submit corpus_pipeline.py TABLES OUTPUT``; see :func:`prepare`.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdover.llm import decontamination, mixing, queries, simhash, toxicity
 from holdover.llm.corpus import stored
 from holdover.llm.queries import read_table
-from holdover.storage.workspace import work_folder
+from holdover.llm.token_files import TokenFiles, write_token_files
+from holdover.session import session_builder
+from holdover.storage.filesystem import FileSystem, escape_glob
+from holdover.storage.workspace import scratch_work, work_folder, write_and_read
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +63,48 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def prepare(spark: SparkSession, sf_dir: str, output: str) -> TokenFiles:
+    """Like :func:`run`, but keep each stage's documents and the token files below ``output``.
+
+    ``progress.json`` there names the folder and the number of rows of every finished stage. A job that
+    is started again carries on after these. Each attempt has a folder of its own, so a half-written
+    one is never read, and nothing is renamed or overwritten.
+    """
+    files, progress_file = FileSystem(spark, output), f"{output}/progress.json"
+    tables = FileSystem(spark, sf_dir).qualified(sf_dir)
+    progress = files.read_json(progress_file) or {"tables": tables, "stages": {}}
+    if progress["tables"] != tables:
+        raise ValueError(f"{output} was made from {progress['tables']}, not from {tables}")
+
+    *filters, (last, _) = STAGES
+    docs, finished = read_table(spark, sf_dir, "documents"), progress["stages"]
+    attempt = uuid.uuid4().hex
+
+    def finish(name: str, rows: DataFrame) -> None:
+        finished[name] = {"folder": f"{name}-{attempt}", "n_rows": rows.count()}
+        files.write_json(progress_file, progress)
+
+    for name, stage in filters:
+        if name not in finished:
+            with scratch_work(spark):
+                finish(name, write_and_read(stage(spark, docs, sf_dir), f"{output}/{name}-{attempt}", "zstd"))
+        docs = spark.read.parquet(escape_glob(f"{output}/{finished[name]['folder']}"))
+    if last not in finished:
+        write_token_files(docs, f"{output}/{last}-{attempt}", queries.text_encoder())
+        finish(last, docs)
+    return TokenFiles(spark, f"{output}/{finished[last]['folder']}")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, mix and tokenize a corpus, and print the tokens' folder.")
+    parser.add_argument("tables", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where the results go; name it again to resume")
+    arguments = parser.parse_args()
+    with session_builder("corpus-pipeline").getOrCreate() as spark:
+        print(prepare(spark, arguments.tables, arguments.output).folder)
+
+
+if __name__ == "__main__":
+    main()
