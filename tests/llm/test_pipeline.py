@@ -1,9 +1,12 @@
 """The stages in a row, on a corpus in which each has something to remove."""
 
 import itertools
+import json
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from holdover.frames import local_frame
 from holdover.llm.corpus import stored
@@ -41,5 +44,31 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert list(starts) == [0, *itertools.accumulate(lengths)][:-1]
 
 
+def test_a_job_that_crashed_carries_on_after_its_finished_stages(spark, tmp_path, monkeypatch):
+    folder = write_corpus(spark, tmp_path / "tables", [(n, f"text {n}") for n in range(6)], [], [])
+    output, calls = tmp_path / "out [1]", Counter()
+
+    def first(spark, docs, sf_dir):
+        calls["first"] += 1
+        return docs.where("doc_id > 0")
+
+    def second(spark, docs, sf_dir):
+        calls["second"] += 1
+        return docs.where("doc_id > 1" if calls["second"] > 1 else "if(doc_id < 4, true, raise_error('power cut'))")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second), corpus_pipeline.STAGES[-1]])
+    with pytest.raises(Exception, match="power cut"):
+        corpus_pipeline.prepare(spark, folder, str(output))
+    written = corpus_pipeline.prepare(spark, folder, str(output))
+
+    assert corpus_pipeline.prepare(spark, folder, str(output)).folder == written.folder
+    assert calls == {"first": 1, "second": 2}
+    assert_same(written.documents().select("doc_id"), [(n,) for n in range(2, 6)])
+    stages = json.loads((output / "progress.json").read_text())["stages"]
+    assert [stage["n_rows"] for stage in stages.values()] == [5, 4, 4]
+    with pytest.raises(ValueError, match="was made from"):
+        corpus_pipeline.prepare(spark, str(tmp_path / "others"), str(output))
+
+
 def test_no_rows(spark, tmp_path):
     assert_same(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])), [])
