@@ -178,7 +178,7 @@ def _free_name(name: str, *frames: DataFrame) -> str:
 def _join(
     facts: DataFrame, table: DataFrame, on: Sequence[str], how: str, condition: str | None
 ) -> DataFrame:
-    renamed = {key: f"_table_{key}" for key in on}
+    renamed = {key: _free_name(f"_table_{key}", facts, table) for key in on}
     tests = [f"{key} = {other}" for key, other in renamed.items()]
     if condition is not None:
         tests.append(f"({condition})")

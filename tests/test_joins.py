@@ -63,6 +63,12 @@ def test_salting_does_not_change_the_result(facts, table, no_broadcast, how):
     assert_same(lookup(facts, table, ["key"], how, spread_by="fact_id"), tuples(plain))
 
 
+def test_columns_named_like_the_working_ones_stay(facts, table, no_broadcast):
+    facts = facts.withColumns({name: F.lit("own") for name in ("_table_key", "_salt")})
+    joined = lookup(facts, table, ["key"], spread_by="fact_id")
+    assert_same(joined.select("_table_key", "_salt").distinct(), [("own", "own")])
+
+
 def test_hot_key_finds_its_row_when_the_sides_have_different_types(facts, table, no_broadcast):
     narrow = table.withColumn("key", F.expr("int(key)"))
     assert lookup(facts, narrow, ["key"], "inner", spread_by="fact_id").count() == facts.join(narrow, "key").count()
