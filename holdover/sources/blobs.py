@@ -4,6 +4,7 @@ import codecs
 import gzip
 import io
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,28 +14,31 @@ from pyspark.sql.types import StructType
 CHUNK_BYTES = 4 << 20
 
 
-def text_lines(files: DataFrame) -> DataFrame:
+def text_lines(files: DataFrame, delimiter: str | None = None) -> DataFrame:
     """Replace ``zipped`` and ``content`` by one row per line, with ``byte_offset`` and ``value``.
 
     The result is what Hadoop's text reader gives. Gzip content is unzipped, lines end at LF,
     CRLF or CR, a leading byte order mark is dropped, and invalid UTF-8 becomes U+FFFD. Offsets
     count unzipped bytes. Spark has no function that unzips a column, so the cutting is done in
     Arrow batches, a few megabytes at a time however large a file unzips to.
+
+    With a ``delimiter``, records end there instead, and line ends are ordinary characters.
     """
     kept = [field for field in files.schema if field.name not in ("zipped", "content")]
     names = [field.name for field in kept]
     schema = StructType(kept).add("byte_offset", "long").add("line", "binary")
-    return files.mapInArrow(_cut_batches, schema).selectExpr(
-        *names, "byte_offset", r"trim(TRAILING '\r\n' FROM make_valid_utf8(string(line))) AS value"
-    )
+    text = "make_valid_utf8(string(line))"
+    value = text if delimiter else rf"trim(TRAILING '\r\n' FROM {text})"
+    lines = files.mapInArrow(partial(_cut_batches, delimiter=(delimiter or "").encode()), schema)
+    return lines.selectExpr(*names, "byte_offset", f"{value} AS value")
 
 
-def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_batches(batches: Iterator[pa.RecordBatch], delimiter: bytes = b"") -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels = batch.drop_columns(["zipped", "content"])
         owners, offsets, lines, size = [], [], [], 0
         for row, (zipped, content) in enumerate(zip(batch["zipped"], batch["content"], strict=True)):
-            for starts, chunk in _cut_file(content.as_py(), zipped.as_py()):
+            for starts, chunk in _cut_file(content.as_py(), zipped.as_py(), delimiter):
                 owners.append(np.full(len(chunk), row))
                 offsets.append(starts)
                 lines += chunk
@@ -46,14 +50,14 @@ def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _labelled(labels, owners, offsets, lines)
 
 
-def _cut_file(content: bytes, zipped: bool) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """Runs of whole lines, with their line ends, and the offset at which each line starts."""
+def _cut_file(content: bytes, zipped: bool, delimiter: bytes = b"") -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """Runs of whole lines, with their line ends but without a delimiter, and the offset at which each line starts."""
     stream = gzip.open(io.BytesIO(content)) if zipped else io.BytesIO(content)
     offset, rest = 0, stream.read(CHUNK_BYTES)
     if rest == codecs.BOM_UTF8:
         return
     while rest:
-        lines = rest.splitlines(keepends=True)
+        lines = _split_after(rest, delimiter) if delimiter else rest.splitlines(keepends=True)
         more = stream.read(max(CHUNK_BYTES, len(lines[-1])))
         # The last line may go on, if only by the LF of a CRLF.
         rest = lines.pop() + more if more else b""
@@ -62,7 +66,12 @@ def _cut_file(content: bytes, zipped: bool) -> Iterator[tuple[np.ndarray, list[b
             if offset == 0:
                 lines[0] = lines[0].removeprefix(codecs.BOM_UTF8)
             offset = bounds[-1]
-            yield bounds[:-1], lines
+            yield bounds[:-1], [line.removesuffix(delimiter) for line in lines] if delimiter else lines
+
+
+def _split_after(text: bytes, delimiter: bytes) -> list[bytes]:
+    *whole, rest = text.split(delimiter)
+    return [record + delimiter for record in whole] + ([rest] if rest else [])
 
 
 def _labelled(labels: pa.RecordBatch, owners: list, offsets: list, lines: list) -> pa.RecordBatch:

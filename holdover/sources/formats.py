@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from holdover.frames import as_schema, local_frame
 from holdover.functions.records import split_pairs
 from holdover.sources.scans import file_pages, load_page, scan_files
+from holdover.sources.small_files import Decoder, text_decoder
 from holdover.storage.filesystem import escape_glob
 
 HADOOP_BYTES_PER_TASK = 128 << 20
@@ -52,7 +53,19 @@ class SparkFormat:
     def read(self, files: DataFrame, keep: Sequence[str] = (), skip_first: bool = False) -> DataFrame:
         """``keep`` names columns of ``files`` to put on each record; ``skip_first`` drops headers."""
         reader = files.sparkSession.read.format(self.name).options(**self.options)
-        return scan_files(reader, as_schema(self.schema), files, keep, skip_first)
+        schema = as_schema(self.schema)
+        decoder = self._decoder(files.sparkSession, schema, skip_first)
+        return scan_files(reader, schema, files, keep, skip_first, decoder)
+
+    def _decoder(self, spark: SparkSession, schema: StructType, skip_first: bool) -> Decoder | None:
+        """None where a format, an option or a setting asks for something that only Spark's reader does."""
+        if spark.conf.get("spark.sql.files.ignoreCorruptFiles").lower() == "true":
+            return None
+        if self.name == "text" and schema.simpleString() == "struct<value:string>":
+            own_codecs = spark._jsc.hadoopConfiguration().get("io.compression.codecs")
+            if not own_codecs and self.options.keys() <= {"lineSep"} and all(self.options.values()):
+                return text_decoder(self.options.get("lineSep"), skip_first)
+        return None
 
 
 @dataclass(frozen=True)

@@ -1,12 +1,13 @@
 """Making one of Spark's file readers scan exactly the files that a table names.
 
-Files are handed to the reader by name, a page at a time, however many there are. No directory is
-listed, so the cost does not depend on what else lies beside them, and no other file is ever opened.
+Files are handed to the reader by name, a page at a time. No directory is listed, so the cost does
+not depend on what else lies beside them, and no other file is ever opened. Where there are many,
+those that tasks can open by themselves go to :mod:`holdover.sources.small_files` instead.
 """
 
 import itertools
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,27 +18,50 @@ from pyspark.sql.types import StructType
 
 from holdover.frames import local_frame
 from holdover.operators.joins import input_bytes
+from holdover.sources.small_files import Decoder, MissingFileError, read_small_files
 from holdover.storage.filesystem import escape_glob
 
 FILES_PER_PAGE = 10_000
-
-
-class MissingFileError(FileNotFoundError):
-    """A file of a version is gone or has been cut short, so the version cannot be served whole."""
-
-    def __init__(self, detail: str):
-        super().__init__(f"published files must stay in place while their version is retained: {detail}")
+MAX_NAMED_FILES = 100
 
 
 def scan_files(
-    reader: DataFrameReader, schema: StructType, files: DataFrame, keep: Sequence[str], skip_first: bool
+    reader: DataFrameReader,
+    schema: StructType,
+    files: DataFrame,
+    keep: Sequence[str],
+    skip_first: bool,
+    decoder: Decoder | None = None,
+) -> DataFrame:
+    """The records of ``files`` with its ``keep`` columns, optionally without each file's first record.
+
+    ``decoder`` gives the same records as the reader, from files that tasks open by themselves.
+    """
+    by_name = partial(_scan_pages, reader, schema, files, keep, skip_first)
+    if decoder is None:
+        return by_name(file_pages(files, keep))
+    if len(few := _described(files, keep).take(MAX_NAMED_FILES + 1)) <= MAX_NAMED_FILES:
+        return by_name(itertools.batched(few, FILES_PER_PAGE))
+    records, left = read_small_files(files, list(keep), decoder)
+    if left is None:
+        return records
+    named = by_name(file_pages(left, keep))
+    return named if records is None else records.union(named)
+
+
+def _scan_pages(
+    reader: DataFrameReader,
+    schema: StructType,
+    files: DataFrame,
+    keep: Sequence[str],
+    skip_first: bool,
+    pages: Iterable[Sequence[Row]],
 ) -> DataFrame:
-    """The records of ``files`` with its ``keep`` columns, optionally without each file's first record."""
     spark, columns = files.sparkSession, [f"`{name}`" for name in schema.names]
     kept = [files.schema[name] for name in keep]
     label_schema = StructType([*StructType().add("_number", "long").add("_file", "string"), *kept])
     numbers, scans = itertools.count(1), []
-    for page in file_pages(files, keep):
+    for page in pages:
         records = load_page(spark, reader.schema(schema), page)
         if keep or skip_first:
             labels = local_frame(spark, [(next(numbers), *file[2:]) for file in page], label_schema)
@@ -55,11 +79,7 @@ def scan_files(
 
 def file_pages(files: DataFrame, keep: Sequence[str] = ()) -> Iterator[Sequence[Row]]:
     """The ``location``, ``published_length``, ``name`` and ``keep`` columns of the files, in pages."""
-    location = "(directory || '/' || path)"
-    described = files.selectExpr(
-        f"{location} AS location", "length AS published_length", f"{_without_scheme(location)} AS name", *keep
-    )
-    return itertools.batched(described.toLocalIterator(prefetchPartitions=True), FILES_PER_PAGE)
+    return itertools.batched(_described(files, keep).toLocalIterator(prefetchPartitions=True), FILES_PER_PAGE)
 
 
 def load_page(spark: SparkSession, reader: DataFrameReader, page: Sequence[Row]) -> DataFrame:
@@ -80,6 +100,13 @@ def load_page(spark: SparkSession, reader: DataFrameReader, page: Sequence[Row])
     return scan
 
 
+def _described(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    location = "(directory || '/' || path)"
+    return files.selectExpr(
+        f"{location} AS location", "length AS published_length", f"{_without_scheme(location)} AS name", *keep
+    )
+
+
 def _scanned_file() -> str:
     """A record's file as Hadoop prints it. Spark reports it as an escaped URI."""
     uri = "_metadata.file_path"

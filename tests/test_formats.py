@@ -1,3 +1,4 @@
+import bz2
 import gzip
 from pathlib import Path
 
@@ -5,7 +6,7 @@ import pytest
 
 from holdover import HadoopFormat, KeyValueText, MissingFileError, SparkFormat, TextLines
 from holdover.frames import local_frame
-from holdover.sources import scans
+from holdover.sources import scans, small_files
 from tests.support.directories import at, set_mtime
 from tests.support.frames import assert_same, physical_plan, settings
 
@@ -157,3 +158,32 @@ def test_hadoop_format_takes_its_own_configuration(files):
     table = files({"a": b"k1:v1:z\nk2\n"})
     assert_same(record_format.read(table), [("k1", "v1:z"), ("k2", "")])
     assert_same(OFFSETS_AND_LINES.read(table), [(0, "k1:v1:z"), (8, "k2")])
+
+
+@pytest.mark.parametrize("record_format", [TextLines(), TextLines(header=True), TextLines("||"), TextLines("\n")])
+def test_many_small_text_files_are_read_without_fetching_their_names(files, monkeypatch, record_format):
+    # The corrupted bytes are made up for the test.
+    bom = b"\xef\xbb\xbf"
+    texts = [b"", bom, bom + b"\n", bom + b"a\r\nb\rc\n\n\xff\xe4\xb8", b"a|||b||||\r\n||", b"\v\f\x1c\xc2\x85|"]
+    contents = {f"{number}{ODD_NAMES[number]}": text for number, text in enumerate(texts)}
+    table = files({**contents, **{f"{name}.gz": gzip.compress(text) for name, text in contents.items()}, "0.gz": b""})
+    expected = record_format.read(table, keep=["path", "length"]).collect()
+    monkeypatch.setattr(scans, "MAX_NAMED_FILES", 3)
+    monkeypatch.delattr(scans, "load_page")
+    assert_same(record_format.read(table, keep=["path", "length"]), expected)
+
+
+def test_large_files_and_other_archives_stay_with_the_reader_of_spark(files, monkeypatch):
+    monkeypatch.setattr(scans, "MAX_NAMED_FILES", 1)
+    monkeypatch.setattr(small_files, "MAX_SMALL_BYTES", 100)
+    lines = TextLines().read(files({"small": b"a", "large": b"b" * 101, "packed.bz2": bz2.compress(b"c")}))
+    assert_same(lines, [("a",), ("b" * 101,), ("c",)])
+    assert sorted(Path(name).name for name in lines.inputFiles()) == ["large", "packed.bz2"]
+
+
+def test_small_file_that_is_cut_short_after_planning_is_an_error(files, tmp_path, monkeypatch):
+    monkeypatch.setattr(scans, "MAX_NAMED_FILES", 1)
+    lines = TextLines().read(files({"kept": b"1", "lost": b"22"}))
+    (tmp_path / "lost").write_bytes(b"2")
+    with pytest.raises(Exception, match="lost has 1 of its 2 bytes"):
+        lines.collect()
