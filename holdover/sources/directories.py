@@ -78,7 +78,7 @@ def read_pairs(history: History, root: str | None = None) -> DataFrame:
     spark, by_format = history.feeds.sparkSession, defaultdict(list)
     for feed in history.settings:
         by_format[KeyValueText(feed.key_separator or "\t", feed.record_delimiter)].append(feed.feed_id)
-    files = version_files(history, root)
+    files = version_files(history.pinned(manifest=True), root)
     scans = [
         partial(record_format.read, files.where(F.col("feed_id").isin(feed_ids)), keep=[*VERSION, "entry_id"])
         for record_format, feed_ids in by_format.items()

@@ -6,8 +6,8 @@ from py4j.protocol import CALL_COMMAND_NAME
 
 from holdover import Schedule, TextLines, Watcher, directory_history, list_directory
 from holdover.frames import local_frame
-from holdover.sources import listing
-from holdover.sources.directories import listed_history, read_lines, version_files
+from holdover.sources import listing, scans
+from holdover.sources.directories import listed_history, read_lines, read_pairs, version_files
 from holdover.sources.tables import SCHEMAS
 from holdover.storage import statuses
 from holdover.storage.filesystem import FileSystem
@@ -144,3 +144,16 @@ def test_replay_of_many_directories_shows_empty_files_and_versions(spark, watche
     empty_versions = [(1, 1, 1, None, None, None), (2, 1, 4, None, None, None)]
     expected = [*empty_versions, *[(1, 2, 4, "a", at(12), "x")] * 2, (1, 2, 4, "blank", at(13), None)]
     assert_same(read_lines(history, str(watched.directory)), expected)
+
+
+def test_feeds_of_many_files_keep_their_own_options_and_are_read_by_tasks(spark, watched, monkeypatch):
+    options = {1: ("||", "="), 2: (None, None)}
+    feeds = [(n, str(n), "pairs", at(0), 10_000, 4, at(0), *[None] * 3, *own) for n, own in options.items()]
+    for feed in options:
+        for number in range(150):
+            watched.put(f"{feed}/{number}", 12, "a=b||c\td")
+    arrivals = local_frame(spark, [], "feed_id long, path string, visible_ms long")
+    history = listed_history(local_frame(spark, feeds, SCHEMAS["feeds"]), str(watched.directory), arrivals)
+    monkeypatch.delattr(scans, "load_page")
+    pairs = read_pairs(history, str(watched.directory)).drop("entry_id")
+    assert_same(pairs, [(1, 2, "a", "b"), (1, 2, "c\td", ""), (2, 2, "a=b||c", "d")] * 150)
