@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from holdover.frames import as_schema, local_frame
 from holdover.functions.records import split_pairs
 from holdover.sources.scans import file_pages, load_page, scan_files
-from holdover.sources.small_files import Decoder, text_decoder
+from holdover.sources.small_files import Decoder, parquet_decoder, text_decoder
 from holdover.storage.filesystem import escape_glob
 
 HADOOP_BYTES_PER_TASK = 128 << 20
@@ -65,6 +65,9 @@ class SparkFormat:
             own_codecs = spark._jsc.hadoopConfiguration().get("io.compression.codecs")
             if not own_codecs and self.options.keys() <= {"lineSep"} and all(self.options.values()):
                 return text_decoder(self.options.get("lineSep"), skip_first)
+        if self.name == "parquet" and not self.options and not skip_first:
+            if not any(column.metadata for column in schema):
+                return parquet_decoder(schema)
         return None
 
 

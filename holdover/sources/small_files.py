@@ -10,9 +10,12 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdover.sources.blobs import CHUNK_BYTES, text_lines
@@ -21,6 +24,7 @@ MAX_SMALL_BYTES = 4 << 20
 BYTES_PER_TASK = 64 << 20
 OPEN_COST_BYTES = 4 << 10
 MIN_FILES_PER_TASK = 500
+PARTS_PER_BATCH = 500
 
 # Archives that only Spark's readers unpack.
 OTHER_ARCHIVES = r"(?i:\.(bz2|deflate|gz|gzip|lz4|lzo|lzo_deflate|snappy|zst|zstd))(?<!\.gz)\z"
@@ -58,6 +62,21 @@ def text_decoder(delimiter: str | None, skip_first: bool) -> Decoder:
     return Decoder(decode, f"_location NOT RLIKE r'{OTHER_ARCHIVES}'")
 
 
+def parquet_decoder(schema: StructType) -> Decoder | None:
+    """Records from Parquet files that store each declared column under its very name and type."""
+    schema = schema.toNullable()
+    try:
+        declared = to_arrow_schema(schema)
+    except TypeError:
+        return None
+
+    def decode(files: DataFrame) -> DataFrame:
+        blobs = files.drop("_location")
+        return blobs.mapInArrow(partial(_parquet_rows, declared), StructType([*blobs.drop("_content").schema, *schema]))
+
+    return Decoder(decode, understands=partial(_is_stored_as, declared))
+
+
 def read_small_files(files: DataFrame, keep: list[str], decoder: Decoder) -> tuple[DataFrame | None, DataFrame | None]:
     """The records of the files that tasks can read, and the files that are left. Either is None if there are none.
 
@@ -114,6 +133,41 @@ def _open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 contents, n_bytes = [], 0
 
 
+def _is_stored_as(declared: pa.Schema, path: str) -> bool:
+    """Whether a Parquet file needs none of Spark's conversions, of names, of types or from the old calendar."""
+    try:
+        with pa.OSFile(path) as file:
+            stored = pq.ParquetFile(file).schema_arrow
+    except (OSError, pa.ArrowException):
+        return False
+    notes, types = stored.metadata or {}, dict(zip(stored.names, stored.types, strict=True))
+    old_calendar = b"org.apache.spark.legacyDateTime" in notes or notes.get(b"org.apache.spark.version", b"3") < b"3"
+    return not old_calendar and all(types.get(field.name) == field.type for field in declared)
+
+
+def _parquet_rows(declared: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def joined(labels: pa.RecordBatch, parts: list[pa.RecordBatch], owners: list[int]) -> list[pa.RecordBatch]:
+        records = pa.concat_tables(pa.table(part) for part in parts).combine_chunks().select(declared.names)
+        repeated = labels.take(np.repeat(owners, list(map(len, parts))))
+        columns = [*repeated.columns, *records.cast(declared).columns]
+        return pa.table(columns, [*labels.schema.names, *declared.names]).to_batches()
+
+    for batch in batches:
+        labels, parts, owners, n_bytes = batch.drop_columns(["_content"]), [], [], 0
+        for row, content in enumerate(batch["_content"].to_pylist()):
+            if not content:
+                continue
+            file = pq.ParquetFile(pa.BufferReader(content))
+            for part in file.iter_batches(columns=declared.names, use_threads=False):
+                parts.append(part)
+                owners.append(row)
+                if (n_bytes := n_bytes + part.get_total_buffer_size()) >= CHUNK_BYTES or len(parts) >= PARTS_PER_BATCH:
+                    yield from joined(labels, parts, owners)
+                    parts, owners, n_bytes = [], [], 0
+        if parts:
+            yield from joined(labels, parts, owners)
+
+
 def _size(location: str, published_length: int) -> tuple[int, str | None]:
     """A file's size, and what is wrong with it if it is gone or shorter than it was."""
     try:

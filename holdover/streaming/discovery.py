@@ -1,6 +1,7 @@
 """Finding the new versions of a watched directory, by listing it and applying the admission rules."""
 
 import itertools
+import math
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -14,7 +15,8 @@ from holdover.operators.admission import judge
 from holdover.sources.listing import Lister, one_directory
 from holdover.streaming.checkpoint import Version, WatchCheckpoint
 
-MAX_BROADCAST_PATHS = 100_000
+MAX_BROADCAST_PATHS = 1_000
+PATHS_PER_TASK = 100_000
 
 
 class ListingError(OSError):
@@ -77,10 +79,9 @@ class Discovery:
         """
         clock = self.state.clock
         oldest_ms = max(clock.cutoff_ms, clock.time_of(first - clock.horizon_ticks))
+        listed = self._list(one_directory(self.spark, self.state.directory))
         entries = (
-            self._list(one_directory(self.spark, self.state.directory))
-            .where(f"error IS NOT NULL OR mtime_ms > {oldest_ms}")
-            .join(self._remembered(), "path", "left")
+            self._with_remembered(listed.where(f"error IS NOT NULL OR mtime_ms > {oldest_ms}"))
             .where("taken_ms IS NULL OR mtime_ms > taken_ms")
             .withColumns(clock.columns(last))
             .withColumn("visible_ms", time_of(f"greatest({first}, forgotten_at)"))
@@ -91,8 +92,11 @@ class Discovery:
             .selectExpr("*", "tick AS version", "taken_ms IS NOT NULL AND forgotten_at IS NULL AS held")
         )
 
-    def _remembered(self) -> DataFrame:
-        """Each remembered ``path``, the time it was taken, and the tick at which it is forgotten."""
+    def _with_remembered(self, listed: DataFrame) -> DataFrame:
+        """Add, for each remembered ``path``, the time it was taken and the tick at which it is forgotten.
+
+        A broadcast would bring the paths to the application again on every tick, so many are shuffled.
+        """
         clock, versions = self.state.clock, self.state.versions
         cases = " ".join(
             f"WHEN {old.tick} THEN {new.tick + self.state.retained_ticks}L" for old, new in itertools.pairwise(versions)
@@ -103,7 +107,10 @@ class Discovery:
             f"{clock.zero_ms} + version * {clock.slide_ms} AS taken_ms",
             f"CASE version {cases} END AS forgotten_at" if cases else "bigint(NULL) AS forgotten_at",
         )
-        return F.broadcast(paths) if sum(version.n_entries for version in versions) <= MAX_BROADCAST_PATHS else paths
+        if (n_paths := sum(version.n_entries for version in versions)) <= MAX_BROADCAST_PATHS:
+            return listed.join(F.broadcast(paths), "path", "left")
+        by_path = max(2, math.ceil(n_paths / PATHS_PER_TASK)), "path"
+        return listed.repartition(*by_path).join(paths.repartition(*by_path).hint("shuffle_hash"), "path", "left")
 
     def _files_in_folders(self, admitted: DataFrame, n_folders: int) -> DataFrame:
         location = F.concat(F.lit(f"{self.state.directory}/"), "path")

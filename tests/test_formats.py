@@ -8,7 +8,7 @@ from holdover import HadoopFormat, KeyValueText, MissingFileError, SparkFormat,
 from holdover.frames import local_frame
 from holdover.sources import scans, small_files
 from tests.support.directories import at, set_mtime
-from tests.support.frames import assert_same, physical_plan, settings
+from tests.support.frames import assert_same, physical_plan, settings, tuples
 
 HADOOP_INPUT = "org.apache.hadoop.mapreduce.lib.input"
 TEXT, LONG = "org.apache.hadoop.io.Text", "org.apache.hadoop.io.LongWritable"
@@ -187,3 +187,26 @@ def test_small_file_that_is_cut_short_after_planning_is_an_error(files, tmp_path
     (tmp_path / "lost").write_bytes(b"2")
     with pytest.raises(Exception, match="lost has 1 of its 2 bytes"):
         lines.collect()
+
+
+def test_many_small_parquet_files_are_read_by_tasks_unless_they_need_converting(spark, files, tmp_path, monkeypatch):
+    columns = [
+        "int(id) AS id",
+        "if(id = 0, NULL, 1.25) AS price",
+        "timestamp_ntz'1500-01-02 03:04:05.678901' AS changed_at",
+        "slice(array('a', NULL), 1, int(id)) AS tags",
+        "if(id = 1, NULL, named_struct('units', nullif(id, 2))) AS pack",
+    ]
+    rows = spark.range(3, numPartitions=1).selectExpr(*columns)
+    rows.selectExpr("'x' AS other", *rows.columns[::-1]).write.parquet(str(tmp_path / "written"))
+    data = next((tmp_path / "written").glob("part-*")).read_bytes()
+    table = files({"blank": b"", **dict.fromkeys(ODD_NAMES, data)})
+    record_format = SparkFormat("parquet", rows.schema)
+    expected = tuples(record_format.read(table, keep=["path"]))
+    monkeypatch.setattr(scans, "MAX_NAMED_FILES", 3)
+    monkeypatch.setattr(small_files, "PARTS_PER_BATCH", 3)
+    converted = SparkFormat("parquet", "ID long, added string").read(table)
+    assert_same(converted, [(number, None) for number in range(3)] * len(ODD_NAMES))
+    monkeypatch.delattr(scans, "load_page")
+    assert_same(record_format.read(table, keep=["path"]), expected)
+    assert_same(record_format.read(table), [row[1:] for row in expected])

@@ -157,3 +157,15 @@ def test_feeds_of_many_files_keep_their_own_options_and_are_read_by_tasks(spark,
     monkeypatch.delattr(scans, "load_page")
     pairs = read_pairs(history, str(watched.directory)).drop("entry_id")
     assert_same(pairs, [(1, 2, "a", "b"), (1, 2, "c\td", ""), (2, 2, "a=b||c", "d")] * 150)
+
+
+def test_paths_that_are_too_many_to_broadcast_are_still_remembered(watched):
+    names = [f"{number:04}" for number in range(1100)]
+    for name in names:
+        watched.put(name, 5)
+    with watched.watcher() as watcher:
+        watched.advance(watcher, 10)
+        watched.touch(names[0], 15)
+        watched.put("new", 15)
+        watched.advance(watcher, 20)
+    assert watched.lines == {1: names, 2: ["new"]}
