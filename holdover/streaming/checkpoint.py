@@ -139,10 +139,10 @@ class WatchCheckpoint:
         stored = self.read_manifests(*(version.folder for version in self.versions)).drop("error")
         return stored.where(f"version >= {self.versions[0].tick}") if self.versions else stored
 
-    def files_of(self, version: int) -> DataFrame:
-        """The files of a retained version, ready for a record format."""
+    def files_of(self, version: int, directory: str) -> DataFrame:
+        """The files of a retained version, as found below ``directory``, ready for a record format."""
         stored = self.read_manifests(*(known.folder for known in self.versions if known.tick == version))
-        return stored.where(f"version = {version} AND NOT is_dir").withColumn("directory", F.lit(self.directory))
+        return stored.where(f"version = {version} AND NOT is_dir").withColumn("directory", F.lit(directory))
 
     def timeline(self) -> DataFrame:
         """One row per delivered tick, with the fields of :class:`Tick`."""

@@ -29,6 +29,7 @@ class Discovery:
 
     spark: SparkSession
     state: WatchCheckpoint
+    directory: str
     lister: Lister
     accept: PathFilter
 
@@ -79,7 +80,7 @@ class Discovery:
         """
         clock = self.state.clock
         oldest_ms = max(clock.cutoff_ms, clock.time_of(first - clock.horizon_ticks))
-        listed = self._list(one_directory(self.spark, self.state.directory))
+        listed = self._list(one_directory(self.spark, self.directory))
         entries = (
             self._with_remembered(listed.where(f"error IS NOT NULL OR mtime_ms > {oldest_ms}"))
             .where("taken_ms IS NULL OR mtime_ms > taken_ms")
@@ -113,7 +114,7 @@ class Discovery:
         return listed.repartition(*by_path).join(paths.repartition(*by_path).hint("shuffle_hash"), "path", "left")
 
     def _files_in_folders(self, admitted: DataFrame, n_folders: int) -> DataFrame:
-        location = F.concat(F.lit(f"{self.state.directory}/"), "path")
+        location = F.concat(F.lit(f"{self.directory}/"), "path")
         folders = admitted.where("is_dir").select("version", F.expr("path AS folder"), location.alias("directory"))
         inside = self._list(folders.repartition(min(n_folders, self.spark.sparkContext.defaultParallelism), "folder"))
         wanted = F.expr("error IS NOT NULL") | (F.expr("NOT is_dir") & not_hidden(F.col("path")))

@@ -66,7 +66,9 @@ class Watcher:
         self._format = record_format or TextLines()
         self._storage_level = storage_level
         self._state = WatchCheckpoint(spark, checkpoint, self.directory, schedule)
-        self._discovery = Discovery(spark, self._state, lister or lister_for(self.directory), accept)
+        # Tasks can list and read a mounted path by themselves. A caller's own lister gets the name it was given.
+        self._location = self.directory if lister else FileSystem(spark, directory).behind_mounts(self.directory)
+        self._discovery = Discovery(spark, self._state, self._location, lister or lister_for(self._location), accept)
         self._snapshots: dict[int, DataFrame] = {}
         self._timer: StreamingQuery | None = None
         self._ticking = threading.Lock()
@@ -81,10 +83,11 @@ class Watcher:
         """
         settings = WatchSettings({**spark.conf.getAll, **(overrides or {})})
         directory = FileSystem(spark, settings["directory"]).qualified(settings["directory"])
+        client = settings.get("lister", "hadoop")
         configured = {
             "record_format": settings.record_format(),
             "accept": settings.path_filter(),
-            "lister": lister_for(directory, settings.get("lister", "hadoop")),
+            "lister": None if client == "hadoop" else lister_for(directory, client),
         }
         return cls(spark, directory, settings["checkpoint"], settings.schedule(), **configured | options)
 
@@ -211,7 +214,7 @@ class Watcher:
 
     def _snapshot(self, version: int) -> DataFrame:
         if version not in self._snapshots:
-            records = self._format.read(self._state.files_of(version))
+            records = self._format.read(self._state.files_of(version, self._location))
             self._snapshots[version] = records if self._storage_level is None else records.persist(self._storage_level)
         return self._snapshots[version]
 

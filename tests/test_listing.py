@@ -169,3 +169,29 @@ def test_paths_that_are_too_many_to_broadcast_are_still_remembered(watched):
         watched.put("new", 15)
         watched.advance(watcher, 20)
     assert watched.lines == {1: names, 2: ["new"]}
+
+
+@pytest.mark.parametrize("lister", [None, listing.list_through_hadoop])
+def test_mount_that_leads_to_a_shared_path_is_listed_by_tasks(spark, watched, mounted, monkeypatch, lister):
+    listed, entries = [], FileSystem.entries
+    monkeypatch.setattr(FileSystem, "entries", lambda files, folder: listed.append(folder) or entries(files, folder))
+    watched.put("a", 5)
+    watched.put("set/b", 0)
+    watched.touch("set", 15)
+    schedule = Schedule(10_000, start_ms=at(0))
+    with Watcher(spark, f"{mounted}/watched", f"{mounted}/checkpoint", schedule, lister=lister) as watcher:
+        watched.advance(watcher, 20)
+        watched.directory.rename(watched.directory.with_name("unmounted"))
+        watched.advance(watcher, 30)
+    assert watched.lines == {1: ["a"], 2: ["set/b"], 3: ["set/b"]}
+    assert not watcher.latest.listing_ok
+    assert bool(listed) == (lister is not None)
+
+
+def test_location_with_a_further_mount_below_it_is_not_resolved(spark, mounted, tmp_path):
+    (tmp_path / "plain").mkdir()
+    link = f"fs.viewfs.mounttable.{mounted.split('/')[2]}.link./data/inner"
+    spark._jsc.hadoopConfiguration().set(link, f"file://{tmp_path}/plain")
+    files = FileSystem(spark, mounted)
+    assert files.behind_mounts(f"{mounted}/plain") == f"file:{tmp_path}/plain"
+    assert [files.behind_mounts(name) for name in (mounted, f"{mounted}/absent")] == [mounted, f"{mounted}/absent"]
