@@ -146,8 +146,8 @@ class TopSkus(PricingJob):
 
     def result(self, windows: TickWindows, n: int) -> DataFrame:
         """The ``n`` skus of greatest revenue in the window that ends at each ``tick``."""
-        # A sku has one row per tick. Shuffling those is cheaper than shuffling their copies per window.
-        by_sku = self._totals.read().repartition("feed_id", "sku")
+        # The totals come partitioned by sku, so their copies per window are summed without a shuffle.
+        by_sku = self._totals.read()
         totals = (
             windows.assign(self.tables.history("prices"), by_sku)
             .groupBy("feed_id", "end_tick", "sku")

@@ -9,11 +9,14 @@ from pyspark.sql.types import StructType
 from holdover.frames import as_schema
 from holdover.functions.clock import tick_of
 from holdover.operators.history import VERSION, History
+from holdover.operators.joins import partitions_for
 from holdover.storage.table import Part, StoredTable
 from holdover.streaming.batches import Batch
 
 SPARE_PREPARED_PARTS = 8
 TICKS_PER_PERIOD = 32
+# A total takes a few bytes in Parquet, but hundreds in the hash tables that sum it into windows.
+TOTALS_BYTES_PER_TASK = 1 << 20
 
 Versions = Sequence[tuple[int, int]]
 
@@ -108,8 +111,13 @@ class AppendedTotals:
         batch.commit(self._table, _summed(amounts, self._schema, self._keys))
 
     def read(self) -> DataFrame:
-        """The totals, partitioned by feed and first key, so that windows over ticks need no other shuffle."""
-        return _summed(self._table.read().repartition("feed_id", self._keys[0]), self._schema, self._keys)
+        """The totals, partitioned by feed and first key, so that windows over ticks need no other shuffle.
+
+        The number of partitions grows with the table, so a task's share does not.
+        """
+        stored = self._table.read()
+        by_key = stored.repartition(partitions_for(stored, TOTALS_BYTES_PER_TASK), "feed_id", self._keys[0])
+        return _summed(by_key, self._schema, self._keys)
 
 
 def _summed(rows: DataFrame, schema: StructType, keys: Sequence[str]) -> DataFrame:

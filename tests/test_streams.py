@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -16,10 +17,10 @@ from holdover.streaming import batches, state
 from holdover.streaming.arrivals import SnapshotWindows, VersionLog
 from holdover.streaming.blocklist import BlocklistFilter
 from holdover.streaming.counters import UnitsPerVersion
-from holdover.streaming.pricing import FrequentMisses, ParkedRequests, PricedRequests, TitledRequests
+from holdover.streaming.pricing import FrequentMisses, ParkedRequests, PricedRequests, TitledRequests, TopSkus
 from holdover.streaming.valuation import PositionValues
 from tests.support.expected import check
-from tests.support.frames import COLUMNS, add_rows, assert_same, read_rows, tuples, write_tables
+from tests.support.frames import COLUMNS, add_rows, assert_same, physical_plan, read_rows, tuples, write_tables
 from tests.support.model import tick_of
 from tests.support.shop import MINUTE_MS, Shop
 
@@ -280,3 +281,15 @@ def test_versions_are_retained_until_no_open_window_needs_them(shop, folder):
     windows, n_retained = run(10)
     assert_same(windows.where("end_tick = 10"), [(10, 4, 60.0)])
     assert n_retained == 1
+
+
+def test_ranking_deals_a_larger_table_of_totals_over_more_tasks(shop, folder, monkeypatch):
+    shop.publish_prices(1, 1, a=1, b=3)
+    shop.request((1, 1, "a"), (2, 2, "b"), (3, 2, "a"))
+    shop.tick_to(3)
+    job = TopSkus(shop.tables, folder).drain()
+    n_bytes = sum(file.stat().st_size for file in Path(folder, "sku_revenue").rglob("*.parquet"))
+    monkeypatch.setattr(state, "TOTALS_BYTES_PER_TASK", n_bytes / 19.5)
+    ranked = job.result(TickWindows(length=2), n=1)
+    assert re.findall(r"hashpartitioning\(feed_id#\w+, sku#\w+, (\d+)\)", physical_plan(ranked)) == ["20"]
+    assert_same(ranked, [(1, 1, 1, "a", 2, 1), (1, 2, 1, "b", 6, 1), (1, 3, 1, "b", 6, 1)])
