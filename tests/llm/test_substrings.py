@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from holdover.llm import bwt, queries, substrings
 from holdover.llm.substrings import RepeatSearch, remove_repeats
 from tests.llm.support import documents, odd_rows, prose, sample_documents
-from tests.support.frames import assert_same
+from tests.support.frames import assert_same, physical_plan
 
 
 def brute_force(rows, length):
@@ -84,6 +84,24 @@ def test_crowded_anchors_are_split_without_losing_repeats(spark, no_broadcast, m
     assert strides == [21, 3, 1]
 
 
+def test_lone_anchors_are_dropped_by_one_sort_and_frequent_ones_stay(spark, no_broadcast, monkeypatch):
+    rng = random.Random(3)
+    frequent, twice, once = ("".join(rng.choices("abcdefgh", k=400)) for _ in range(3))
+    rows = list(enumerate([once, twice, twice, *[frequent] * 50]))
+    tables, store = {}, substrings.stored
+
+    def noting(table, name):
+        tables[name] = physical_plan(table), table.count()
+        return store(table, name)
+
+    monkeypatch.setattr(substrings, "stored", noting)
+
+    assert_same(remove_repeats(documents(spark, rows)), brute_force(rows, 400))
+    plan, n_places = tables["shared-places"]
+    assert n_places == len(rows) - 1
+    assert re.findall(r"(?m)- (Exchange|Sort|HashAggregate|\w+Join)\b", plan) == ["Sort", "Exchange"]
+
+
 def test_no_rows(spark):
     assert_same(remove_repeats(documents(spark, [])), [])
 
