@@ -7,22 +7,30 @@ Formats read a table of files, with an absolute ``directory``, a ``path`` below
 """
 
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdover.frames import as_schema, local_frame
 from holdover.functions.records import split_pairs
-from holdover.sources.scans import file_pages, load_page, scan_files
-from holdover.sources.small_files import Decoder, parquet_decoder, text_decoder
+from holdover.sources.scans import checked_pages, scan_files
+from holdover.sources.small_files import MAX_SMALL_BYTES, Decoder, parquet_decoder, text_decoder
 from holdover.storage.filesystem import escape_glob
 
 HADOOP_BYTES_PER_TASK = 128 << 20
+HADOOP_INPUT = "org.apache.hadoop.mapreduce.lib.input"
+FILE_INPUT = "mapreduce.input.fileinputformat"
+
+# Hadoop's input formats that have a twin which runs the same record reader over many files per split.
+COMBINING_FORMATS = {
+    f"{HADOOP_INPUT}.SequenceFileInputFormat": f"{HADOOP_INPUT}.CombineSequenceFileInputFormat",
+    f"{HADOOP_INPUT}.TextInputFormat": f"{HADOOP_INPUT}.CombineTextInputFormat",
+}
 
 # Hadoop's classes for plain values, and Spark's encoder for the value that each holds.
 WRITABLE_ENCODERS = {
@@ -105,6 +113,7 @@ class HadoopFormat:
 
     ``schema`` names and types the key and the value, and ``conf`` applies to this source alone.
     Pairs of plain values stay in the JVM. Others, such as maps, pass through Python workers.
+    Small SequenceFiles and text files share splits, since each split costs a copy of the configuration.
     """
 
     input_format: str
@@ -115,23 +124,37 @@ class HadoopFormat:
 
     @classmethod
     def sequence_files(cls, key_class: str, value_class: str, schema: StructType | str) -> "HadoopFormat":
-        return cls("org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat", key_class, value_class, schema)
+        return cls(f"{HADOOP_INPUT}.SequenceFileInputFormat", key_class, value_class, schema)
 
     def read(self, files: DataFrame) -> DataFrame:
         spark, scans, n_bytes = files.sparkSession, [], 0
-        for page in file_pages(files):
-            load_page(spark, spark.read.format("binaryFile"), page)
+        for page in checked_pages(files):
             n_bytes += sum(file.published_length for file in page)
             # Formats with a file header fail on a zero-byte file.
-            if filled := [escape_glob(file.location) for file in page if file.published_length]:
-                inputs = ",".join(re.sub(r"[\\,]", r"\\\g<0>", location) for location in filled)
-                scans.append(self._scan(spark, {**self.conf, "mapreduce.input.fileinputformat.inputdir": inputs}))
+            scans += self._page_scans(spark, [file for file in page if file.published_length])
         if not scans:
             return local_frame(spark, [], self.schema)
         n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // HADOOP_BYTES_PER_TASK)
         return reduce(DataFrame.union, scans).coalesce(n_tasks)
 
-    def _scan(self, spark: SparkSession, conf: dict[str, str]) -> DataFrame:
+    def _page_scans(self, spark: SparkSession, page: list[Row]) -> Iterator[DataFrame]:
+        small = [file for file in page if file.published_length <= MAX_SMALL_BYTES]
+        cores = spark.sparkContext.defaultParallelism
+        if self.input_format in COMBINING_FORMATS and len(small) > cores and not _skips_bad_splits(spark):
+            lengths = [file.published_length for file in small]
+            # A split is no shorter than the longest of these files, so none of them is cut.
+            split_bytes = max(min(sum(lengths) // cores, HADOOP_BYTES_PER_TASK), max(lengths))
+            sizes = {"maxsize": split_bytes, "minsize.per.node": 0, "minsize.per.rack": 0}
+            splits = {f"{FILE_INPUT}.split.{name}": str(size) for name, size in sizes.items()}
+            combining = replace(self, input_format=COMBINING_FORMATS[self.input_format], conf={**splits, **self.conf})
+            yield combining._scan(spark, small)
+            page = [file for file in page if file.published_length > MAX_SMALL_BYTES]
+        if page:
+            yield self._scan(spark, page)
+
+    def _scan(self, spark: SparkSession, page: list[Row]) -> DataFrame:
+        inputs = ",".join(re.sub(r"[\\,]", r"\\\g<0>", escape_glob(file.location)) for file in page)
+        conf = {**self.conf, f"{FILE_INPUT}.inputdir": inputs}
         schema, writables, jvm = as_schema(self.schema), [self.key_class, self.value_class], spark._jvm
         if not WRITABLE_ENCODERS.keys() >= set(writables):
             pairs = spark.sparkContext.newAPIHadoopRDD(self.input_format, *writables, conf=conf)
@@ -148,3 +171,9 @@ class HadoopFormat:
         encoder = encoders.tuple(*(getattr(encoders, WRITABLE_ENCODERS[name])() for name in writables))
         rows = DataFrame(spark._jsparkSession.createDataset(values, encoder).toDF(), spark)
         return rows.select(*(rows[at].cast(column.dataType).alias(column.name) for at, column in enumerate(schema)))
+
+
+def _skips_bad_splits(spark: SparkSession) -> bool:
+    """Whether Spark drops the rest of a split after a bad file, which would lose the sound files beside it."""
+    conf = spark.sparkContext.getConf()
+    return any(conf.get(f"spark.files.ignore{kind}Files", "false").lower() == "true" for kind in ("Corrupt", "Missing"))

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from holdover.frames import local_frame
 from holdover.operators.joins import input_bytes
-from holdover.sources.small_files import Decoder, MissingFileError, read_small_files
+from holdover.sources.small_files import Decoder, MissingFileError, check_mounted_files, read_small_files
 from holdover.storage.filesystem import escape_glob
 
 FILES_PER_PAGE = 10_000
@@ -82,6 +82,19 @@ def file_pages(files: DataFrame, keep: Sequence[str] = ()) -> Iterator[Sequence[
     return itertools.batched(_described(files, keep).toLocalIterator(prefetchPartitions=True), FILES_PER_PAGE)
 
 
+def checked_pages(files: DataFrame) -> Iterator[Sequence[Row]]:
+    """:func:`file_pages` in which no file is gone or shorter than it was. Tasks check many mounted files."""
+    spark, checked_by_tasks = files.sparkSession, False
+    for page in file_pages(files):
+        remote = [file for file in page if not file.location.startswith("file:")]
+        if not checked_by_tasks and len(page) - len(remote) > MAX_NAMED_FILES:
+            check_mounted_files(files)
+            checked_by_tasks = True
+        if unchecked := remote if checked_by_tasks else page:
+            load_page(spark, spark.read.format("binaryFile"), unchecked)
+        yield page
+
+
 def load_page(spark: SparkSession, reader: DataFrameReader, page: Sequence[Row]) -> DataFrame:
     """Plan the scan of a page of files, after making sure that none is gone or shorter than it was."""
     locations = [escape_glob(file.location) for file in page]

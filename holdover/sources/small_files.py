@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -85,12 +85,7 @@ def read_small_files(files: DataFrame, keep: list[str], decoder: Decoder) -> tup
     cores = files.sparkSession.sparkContext.defaultParallelism
     located = files.withColumn("_location", F.expr("directory || '/' || path"))
     is_small = f"(startswith(_location, 'file:') AND length <= {MAX_SMALL_BYTES} AND {decoder.takes}) IS TRUE"
-    marked = located.selectExpr("_location", "length", f"{is_small} AS is_small").repartition(cores, "_location")
-    tally = "n_files long, n_bytes long, n_left long, understood boolean, damage string"
-    shares = marked.mapInArrow(partial(_inspect, decoder.understands), tally).collect()
-    for share in shares:
-        if share.damage is not None:
-            raise MissingFileError(share.damage)
+    shares = _inspected(located, is_small, decoder.understands)
     n_files = sum(share.n_files for share in shares)
     if not n_files or not all(share.understood for share in shares):
         return None, files
@@ -103,12 +98,29 @@ def read_small_files(files: DataFrame, keep: list[str], decoder: Decoder) -> tup
     return records, left if any(share.n_left for share in shares) else None
 
 
+def check_mounted_files(files: DataFrame) -> None:
+    """Let tasks make sure that none of the files on a mounted file system is gone or shorter than it was."""
+    _inspected(files.withColumn("_location", F.expr("directory || '/' || path")), "startswith(_location, 'file:')")
+
+
+def _inspected(located: DataFrame, chosen: str, understands: Callable[[str], bool] | None = None) -> list[Row]:
+    """Each task's tally of the files that pass the SQL test ``chosen``. Raises if one of them is damaged."""
+    cores = located.sparkSession.sparkContext.defaultParallelism
+    marked = located.selectExpr("_location", "length", f"{chosen} AS chosen").repartition(cores, "_location")
+    tally = "n_files long, n_bytes long, n_left long, understood boolean, damage string"
+    shares = marked.mapInArrow(partial(_inspect, understands), tally).collect()
+    for share in shares:
+        if share.damage is not None:
+            raise MissingFileError(share.damage)
+    return shares
+
+
 def _inspect(understands: Callable[[str], bool] | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     n_files, n_bytes, n_left, understood, damage = 0, 0, 0, True, None
     for batch in batches:
-        small = batch.filter(batch["is_small"])
-        n_left += len(batch) - len(small)
-        for location, length in zip(small["_location"].to_pylist(), small["length"].to_pylist(), strict=True):
+        chosen = batch.filter(batch["chosen"])
+        n_left += len(batch) - len(chosen)
+        for location, length in zip(chosen["_location"].to_pylist(), chosen["length"].to_pylist(), strict=True):
             size, problem = _size(location, length)
             n_files, n_bytes, damage = n_files + 1, n_bytes + size, damage or problem
             if understands and understood and size and not damage:

@@ -1,12 +1,13 @@
 import bz2
 import gzip
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from holdover import HadoopFormat, KeyValueText, MissingFileError, SparkFormat, TextLines
 from holdover.frames import local_frame
-from holdover.sources import scans, small_files
+from holdover.sources import formats, scans, small_files
 from tests.support.directories import at, set_mtime
 from tests.support.frames import assert_same, physical_plan, settings, tuples
 
@@ -150,6 +151,48 @@ def test_only_nested_hadoop_values_pass_through_python(spark, files, tmp_path, w
     assert ("ExistingRDD" in physical_plan(records)) == (writable == "MapWritable")
 
 
+def n_hadoop_splits(records):
+    lineage = records._jdf.queryExecution().toRdd()
+    while not lineage.dependencies().isEmpty():
+        lineage = lineage.dependencies().head().rdd()
+    return lineage.getNumPartitions()
+
+
+@pytest.mark.parametrize("codec", [None, "org.apache.hadoop.io.compress.DefaultCodec"])
+def test_many_small_sequence_files_share_splits_and_are_checked_by_tasks(spark, files, tmp_path, monkeypatch, codec):
+    pairs, cores = [(2**40, "a"), (2**40, "a"), (-(2**40), "\u4e2d")], spark.sparkContext.defaultParallelism
+    spark.sparkContext.parallelize(pairs, 1).saveAsSequenceFile(str(tmp_path / "written"), codec)
+    data = (tmp_path / "written" / "part-00000").read_bytes()
+    names = ["lost", *ODD_NAMES, *map(str, range(scans.MAX_NAMED_FILES + 4 * cores))]
+    table = files({"blank": b"", **dict.fromkeys(names, data)})
+    record_format = HadoopFormat.sequence_files(LONG, TEXT, "key long, value string")
+    monkeypatch.delattr(scans, "load_page")
+    records = record_format.read(table)
+    assert_same(records, pairs * len(names))
+    assert n_hadoop_splits(records) <= cores + 1
+    for damage in (lambda path: path.write_bytes(data[:-1]), Path.unlink):
+        damage(tmp_path / "lost")
+        with pytest.raises(MissingFileError, match="lost"):
+            record_format.read(table)
+
+
+def test_text_files_that_share_a_split_keep_their_own_offsets(spark, files, monkeypatch):
+    monkeypatch.setattr(formats, "MAX_SMALL_BYTES", 1000)
+    short = {str(number): b"a|||b" for number in range(2 * spark.sparkContext.defaultParallelism)}
+    table = files({**short, "bars": b"|" * 900, "packed.gz": gzip.compress(b"c||d"), "large": b"e" * 1001})
+    record_format = replace(OFFSETS_AND_LINES, conf={"textinputformat.record.delimiter": "||"})
+    others = [(0, "c"), (3, "d"), (0, "e" * 1001), *((offset, "") for offset in range(0, 900, 2))]
+    assert_same(record_format.read(table), [(0, "a"), (3, "|b")] * len(short) + others)
+
+
+def test_files_share_no_split_where_bad_splits_are_skipped(spark, files, monkeypatch):
+    n_files, lenient = 3 * spark.sparkContext.defaultParallelism, {"spark.files.ignoreCorruptFiles": "true"}
+    table = files({str(number): b"line" for number in range(n_files)})
+    assert n_hadoop_splits(OFFSETS_AND_LINES.read(table)) < n_files
+    monkeypatch.setattr(spark.sparkContext, "getConf", lambda: lenient)
+    assert n_hadoop_splits(OFFSETS_AND_LINES.read(table)) == n_files
+
+
 def test_hadoop_format_takes_its_own_configuration(files):
     conf = {"mapreduce.input.keyvaluelinerecordreader.key.value.separator": ":"}
     record_format = HadoopFormat(
