prefix_rule_match: shuffle requests once, by the stem of their route

Symptom: Deciding 2.4 million requests shuffled 344 MB for 67 MB of input.
Evidence: Every distinct route and quantity was sent once per depth (3.9 million rows, 128 MB), with 89 MB more to list and regroup them. Requests then moved twice, 55 MB to drop copies and 56 MB to join.
Fix: Cut routes to the shortest stem that has few rules under it, gather each stem's rules once, and let a request drop its copies and pick its rule in the one shuffle by stem. Hot stems are salted, and a flood of copies still shrinks before the shuffle. range_lookup shares the join; it was not measured here.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 666 -> 539 s, shuffle 3.73 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.87 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 2680 -> 1718 s, shuffle 21.71 -> 5.20 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 5.26 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 597 -> 559 s, shuffle 3.74 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.87 GB, longest task 5 -> 14 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -43,7 +43,7 @@ def answer_each_once(
     """
     questions = materialize(facts.select(*question).dropna().distinct(), "questions")
     census = facts.select(*question) if census is None else census
-    return lookup(facts.distinct(), resolve(questions), question, spread_by=fact_id, census=census, growth=2)
+    return lookup(facts, resolve(questions), question, spread_by=fact_id, census=census, growth=2, distinct=True)
 
 
 def nearest_records(

@@ -9,7 +9,7 @@ import heapq
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_SETTINGS_BYTES = 8 << 20
@@ -100,21 +100,28 @@ def lookup(
     condition: str | None = None,
     census: DataFrame | None = None,
     growth: float = 1,
+    distinct: bool = False,
 ) -> DataFrame:
     """Join facts, whose keys may be hot, to a table that has few rows per key.
 
     ``spread_by`` lists columns of the facts that vary within a key, such as their id.
     ``condition`` is a further SQL test on the columns of both sides. ``census`` holds some of
     the key columns with the same hot values as the facts, for when the facts themselves are
-    costly to compute twice. ``growth`` is as in :func:`fits_broadcast`.
+    costly to compute twice. ``growth`` is as in :func:`fits_broadcast`. With ``distinct``, equal
+    facts are merged into one row, within the shuffle that the join needs anyway.
     """
     if fits_broadcast(table, growth):
-        return _join(facts, F.broadcast(table), on, how, condition)
+        return _join(facts.distinct() if distinct else facts, F.broadcast(table), on, how, condition)
     # A hash join saves sorting the facts, but each task must hold its share of the table.
     method = "shuffle_hash" if fits_broadcast(table, growth / _shuffle_partitions(table)) else "merge"
     census = facts.select(*on) if census is None else census
+    # Equal facts get the same salt, so a flood of them has to shrink before it is shuffled by key.
+    if distinct and hot_keys(facts.selectExpr(f"struct({spread_by}) AS fact")):
+        facts, distinct = facts.distinct(), False
     salt, n_salts = (_free_name(name, facts, table) for name in ("_salt", "_n_salts"))
     facts, table = _salt(facts, table, census, spread_by, salt, n_salts)
+    if distinct:
+        facts = _distinct_by_keys(facts, [*on, salt])
     return _join(facts, table.drop(n_salts).hint(method), [*on, salt], how, condition).drop(salt)
 
 
@@ -145,6 +152,16 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _distinct_by_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct rows, partitioned and sorted by ``keys``, so that a join on them shares the shuffle and the sort.
+
+    ``distinct()`` would hold the partition in two hash tables besides.
+    """
+    copies = Window.partitionBy(*keys, *(f"`{name}`" for name in rows.drop(*keys).columns)).orderBy(*keys)
+    copy = _free_name("_copy", rows)
+    return rows.repartition(*keys).withColumn(copy, F.row_number().over(copies)).where(f"{copy} = 1").drop(copy)
+
+
 def _salt(
     heavy: DataFrame, light: DataFrame, census: DataFrame, spread_by: str, name: str, n_salts: str
 ) -> tuple[DataFrame, DataFrame]:

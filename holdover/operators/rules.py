@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdover.frames import pinned
 from holdover.operators.enrichment import answer_each_once
 from holdover.operators.history import VERSION, History
 from holdover.operators.joins import lookup
@@ -10,6 +11,9 @@ from holdover.storage.workspace import materialize
 
 # Stands for a missing quantity, and for a rule that asks for none. It is below every 32-bit value.
 NO_QUANTITY = -(1 << 32)
+MAX_BANDS_PER_STEM = 64
+# The bands of a prefix are repeated for each stem below it, so their limit is tighter.
+MAX_BANDS_PER_PREFIX = 8
 
 
 def most_specific_rule(
@@ -21,30 +25,85 @@ def most_specific_rule(
     ``qty`` is at least its ``min_qty``, if it has one. Ties go to the greatest
     (entry_id, line_no). Equal facts are merged into one row. ``census`` is as in :func:`lookup`.
 
-    A route is cut after each step and the pieces are equi-joined. Only depths at which the
-    version has rules are tried, so a very long route costs no more than a short one.
+    Routes are cut to their *stem*: as few steps as leave only few rules under any one stem. The
+    rules under and above each stem are gathered once, by equi-joins on its leading pieces, and each
+    fact picks its rule from these candidates. So a very long route costs no more than a short one.
     """
     bands = materialize(_quantity_bands(rules.where("prefix IS NOT NULL AND decision IS NOT NULL")), "rule-bands")
-    depths = bands.groupBy(*VERSION).agg(
-        F.expr(f"min({_n_steps('prefix')}) AS min_depth"), F.expr(f"max({_n_steps('prefix')}) AS max_depth")
+    depths = pinned(_rule_depths(bands), "rule-depths")
+    stem_depth, by_quantity = _choose_stems(depths)
+    asked = ["stem", "quantity"] if by_quantity else ["stem"]
+    filed = bands.selectExpr(
+        *VERSION, f"{_cut('prefix', stem_depth)} AS piece", "struct(prefix, decision, from_qty, to_qty) AS band"
     )
 
     def resolve(cases: DataFrame) -> DataFrame:
         probes = (
             history.join_per_version(cases, depths)
-            .withColumn("max_depth", F.expr(f"least(max_depth, {_n_steps('route')})"))
+            .withColumn("min_depth", F.expr(f"least(min_depth, {stem_depth})"))
+            .withColumn("max_depth", F.expr(f"least(max_depth, {_n_steps('stem')})"))
             .where("min_depth <= max_depth")
             .selectExpr(*cases.columns, "explode(sequence(min_depth, max_depth)) AS depth")
-            .withColumn("prefix", F.expr("substring_index(route, '/', depth)"))
+            .withColumn("piece", F.expr(_cut("stem", "depth")))
         )
-        in_band = "quantity >= from_qty AND (quantity >= to_qty) IS NOT TRUE"
-        answers = lookup(probes, bands, [*VERSION, "prefix"], "inner", spread_by="route, quantity", condition=in_band)
-        winners = answers.groupBy(*cases.columns).agg(F.expr("max(struct(depth, prefix, decision)) AS winner"))
-        return winners.select(*cases.columns, "winner.prefix", "winner.decision")
-
-    facts = facts.withColumn("quantity", F.expr(f"coalesce(qty, {NO_QUANTITY})"))
-    decided = answer_each_once(facts, [*VERSION, "route", "quantity"], resolve, fact_id=fact_id, census=census)
-    return decided.drop("route", "quantity")
+        in_band = _in_band("quantity") if by_quantity else None
+        found = lookup(probes, filed, [*VERSION, "piece"], "inner", spread_by=", ".join(asked), condition=in_band)
+        return found.groupBy(*cases.columns).agg(F.expr("collect_list(band) AS candidates"))
+
+    kept, quantity = facts.drop("route", "quantity").columns, f"coalesce(qty, {NO_QUANTITY})"
+    facts = _split_route(facts.withColumn("quantity", F.expr(quantity)) if by_quantity else facts, stem_depth)
+    if census is not None and "route" in census.columns:
+        census = _split_route(census, stem_depth).drop("after_stem")
+    offered = answer_each_once(facts, [*VERSION, *asked], resolve, fact_id=fact_id, census=census)
+    applies = f"{_in_band(quantity)} AND startswith(stem || after_stem || '/', band.prefix || '/')"
+    # Among the prefixes of one route, the greatest is the longest.
+    decided = offered.withColumn("winner", F.expr(f"array_max(filter(candidates, band -> {applies}))"))
+    return decided.select(*kept, "winner.prefix", "winner.decision")
+
+
+def _rule_depths(bands: DataFrame) -> DataFrame:
+    """How deep and how dense the rules of each version are. A row without a version covers them all.
+
+    ``crowded_depth`` is the last depth at which a stem would have too many bands under it, or 0.
+    """
+    cuts = bands.selectExpr(*VERSION, "prefix", f"explode(sequence(1, {_n_steps('prefix')})) AS depth")
+    pieces = cuts.groupBy(*VERSION, "depth", F.expr(_cut("prefix", "depth"))).agg(
+        F.expr("count(*) AS n_under"), F.expr(f"count_if(depth = {_n_steps('prefix')}) AS n_own")
+    )
+    return pieces.groupingSets([VERSION, []], *VERSION).agg(
+        F.expr("min(if(n_own > 0, depth, NULL)) AS min_depth"),
+        F.expr("max(depth) AS max_depth"),
+        F.expr(f"max(if(n_under > {MAX_BANDS_PER_STEM}, depth, 0)) AS crowded_depth"),
+        F.expr("max(n_own) AS most_bands_per_prefix"),
+    )
+
+
+def _choose_stems(depths: DataFrame) -> tuple[int, bool]:
+    """The number of steps in a stem, and whether its candidates are gathered for each quantity apart.
+
+    They are if a prefix has many bands. Stems are then as long as the longest prefix, which leaves
+    one candidate per depth.
+    """
+    overall = depths.where("version IS NULL AND min_depth IS NOT NULL").first()
+    if overall is None:
+        return 1, False
+    if overall.most_bands_per_prefix > MAX_BANDS_PER_PREFIX:
+        return overall.max_depth, True
+    return max(overall.min_depth, overall.crowded_depth + 1), False
+
+
+def _split_route(rows: DataFrame, depth: int) -> DataFrame:
+    """Replace ``route`` by ``stem`` and ``after_stem``. This counts bytes, as a route need not be valid UTF-8."""
+    after_stem = F.expr("string(substring(binary(route), octet_length(stem) + 1))")
+    return rows.withColumn("stem", F.expr(_cut("route", depth))).withColumn("after_stem", after_stem).drop("route")
+
+
+def _cut(path: str, depth: int | str) -> str:
+    return f"substring_index({path}, '/', {depth})"
+
+
+def _in_band(quantity: str) -> str:
+    return f"{quantity} >= band.from_qty AND ({quantity} >= band.to_qty) IS NOT TRUE"
 
 
 def _n_steps(path: str) -> str:

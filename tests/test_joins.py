@@ -87,6 +87,22 @@ def test_equal_copies_of_one_fact_are_spread_over_tasks(spark, table, no_broadca
         assert joined.count() == 32_000 and largest_share(joined) < 0.3
 
 
+def test_copies_are_merged_in_the_shuffle_of_the_join(spark, facts, table, no_broadcast):
+    with settings(spark, FIXED_PARTITIONS):
+        joined = lookup(facts.union(facts), table, ["key"], spread_by="fact_id", distinct=True)
+        assert physical_plan(joined).count("Exchange hashpartitioning") == 2
+        assert_same(joined, tuples(facts.join(table, "key", "left").select(*joined.columns)))
+        assert largest_share(joined) < 0.16
+
+
+def test_flood_of_copies_is_merged_before_it_is_shuffled(spark, facts, table, no_broadcast):
+    flood = spark.range(10_000).selectExpr("0L AS fact_id", "7L AS key")
+    with settings(spark, FIXED_PARTITIONS):
+        joined = lookup(facts.union(flood), table, ["key"], spread_by="fact_id", distinct=True)
+        assert "REPARTITION" not in physical_plan(joined)
+        assert joined.count() == facts.count()
+
+
 def test_skew_that_salting_misses_is_split_by_adaptive_execution(spark, table, no_broadcast):
     copies = spark.range(0, 60_000, numPartitions=8).selectExpr(
         "if(id % 2 = 0, 0, id) AS fact_id", "fact_id % 900 AS key"
