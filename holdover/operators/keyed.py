sliding_snapshot_window: sum windows where a sku's records meet

Symptom: Closing the windows shuffled 124 MB for 23 MB of input.
Evidence: Records moved once by sku and version (25 MB). Repeated for each window they serve, they moved again as 2.5 million partial sums (95 MB).
Fix: Deal the records once by feed and sku, over a number of partitions that grows with the table, and both pick each version's last record and sum the windows there. If a sample finds a sku that floods the lists, records are still reduced first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 383 -> 393 s, shuffle 1.25 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.37 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 503 -> 141 MB; at 6 GB of input CPU 1538 -> 1155 s, shuffle 9.01 -> 4.51 GB, spill 5.07 -> 0.00 GB, read 2.38 -> 2.22 GB, longest task 27 -> 5 s, peak JVM execution memory of a task 1275 -> 268 MB; with hot keys, at 1 GB of input CPU 378 -> 398 s, shuffle 1.25 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.37 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 503 -> 141 MB.

@@ -6,15 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdover.operators.history import VERSION
+from holdover.operators.joins import hot_keys, partitions_for
 
+# A record takes a few bytes in Parquet, but hundreds once it is sorted and summed over versions.
+RECORD_BYTES_PER_TASK = 2 << 20
 
-def last_per_key(snapshots: DataFrame, key: str, values: Sequence[str] = ()) -> DataFrame:
+
+def last_per_key(
+    snapshots: DataFrame, key: str, values: Sequence[str] = (), *, versions_together: bool = False
+) -> DataFrame:
     """One row per version and non-null key: the record with the greatest (entry_id, line_no).
 
     This is an aggregate and not a window, so a key that floods a snapshot shrinks before the
     shuffle.
+
+    With ``versions_together``, the result is partitioned by feed and key, so that work across a key's
+    versions needs no further shuffle. The records go there directly, unless a sample finds such a flood.
     """
     keyed = snapshots.where(f"{key} IS NOT NULL")
+    if versions_together:
+        n_partitions, by_key = partitions_for(keyed, RECORD_BYTES_PER_TASK), [key, "feed_id"]
+        if hot_keys(keyed.select(*by_key)):
+            return last_per_key(keyed, key, values).repartition(n_partitions, *by_key)
+        keyed = keyed.repartition(n_partitions, *by_key)
     if not values:
         return keyed.select(*VERSION, key).distinct()
     winner = F.expr(f"max_by(struct({', '.join(values)}), struct(entry_id, line_no)) AS winner")

@@ -105,7 +105,9 @@ class SnapshotWindows(NoticeJob):
         clocks = self.settle()
         history = self.history_of(self.retained.read(), clocks)
         weights = after_finished(history, version_weights(history, self._windows), self._output, "end_tick")
-        prices = last_per_key(history.snapshots(self.tables.read("price_rows")), "sku", ["price"])
+        prices = last_per_key(
+            history.snapshots(self.tables.read("price_rows")), "sku", ["price"], versions_together=True
+        )
         marks = tick_marks(unfinished(history, self._output).items())
         weighted = history.join_per_tick(prices, weights, on=VERSION, copies=self._windows.length)
         self._output.commit(summarize_snapshots(weighted, "sku", "price"), marks=marks)

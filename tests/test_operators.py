@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdover.frames import local_frame
-from holdover.operators import membership, ranges, sketches
+from holdover.operators import keyed, membership, ranges, sketches
 from holdover.operators.replacements import follow_links
 from holdover.operators.retention import release_schedule
 from holdover.operators.serving import snapshot_at
@@ -15,7 +16,7 @@ from holdover.plans.changes import unchanged_republications
 from holdover.plans.lookups import range_lookup
 from holdover.plans.streams import retrain_publish_and_score
 from tests.support.expected import RETRAINING_MS, check
-from tests.support.frames import add_rows, assert_same, read_rows, tuples, write_tables
+from tests.support.frames import add_rows, assert_same, physical_plan, read_rows, tuples, write_tables
 from tests.support.shop import MINUTE_MS, Shop
 
 
@@ -37,6 +38,23 @@ def test_piles_of_overlapping_ranges_are_exact_and_bounded_per_block(spark, tmp_
     assert blocks.groupBy(*ranges.BLOCK).count().agg(F.max("count")).first()[0] <= ranges.MAX_ENDS_PER_CELL + 1
 
 
+@pytest.mark.parametrize(
+    ("sku", "shuffles"),
+    [
+        ("nullif(id % 1000, 7)", ["20), REPARTITION_BY_NUM"]),
+        ("if(id % 5 = 0, 0, id % 1000)", ["20), REPARTITION_BY_NUM", "8), ENSURE_REQUIREMENTS"]),
+    ],
+)
+def test_versions_of_a_key_meet_in_one_shuffle_unless_it_floods(spark, monkeypatch, sku, shuffles):
+    records = spark.range(10_000).selectExpr(
+        "id % 2 AS feed_id", "id % 3 AS version", f"{sku} AS sku", "1L AS entry_id", "id AS line_no", "-id AS price"
+    )
+    monkeypatch.setattr(keyed, "RECORD_BYTES_PER_TASK", 4_000)
+    together = keyed.last_per_key(records, "sku", ["price"], versions_together=True)
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+\), \w+)", physical_plan(together)) == shuffles
+    assert_same(together, tuples(keyed.last_per_key(records, "sku", ["price"])))
+
+
 def test_long_chains_loops_and_dangling_links(spark):
     links = {f"chain{n}": f"chain{n + 1}" for n in range(700)} | {"chain700": None}
     links |= {f"loop{n}": f"loop{(n + 1) % 64}" for n in range(64)} | {"self": "self", "into": "loop3"}

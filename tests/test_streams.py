@@ -283,6 +283,19 @@ def test_versions_are_retained_until_no_open_window_needs_them(shop, folder):
     assert n_retained == 1
 
 
+def test_windows_are_summed_where_the_records_of_a_sku_meet(shop, folder, monkeypatch):
+    records = [("a", 99), ("a", 10), ("b", 5), ("b", None), (None, 7), ("", 1)]
+    shop.publish(1, 1, "price_rows", [{"sku": sku, "price": price} for sku, price in records])
+    shop.publish_prices(1, 4, a=30, b=8)
+    shop.tick_to(4)
+    job, written = SnapshotWindows(shop.tables, folder, TickWindows(length=4, step=4)).drain(), []
+    stage = StoredTable.stage
+    monkeypatch.setattr(StoredTable, "stage", lambda table, rows: written.append(rows) or stage(table, rows))
+    expected = [("a", 4, 10, 30, 15.0), ("b", 4, 8, 8, 8.0), ("", 3, 1, 1, 1.0)]
+    assert_same(job.close_windows().drop("feed_id", "end_tick"), expected)
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*sku#", physical_plan(written[0]))) == 1
+
+
 def test_ranking_deals_a_larger_table_of_totals_over_more_tasks(shop, folder, monkeypatch):
     shop.publish_prices(1, 1, a=1, b=3)
     shop.request((1, 1, "a"), (2, 2, "b"), (3, 2, "a"))
