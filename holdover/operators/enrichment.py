@@ -62,26 +62,10 @@ def nearest_records(
     feed's versions into spans, and the spans are filed under fixed stretches of versions, so a
     fact is compared with a bounded number of them however long the history grows.
     """
-    record = f"struct({', '.join(name for name in keyed.columns if name not in ('feed_id', key))})"
-    by_key = f"OVER (PARTITION BY feed_id, {key} ORDER BY ordinal)"
-    linked = history.with_version(keyed, "ordinal", "n_versions").selectExpr(
-        "feed_id",
-        key,
-        "ordinal",
-        f"{record} AS record",
-        f"lead({record}) {by_key} AS following",
-        f"coalesce(lead(ordinal) {by_key} - 1, n_versions) AS held_until",
-        f"if(lag(ordinal) {by_key} IS NULL, ordinal - 1, 0) AS unknown_until",
-    )
-    spans = linked.selectExpr(
-        "feed_id",
-        key,
-        """stack(2, ordinal, held_until, record, following, 1, unknown_until, NULL, record)
-           AS (span_from, span_to, last_held, next_held)""",
-    ).where("span_from <= span_to")
+    spans = _spans(history, keyed, key)
     size = VERSIONS_PER_STRETCH
     joined = lookup(
-        history.with_version(facts, "ordinal", f"ordinal div {size} AS stretch"),
+        history.with_version(facts, "ordinal", "next_version AS version_after", f"ordinal div {size} AS stretch"),
         spans.withColumn("stretch", F.expr(f"explode(sequence(span_from div {size}, span_to div {size}))")),
         ["feed_id", key, "stretch"],
         spread_by=fact_id,
@@ -89,7 +73,11 @@ def nearest_records(
         census=census,
         growth=2 + max((feed.last_tick for feed in history.settings), default=0) // size,
     )
-    return joined.select(*facts.columns, "last_held", "next_held")
+    # Before the end of a run, the fact's own version and the next one hold the same values as that end.
+    end, in_run = F.col("last_held"), F.expr("version < last_held.version")
+    last_held = F.when(in_run, end.withField("version", F.col("version"))).otherwise(end)
+    next_held = F.when(in_run, end.withField("version", F.col("version_after"))).otherwise(F.col("next_held"))
+    return joined.select(*facts.columns, last_held.alias("last_held"), next_held.alias("next_held"))
 
 
 def unused_keys(history: History, facts: DataFrame, snapshots: DataFrame, key: str) -> DataFrame:
@@ -131,3 +119,39 @@ def enrich_from_each(
         renamed = keyed.withColumnsRenamed({name: f"{side}_{name}" for name in keyed.drop("feed_id", key).columns})
         facts = lookup(facts, renamed, ["feed_id", f"{side}_version", key], spread_by=fact_id, census=census)
     return facts
+
+
+def _spans(history: History, keyed: DataFrame, key: str) -> DataFrame:
+    """A span of ordinals for each run of versions that repeat a key's values, and one before its first record.
+
+    A span lasts until the next run. ``last_held`` is the record that ends its run, and ``next_held``
+    the one that starts the next.
+    """
+    fields = [name for name in keyed.columns if name not in ("feed_id", key)]
+    by_key = f"OVER (PARTITION BY {key}, feed_id ORDER BY version)"
+
+    # Field by field, because a struct would be built before the sort, once for each window function.
+    def record_at(function: str) -> str:
+        return f"struct({', '.join(f'{function}({name}) {by_key} AS {name}' for name in fields)})"
+
+    linked = history.with_version(keyed, "ordinal", "n_versions").selectExpr(
+        "*",
+        f"if(lead(version) {by_key} IS NULL, NULL, {record_at('lead')}) AS following",
+        f"coalesce(lead(ordinal) {by_key} - 1, n_versions) AS held_until",
+        f"first(ordinal) {by_key} AS first_ordinal",
+        f"{record_at('first')} AS first_record",
+    )
+    equal_values = [f"following.{name} <=> {name}" for name in fields if name != "version"]
+    repeated = " AND ".join(["following IS NOT NULL", "held_until = ordinal", *equal_values])
+    runs = linked.where(f"NOT ({repeated})").selectExpr(
+        "*",
+        f"struct({', '.join(fields)}) AS record",
+        f"coalesce(lag(held_until) {by_key} + 1, first_ordinal) AS held_from",
+    )
+    return runs.selectExpr(
+        "feed_id",
+        key,
+        """stack(2, held_from, held_until, record, following,
+                    1, if(held_from = first_ordinal, held_from - 1, 0), NULL, first_record)
+           AS (span_from, span_to, last_held, next_held)""",
+    ).where("span_from <= span_to")

@@ -45,7 +45,7 @@ def point_in_time_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_known_price_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's price, from the latest earlier version when the one in force has none."""
     prices = PriceFeeds(spark, data_dir)
-    known = last_per_key(prices.snapshots.where("price IS NOT NULL"), "sku", ["price"])
+    known = last_per_key(prices.snapshots.where("price IS NOT NULL"), "sku", ["price"], versions_together=True)
     found = enrichment.nearest_records(
         prices.history, prices.requests("sku"), known, "sku", fact_id="request_id", census=prices.asked_skus
     )
